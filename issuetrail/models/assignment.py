@@ -36,9 +36,9 @@ def recommend_assignees(
             "id", "created_on", "struct(project) AS area", "struct(tracker) AS kind"
         )
     )
+    holders = _past_holders(history, split)
     evidence = materialize(
-        _past_holders(history, split)
-        .join(issues.where(is_past), "id")
+        balanced_join(holders, issues.where(is_past), "id", "inner", spread_by="assignee")
         .groupBy("area", "kind", "assignee")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -43,7 +43,7 @@ def detail_log(
 def raw_changes(tracker: Tracker, wanted: Column) -> DataFrame:
     """The wanted details of issue journals, unaltered, with their issue, user and time."""
     journals = tracker.journals.select("id", "issue_id", "user_id", "created_on")
-    return detail_log(journals, tracker.details.where(wanted))
+    return detail_log(journals, tracker.details.where(wanted), keys_like=tracker.details)
 
 
 def logged_under(kind: str, keys: Collection[str]) -> Column:

@@ -87,16 +87,16 @@ def _resolve(details: DataFrame, names: Dimensions, columns: Sequence[str]) -> D
     tables = [table.select(F.lit(each.source_key), "id", "name") for each, table in names.items()]
     all_names = reduce(DataFrame.union, tables).toDF("prop_key", "named_id", "name")
     holds_id = _holds_id_of(names)
-    resolved = details
-    for column in columns:
-        named_id = F.when(holds_id, parse_id(F.col(column)))
+    ids = {column: F.when(holds_id, parse_id(F.col(column))) for column in columns}
+    all_ids = details.select("prop_key", F.explode(F.array(*ids.values())).alias("named_id"))
+    for column, named_id in ids.items():
         joined = balanced_join(
-            resolved.withColumn("named_id", named_id),
+            details.withColumn("named_id", named_id),
             all_names,
             ["prop_key", "named_id"],
             spread_by="detail_id",
-            keys_like=details.withColumn("named_id", named_id),
+            keys_like=all_ids,
         )
         shown = F.when(holds_id, F.col("name")).otherwise(F.col(column))
-        resolved = joined.withColumn(column, shown).drop("named_id", "name")
-    return resolved
+        details = joined.withColumn(column, shown).drop("named_id", "name")
+    return details

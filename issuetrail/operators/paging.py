@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuetrail.functions.dates import midnight
+from issuetrail.session import shuffle_partitions
 
 # Up to this rank an id is found by a top-k, which sends that many ids per task to one place.
 MAX_TOP_K = 2_000
@@ -24,6 +25,15 @@ def arrived_between(first: date | None, before: date | None, time: str = "arrive
     return after_start & before_end
 
 
+def id_range(rows: DataFrame) -> Column:
+    """A filter for the ids from the lowest to the highest of these rows.
+
+    Ids rise with time, so for recent rows it lets a scan skip most files of a large table.
+    """
+    low, high = rows.agg(F.min("id"), F.max("id")).first()
+    return F.col("id").between(F.lit(low), F.lit(high))
+
+
 def page(rows: DataFrame, limit: int | None) -> DataFrame:
     """The `limit` rows with the lowest ids, and any others that share the last id.
 
@@ -56,4 +66,5 @@ def page_end(rows: DataFrame, limit: int | None) -> int | None:
                 ids = ids.where(F.col("id").between(first, last))
                 break
             rank -= n_in_bin
-    return ids.orderBy("id").limit(rank).agg(F.max("id")).first()[0]
+    lowest = ids.coalesce(shuffle_partitions(rows.sparkSession)).orderBy("id").limit(rank)
+    return lowest.agg(F.max("id")).first()[0]

@@ -6,6 +6,7 @@ Which keys are taken for hot affects the balance of the work and never the resul
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
@@ -16,8 +17,10 @@ from issuetrail.session import shuffle_partitions
 
 # A key is hot above 1 / PIECES_PER_TASK of an average task's rows, and is cut to that size.
 PIECES_PER_TASK = 4
-# Rows that the search for hot keys looks at for each such piece.
-PROBES_PER_PIECE = 200
+# The search for hot keys samples about this many stored bytes for each such piece, but never less
+# than this share of the rows, because size estimates can be far too high.
+PROBE_BYTES_PER_PIECE = 4_096
+MIN_PROBE_SHARE = 0.001
 
 BLOCK = "_block"
 _SALT = "_salt"
@@ -27,23 +30,24 @@ _MATCHED = "_matched"
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return limit >= 0 and _estimated_bytes(rows) <= limit
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+@lru_cache(maxsize=16)
+def hot_key_test(rows: DataFrame, *keys: str) -> Column | None:
     """A predicate on the `keys` columns that holds for hot keys; None if there are none.
 
-    Shares are estimated from a sample. Only the hashes of hot keys are fetched, and there cannot
-    be more of them than there are pieces.
+    It takes one pass over those columns, and is remembered for a DataFrame that is joined again.
+    Only the hashes of hot keys are fetched, and there cannot be more of them than pieces.
     """
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    n_rows, n_pieces = rows.count(), _n_pieces(rows)
-    if n_rows == 0:
-        return None
-    fraction = min(1.0, PROBES_PER_PIECE * n_pieces / n_rows)
-    counts = rows.select(key_hash.alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    hot = counts.where(F.col("count") > n_rows * fraction / n_pieces).collect()
+    hashes, n_pieces = rows.select(key_hash.alias("hash")), _n_pieces(rows)
+    share = PROBE_BYTES_PER_PIECE * n_pieces / max(_estimated_bytes(hashes), 1)
+    probes = hashes.sample(min(max(share, MIN_PROBE_SHARE), 1.0), seed=0)
+    counts = probes.groupBy("hash").count()
+    n_probes = counts.agg(F.sum("count")).scalar()
+    hot = counts.where(F.col("count") * n_pieces > n_probes).collect()
     return key_hash.isin([row.hash for row in hot]) if hot else None
 
 
@@ -67,8 +71,8 @@ def balanced_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     searched = many if keys_like is None else keys_like
-    has_small_side = (how != "right" and fits_broadcast(one)) or fits_broadcast(searched)
-    is_hot = None if has_small_side else hot_key_test(searched, keys)
+    sides = (searched, many) if how == "right" else (one, searched, many)
+    is_hot = None if any(map(fits_broadcast, sides)) else hot_key_test(searched, *keys)
     if is_hot is None:
         return many.join(one, keys, how)
 
@@ -89,7 +93,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataF
     per block and stitched together afterwards. All other keys stay whole, with a null block.
     `rows` is read several times and should be stored.
     """
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows, *keys)
     if is_hot is None:
         return rows.withColumn(BLOCK, F.lit(None).cast("int"))
     n_pieces = _n_pieces(rows)
@@ -101,3 +105,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataF
 
 def _n_pieces(rows: DataFrame) -> int:
     return PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -77,7 +77,7 @@ def publish_issues(
     log_keys = _log_keys(tracker, [each for each in attributes if each != AUTHOR])
     log = raw_changes(tracker, F.col("prop_key").isin(list(log_keys.values())))
     created = initial_state(issues.drop(*WITHHELD_COLUMNS), log, log_keys, keep_nulls)
-    named = enrich_dimensions(created, dimensions(tracker, attributes), keys_like=tracker.issues)
+    named = enrich_dimensions(created, dimensions(tracker, attributes), keys_like=issues)
     return named.withColumn(DUE_DATE.name, F.col(DUE_DATE.name).cast("timestamp_ntz"))
 
 
@@ -106,7 +106,7 @@ def publish_attribute_changes(
     unused = [column for column in VALUE_COLUMNS if column not in columns]
     raw = tracker.details.where(F.col("prop_key").isin(sorted(keys))).drop(*unused)
     details = _publish_details(tracker, raw, attributes, columns).where(changes_any(attributes))
-    return detail_log(journals.drop("notes", "user_id"), details, keys_like=raw)
+    return detail_log(journals.drop("notes", "user_id"), details, keys_like=tracker.details)
 
 
 def _publish_details(

@@ -12,7 +12,7 @@ from issuetrail import defaults
 from issuetrail.functions.dates import ONE_DAY, midnight
 from issuetrail.operators.skew import balanced_join
 from issuetrail.operators.spans import cluster_by_week, issue_days
-from issuetrail.plans.exports import publish_changes
+from issuetrail.plans.exports import publish_changes, publish_issues
 from issuetrail.plans.loads import prepare_refresh
 from issuetrail.plans.snapshot import snapshot_rows, snapshot_spans
 from issuetrail.plans.sync import Refresh
@@ -167,7 +167,8 @@ def deduplicate_snapshot(table: PartitionedTable) -> DataFrame:
 def _missing_issues(refresh: Refresh) -> DataFrame:
     stored = refresh.warehouse.issues.read().select("id")
     missing = refresh.pending_issues(0).join(stored, "id", "left_anti")
-    return materialize(conform_schema(refresh.published(missing), ISSUES))
+    rows = publish_issues(refresh.tracker, missing, keep_nulls=refresh.options.keep_nulls)
+    return materialize(conform_schema(rows, ISSUES))
 
 
 def _missing_changes(refresh: Refresh) -> DataFrame:

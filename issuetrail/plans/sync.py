@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from issuetrail.functions.dates import ONE_DAY, effective_day
 from issuetrail.operators.change_log import change_log
 from issuetrail.operators.hierarchy import Scope, project_scope
-from issuetrail.operators.paging import arrived_between, incremental_filter, page, page_end
+from issuetrail.operators.paging import arrived_between, id_range, incremental_filter, page_end
 from issuetrail.plans.exports import exportable_issues, publish_changes, publish_issues
 from issuetrail.plans.snapshot import snapshot_spans, write_snapshot
 from issuetrail.sources.scratch import materialize
@@ -103,25 +103,39 @@ class Refresh:
         last_id = page_end(pending, self.options.max_issues)
         if last_id is None:
             return Stage("issues", cursor, [])
-        self.warehouse.issues.append(self.published(pending.where(F.col("id") <= last_id)))
+        their_journals = self.tracker.journals.where(F.col("issue_id").between(cursor + 1, last_id))
+        tracker = self.tracker.with_log(id_range(their_journals))
+        issues = pending.where(F.col("id") <= last_id)
+        rows = publish_issues(tracker, issues, keep_nulls=self.options.keep_nulls)
+        self.warehouse.issues.append(rows)
         return Stage("issues", cursor, [last_id])
 
     def load_changes(self) -> Stage:
         """Append the lowest-id journals past the highest stored id, whole, chunk by chunk."""
-        table = self.warehouse.changes
+        table, budget = self.warehouse.changes, self.options.max_changes
         cursor = high_water_mark(table)
         stage = Stage("changes", cursor, [])
-        ids = self._ids_to_page(cursor)
-        for limit in _chunk_limits(self.options.max_changes, self.options.chunk_size):
-            if stage.written_through:
-                cursor = high_water_mark(table, at_least=cursor)
-            logger.info("loading changes after id %d", cursor)
-            last_id = page_end(ids.where(F.col("id") > cursor), limit)
+        logger.info("loading changes after id %d", cursor)
+        # Every journal gives at least one row, so the budget also bounds the journals to look at.
+        furthest = page_end(self.pending_journals(cursor), budget)
+        if furthest is None:
+            return stage
+        in_reach = F.col("id").between(cursor + 1, furthest)
+        journals = self.pending_journals(cursor).where(in_reach)
+        rows = publish_changes(self.tracker.with_log(in_reach), journals)
+        if budget is None and self.options.chunk_size is None:
+            table.append(rows)
+            return Stage("changes", cursor, [furthest])
+
+        row_ids = materialize(self.change_ids(journals))
+        for limit in _chunk_limits(budget, self.options.chunk_size or budget):
+            last_id = page_end(row_ids.where(F.col("id") > cursor), limit)
             if last_id is None:
                 break
-            journals = self.pending_journals(cursor).where(F.col("id") <= last_id)
-            table.append(publish_changes(self.tracker, journals))
-            stage.written_through.append(last_id)
+            table.append(rows.where(F.col("id").between(cursor + 1, last_id)))
+            cursor = high_water_mark(table, at_least=cursor)
+            logger.info("committed changes through id %d", cursor)
+            stage.written_through.append(cursor)
         return stage
 
     def extend_snapshot(self) -> Stage:
@@ -150,22 +164,11 @@ class Refresh:
         details = self.tracker.details.select("id", "detail_id")
         return change_log(journals.select("id"), details).select("id")
 
-    def published(self, issues: DataFrame) -> DataFrame:
-        """Tracker issues as this refresh stores them."""
-        return publish_issues(self.tracker, issues, keep_nulls=self.options.keep_nulls)
-
     @cached_property
     def _projects(self) -> DataFrame:
         scope = Scope(self.options.include_projects, self.options.exclude_projects)
         return project_scope(self.tracker.table("projects"), scope)
 
-    def _ids_to_page(self, cursor: int) -> DataFrame:
-        journals = self.pending_journals(cursor)
-        if self.options.max_changes is None and self.options.chunk_size is None:
-            return journals
-        # Every journal gives at least one row, so the budget also bounds the journals to look at.
-        return materialize(self.change_ids(page(journals, self.options.max_changes)))
-
     def _snapshot_bounds(self, start: date) -> Iterator[date]:
         yield self.options.as_of - ONE_DAY
         if self.options.max_days is not None:
@@ -201,11 +204,7 @@ def _is_off(limit: int | None) -> bool:
     return limit is not None and limit <= 0
 
 
-def _chunk_limits(budget: int | None, chunk_size: int | None) -> Iterator[int | None]:
-    if chunk_size is None:
-        yield budget
-    elif budget is None:
-        yield from repeat(chunk_size)
-    else:
-        for spent in range(0, budget, chunk_size):
-            yield min(chunk_size, budget - spent)
+def _chunk_limits(budget: int | None, chunk_size: int) -> Iterator[int]:
+    if budget is None:
+        return repeat(chunk_size)
+    return (min(chunk_size, budget - spent) for spent in range(0, budget, chunk_size))

@@ -24,6 +24,7 @@ from issuetrail.attributes import (
 from issuetrail.functions.dates import day_of, midnight
 from issuetrail.functions.text import parse_date
 from issuetrail.operators.replay import asof_state
+from issuetrail.operators.skew import balanced_join
 from issuetrail.operators.spans import daily_totals, issue_days, merge_equal_spans
 from issuetrail.plans.history import Source, open_history
 from issuetrail.sources.scratch import materialize
@@ -94,7 +95,8 @@ def assignee_daily_workload(spark: SparkSession, source: Source) -> DataFrame:
     heaviest_first = Window.partitionBy("date").orderBy(F.desc("n_open"))
     place = F.sum("count").over(heaviest_first) - F.col("count") + 1
     places = workload.groupBy("date", "n_open").count().withColumn("place", place)
-    return workload.join(places, ["date", "n_open"]).select(*workload.columns, "place")
+    placed = balanced_join(workload, places, ["date", "n_open"], spread_by="assigned_to")
+    return placed.select(*workload.columns, "place")
 
 
 def backlog_aging(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,6 +9,7 @@ from issuetrail.functions.dates import day_of, month_of
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.history import Source, open_history
 from issuetrail.reports.flow import status_spells
+from issuetrail.session import shuffle_partitions
 from issuetrail.sources.scratch import scratch_path
 from issuetrail.sources.tables import Table
 
@@ -102,8 +103,10 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, one_in: int = 100)
     def most_frequent(column: str) -> Column:
         return F.call_function("approx_top_k", column, F.lit(2 * one_in), F.lit(n_counters))
 
+    # One task merges the sketches of all others, so their number must not grow with the log.
     return (
-        journals.agg(
+        journals.coalesce(shuffle_partitions(spark))
+        .agg(
             F.count("*").alias("total_journals"),
             most_frequent("issue_id").alias("issue"),
             most_frequent("user_id").alias("user"),

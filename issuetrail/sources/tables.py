@@ -21,7 +21,7 @@ _MARKER = "_COMMITTED"
 _APPEND = "append"
 _REPLACE = "replace"
 
-ID_RANGE_BITS = 20
+ID_RANGE_BITS = 16
 MAX_ID_BUCKETS = 1024
 
 Combine = Callable[[DataFrame], DataFrame]

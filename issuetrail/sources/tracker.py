@@ -1,8 +1,9 @@
 """The nine tables of an issue tracker's database."""
 
 import logging
-from dataclasses import dataclass
+from copy import copy
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ ISSUE_CUSTOM_FIELD = "IssueCustomField"
 RESOLUTION_FIELD = "Resolution"
 
 
-@dataclass(frozen=True)
 class Tracker:
     """An extract of a tracker: a folder with one Parquet file or folder `<table>.parquet` each.
 
@@ -27,12 +27,27 @@ class Tracker:
     field that it changed is a row of `journal_details`. The other six tables give names to ids.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """One of the nine tables, under its declared schema."""
-        return table_scan(self.spark, self.folder, name, TRACKER_TABLES[name])
+        """One of the nine tables, under its declared schema. Its files are listed once."""
+        if name not in self._tables:
+            self._tables[name] = table_scan(self.spark, self.folder, name, TRACKER_TABLES[name])
+        return self._tables[name]
+
+    def with_log(self, journal_ids: Column) -> Self:
+        """This tracker with `journals` and `details` cut down by a filter on the journal `id`.
+
+        Incremental jobs use it so that their cost follows the new rows and not the whole log.
+        """
+        part = copy(self)
+        part.journals = self.journals.where(journal_ids)
+        part.details = self.details.where(journal_ids)
+        part.resolution_key = self.resolution_key
+        return part
 
     def require_tables(self) -> None:
         """Raise unless all nine tables are there."""

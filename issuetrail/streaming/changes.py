@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.exchange.inbound import received_changes
 from issuetrail.operators.change_log import detail_log, redact_fields
-from issuetrail.operators.paging import incremental_filter
+from issuetrail.operators.paging import id_range, incremental_filter
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.exports import publish_changes
 from issuetrail.schemas import CHANGES, conform_schema
 from issuetrail.sources.dumps import read_dump
 from issuetrail.sources.tables import Table
 from issuetrail.sources.tracker import ISSUE_JOURNAL, Tracker, issue_journals, keyed_by_journal
-from issuetrail.streaming.live_table import LiveTable, id_range, replay_into
+from issuetrail.streaming.live_table import LiveTable, replay_into
 
 MATCHED_DETAILS = """
     detail_id bigint, id bigint, issue_id bigint, user_id bigint, property string, prop_key string,
@@ -44,7 +44,7 @@ class LiveChanges(LiveTable):
         return due.withColumn("notes", F.when(F.col("notes") == "", ""))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self._changes.append(publish_changes(self._tracker, batch.where(id_range(batch))), tag)
+        self._changes.append(publish_changes(self._tracker.with_log(id_range(batch)), batch), tag)
 
     def read(self) -> DataFrame:
         return self._changes.read()

@@ -80,15 +80,6 @@ def replay_into(
     return table.read()
 
 
-def id_range(rows: DataFrame) -> Column:
-    """A filter for the ids from the lowest to the highest in a batch.
-
-    Ids rise with time, so it lets the scan of a large static table skip most of its files.
-    """
-    low, high = rows.agg(F.min("id"), F.max("id")).first()
-    return F.col("id").between(F.lit(low), F.lit(high))
-
-
 def _delivery_no(rows: DataFrame, arrival: str, n_deliveries: int) -> Column:
     shares = [(part + 1) / n_deliveries for part in range(n_deliveries)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]

@@ -9,7 +9,7 @@ from issuetrail import defaults
 from issuetrail.attributes import BUILT_IN_FIELD, STATUS, TRACKED
 from issuetrail.operators.change_log import LOG_ORDER, detail_log, logged_under
 from issuetrail.operators.names import dimensions, enrich_dimensions, resolve_values
-from issuetrail.operators.paging import incremental_filter
+from issuetrail.operators.paging import id_range, incremental_filter
 from issuetrail.operators.replay import (
     EVENTS,
     asof_state,
@@ -24,7 +24,7 @@ from issuetrail.plans.snapshot import snapshot_rows
 from issuetrail.sources.scratch import cached
 from issuetrail.sources.tables import Table, bucketed_table
 from issuetrail.sources.tracker import Tracker, issue_journals
-from issuetrail.streaming.live_table import LiveTable, id_range, replay_into
+from issuetrail.streaming.live_table import LiveTable, replay_into
 
 STATUS_BOARD = "status string, n_issues bigint, n_changed bigint"
 _LATEST_STATUS = "id bigint, latest struct<id: bigint, detail_id: bigint, status: string>"
@@ -50,8 +50,8 @@ class LiveSnapshot(LiveTable):
         return due.select("id", "issue_id", "created_on")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        journals = batch.where(id_range(batch))
-        changes = publish_attribute_changes(self._history.tracker, journals, TRACKED)
+        tracker = self._history.tracker.with_log(id_range(batch))
+        changes = publish_attribute_changes(tracker, batch, TRACKED)
         events = fold_events(change_events(changes), "id", "valid_from")
         self._spans.merge(events, self._accumulate, tag)
 
