@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issuetrail import defaults
 from issuetrail.attributes import ASSIGNEE, PROJECT, TRACKER
 from issuetrail.functions.dates import midnight
 from issuetrail.operators.change_log import LOG_ORDER
@@ -20,15 +19,16 @@ FIRST_WEIGHT = 0.75
 
 
 def recommend_assignees(
-    spark: SparkSession, source: Source, split: date = defaults.PREVIOUS_RUN, n_people: int = 3
+    spark: SparkSession, source: Source, split: date | None = None, n_people: int = 3
 ) -> DataFrame:
     """For each issue filed from `split` on, the people who took such issues before, best first.
 
     A person scores their evidence for the issue's project and tracker, plus the square root of
     that for the whole project, so the closer evidence takes over as it grows. The people most
-    used overall fill any places left.
+    used overall fill any places left. By default the issues of the last month are served.
     """
     history = open_history(spark, source)
+    split = split or history.last_month
     is_past = F.col("created_on") < midnight(split)
     # Structs compare equal even where a name is null, so unknown names are learned like others.
     issues = materialize(
@@ -47,7 +47,7 @@ def recommend_assignees(
     close = evidence.withColumn("score", F.col("weight") + in_project)
     wide = evidence.groupBy("area", "assignee").agg(F.sqrt(F.sum("weight")).alias("score"))
     overall = evidence.groupBy("assignee").agg(F.sum("weight").alias("score"))
-    most_used = [row.assignee for row in overall.orderBy(F.desc("score"), "assignee").take(n_people)]
+    most_used = [name for name, _ in overall.orderBy(F.desc("score"), "assignee").take(n_people)]
 
     served = issues.where(~is_past)
     for name, scores, keys in (("close", close, ["area", "kind"]), ("wide", wide, ["area"])):

@@ -1,26 +1,24 @@
 """Predict, at filing, how soon an issue will be closed.
 
-Models learn from issues filed before a `split` day and score those filed from it on. They see
-only what was known at filing: the creation values and the time.
+Models learn from issues filed before a `split` day, by default the start of the last month, and
+score those filed from it on. They see only what was known at filing: creation values and time.
 """
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuetrail import defaults
 from issuetrail.attributes import AUTHOR, PRIORITY, PROJECT, STATUS, TRACKER, names_of
 from issuetrail.functions.dates import day_of, elapsed_seconds, midnight
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.history import Source, open_history
 from issuetrail.sources.scratch import cached, materialize_and_measure
 
-# Attributes with a handful of values get a hashed indicator each.
+# Attributes named by the small lookup tables get one indicator per value.
 FEW_VALUES = (TRACKER, PRIORITY, STATUS)
-HASHED_FEATURES = 512
 # Attributes with any number of values are reduced to their past effect on the label by a join,
 # so the model stays the same size however many projects and people there are.
 MANY_VALUES = (PROJECT, AUTHOR)
@@ -32,7 +30,7 @@ REGULARIZATION = 0.01
 def predict_timely_close(
     spark: SparkSession,
     source: Source,
-    split: date = defaults.PREVIOUS_RUN,
+    split: date | None = None,
     within: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """The `probability` that each new issue is closed `within` a time, by logistic regression.
@@ -41,6 +39,7 @@ def predict_timely_close(
     as long before `split`, so that every outcome it learns from was known by then.
     """
     history = open_history(spark, source)
+    split = split or history.last_month
     in_time = F.col("closed_on") <= F.col("created_on") + F.lit(within)
     is_decided = F.col("created_on") < midnight(history.as_of) - F.lit(within)
     issues = history.outcomes(FEW_VALUES + MANY_VALUES).withColumn(
@@ -52,16 +51,16 @@ def predict_timely_close(
     return estimates.select("id", F.col("estimate").alias("probability"), "timely")
 
 
-def predict_lead_time(
-    spark: SparkSession, source: Source, split: date = defaults.PREVIOUS_RUN
-) -> DataFrame:
+def predict_lead_time(spark: SparkSession, source: Source, split: date | None = None) -> DataFrame:
     """The hours that each new issue will typically take to close, next to those it really took.
 
     Lead times span minutes to months, so the regression is on their logarithm and estimates a
     median. It learns from issues closed before `split` and so speaks only of those that do close.
     """
+    history = open_history(spark, source)
+    split = split or history.last_month
     hours = elapsed_seconds("created_on", "closed_on") / 3600
-    outcomes = open_history(spark, source).outcomes(FEW_VALUES + MANY_VALUES)
+    outcomes = history.outcomes(FEW_VALUES + MANY_VALUES)
     label = F.when(F.greatest("created_on", "closed_on") < midnight(split), F.log1p(hours))
     return _estimate(outcomes, label, split, "gaussian", without_training=0.0).select(
         "id",
@@ -100,7 +99,12 @@ def _with_features(issues: DataFrame, mean_label: float) -> DataFrame:
         joined = balanced_join(featured, past, name, keys_like=issues)
         featured = joined.withColumn(effects[-1], F.zeroifnull(effect)).drop("total", "n")
 
-    categories = [*names_of(FEW_VALUES), "weekday"]
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=categories, outputCol="hashed")
-    hashed = hasher.transform(featured.withColumn("weekday", F.dayname(day_of("created_on"))))
-    return VectorAssembler(inputCols=["hashed", *effects], outputCol="features").transform(hashed)
+    categories = [*map(F.col, names_of(FEW_VALUES)), F.dayname(day_of("created_on"))]
+    training = issues.where(F.col("label").isNotNull())
+    seen = training.agg(*[F.sort_array(F.collect_set(each)) for each in categories]).first()
+    indicators = [
+        category.eqNullSafe(value).cast("double")
+        for category, values in zip(categories, seen)
+        for value in values
+    ]
+    return featured.withColumn("features", array_to_vector(F.array(*indicators, *effects)))

@@ -91,8 +91,8 @@ def forecast_backlog_clearance(
     history = open_history(spark, source)
     stays = materialize(_open_stays(history))
     halving_age, overall_pace = _fit_closing_curve(stays)
-    expected_closings = _exposure(halving_age) * overall_pace
-    pace = overall_pace * (F.sum("n_closed") + PRIOR_CLOSINGS) / (expected_closings + PRIOR_CLOSINGS)
+    expected = _exposure(halving_age) * overall_pace
+    pace = overall_pace * (F.sum("n_closed") + PRIOR_CLOSINGS) / (expected + PRIOR_CLOSINGS)
     paces = stays.groupBy("home").agg(pace.alias("pace"))
     cohorts = stays.where("n_open > 0").groupBy("home", "last_age").agg(F.sum("n_open").alias("n"))
 

@@ -60,7 +60,8 @@ def cluster_projects(spark: SparkSession, source: Source, n_clusters: int = 5) -
         )
     )
     grouped = _k_means(profiles, list(shares), n_clusters)
-    means = grouped.groupBy("cluster_no").agg(*[F.avg(name).alias(f"mean_{name}") for name in shares])
+    mean_profile = [F.avg(name).alias(f"mean_{name}") for name in shares]
+    means = grouped.groupBy("cluster_no").agg(*mean_profile)
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in shares))
     return balanced_join(grouped, means, "cluster_no", "inner", spread_by="project").select(
         "project", "n_issue_days", "cluster_no", distance.alias("distance")

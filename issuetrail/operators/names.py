@@ -10,6 +10,7 @@ from issuetrail.attributes import (
     ASSIGNEE,
     AUTHOR,
     BUILT_IN_FIELD,
+    NAMED,
     PRIORITY,
     PROJECT,
     STATUS,
@@ -49,6 +50,14 @@ def dimensions(tracker: Tracker, attributes: Sequence[Attribute]) -> dict[Attrib
     return {each: names(NAME_TABLES[each]) for each in attributes if each in NAME_TABLES}
 
 
+def log_dimensions(tracker: Tracker, attributes: Sequence[Attribute]) -> Dimensions:
+    """`dimensions` for the change log, in which only true priorities are named as such."""
+    names = dimensions(tracker, [each for each in attributes if each in NAMED])
+    if PRIORITY in names:
+        names[PRIORITY] = tracker.priorities.select("id", "name")
+    return names
+
+
 def enrich_dimensions(
     issues: DataFrame, names: Dimensions, keys_like: DataFrame | None = None
 ) -> DataFrame:

@@ -32,32 +32,38 @@ EVENTS = ", ".join(
 )
 
 
-def creation_events(issues: DataFrame, attributes: Sequence[Attribute] = TRACKED) -> DataFrame:
-    """One event per published issue."""
-    return issues.select(
-        "id",
-        effective_day("created_on").alias("valid_from"),
-        F.struct("created_on", *names_of(attributes)).alias("created"),
-    )
+def creation_events(
+    issues: DataFrame, attributes: Sequence[Attribute] = TRACKED, start: date | None = None
+) -> DataFrame:
+    """One event per published issue. Those before `start` are moved to that day."""
+    created = F.struct("created_on", *names_of(attributes))
+    return issues.select("id", _first_day(start), created.alias("created"))
+
 
+def change_events(
+    changes: DataFrame, attributes: Sequence[Attribute] = TRACKED, start: date | None = None
+) -> DataFrame:
+    """One event per issue and day with published changes. Those before `start` count on it."""
+    return last_changes(changes, attributes, _first_day(start))
 
-def change_events(changes: DataFrame, attributes: Sequence[Attribute] = TRACKED) -> DataFrame:
-    """One event per published change of one of the attributes."""
-    return changes.where(changes_any(attributes)).select(
-        F.col("issue_id").alias("id"),
-        effective_day("created_on").alias("valid_from"),
-        *[change_of(attribute).alias(attribute.name) for attribute in attributes],
-    )
 
+def last_changes(
+    changes: DataFrame, attributes: Sequence[Attribute] = TRACKED, *per: Column
+) -> DataFrame:
+    """Each issue's winning change of each attribute, over all time or `per` some further keys."""
+    by_issue = changes.where(changes_any(attributes)).groupBy(F.col("issue_id").alias("id"), *per)
+    return by_issue.agg(*map(winning_change, attributes))
 
-def change_of(attribute: Attribute) -> Column:
-    """A published change as a struct that sorts in log order; null if it changes something else."""
-    return F.when(attribute.is_changed(), F.struct(*LOG_ORDER, "value", "created_on"))
 
+def winning_change(attribute: Attribute) -> Column:
+    """Aggregate: of some published changes, the last in the log that changes this attribute."""
+    change = F.struct(*LOG_ORDER, "value", "created_on")
+    return F.max(F.when(attribute.is_changed(), change)).alias(attribute.name)
 
-def fold_events(events: DataFrame, *keys: str) -> DataFrame:
-    """Keep the creation and the winning change of each attribute per group of events."""
-    return events.groupBy(*keys).agg(*[F.max(name).alias(name) for name in _facts(events)])
+
+def fold_events(events: DataFrame) -> DataFrame:
+    """Reduce events to one per issue, whatever their days."""
+    return events.groupBy("id").agg(*[F.max(name).alias(name) for name in _facts(events)])
 
 
 def timeline(events: DataFrame, end: date) -> DataFrame:
@@ -83,14 +89,9 @@ def replay(
 ) -> DataFrame:
     """The timeline of published issues from `start` (None: their creation) through `end`."""
     in_time = F.col("created_on") <= midnight(end)
-    first_day = F.greatest("valid_from", F.lit(start).cast("date"))
-    created = creation_events(issues.where(in_time), attributes)
-    changed = change_events(changes.where(in_time), attributes)
-    events = created.withColumn("valid_from", first_day).unionByName(
-        fold_events(changed.withColumn("valid_from", first_day), "id", "valid_from"),
-        allowMissingColumns=True,
-    )
-    return timeline(events, end)
+    created = creation_events(issues.where(in_time), attributes, start)
+    changed = change_events(changes.where(in_time), attributes, start)
+    return timeline(created.unionByName(changed, allowMissingColumns=True), end)
 
 
 def asof_state(
@@ -108,10 +109,9 @@ def latest_value(
 ) -> DataFrame:
     """Each issue's state at the start of one day. This takes one aggregation and no window."""
     in_time = F.col("created_on") <= midnight(day)
-    events = creation_events(issues.where(in_time), attributes).unionByName(
-        change_events(changes.where(in_time), attributes), allowMissingColumns=True
-    )
-    return asof_state(fold_events(events, "id"), attributes)
+    created = creation_events(issues.where(in_time), attributes).drop("valid_from")
+    changed = last_changes(changes.where(in_time), attributes)
+    return asof_state(created.join(changed, "id", "left"), attributes)
 
 
 def shown_value(attribute: Attribute, keep_nulls: bool = False) -> Column:
@@ -130,5 +130,10 @@ def last_updated(attributes: Sequence[Attribute]) -> Column:
     return F.greatest("created.created_on", *[f"{each.name}.created_on" for each in attributes])
 
 
+def _first_day(start: date | None) -> Column:
+    day = effective_day("created_on")
+    return (day if start is None else F.greatest(day, F.lit(start))).alias("valid_from")
+
+
 def _facts(events: DataFrame) -> list[str]:
     return [name for name in events.columns if name not in ("id", "valid_from", "valid_to")]

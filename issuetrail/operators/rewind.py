@@ -15,21 +15,24 @@ from issuetrail.functions.text import parse_date, parse_id
 from issuetrail.operators.change_log import LOG_ORDER
 
 
-def first_old_value(key: str) -> Column:
-    """Aggregate: the first change under a key, as a struct that ends in its `old_value`.
+def first_old_value(counts: Column) -> Column:
+    """Aggregate: the first change that `counts`, as a struct that ends in its `old_value`.
 
     The struct tells a field that was empty at first from one that never changed.
     """
-    return _first_change(F.col("prop_key") == key)
+    return F.min(F.when(counts, F.struct(*LOG_ORDER, "old_value")))
 
 
-def first_nonempty_old_value(key: str) -> Column:
+def first_nonempty_old_value(counts: Column) -> Column:
     """Aggregate: like `first_old_value`, skipping changes from null or empty text."""
-    return _first_change((F.col("prop_key") == key) & (F.col("old_value") != ""))
+    return first_old_value(counts & (F.col("old_value") != ""))
 
 
 def initial_state(
-    issues: DataFrame, log: DataFrame, log_keys: Mapping[Attribute, str], keep_nulls: bool = False
+    issues: DataFrame,
+    log: DataFrame,
+    log_keys: Mapping[Attribute, str | None],
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """Set attributes of tracker issues back to their creation values, given their keys in `log`.
 
@@ -41,22 +44,18 @@ def initial_state(
         return issues
     aggregates, rewound = [], {}
     for attribute, key in log_keys.items():
-        first = f"first_{attribute.name}"
+        first, is_its_key = f"first_{attribute.name}", F.col("prop_key") == F.lit(key)
         if attribute.source_key is None:
-            aggregates.append(first_nonempty_old_value(key).alias(first))
+            aggregates.append(first_nonempty_old_value(is_its_key).alias(first))
             rewound[attribute.name] = F.col(first)["old_value"]
         else:
-            aggregates.append(first_old_value(key).alias(first))
+            aggregates.append(first_old_value(is_its_key).alias(first))
             rewound[attribute.source_key] = _creation_value(attribute, F.col(first), keep_nulls)
     firsts = log.groupBy("issue_id").agg(*aggregates)
     joined = issues.join(firsts, F.col("id") == F.col("issue_id"), "left")
     return joined.withColumns(rewound).drop(*firsts.columns)
 
 
-def _first_change(counts: Column) -> Column:
-    return F.min(F.when(counts, F.struct(*LOG_ORDER, "old_value")))
-
-
 def _creation_value(attribute: Attribute, first: Column, keep_nulls: bool) -> Column:
     parse = parse_date if attribute == DUE_DATE else parse_id
     evidence = first if keep_nulls else first["old_value"]

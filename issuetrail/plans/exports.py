@@ -10,16 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuetrail.attributes import (
-    AUTHOR,
-    DUE_DATE,
-    EXPORTED,
-    NAMED,
-    PRIORITY,
-    Attribute,
-    changes_any,
-    names_of,
-)
+from issuetrail.attributes import AUTHOR, EXPORTED, NAMED, Attribute, changes_any, names_of
 from issuetrail.operators.change_log import (
     VALUE_COLUMNS,
     change_log,
@@ -31,7 +22,13 @@ from issuetrail.operators.change_log import (
     rename_keys,
 )
 from issuetrail.operators.hierarchy import scope_filter
-from issuetrail.operators.names import dimensions, display_name, enrich_dimensions, resolve_values
+from issuetrail.operators.names import (
+    dimensions,
+    display_name,
+    enrich_dimensions,
+    log_dimensions,
+    resolve_values,
+)
 from issuetrail.operators.paging import incremental_filter
 from issuetrail.operators.rewind import initial_state
 from issuetrail.operators.skew import balanced_join
@@ -70,15 +67,25 @@ def publish_issues(
     attributes: Sequence[Attribute] = EXPORTED,
     keep_nulls: bool = False,
 ) -> DataFrame:
-    """Add to tracker issues the creation values of `attributes`, with names in place of ids.
+    """Add to tracker issues the creation values of `attributes`, with names in place of ids."""
+    created = rewind_issues(tracker, issues.drop(*WITHHELD_COLUMNS), attributes, keep_nulls)
+    named = enrich_dimensions(created, dimensions(tracker, attributes), keys_like=issues)
+    return named.withColumn("due_date", F.col("due_date").cast("timestamp_ntz"))
+
+
+def rewind_issues(
+    tracker: Tracker,
+    issues: DataFrame,
+    attributes: Sequence[Attribute] = EXPORTED,
+    keep_nulls: bool = False,
+) -> DataFrame:
+    """Set `attributes` of tracker issues back to their creation values; see `initial_state`.
 
     The rewind sees the whole log, today's part included, because the current state does too.
     """
     log_keys = _log_keys(tracker, [each for each in attributes if each != AUTHOR])
-    log = raw_changes(tracker, F.col("prop_key").isin(list(log_keys.values())))
-    created = initial_state(issues.drop(*WITHHELD_COLUMNS), log, log_keys, keep_nulls)
-    named = enrich_dimensions(created, dimensions(tracker, attributes), keys_like=issues)
-    return named.withColumn(DUE_DATE.name, F.col(DUE_DATE.name).cast("timestamp_ntz"))
+    log = raw_changes(tracker, F.col("prop_key").isin(list(filter(None, log_keys.values()))))
+    return initial_state(issues, log, log_keys, keep_nulls)
 
 
 def publish_changes(tracker: Tracker, journals: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def publish_attribute_changes(
 
     Other details are filtered out in the scan, and notes and users are not read at all.
     """
-    keys = {*_log_keys(tracker, attributes).values(), *names_of(attributes)}
+    keys = {*_log_keys(tracker, attributes).values(), *names_of(attributes)} - {None}
     unused = [column for column in VALUE_COLUMNS if column not in columns]
     raw = tracker.details.where(F.col("prop_key").isin(sorted(keys))).drop(*unused)
     details = _publish_details(tracker, raw, attributes, columns).where(changes_any(attributes))
@@ -112,15 +119,11 @@ def publish_attribute_changes(
 def _publish_details(
     tracker: Tracker, details: DataFrame, attributes: Sequence[Attribute], columns: Sequence[str]
 ) -> DataFrame:
-    names = dimensions(tracker, [each for each in attributes if each in NAMED])
-    if PRIORITY in names:
-        # An issue shows whichever enumeration it points at; a change shows true priorities only.
-        names[PRIORITY] = tracker.priorities.select("id", "name")
+    names = log_dimensions(tracker, attributes)
     cleared = clear_empty_text(details, ["property", "prop_key", *columns])
     resolved = resolve_values(redact_fields(cleared, columns), names, columns)
     return rename_keys(resolved, tracker.resolution_key)
 
 
-def _log_keys(tracker: Tracker, attributes: Sequence[Attribute]) -> dict[Attribute, str]:
-    keys = {each: each.source_key or tracker.resolution_key for each in attributes}
-    return {attribute: key for attribute, key in keys.items() if key is not None}
+def _log_keys(tracker: Tracker, attributes: Sequence[Attribute]) -> dict[Attribute, str | None]:
+    return {each: each.source_key or tracker.resolution_key for each in attributes}

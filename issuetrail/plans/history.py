@@ -40,6 +40,11 @@ class History:
         """The last day of the snapshot."""
         return self.as_of - ONE_DAY
 
+    @property
+    def last_month(self) -> date:
+        """The first day of the month in which the snapshot ends."""
+        return self.last_day.replace(day=1)
+
     def issues(self, attributes: Sequence[Attribute]) -> DataFrame:
         """Each issue's `id`, `created_on` and creation values."""
         if self.warehouse:

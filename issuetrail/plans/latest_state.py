@@ -12,9 +12,9 @@ from issuetrail.operators.paging import arrived_between, incremental_filter
 from issuetrail.operators.replay import (
     EVENTS,
     asof_state,
-    change_events,
     creation_events,
     fold_events,
+    last_changes,
 )
 from issuetrail.plans.exports import exportable_issues, publish_attribute_changes, publish_issues
 from issuetrail.sources.scratch import materialize, scratch_path
@@ -34,10 +34,8 @@ class LatestState:
 
     def merge(self, issues: DataFrame, changes: DataFrame) -> None:
         """Apply a batch of published issues and changes, without reading earlier batches."""
-        events = creation_events(issues).unionByName(
-            change_events(changes), allowMissingColumns=True
-        )
-        self._table.merge(events, lambda rows: fold_events(rows, "id"))
+        created, changed = creation_events(issues), last_changes(changes)
+        self._table.merge(created.unionByName(changed, allowMissingColumns=True), fold_events)
 
     def read(self) -> DataFrame:
         """Each issue's tracked attributes, `created_on` and `updated_on`."""

@@ -4,7 +4,7 @@ All take the folder of an extract and an optional warehouse folder. Without the
 in a scratch warehouse that lasts until the application exits, which makes for a dry run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
 from math import ceil
@@ -17,7 +17,7 @@ from issuetrail import defaults
 from issuetrail.functions.dates import day_of
 from issuetrail.plans.sync import SMALL_RUN_LIMITS, Refresh, SyncOptions, open_refresh
 from issuetrail.sources.scratch import scratch_path
-from issuetrail.sources.warehouse import Warehouse, high_water_mark
+from issuetrail.sources.warehouse import high_water_mark
 
 
 def prepare_refresh(
@@ -56,7 +56,7 @@ def full_refresh(
     """Refresh all three tables in one run and summarise what they then hold, day by day."""
     refresh = prepare_refresh(spark, source, target, as_of, **options)
     refresh.run()
-    return warehouse_summary(refresh.warehouse)
+    return warehouse_summary(refresh.warehouse.read())
 
 
 def scoped_refresh(
@@ -105,7 +105,8 @@ def capped_refreshes(
     reports = []
     for run_no in range(1, n_runs + 1):
         refresh.run()
-        reports.append(table_totals(refresh.warehouse).select(F.lit(run_no).alias("run_no"), "*"))
+        totals = table_totals(refresh.warehouse.read())
+        reports.append(totals.select(F.lit(run_no).alias("run_no"), "*"))
     return reduce(DataFrame.union, reports)
 
 
@@ -200,34 +201,32 @@ def cursor_report(refresh: Refresh) -> DataFrame:
     )
 
 
-def warehouse_summary(warehouse: Warehouse) -> DataFrame:
+def warehouse_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and day (of the snapshot, or of creation): rows, distinct ids and highest id."""
     summaries = [
-        table.read()
-        .groupBy(F.lit(name).alias("table_name"), _row_day(name).alias("row_day"))
-        .agg(
+        rows.groupBy(F.lit(name).alias("table_name"), _row_day(rows).alias("row_day")).agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("id").alias("n_ids"),
             F.max("id").alias("max_id"),
         )
-        for name, table in warehouse.tables().items()
+        for name, rows in tables.items()
     ]
     return reduce(DataFrame.union, summaries)
 
 
-def table_totals(warehouse: Warehouse) -> DataFrame:
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, empty or not: its rows, its highest id and its last day."""
     totals = [
-        table.read().agg(
+        rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.coalesce(F.max("id"), F.lit(0)).alias("max_id"),
-            F.max(_row_day(name)).alias("last_day"),
+            F.max(_row_day(rows)).alias("last_day"),
         )
-        for name, table in warehouse.tables().items()
+        for name, rows in tables.items()
     ]
     return reduce(DataFrame.union, totals)
 
 
-def _row_day(table_name: str) -> Column:
-    return F.col("date") if table_name == "issuesbyday" else day_of("created_on")
+def _row_day(rows: DataFrame) -> Column:
+    return F.col("date") if "date" in rows.columns else day_of("created_on")

@@ -64,13 +64,14 @@ def revise_late_days(
     return absorb_late_rows(refresh, through=run_day - ONE_DAY)
 
 
-def absorb_late_rows(refresh: Refresh, through: date) -> DataFrame:
+def absorb_late_rows(refresh: Refresh, through: date | None = None) -> DataFrame:
     """Load all rows that the warehouse lacks, and revise the snapshot up to a day to match.
 
-    The snapshot goes first: if the job is stopped, the rows still count as missing and the next
-    run finishes the work. Returns the revised rows.
+    That day is by default the last one stored. The snapshot goes first: if the job is stopped, the
+    rows still count as missing and the next run finishes the work. Returns the revised rows.
     """
     warehouse = refresh.warehouse
+    through = through or warehouse.last_snapshot_day() or refresh.options.as_of - ONE_DAY
     late_issues, late_changes = _missing_issues(refresh), _missing_changes(refresh)
     issues = warehouse.issues.read().unionByName(late_issues)
     changes = warehouse.changes.read().unionByName(late_changes)
@@ -89,12 +90,11 @@ def absorb_late_rows(refresh: Refresh, through: date) -> DataFrame:
 def revise_snapshot(table: PartitionedTable, spans: DataFrame, suspects: DataFrame) -> DataFrame:
     """Rewrite from `spans` the days on which one of the issues in `suspects` is stored wrongly."""
     right = snapshot_rows(spans.join(suspects, "id", "left_semi"))
-    stored = table.read().join(suspects, "id", "left_semi")
-    compared = right.join(
-        stored.select("id", "date", F.struct(*right.columns).alias("stored")), ["id", "date"], "left"
-    )
+    whole_row = F.struct(*right.columns)
+    stored = table.read().select("id", "date", whole_row.alias("stored"))
+    compared = right.join(stored.join(suspects, "id", "left_semi"), ["id", "date"], "left")
     revision = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    differs = ~F.struct(*right.columns).eqNullSafe(F.col("stored"))
+    differs = ~whole_row.eqNullSafe(F.col("stored"))
     revisions = materialize(
         compared.where(differs).select(*right.columns, revision.alias("revision"))
     )

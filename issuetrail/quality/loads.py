@@ -1,13 +1,24 @@
 """Checks of what the loads lose and what they let through."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuetrail import defaults
 from issuetrail.attributes import ATTACHMENT
+from issuetrail.functions.digests import digest, digest_sum
 from issuetrail.operators.change_log import FIELD_MASKS, VALUE_COLUMNS
 from issuetrail.operators.skew import balanced_join
+from issuetrail.plans.exports import publish_changes, publish_issues
 from issuetrail.plans.history import Source, open_history
+from issuetrail.plans.loads import prepare_refresh
+from issuetrail.plans.sync import Refresh
+from issuetrail.schemas import conform_schema
 from issuetrail.sources.scratch import materialize
+from issuetrail.sources.tables import Table
+from issuetrail.sources.warehouse import high_water_mark
 
 
 def journals_missed_by_cursor(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,6 +50,33 @@ def journals_missed_by_cursor(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def warehouse_drift(refresh: Refresh) -> DataFrame:
+    """The issues and journals, up to the cursors, that are not stored as a fresh load would.
+
+    The `problem` is 'missing' if the cursor skipped the id, 'obsolete' if the source no longer
+    gives it, and 'different' otherwise, for instance after a user or project was renamed.
+    """
+    tracker, warehouse, options = refresh.tracker, refresh.warehouse, refresh.options
+    issues = publish_issues(tracker, refresh.pending_issues(0), keep_nulls=options.keep_nulls)
+    changes = publish_changes(tracker, refresh.pending_journals(0))
+    return _drift("issues", warehouse.issues, issues).union(
+        _drift("changes", warehouse.changes, changes)
+    )
+
+
+def drift_of_schedule(
+    spark: SparkSession,
+    source: str,
+    as_of: date = defaults.AS_OF,
+    earlier_runs: Sequence[date] = defaults.EARLIER_RUNS,
+) -> DataFrame:
+    """The `warehouse_drift` that loading on these days would leave, from a dry run of the loads."""
+    refresh = prepare_refresh(spark, source, None, as_of)
+    for day in earlier_runs:
+        refresh.with_options(as_of=day, arrived_before=day, max_days=0).run()
+    return warehouse_drift(refresh)
+
+
 def redaction_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Per logged field, how many values the export masks, and how much text it publishes.
 
@@ -57,3 +95,25 @@ def redaction_coverage(spark: SparkSession, source: Source) -> DataFrame:
         sum(F.zeroifnull(F.sum(size)) for size in sizes).alias("published_bytes"),
         F.greatest(*map(F.max, sizes), F.lit(0)).cast("bigint").alias("longest_bytes"),
     )
+
+
+def _drift(name: str, table: Table, published: DataFrame) -> DataFrame:
+    def digests(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("id", digest(*rows.columns).alias(side))
+
+    fresh = conform_schema(published, table.schema).where(F.col("id") <= high_water_mark(table))
+    both = digests(table.read(), "stored").unionByName(
+        digests(fresh, "fresh"), allowMissingColumns=True
+    )
+    compared = both.groupBy("id").agg(
+        F.count("stored").alias("n_stored"),
+        F.count("fresh").alias("n_fresh"),
+        (digest_sum("stored") == digest_sum("fresh")).alias("is_same"),
+    )
+    problem = (
+        F.when(F.col("n_stored") == 0, "missing")
+        .when(F.col("n_fresh") == 0, "obsolete")
+        .otherwise("different")
+    )
+    drifted = compared.where(~F.col("is_same"))
+    return drifted.select(F.lit(name).alias("table_name"), "id", problem.alias("problem"))

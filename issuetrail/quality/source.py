@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuetrail.attributes import AUTHOR, BUILT_IN_FIELD, CUSTOM_FIELD, DUE_DATE, NAMED, PRIORITY
+from issuetrail.functions.digests import digest, digest_sum
 from issuetrail.functions.text import empty_to_null, parse_id
 from issuetrail.operators.change_log import LOG_ORDER, VALUE_COLUMNS, logged_under, raw_changes
 from issuetrail.operators.names import NAME_TABLES
@@ -36,9 +37,8 @@ def source_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     looked up, and all checks share that one join.
     """
     tracker = open_history(spark, source).tracker
-    expected_table = F.map_from_arrays(
-        F.lit(list(INTEGRITY_CHECKS)), F.lit(list(INTEGRITY_CHECKS.values()))
-    )[F.col("check_name")]
+    checks, tables = F.lit(list(INTEGRITY_CHECKS)), F.lit(list(INTEGRITY_CHECKS.values()))
+    expected_table = F.map_from_arrays(checks, tables)[F.col("check_name")]
     used = _used_ids(tracker).groupBy("check_name", expected_table.alias("table"), "id").count()
 
     def ids_of(table: str) -> DataFrame:
@@ -46,7 +46,7 @@ def source_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
         return rows.select(F.lit(table).alias("table"), "id", F.lit(True).alias("exists"))
 
     known = reduce(DataFrame.union, map(ids_of, sorted(set(INTEGRITY_CHECKS.values()))))
-    every_check = spark.range(1).select(F.explode(F.lit(list(INTEGRITY_CHECKS))).alias("check_name"))
+    every_check = spark.range(1).select(F.explode(checks).alias("check_name"))
     return (
         used.join(known, ["table", "id"], "left")
         .unionByName(every_check, allowMissingColumns=True)
@@ -81,7 +81,7 @@ def log_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def replay_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Fields whose current value is not the last one logged, so that the snapshot has them wrong."""
+    """Fields whose current value is not the last one logged, which the snapshot gets wrong."""
     tracker = open_history(spark, source).tracker
     keys = [*_ID_KEYS, DUE_DATE.source_key]
     last_changes = (
@@ -110,21 +110,17 @@ def double_submitted_journals(spark: SparkSession, source: Source) -> DataFrame:
     are compared by the sum of their digests, which ignores their order but not their repetition.
     """
     tracker = open_history(spark, source).tracker
-    words = [
-        F.sum(F.conv(F.substring("digest", start, 8), 16, 10).cast("decimal(10)"))
-        for start in range(1, 64, 8)
-    ]
     details = (
-        tracker.details.withColumn("digest", _digest("property", "prop_key", *VALUE_COLUMNS))
+        tracker.details.withColumn("digest", digest("property", "prop_key", *VALUE_COLUMNS))
         .groupBy("id")
-        .agg(F.count("*").alias("n_details"), F.array(*words).alias("details"))
+        .agg(F.count("*").alias("n_details"), digest_sum("digest").alias("details"))
     )
-    headers = tracker.journals.withColumn("header", _digest("user_id", "created_on", "notes"))
+    headers = tracker.journals.withColumn("header", digest("user_id", "created_on", "notes"))
     journals = materialize(
         headers.join(details, "id", "left").select(
             "id",
             "issue_id",
-            F.unhex(_digest("issue_id", "header", "n_details", "details")).alias("content"),
+            F.unhex(digest("issue_id", "header", "n_details", "details")).alias("content"),
             F.zeroifnull("n_details").alias("n_details"),
         )
     )
@@ -140,10 +136,6 @@ def double_submitted_journals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _digest(*columns: str) -> Column:
-    return F.sha2(F.to_json(F.array(*[F.col(name).cast("string") for name in columns])), 256)
-
-
 def _used_ids(tracker: Tracker) -> DataFrame:
     """One row of `check_name` and `id` per non-null value that should be an id."""
 

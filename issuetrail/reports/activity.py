@@ -20,7 +20,7 @@ from issuetrail.operators.change_log import (
     raw_changes,
 )
 from issuetrail.operators.ordering import carry_forward, ordered_output
-from issuetrail.operators.replay import change_of, creation_events, shown_value
+from issuetrail.operators.replay import creation_events, shown_value, winning_change
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.history import Source, open_history
 
@@ -42,8 +42,7 @@ def state_at_journal(spark: SparkSession, source: Source) -> DataFrame:
     """Every published edit and comment, with the state that its issue had right after it."""
     history = open_history(spark, source)
     header = ["id", "issue_id", "user", "created_on"]
-    last_changes = [F.max(change_of(attribute)).alias(attribute.name) for attribute in TRACKED]
-    journals = history.log().groupBy(*header).agg(*last_changes)
+    journals = history.log().groupBy(*header).agg(*map(winning_change, TRACKED))
     creations = creation_events(history.issues(TRACKED)).selectExpr(
         "id AS issue_id", "0L AS id", "created"
     )
@@ -148,10 +147,10 @@ def busiest_issues(spark: SparkSession, source: Source, per_project: int = 10) -
             F.count_distinct("user_id").alias("n_users"),
         )
     )
-    # Spark applies this limit within each task before the shuffle, so large projects do no harm.
-    place = F.row_number().over(Window.partitionBy("project_id").orderBy(F.desc("n_journals"), "id"))
+    # Spark applies the limit within each task before the shuffle, so large projects do no harm.
+    busiest_first = Window.partitionBy("project_id").orderBy(F.desc("n_journals"), "id")
     return (
         traffic.join(tracker.issues.select("id", "project_id"), "id")
-        .select("project_id", place.alias("place"), *traffic.columns)
+        .select("project_id", F.row_number().over(busiest_first).alias("place"), *traffic.columns)
         .where(F.col("place") <= per_project)
     )

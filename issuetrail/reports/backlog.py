@@ -178,7 +178,7 @@ def snapshot_diff(spark: SparkSession, source: Source, since: date | None = None
     not exist then `is_new`, and all its values before are null.
     """
     history = open_history(spark, source)
-    since = since or history.last_day.replace(day=1)
+    since = since or history.last_month
 
     def on_both_days(name: str) -> Column:
         before = F.max(F.when(F.col("valid_from") == since, F.col(name)))

@@ -9,9 +9,11 @@ WITH ages AS (
 exits AS (
   SELECT priority, age_days,
          (SELECT count(*) FROM ages AS o
-          WHERE o.priority IS NOT DISTINCT FROM a.priority AND o.age_days >= a.age_days) AS n_at_risk,
+          WHERE o.priority IS NOT DISTINCT FROM a.priority
+            AND o.age_days >= a.age_days) AS n_at_risk,
          count(closed_on) AS n_closed, count(*) - count(closed_on) AS n_censored
   FROM ages AS a GROUP BY priority, age_days
 )
-SELECT *, product(1 - n_closed / n_at_risk) OVER (PARTITION BY priority ORDER BY age_days) AS survival
+SELECT *,
+       product(1 - n_closed / n_at_risk) OVER (PARTITION BY priority ORDER BY age_days) AS survival
 FROM exits

@@ -39,7 +39,9 @@ def weekly_throughput(spark: SparkSession, source: Source, trend_weeks: int = 4)
         .selectExpr("project", "stack(2, created_on, false, closed_on, true) AS (time, closes)")
         .where(F.col("time").isNotNull())
         .groupBy("project", week_of(day_of("time")).alias("busy_week"))
-        .agg(F.count_if(~F.col("closes")).alias("n_created"), F.count_if("closes").alias("n_closed"))
+        .agg(
+            F.count_if(~F.col("closes")).alias("n_created"), F.count_if("closes").alias("n_closed")
+        )
     )
     project = Window.partitionBy("project")
     until = F.coalesce(F.lead("busy_week").over(project.orderBy("busy_week")), F.lit(history.as_of))

@@ -13,7 +13,8 @@ settings AS (
 shown AS (
   SELECT c.id, c.issue_id, c."user", c.created_on, c.prop_key, coalesce(value, at_creation) AS value
   FROM cells AS c
-  ASOF LEFT JOIN settings AS s ON s.issue_id = c.issue_id AND s.prop_key = c.prop_key AND s.id <= c.id
+  ASOF LEFT JOIN settings AS s
+    ON s.issue_id = c.issue_id AND s.prop_key = c.prop_key AND s.id <= c.id
 )
 PIVOT shown
 ON prop_key IN ('tracker', 'project', 'priority', 'status', 'assigned_to', 'resolution')

@@ -6,6 +6,7 @@ This needs neither renames nor deletes, so it is as safe on an object store as o
 DataFrame read before a write stays valid after it. A table takes one writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ class _Write(NamedTuple):
     tag: str
 
 
-class _StoredRows:
+class _StoredRows(ABC):
     """What plain and partitioned tables share."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -53,6 +54,22 @@ class _StoredRows:
         """
         return bool(tag) and any(write.tag == tag for write in self._writes())
 
+    def unused_folders(self) -> list[str]:
+        """The writes that were never finished or have been wholly replaced.
+
+        Nothing is deleted here. A retention job may remove these once no reader started before
+        the last write is left and no stream is stopped in the middle of a batch.
+        """
+        used = {folder.partition("/")[0] for folder in self._current_folders()}
+        return [f"{self.path}/{name}" for name in self._started() if name not in used]
+
+    @abstractmethod
+    def _current_folders(self) -> list[str]:
+        """The folders, below the table's, whose files make up the table."""
+
+    def _started(self) -> list[str]:
+        return sorted(name for (name,) in self._folder.glob("write=*"))
+
     def _writes(self) -> list[_Write]:
         markers = sorted(self._folder.glob(f"write=*/{_MARKER}.*"))
         return [_Write(folder, *marker.split(".", 2)[1:]) for folder, marker in markers]
@@ -67,8 +84,8 @@ class _StoredRows:
     def _save(self, writer: DataFrameWriter, mode: str, tag: str) -> None:
         if self.has_write(tag):
             return
-        started = [int(name.removeprefix("write=")) for (name,) in self._folder.glob("write=*")]
-        folder = f"write={max(started, default=0) + 1:09d}"
+        numbers = [int(name.removeprefix("write=")) for name in self._started()]
+        folder = f"write={max(numbers, default=0) + 1:09d}"
         writer.parquet(f"{self.path}/{folder}")
         self._commit(_Write(folder, mode, tag or "untagged"))
 
@@ -81,12 +98,7 @@ class Table(_StoredRows):
 
     def read(self) -> DataFrame:
         """The rows stored right now."""
-        folders = []
-        for write in self._writes():
-            if write.mode == _REPLACE:
-                folders.clear()
-            folders.append(write.folder)
-        return self._scan(folders)
+        return self._scan(self._current_folders())
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows, bound to the schema by column name."""
@@ -96,6 +108,14 @@ class Table(_StoredRows):
         """Make these the table's only rows. They may be derived from the table itself."""
         self._save(conform_schema(rows, self.schema).write, _REPLACE, tag)
 
+    def _current_folders(self) -> list[str]:
+        folders = []
+        for write in self._writes():
+            if write.mode == _REPLACE:
+                folders.clear()
+            folders.append(write.folder)
+        return folders
+
 
 class PartitionedTable(_StoredRows):
     """A table whose partitions are read and replaced one by one; the newest write of each counts.
@@ -155,6 +175,9 @@ class PartitionedTable(_StoredRows):
     def _placed(self, rows: DataFrame) -> DataFrame:
         return conform_schema(rows, self.schema).withColumn(self.partition, self._partition_value)
 
+    def _current_folders(self) -> list[str]:
+        return list(self._partition_folders().values())
+
     def _partition_folders(self) -> dict[str, str]:
         finished = {write.folder for write in self._writes()}
         return {

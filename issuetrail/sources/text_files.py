@@ -4,7 +4,7 @@ Spark's CSV reader cannot tell null from '' without quoting, and quoted line bre
 unsplittable. Here no field ever holds a tab or a newline, so any task can read any part of a file.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ NULL_FIELD = r"\N"
 
 
 def text_safe_export(rows: DataFrame, folder: str, encoded: Collection[str]) -> None:
-    """Write rows to a new folder. `encoded` and binary columns become base64; text is escaped."""
+    """Write rows to a new folder, with the `encoded` columns in base64 and other text escaped."""
+    in_base64 = _base64_columns(rows.dtypes, encoded)
 
     def field(name: str, sql_type: str) -> Column:
-        if name in encoded or sql_type == "binary":
+        if name in in_base64:
             return to_base64(F.col(name))
         return escape_field(F.col(name)) if sql_type == "string" else F.col(name).cast("string")
 
@@ -33,10 +34,11 @@ def text_safe_import(
 ) -> DataFrame:
     """Read back what `text_safe_export` wrote. A damaged line fails the read."""
     columns = column_types(schema)
+    in_base64 = _base64_columns(columns, encoded)
 
     def value(index: int, name: str, sql_type: str) -> Column:
         field = F.nullif(F.col("fields")[index], F.lit(NULL_FIELD))
-        if name in encoded or sql_type == "binary":
+        if name in in_base64:
             field = F.to_binary(field, F.lit("base64"))
         elif sql_type == "string":
             field = unescape_field(field)
@@ -47,3 +49,10 @@ def text_safe_import(
     checked = F.when(F.size(fields) == len(columns), fields).otherwise(wrong_count)
     lines = spark.read.text(literal_path(folder), lineSep="\n").select(checked.alias("fields"))
     return lines.select(*[value(index, *column) for index, column in enumerate(columns)])
+
+
+def _base64_columns(columns: Sequence[tuple[str, str]], encoded: Collection[str]) -> set[str]:
+    """Those asked for, binary ones, and leading text, of which readers drop a byte-order mark."""
+    binary = [name for name, sql_type in columns if sql_type == "binary"]
+    leading_text = [name for name, sql_type in columns[:1] if sql_type == "string"]
+    return {*encoded, *binary, *leading_text}

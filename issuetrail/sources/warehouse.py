@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuetrail.functions.dates import ONE_DAY, day_of
@@ -26,10 +26,14 @@ class Warehouse:
         """The tables under their stored names."""
         return {"issues": self.issues, "changes": self.changes, "issuesbyday": self.snapshot}
 
+    def read(self) -> dict[str, DataFrame]:
+        """The rows that each table holds right now."""
+        return {name: table.read() for name, table in self.tables().items()}
+
     def create_views(self) -> None:
         """Make what is stored right now available to `spark.sql` under the tables' names."""
-        for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+        for name, rows in self.read().items():
+            rows.createOrReplaceTempView(name)
 
     def last_snapshot_day(self) -> date | None:
         """The latest stored day of the snapshot, if any."""

@@ -26,7 +26,11 @@ class LiveActivityWindows(LiveTable):
     """
 
     def __init__(
-        self, tracker: Tracker, folder: str | None, length: str = "1 hour", slide: str = "30 minutes"
+        self,
+        tracker: Tracker,
+        folder: str | None,
+        length: str = "1 hour",
+        slide: str = "30 minutes",
     ):
         super().__init__(tracker.spark, folder)
         self._projects = tracker.issues.selectExpr("id AS issue_id", "project_id")

@@ -1,9 +1,6 @@
 -- Details with their issue journals, subjects and descriptions masked.
--- uses: flat_log
-SELECT detail_id, id, issue_id, user_id, property, prop_key,
-       coalesce(mask, value) AS value, coalesce(mask, old_value) AS old_value, created_on
-FROM flat_log
-LEFT JOIN (VALUES ('attr', 'subject', '*Subject not imported*'),
-                  ('attr', 'description', '*Description not imported*'))
-  AS masks(property, prop_key, mask) USING (property, prop_key)
-WHERE detail_id IS NOT NULL
+-- uses: masked_details
+SELECT detail_id, id, journalized_id AS issue_id, user_id, property, prop_key, value, old_value,
+       created_on
+FROM masked_details JOIN journals USING (id)
+WHERE journalized_type = 'Issue'

@@ -10,14 +10,7 @@ from issuetrail.attributes import BUILT_IN_FIELD, STATUS, TRACKED
 from issuetrail.operators.change_log import LOG_ORDER, detail_log, logged_under
 from issuetrail.operators.names import dimensions, enrich_dimensions, resolve_values
 from issuetrail.operators.paging import id_range, incremental_filter
-from issuetrail.operators.replay import (
-    EVENTS,
-    asof_state,
-    change_events,
-    creation_events,
-    fold_events,
-    timeline,
-)
+from issuetrail.operators.replay import EVENTS, asof_state, change_events, creation_events, timeline
 from issuetrail.plans.exports import publish_attribute_changes
 from issuetrail.plans.history import History
 from issuetrail.plans.snapshot import snapshot_rows
@@ -52,8 +45,7 @@ class LiveSnapshot(LiveTable):
     def apply(self, batch: DataFrame, tag: str) -> None:
         tracker = self._history.tracker.with_log(id_range(batch))
         changes = publish_attribute_changes(tracker, batch, TRACKED)
-        events = fold_events(change_events(changes), "id", "valid_from")
-        self._spans.merge(events, self._accumulate, tag)
+        self._spans.merge(change_events(changes), self._accumulate, tag)
 
     def read(self) -> DataFrame:
         return snapshot_rows(asof_state(self._spans.read()))
@@ -94,8 +86,9 @@ class LiveStatusBoard(LiveTable):
         with cached(_latest_per_issue(changes)) as offered:
             stored = self._issues.read(self._issues.partitions_of(offered)).toDF("id", "former")
             moved = offered.join(stored, "id").where(F.col("latest") > F.col("former"))
+            out_and_in = moved.selectExpr("stack(2, former, -1, latest, 1) AS (latest, sign)")
             # The board goes first, because a retry needs the former statuses to work it out.
-            self._publish(moved.selectExpr("stack(2, former, -1, latest, 1) AS (latest, sign)"), tag)
+            self._publish(out_and_in, tag)
             self._issues.merge(moved, _latest_per_issue, tag)
 
     def read(self) -> DataFrame:

@@ -2,7 +2,8 @@
 -- uses: flat_log
 WITH last_changes AS (
   SELECT issue_id,
-         CASE WHEN regexp_full_match(value, '[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS status_id
+         CASE WHEN regexp_full_match(value, '[0-9]+')
+              THEN TRY_CAST(value AS BIGINT) END AS status_id
   FROM flat_log WHERE property = 'attr' AND prop_key = 'status_id'
   QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY id DESC, detail_id DESC) = 1
 )

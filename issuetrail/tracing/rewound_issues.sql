@@ -4,7 +4,8 @@ WITH firsts AS (
   SELECT issue_id, prop_key, old_value,
          CASE WHEN regexp_full_match(old_value, '[0-9]+')
               THEN TRY_CAST(old_value AS BIGINT) END AS old_id,
-         CASE WHEN regexp_full_match(old_value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND old_value >= '0001'
+         CASE WHEN regexp_full_match(old_value, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+               AND old_value >= '0001'
               THEN TRY_CAST(old_value AS DATE) END AS old_date
   FROM flat_log
   QUALIFY row_number() OVER (PARTITION BY issue_id, prop_key ORDER BY id, detail_id) = 1

@@ -11,11 +11,20 @@ from tests.support.awkward import awkward_tables
 from tests.support.extracts import write_extract
 from tests.support.settings import NO_BROADCAST, session_settings
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Generated code that does not compile should fail a test and not just slow a job down.
+    "spark.sql.codegen.fallback": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", {**settings, "spark.sql.codegen.fallback": "false"})
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -5,15 +5,16 @@ import pytest
 from issuetrail.definitions import definition
 from issuetrail.exchange import inbound, outbound
 from issuetrail.networks import links, projects
-from issuetrail.plans import latest_state, loads, repairs, snapshot
+from issuetrail.plans import catalog, latest_state, loads, repairs, snapshot
 from issuetrail.quality import loads as load_checks
 from issuetrail.quality import source as source_checks
 from issuetrail.reports import activity, backlog, flow
 from issuetrail.streaming import activity as live_activity
 from issuetrail.streaming import changes as live_changes
 from issuetrail.streaming import state as live_state
+from issuetrail.tracing import change_steps, issue_steps
 from tests.support.compare import assert_matches_sql, run_sql
-from tests.support.settings import DAYLIGHT_SAVING_ZONE, NO_BROADCAST, session_settings
+from tests.support.settings import DAYLIGHT_SAVING_ZONE, session_settings
 
 DEFINED_BY = {
     loads.load_issues: "published_issues",
@@ -25,6 +26,7 @@ DEFINED_BY = {
     loads.backfill_changes: "change_chunks",
     loads.catch_up_snapshot: "caught_up_days",
     loads.trace_cursors: "cursor_phases",
+    catalog.refresh_into_catalog: "table_totals",
     snapshot.build_snapshot: "daily_snapshot",
     snapshot.snapshot_with_nulls: "snapshot_with_nulls",
     snapshot.issue_versions: "issue_versions",
@@ -45,6 +47,7 @@ DEFINED_BY = {
     source_checks.replay_reconciliation: "unreconciled_fields",
     source_checks.double_submitted_journals: "repeated_journals",
     load_checks.journals_missed_by_cursor: "missed_journals",
+    load_checks.drift_of_schedule: "drift_after_monthly_runs",
     load_checks.redaction_coverage: "redaction_coverage",
     backlog.daily_status_counts: "daily_status_counts",
     backlog.project_backlog_flow: "project_backlog_flow",
@@ -83,24 +86,92 @@ DEFINED_BY = {
     links.linked_issue_groups: "linked_issue_groups",
     links.blocker_distance: "blocker_distance",
     links.handoff_rank: "handoff_rank",
+    issue_steps.listed_projects: "listed_projects",
+    issue_steps.issues_in_scope: "issues_in_scope",
+    issue_steps.rewound_issues: "rewound_issues",
+    issue_steps.named_issues: "named_issues",
+    issue_steps.snapshot_keys: "snapshot_keys",
+    issue_steps.replayed_snapshot: "daily_snapshot",
+    issue_steps.earliest_old_values: "earliest_old_values",
+    issue_steps.last_day_state: "last_day_state",
+    issue_steps.next_issue_page: "first_issue_page",
+    change_steps.pending_journals: "pending_journals",
+    change_steps.resolution_details: "resolution_details",
+    change_steps.user_names: "user_names",
+    change_steps.cleared_details: "cleared_details",
+    change_steps.masked_notes: "masked_notes",
+    change_steps.masked_details: "masked_details",
+    change_steps.rekeyed_details: "rekeyed_details",
+    change_steps.named_details: "named_details",
+    change_steps.next_change_page: "first_change_page",
 }
 
-each_job = pytest.mark.parametrize("job", DEFINED_BY, ids=lambda job: job.__name__)
+# Between them these reach every salted join.
+SALTING_JOBS = [
+    loads.load_issues,
+    loads.load_changes,
+    repairs.load_without_orphans,
+    source_checks.double_submitted_journals,
+    load_checks.journals_missed_by_cursor,
+    backlog.assignee_daily_workload,
+    flow.attribute_transitions,
+    flow.workflow_variants,
+    activity.first_response_time,
+    activity.custom_field_values,
+    live_changes.stream_change_log_join,
+    live_changes.stream_change_dump,
+    live_activity.stream_activity_windows,
+    projects.project_ancestors,
+    projects.project_paths,
+    links.linked_issue_groups,
+    links.blocker_distance,
+]
 
+# These steer by values that they fetch, such as cursors and stop tests, which empty tables lack.
+STEERING_JOBS = [
+    loads.capped_refreshes,
+    loads.scoped_refresh,
+    loads.backfill_changes,
+    loads.trace_cursors,
+    snapshot.deliver_snapshot,
+    repairs.revise_late_days,
+    inbound.merge_issue_dump,
+    source_checks.source_integrity_report,
+    load_checks.journals_missed_by_cursor,
+    backlog.resolution_subtotals,
+    flow.time_in_status,
+    live_state.stream_status_board,
+    projects.compare_scopes,
+    links.linked_issue_groups,
+    links.blocker_distance,
+    links.handoff_rank,
+]
+
+WAREHOUSE_JOBS = [loads.load_issues, loads.load_changes, snapshot.build_snapshot]
 
-@each_job
-def test_on_the_sample(spark, sample, job):
-    assert_matches_sql(job(spark, sample), sample, definition(DEFINED_BY[job]))
 
+def each_of(jobs):
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
-@each_job
-def test_on_odd_rows_with_salted_joins_in_another_time_zone(spark, awkward, job):
+
+@each_of(DEFINED_BY)
+def test_on_odd_rows_in_another_time_zone(spark, awkward, job):
     sql = definition(DEFINED_BY[job])
     assert run_sql(awkward, sql).num_rows > 0
-    with session_settings(spark, NO_BROADCAST | DAYLIGHT_SAVING_ZONE):
+    with session_settings(spark, DAYLIGHT_SAVING_ZONE):
         assert_matches_sql(job(spark, awkward), awkward, sql)
 
 
-@each_job
+@each_of(SALTING_JOBS)
+def test_when_nothing_fits_a_broadcast(spark, awkward, no_broadcast, job):
+    assert_matches_sql(job(spark, awkward), awkward, definition(DEFINED_BY[job]))
+
+
+@each_of(STEERING_JOBS)
 def test_on_empty_tables(spark, empty, job):
     assert_matches_sql(job(spark, empty), empty, definition(DEFINED_BY[job]))
+
+
+@each_of(WAREHOUSE_JOBS)
+def test_on_the_sample(spark, sample, job):
+    assert_matches_sql(job(spark, sample), sample, definition(DEFINED_BY[job]))
