@@ -1,5 +1,6 @@
 """The issue attributes whose history is followed, and how the change log refers to them."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -29,7 +30,7 @@ class Attribute:
 
     def is_changed(self) -> Column:
         """Whether a row of the published change log changes this attribute."""
-        return (F.col("property") == self.property) & (F.col("prop_key") == self.name)
+        return logged_under(self.property, [self.name])
 
 
 TRACKER = Attribute("tracker", BUILT_IN_FIELD, "tracker_id")
@@ -56,4 +57,12 @@ def names_of(attributes: Iterable[Attribute]) -> list[str]:
 
 def changes_any(attributes: Iterable[Attribute]) -> Column:
     """Whether a row of the published change log changes one of these attributes."""
-    return reduce(or_, (attribute.is_changed() for attribute in attributes))
+    keys = defaultdict(list)
+    for attribute in attributes:
+        keys[attribute.property].append(attribute.name)
+    return reduce(or_, (logged_under(kind, names) for kind, names in keys.items()))
+
+
+def logged_under(kind: str, keys: Iterable[str]) -> Column:
+    """Whether a row of a raw or published log has this `property` and one of these keys."""
+    return (F.col("property") == kind) & F.col("prop_key").isin(list(keys))

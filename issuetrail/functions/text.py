@@ -4,6 +4,8 @@ The change log stores ids, dates and prose in the same columns. Spark's casts fo
 signs and partial dates, so each reader checks the spelling first and gives null for anything else.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,9 @@ def empty_to_null(text: Column) -> Column:
 def has_text(text: Column) -> Column:
     """Whether the text is neither null nor empty. White space counts as text."""
     return text.isNotNull() & (text != "")
+
+
+def mapped(column: str, mapping: Mapping[str, str]) -> Column:
+    """What a short, fixed mapping gives for a column's text; null if it has no entry for it."""
+    entries = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
+    return F.try_element_at(entries, column)

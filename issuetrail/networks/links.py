@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuetrail.attributes import ASSIGNEE, RELATION
+from issuetrail.attributes import ASSIGNEE, RELATION, logged_under
 from issuetrail.functions.text import parse_id
-from issuetrail.operators.change_log import LOG_ORDER, VALUE_COLUMNS, logged_under, raw_changes
+from issuetrail.operators.change_log import LOG_ORDER, VALUE_COLUMNS, raw_changes
 from issuetrail.operators.graphs import connected_components, nearest_sources, page_rank
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.history import Source, open_history

@@ -22,7 +22,7 @@ def compare_scopes(
     """
     projects = open_history(spark, source).tracker.table("projects")
     members = project_scopes(projects, {name: Scope(*lists) for name, lists in scopes.items()})
-    names = spark.range(1).select(F.explode(F.lit(list(scopes))).alias("scope_name"))
+    names = spark.tvf.explode(F.lit(list(scopes))).toDF("scope_name")
     return names.join(id_list(members, "scope_name"), "scope_name", "left").select(
         "scope_name", F.zeroifnull("n_ids").alias("n_projects"), "id_list"
     )

@@ -1,12 +1,12 @@
 """Flatten journals and their details into one log, and make that log safe to publish."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuetrail.attributes import BUILT_IN_FIELD, NAMED, RESOLUTION
-from issuetrail.functions.text import empty_to_null
+from issuetrail.functions.text import empty_to_null, mapped
 from issuetrail.operators.skew import balanced_join
 from issuetrail.sources.tracker import Tracker
 
@@ -46,11 +46,6 @@ def raw_changes(tracker: Tracker, wanted: Column) -> DataFrame:
     return detail_log(journals, tracker.details.where(wanted), keys_like=tracker.details)
 
 
-def logged_under(kind: str, keys: Collection[str]) -> Column:
-    """Whether a detail has this `property` and one of these keys."""
-    return (F.col("property") == kind) & F.col("prop_key").isin(list(keys))
-
-
 def redact_notes(journals: DataFrame) -> DataFrame:
     """Mask comments. Only notes known to be empty become null; null notes are masked too."""
     return journals.withColumn("notes", F.when(~F.col("notes").eqNullSafe(""), NOTES_MASK))
@@ -58,9 +53,7 @@ def redact_notes(journals: DataFrame) -> DataFrame:
 
 def redact_fields(details: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Mask subjects and descriptions, even absent ones, so that nothing about them shows."""
-    mask = F.coalesce(
-        *[F.when(logged_under(BUILT_IN_FIELD, [key]), text) for key, text in FIELD_MASKS.items()]
-    )
+    mask = F.when(F.col("property") == BUILT_IN_FIELD, mapped("prop_key", FIELD_MASKS))
     return details.withColumns({column: F.coalesce(mask, column) for column in columns})
 
 
@@ -69,7 +62,7 @@ def rename_keys(details: DataFrame, resolution_key: str | None) -> DataFrame:
     renamed = {attribute.source_key: attribute.name for attribute in NAMED}
     if resolution_key is not None:
         renamed[resolution_key] = RESOLUTION.name
-    return details.replace(renamed, subset="prop_key")
+    return details.withColumn("prop_key", F.coalesce(mapped("prop_key", renamed), "prop_key"))
 
 
 def clear_empty_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

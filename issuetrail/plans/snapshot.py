@@ -53,10 +53,15 @@ def write_snapshot(spans: DataFrame, table: PartitionedTable) -> None:
     table.replace_partitions(issue_days(cluster_by_week(spans)))
 
 
-def build_snapshot(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Build every day of the snapshot in the warehouse `target` and return the stored rows."""
+def build_snapshot(
+    spark: SparkSession, source: Source, target: str | None = None, start: date | None = None
+) -> DataFrame:
+    """Build the snapshot in the warehouse `target`, and return the stored rows.
+
+    Only the days from `start` (None: the first) up to the source's last day are replaced.
+    """
     table = create_tables(spark, target or scratch_path(spark, "warehouse")).snapshot
-    write_snapshot(open_history(spark, source).spans(TRACKED), table)
+    write_snapshot(open_history(spark, source).spans(TRACKED, start), table)
     return table.read()
 
 

@@ -6,10 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuetrail.attributes import AUTHOR, BUILT_IN_FIELD, CUSTOM_FIELD, DUE_DATE, NAMED, PRIORITY
+from issuetrail.attributes import (
+    AUTHOR,
+    BUILT_IN_FIELD,
+    CUSTOM_FIELD,
+    DUE_DATE,
+    NAMED,
+    PRIORITY,
+    logged_under,
+)
 from issuetrail.functions.digests import digest, digest_sum
-from issuetrail.functions.text import empty_to_null, parse_id
-from issuetrail.operators.change_log import LOG_ORDER, VALUE_COLUMNS, logged_under, raw_changes
+from issuetrail.functions.text import empty_to_null, mapped, parse_id
+from issuetrail.operators.change_log import LOG_ORDER, VALUE_COLUMNS, raw_changes
 from issuetrail.operators.names import NAME_TABLES
 from issuetrail.operators.ordering import carry_forward
 from issuetrail.operators.skew import balanced_join
@@ -37,8 +45,7 @@ def source_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     looked up, and all checks share that one join.
     """
     tracker = open_history(spark, source).tracker
-    checks, tables = F.lit(list(INTEGRITY_CHECKS)), F.lit(list(INTEGRITY_CHECKS.values()))
-    expected_table = F.map_from_arrays(checks, tables)[F.col("check_name")]
+    expected_table = mapped("check_name", INTEGRITY_CHECKS)
     used = _used_ids(tracker).groupBy("check_name", expected_table.alias("table"), "id").count()
 
     def ids_of(table: str) -> DataFrame:
@@ -46,7 +53,7 @@ def source_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
         return rows.select(F.lit(table).alias("table"), "id", F.lit(True).alias("exists"))
 
     known = reduce(DataFrame.union, map(ids_of, sorted(set(INTEGRITY_CHECKS.values()))))
-    every_check = spark.range(1).select(F.explode(checks).alias("check_name"))
+    every_check = spark.tvf.explode(F.lit(list(INTEGRITY_CHECKS))).toDF("check_name")
     return (
         used.join(known, ["table", "id"], "left")
         .unionByName(every_check, allowMissingColumns=True)

@@ -8,7 +8,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issuetrail.attributes import BUILT_IN_FIELD, CUSTOM_FIELD, DUE_DATE, TRACKED, names_of
+from issuetrail.attributes import (
+    BUILT_IN_FIELD,
+    CUSTOM_FIELD,
+    DUE_DATE,
+    TRACKED,
+    logged_under,
+    names_of,
+)
 from issuetrail.functions.dates import floor_time, seconds_between
 from issuetrail.functions.text import empty_to_null, has_text, parse_date
 from issuetrail.operators.change_log import (
@@ -16,7 +23,6 @@ from issuetrail.operators.change_log import (
     LOG_ORDER,
     VALUE_COLUMNS,
     change_log,
-    logged_under,
     raw_changes,
 )
 from issuetrail.operators.ordering import carry_forward, ordered_output

@@ -1,11 +1,12 @@
 """Extract a tracker's tables from its relational database over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuetrail.schemas import TRACKER_TABLES, conform_schema
@@ -26,6 +27,8 @@ EXTRACTION_ORDER = (
     "custom_fields",
 )
 
+HISTOGRAM_BINS = 256
+
 
 @dataclass(frozen=True)
 class Database:
@@ -40,24 +43,26 @@ class Database:
     max_connections: int = 16
     min_rows_per_connection: int = 10_000
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        """A reader that fetches in large batches and leaves times in no zone."""
+    def read(
+        self, spark: SparkSession, table: str, predicates: list[str] | None = None
+    ) -> DataFrame:
+        """A table or subquery, in one task per predicate. Times are left in no zone."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        return spark.read.format("jdbc").options(url=self.url, **options)
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
 
 def jdbc_scan(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """Read a tracker table under its declared schema, in parallel ranges of its id.
+    """Read a tracker table under its declared schema, in id ranges of about equally many rows.
 
-    The outermost ranges are open-ended, so rows outside the measured bounds are read too.
+    Spark's own ranges are equally wide, which leaves one task with nearly everything when the ids
+    have large gaps. The outermost ranges are open-ended, so every row falls into exactly one.
     """
-    whole = database.reader(spark).option("dbtable", table)
-    key = next(name for name in whole.load().columns if name.lower() == "id")
-    n_rows, low, high = _id_statistics(spark, database, table, key)
-    n_ranges = min(database.max_connections, ceil(n_rows / database.min_rows_per_connection))
-    if n_ranges > 1:
-        whole.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=n_ranges)
-    rows = whole.load()
+    rows = database.read(spark, table)
+    dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
+    key = dialect.quoteIdentifier(next(name for name in rows.columns if name.lower() == "id"))
+    if cuts := _even_cuts(spark, database, table, key):
+        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        rows = database.read(spark, table, [f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"])
     return conform_schema(rows.toDF(*map(str.lower, rows.columns)), TRACKER_TABLES[table])
 
 
@@ -87,8 +92,29 @@ def extract_summary(tracker: Tracker) -> DataFrame:
     return reduce(DataFrame.union, map(summary, TRACKER_TABLES))
 
 
-def _id_statistics(spark: SparkSession, database: Database, table: str, key: str) -> tuple:
-    dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-    quoted = dialects.get(database.url).quoteIdentifier(key)
-    query = f"SELECT COUNT(*) AS n, MIN({quoted}) AS low_id, MAX({quoted}) AS high_id FROM {table}"
-    return database.reader(spark).option("query", query).load().first()
+def _even_cuts(spark: SparkSession, database: Database, table: str, key: str) -> list[int]:
+    """The ids at which to split a table, from histograms that the database computes."""
+
+    def histogram(bin_no: str, where: str = "") -> list[tuple[int, int, int]]:
+        ids = f"SELECT {key} AS k, {bin_no} AS bin_no FROM {table} {where}"
+        bins = f"SELECT MIN(k) AS low_k, MAX(k) AS high_k, COUNT(*) AS n FROM ({ids}) ids"
+        found = database.read(spark, f"({bins} GROUP BY bin_no) bins").collect()
+        return sorted((int(low), int(high), int(n)) for low, high, n in found)
+
+    whole = histogram("0")
+    n_rows = sum(n for _, _, n in whole)
+    per_range = max(database.min_rows_per_connection, ceil(n_rows / database.max_connections))
+
+    def refined(bins: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+        for low, high, n in bins:
+            if n <= per_range:
+                yield low, n
+            else:
+                bin_no = f"FLOOR(({key} - ({low})) / {(high - low) // HISTOGRAM_BINS + 1})"
+                yield from refined(histogram(bin_no, f"WHERE {key} BETWEEN {low} AND {high}"))
+
+    starts, n_before = {}, 0
+    for low, n in refined(whole):
+        starts.setdefault(n_before // per_range, low)
+        n_before += n
+    return list(starts.values())[1:]

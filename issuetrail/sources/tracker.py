@@ -38,6 +38,10 @@ class Tracker:
             self._tables[name] = table_scan(self.spark, self.folder, name, TRACKER_TABLES[name])
         return self._tables[name]
 
+    def reopened(self) -> Self:
+        """This extract with its files listed afresh, for jobs that run while it grows."""
+        return type(self)(self.spark, self.folder)
+
     def with_log(self, journal_ids: Column) -> Self:
         """This tracker with `journals` and `details` cut down by a filter on the journal `id`.
 

@@ -33,7 +33,7 @@ class LiveActivityWindows(LiveTable):
         slide: str = "30 minutes",
     ):
         super().__init__(tracker.spark, folder)
-        self._projects = tracker.issues.selectExpr("id AS issue_id", "project_id")
+        self._tracker = tracker
         self._window = F.window("created_on", length, slide)
         path = f"{self.folder}/windows"
         self._counts = weekly_table(self.spark, path, ACTIVITY_WINDOWS, time="window_start")
@@ -45,7 +45,8 @@ class LiveActivityWindows(LiveTable):
         def add_up(rows: DataFrame) -> DataFrame:
             return rows.groupBy("window_start", "project_id").agg(*_totals())
 
-        edits = balanced_join(batch, self._projects, "issue_id")
+        projects = self._tracker.reopened().issues.selectExpr("id AS issue_id", "project_id")
+        edits = balanced_join(batch, projects, "issue_id")
         windowed = edits.withColumn("window_start", self._window["start"])
         self._counts.merge(add_up(windowed), add_up, tag)
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from issuetrail import defaults
 from issuetrail.exchange.inbound import received_changes
-from issuetrail.operators.change_log import detail_log, redact_fields
+from issuetrail.operators.change_log import redact_fields
 from issuetrail.operators.paging import id_range, incremental_filter
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.exports import publish_changes
 from issuetrail.schemas import CHANGES, conform_schema
 from issuetrail.sources.dumps import read_dump
+from issuetrail.sources.scratch import cached
 from issuetrail.sources.tables import Table
 from issuetrail.sources.tracker import ISSUE_JOURNAL, Tracker, issue_journals, keyed_by_journal
 from issuetrail.streaming.live_table import LiveTable, replay_into
@@ -44,7 +45,8 @@ class LiveChanges(LiveTable):
         return due.withColumn("notes", F.when(F.col("notes") == "", ""))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self._changes.append(publish_changes(self._tracker.with_log(id_range(batch)), batch), tag)
+        tracker = self._tracker.reopened().with_log(id_range(batch))
+        self._changes.append(publish_changes(tracker, batch), tag)
 
     def read(self) -> DataFrame:
         return self._changes.read()
@@ -76,10 +78,10 @@ class LiveDetailMatches(LiveTable):
         new_details = conform_schema(batch.where("detail_id IS NOT NULL"), _WAITING_DETAILS)
         journals = self._seen.read().where(id_range(new_details)).union(new_journals)
         details = self._waiting.read().union(new_details)
-        unmatched = balanced_join(details, journals, "id", "left_anti", spread_by="detail_id")
         # No write depends on one before it, so a retry finds its inputs as they were.
-        self._matches.append(detail_log(journals.where("is_about_issue"), details), tag)
-        self._waiting.replace(unmatched, tag)
+        with cached(balanced_join(details, journals, "id", spread_by="detail_id")) as paired:
+            self._matches.append(paired.where("is_about_issue"), tag)
+            self._waiting.replace(paired.where("is_about_issue IS NULL"), tag)
         self._seen.append(new_journals, tag)
 
     def read(self) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuetrail import defaults
-from issuetrail.attributes import BUILT_IN_FIELD, STATUS, TRACKED
-from issuetrail.operators.change_log import LOG_ORDER, detail_log, logged_under
+from issuetrail.attributes import BUILT_IN_FIELD, STATUS, TRACKED, logged_under
+from issuetrail.operators.change_log import LOG_ORDER, detail_log
 from issuetrail.operators.names import dimensions, enrich_dimensions, resolve_values
 from issuetrail.operators.paging import id_range, incremental_filter
 from issuetrail.operators.replay import EVENTS, asof_state, change_events, creation_events, timeline
@@ -43,7 +43,7 @@ class LiveSnapshot(LiveTable):
         return due.select("id", "issue_id", "created_on")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        tracker = self._history.tracker.with_log(id_range(batch))
+        tracker = self._history.tracker.reopened().with_log(id_range(batch))
         changes = publish_attribute_changes(tracker, batch, TRACKED)
         self._spans.merge(change_events(changes), self._accumulate, tag)
 
@@ -63,13 +63,11 @@ class LiveStatusBoard(LiveTable):
 
     def __init__(self, tracker: Tracker, folder: str | None):
         super().__init__(tracker.spark, folder)
-        names = dimensions(tracker, [STATUS])
-        status_details = tracker.details.where(logged_under(BUILT_IN_FIELD, [STATUS.source_key]))
-        self._details = resolve_values(status_details, names, ["value"])
+        self._tracker = tracker
         self._issues = bucketed_table(self.spark, f"{self.folder}/issues", _LATEST_STATUS, key="id")
         self._board = Table(self.spark, f"{self.folder}/board", STATUS_BOARD)
 
-        unchanged = enrich_dimensions(tracker.issues, names).selectExpr(
+        unchanged = enrich_dimensions(tracker.issues, dimensions(tracker, [STATUS])).selectExpr(
             "id", "struct(NULL AS id, NULL AS detail_id, status) AS latest"
         )
         self._issues.replace_partitions(self._issues.clustered(unchanged), _SEED)
@@ -79,7 +77,10 @@ class LiveStatusBoard(LiveTable):
         return issue_journals(journals).select("id", "issue_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        changes = detail_log(batch, self._details.where(id_range(batch))).select(
+        tracker = self._tracker.reopened().with_log(id_range(batch))
+        details = tracker.details.where(logged_under(BUILT_IN_FIELD, [STATUS.source_key]))
+        named = resolve_values(details, dimensions(tracker, [STATUS]), ["value"])
+        changes = detail_log(batch, named, keys_like=details).select(
             F.col("issue_id").alias("id"),
             F.struct(*LOG_ORDER, F.col("value").alias("status")).alias("latest"),
         )

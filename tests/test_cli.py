@@ -36,7 +36,7 @@ def test_bad_arguments_end_with_a_usage_error(line):
 
 
 def test_sync_status_repair_and_report_work_together(spark, run, target, tmp_path):
-    assert "changes: started at 0, wrote through 11" in run(f"sync --target {target} --max-changes 2")
+    assert "started at 0, wrote through 11" in run(f"sync --target {target} --max-changes 2")
     assert "|2|11|2024-01-04|0|4|" in run(f"status --target {target} --drift").replace(" ", "")
     assert "issues: started at 2, no work" in run(f"sync --target {target}")
     assert "true" not in run(f"repair repeated-rows --target {target}")

@@ -1,4 +1,4 @@
-"""Text files and databases. All texts here, the damaged ones included, are made up for the tests."""
+"""Text files and databases. All texts here, damaged ones included, are made up for the tests."""
 
 import os
 from datetime import date, datetime
@@ -37,7 +37,7 @@ def database_url(spark):
 
 @pytest.mark.parametrize("encoded", [[], ["text"]])
 def test_an_archive_restores_every_value(spark, target, encoded):
-    schema = "head string, text string, raw binary, at timestamp_ntz, day date, x double, ok boolean"
+    schema = "head string, text string, raw binary, at timestamp_ntz, d date, x double, ok boolean"
     others = (b"\xff\t\n", datetime(2024, 3, 10, 2, 30, 0, 1), date(1, 1, 1), 0.1 + 0.2, False)
     texts = ["\ufeffmarked", *ODD_TEXTS, "\r", "\x00", " padded ", "long\n" * 50_000]
     rows = [(text, text, *others) for text in texts] + [("", "", b"", None, None, None, None)]
@@ -116,7 +116,8 @@ def test_a_database_is_extracted_unchanged_over_many_connections(
     for table in TRACKER_TABLES:
         source.table(table).write.jdbc(database_url, table)
     database = Database(database_url, max_connections=5, min_rows_per_connection=20)
-    assert jdbc_scan(spark, database, "journals").rdd.getNumPartitions() == 5
+    per_task = jdbc_scan(spark, database, "journals").groupBy(F.spark_partition_id()).count()
+    assert [n for _, n in rows_of(per_task)] == [pytest.approx(421, abs=40)] * 5
     landed = extract_tables(spark, database, target)
     for table in TRACKER_TABLES:
         assert rows_of(landed.table(table)) == rows_of(source.table(table))

@@ -78,7 +78,7 @@ def test_nearest_sources_equal_a_breadth_first_search(spark, passes):
 
 
 def test_page_rank_shares_out_the_score_of_a_sink(spark):
-    edges = spark.createDataFrame([("a", "b", 3), ("a", "c", 1)], "src string, dst string, weight long")
+    edges = spark.createDataFrame([("a", "b", 3), ("a", "c", 1)], ["src", "dst", "weight"])
     ranked = graphs.page_rank(edges, n_iterations=1, damping=0.5)
     base = 0.5 / 3 + 0.5 * (2 / 3) / 3
     assert rows_of(ranked) == [

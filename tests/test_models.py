@@ -149,7 +149,8 @@ def test_a_mass_closing_stands_out_but_a_steady_bot_does_not(spark, tmp_path):
 
     tables = {**story_tables(), "journals": journals, "journal_details": details}
     flagged = patterns.unusual_editing(spark, write_extract(tmp_path, **tables)).where("is_unusual")
-    assert rows_of(flagged.select("user", "day", "reason")) == [("ann", date(2024, 2, 21), "closing")]
+    found = rows_of(flagged.select("user", "day", "reason"))
+    assert found == [("ann", date(2024, 2, 21), "closing")]
 
 
 def test_the_signs_of_unusual_editing_are_counted_exactly(spark, awkward):

@@ -37,8 +37,8 @@ def scans_of(plan, table):
 
 def test_a_cursor_reaches_the_scans_of_journals_and_details(tracker, plan_of):
     plan = plan_of(export_changes(tracker, defaults.AS_OF, last_id=12345))
-    assert all("GreaterThan(id,12345)" in scan for scan in scans_of(plan, "journals"))
-    assert all("GreaterThan(journal_id,12345)" in scan for scan in scans_of(plan, "journal_details"))
+    for table, key in (("journals", "id"), ("journal_details", "journal_id")):
+        assert all(f"GreaterThan({key},12345)" in scan for scan in scans_of(plan, table))
 
 
 def test_issues_are_exported_from_one_pass_over_the_log_without_reading_prose(tracker, plan_of):

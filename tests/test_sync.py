@@ -201,7 +201,12 @@ def test_only_identical_rows_are_collapsed_and_only_their_days_rewritten(refresh
     wanted = rows_of(table.read())
     table.replace_partitions(fourth.union(fourth).union(fourth.where("id = 1")))
     report = repairs.deduplicate_snapshot(table).withColumn("date", F.day("date"))
-    assert rows_of(report) == [(2, 2, 2, False), (3, 4, 4, False), (4, 5, 2, True), (5, 2, 2, False)]
+    assert rows_of(report) == [
+        (2, 2, 2, False),
+        (3, 4, 4, False),
+        (4, 5, 2, True),
+        (5, 2, 2, False),
+    ]
     assert rows_of(table.read()) == wanted
     files = files_of(refresh)
     assert repairs.deduplicate_snapshot(table).where("rewritten").isEmpty()

@@ -70,7 +70,10 @@ def test_a_back_dated_change_wins_by_its_id_from_its_stated_day_on(spark, tmp_pa
         spark,
         tmp_path,
         journals=[journal(14, 1, january(2, 20))],
-        journal_details=[detail(7, 14, "status_id", "2", "1"), detail(6, 14, "status_id", "5", "2")],
+        journal_details=[
+            detail(7, 14, "status_id", "2", "1"),
+            detail(6, 14, "status_id", "5", "2"),
+        ],
     )
     statuses = snapshot_of(tracker).where("id = 1").selectExpr("day(date)", "status")
     assert rows_of(statuses) == [(2, "New"), (3, "New"), (4, "New"), (5, "New")]
