@@ -108,13 +108,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _extract(spark: SparkSession, arguments: Namespace) -> None:
-    options = json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else {}
-    database = Database(arguments.url, options, arguments.max_connections)
-    extract_summary(extract_tables(spark, database, arguments.target)).show()
+    extract_summary(extract_tables(spark, _database(arguments), arguments.target)).show()
 
 
 def _sync(spark: SparkSession, arguments: Namespace) -> None:
-    for stage in sync(spark, arguments.source, arguments.target, _sync_options(arguments)):
+    source = _database(arguments) if arguments.source.startswith("jdbc:") else arguments.source
+    for stage in sync(spark, source, arguments.target, _sync_options(arguments)):
         done = f"wrote through {stage.written_through[-1]}" if stage.written_through else "no work"
         print(f"{stage.name}: started at {stage.started_at}, {done}")
 
@@ -155,13 +154,20 @@ def _follow(spark: SparkSession, arguments: Namespace) -> None:
     LIVE_TABLES[arguments.name](history, arguments.target).follow(journals).awaitTermination()
 
 
+def _database(arguments: Namespace) -> Database:
+    options = json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else {}
+    return Database(arguments.source, options, arguments.max_connections)
+
+
 def _sync_options(arguments: Namespace) -> SyncOptions:
     return SyncOptions(**{each.name: getattr(arguments, each.name) for each in fields(SyncOptions)})
 
 
 def _parser() -> ArgumentParser:
     source = ArgumentParser(add_help=False)
-    source.add_argument("--source", required=True, help="folder of the tracker's extract")
+    source.add_argument(
+        "--source", required=True, help="an extract's folder; extract and sync take a JDBC URL"
+    )
     source.add_argument(
         "--as-of",
         type=date.fromisoformat,
@@ -170,6 +176,9 @@ def _parser() -> ArgumentParser:
     )
     target = ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, help="folder to keep the tables in")
+    jdbc = ArgumentParser(add_help=False)
+    jdbc.add_argument("--jdbc-options", type=Path, help="JSON file, e.g. with user and password")
+    jdbc.add_argument("--max-connections", type=int, default=Database.max_connections)
     limits = ArgumentParser(add_help=False, parents=[source, target])
     limits.add_argument("--include-projects", default="", help="comma-separated identifiers")
     limits.add_argument("--exclude-projects", default="", help="comma-separated identifiers")
@@ -188,12 +197,8 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    extract = command("extract", _extract, "land the tracker's database as an extract", target)
-    extract.add_argument("--url", required=True, help="JDBC URL")
-    extract.add_argument("--jdbc-options", type=Path, help="JSON file, e.g. with user and password")
-    extract.add_argument("--max-connections", type=int, default=Database.max_connections)
-
-    command("sync", _sync, "refresh issues, changes and the daily snapshot", limits)
+    command("extract", _extract, "land the tracker's database as an extract", source, target, jdbc)
+    command("sync", _sync, "refresh issues, changes and the daily snapshot", limits, jdbc)
 
     status = command("status", _status, "tell where the next refresh would resume", limits)
     status.add_argument("--drift", action="store_true", help="also compare all rows to the source")

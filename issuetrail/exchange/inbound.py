@@ -142,5 +142,5 @@ def _last_line_per_id(rows: DataFrame) -> DataFrame:
 
 def _last_file_per_id(rows: DataFrame) -> DataFrame:
     last_files = rows.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
-    kept = balanced_join(rows, last_files, ["id", "batch_id"], "left_semi", spread_by="line_no")
-    return kept.distinct()
+    keys, lines = ["id", "batch_id"], rows.distinct()
+    return balanced_join(lines, last_files, keys, "inner", spread_by="line_no", keys_like=rows)

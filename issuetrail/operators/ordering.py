@@ -25,12 +25,12 @@ def carry_forward(
     """Add to each row, for each of `values`, the last non-null one among its key's rows so far.
 
     Wrap a value in a struct to carry nulls too; with `include_current=False` that gives the
-    previous row. `order` must start with a numeric column that is never null.
+    previous row. The `order` columns must be integers and never null.
 
     A hot key is windowed block by block. Each block starts with one extra row that hands over
     what the blocks before it ended with.
     """
-    split = split_hot_keys(materialize(rows), keys, order[0]).withColumns(dict(values))
+    split = split_hot_keys(materialize(rows), keys, order).withColumns(dict(values))
 
     def last_in_block(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
@@ -72,7 +72,7 @@ def collect_in_order(
         items = F.collect_list(F.struct(*position, F.col(column).alias("item")))
         return F.sort_array(items)["item"]
 
-    split = split_hot_keys(materialize(rows), keys, order[0])
+    split = split_hot_keys(materialize(rows), keys, order)
     pieces = split.groupBy(*keys, BLOCK).agg(shorten(in_order(*order)).alias(column))
     whole = pieces.groupBy(*keys).agg(F.flatten(in_order(BLOCK)).alias(column))
     return whole.withColumn(column, shorten(F.col(column)))

@@ -5,11 +5,10 @@ beforehand and only they are split, so all other rows cost what they would in a
 Which keys are taken for hot affects the balance of the work and never the result.
 """
 
+import json
 from collections.abc import Sequence
 from functools import lru_cache
-from math import inf
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +41,9 @@ def hot_key_test(rows: DataFrame, *keys: str) -> Column | None:
     """
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    hashes, n_pieces = rows.select(key_hash.alias("hash")), _n_pieces(rows)
-    share = PROBE_BYTES_PER_PIECE * n_pieces / max(_estimated_bytes(hashes), 1)
-    probes = hashes.sample(min(max(share, MIN_PROBE_SHARE), 1.0), seed=0)
-    counts = probes.groupBy("hash").count()
+    counts = _probe(rows.select(key_hash.alias("hash"))).groupBy("hash").count()
     n_probes = counts.agg(F.sum("count")).scalar()
-    hot = counts.where(F.col("count") * n_pieces > n_probes).collect()
+    hot = counts.where(F.col("count") * _n_pieces(rows) > n_probes).collect()
     return key_hash.isin([row.hash for row in hot]) if hot else None
 
 
@@ -86,21 +82,34 @@ def balanced_join(
     return joined.drop(_SALT, _MATCHED)
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """Add a `BLOCK` column that cuts each hot key into ranges of a numeric `position`.
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a `BLOCK` column that cuts each hot key into ranges of its non-null integer `order`.
 
-    Blocks rise with the position and hold about equally many rows, so ordered work can be done
-    per block and stitched together afterwards. All other keys stay whole, with a null block.
+    Blocks rise with the order and hold about equally many rows, so ordered work can be done per
+    block and stitched together afterwards. All other keys stay whole, with a null block.
     `rows` is read several times and should be stored.
     """
     is_hot = hot_key_test(rows, *keys)
     if is_hot is None:
         return rows.withColumn(BLOCK, F.lit(None).cast("int"))
-    n_pieces = _n_pieces(rows)
-    shares = [piece / n_pieces for piece in range(n_pieces)]
-    cuts = rows.where(is_hot).approxQuantile(position, shares, 1 / (2 * n_pieces))
-    ranges = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol=position, outputCol=BLOCK)
-    return ranges.transform(rows).withColumn(BLOCK, F.when(is_hot, F.col(BLOCK).cast("int")))
+    place = F.array(*order).cast("array<bigint>")
+    places = _probe(rows.where(is_hot).select(place.alias("place")))
+    ranges = places.repartitionByRange(_n_pieces(rows), "place").groupBy(F.spark_partition_id())
+    starts = sorted(start for _, start in ranges.agg(F.min("place")).collect())
+    cuts = F.from_json(F.lit(json.dumps(starts)), "array<array<bigint>>")
+
+    def binary_search(n_reached: Column, stride: Column) -> Column:
+        further = n_reached + stride
+        return F.when(F.get(cuts, further - 1) <= place, further).otherwise(n_reached)
+
+    strides = [1 << bit for bit in range(len(starts).bit_length(), -1, -1)]
+    block = F.aggregate(F.lit(strides), F.lit(0), binary_search)
+    return rows.withColumn(BLOCK, F.when(is_hot, block))
+
+
+def _probe(rows: DataFrame) -> DataFrame:
+    share = PROBE_BYTES_PER_PIECE * _n_pieces(rows) / max(_estimated_bytes(rows), 1)
+    return rows.sample(min(max(share, MIN_PROBE_SHARE), 1.0), seed=0)
 
 
 def _n_pieces(rows: DataFrame) -> int:

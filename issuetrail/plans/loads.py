@@ -189,8 +189,7 @@ def trace_cursors(
 
 def cursor_report(refresh: Refresh) -> DataFrame:
     """One row that tells where a refresh would resume and how many rows are waiting for it."""
-    last_issue_id = high_water_mark(refresh.warehouse.issues)
-    last_change_id = high_water_mark(refresh.warehouse.changes)
+    last_issue_id, last_change_id = refresh.warehouse.cursors()
     changes = refresh.change_ids(refresh.pending_journals(last_change_id))
     return refresh.pending_issues(last_issue_id).agg(
         F.lit(last_issue_id).cast("bigint").alias("last_issue_id"),

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.functions.dates import ONE_DAY, midnight
 from issuetrail.operators.skew import balanced_join
-from issuetrail.operators.spans import cluster_by_week, issue_days
 from issuetrail.plans.exports import publish_changes, publish_issues
 from issuetrail.plans.loads import prepare_refresh
-from issuetrail.plans.snapshot import snapshot_rows, snapshot_spans
+from issuetrail.plans.snapshot import snapshot_rows, snapshot_spans, write_snapshot
 from issuetrail.plans.sync import Refresh
 from issuetrail.schemas import CHANGES, ISSUES, conform_schema
 from issuetrail.sources.scratch import materialize
@@ -100,8 +99,7 @@ def revise_snapshot(table: PartitionedTable, spans: DataFrame, suspects: DataFra
     )
     if days := [date.fromisoformat(day) for day in table.partitions_of(revisions)]:
         affected = spans.where((F.col("valid_to") > days[0]) & (F.col("valid_from") <= days[-1]))
-        rows = issue_days(cluster_by_week(affected))
-        table.replace_partitions(rows.where(F.col("date").isin(days)))
+        write_snapshot(affected, table, days)
     return revisions
 
 

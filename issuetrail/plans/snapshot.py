@@ -48,9 +48,14 @@ def snapshot_rows(spans: DataFrame) -> DataFrame:
     return conform_schema(issue_days(spans), SNAPSHOT)
 
 
-def write_snapshot(spans: DataFrame, table: PartitionedTable) -> None:
-    """Store the days that these spans cover, in one commit. Other days are left as they are."""
-    table.replace_partitions(issue_days(cluster_by_week(spans)))
+def write_snapshot(
+    spans: DataFrame, table: PartitionedTable, days: list[date] | None = None
+) -> None:
+    """Store the days that these spans cover, or some of them, in one commit; keep all others."""
+    rows = issue_days(cluster_by_week(spans))
+    if days is not None:
+        rows = rows.where(F.col("date").isin(days))
+    table.replace_partitions(rows.sortWithinPartitions("date", F.desc("id")))
 
 
 def build_snapshot(

@@ -21,9 +21,10 @@ from issuetrail.operators.hierarchy import Scope, project_scope
 from issuetrail.operators.paging import arrived_between, id_range, incremental_filter, page_end
 from issuetrail.plans.exports import exportable_issues, publish_changes, publish_issues
 from issuetrail.plans.snapshot import snapshot_spans, write_snapshot
-from issuetrail.sources.scratch import materialize
+from issuetrail.sources.database import Database, extract_tables
+from issuetrail.sources.scratch import materialize, scratch_path
 from issuetrail.sources.tracker import Tracker
-from issuetrail.sources.warehouse import Warehouse, create_tables, high_water_mark
+from issuetrail.sources.warehouse import Warehouse, create_tables, high_water_mark, open_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -185,18 +186,27 @@ class Refresh:
 
 
 def sync(
-    spark: SparkSession, source: str, target: str, options: SyncOptions | None = None
+    spark: SparkSession, source: str | Database, target: str, options: SyncOptions | None = None
 ) -> list[Stage]:
-    """Refresh the warehouse in the folder `target` from the extract in the folder `source`."""
+    """Refresh the warehouse in the folder `target` from an extract's folder or from a database."""
     return open_refresh(spark, source, target, options or SyncOptions()).run()
 
 
-def open_refresh(spark: SparkSession, source: str, target: str, options: SyncOptions) -> Refresh:
-    """Check that the extract is whole, and only then create the tables that the warehouse lacks."""
+def open_refresh(
+    spark: SparkSession, source: str | Database, target: str, options: SyncOptions
+) -> Refresh:
+    """Make sure of the source, and only then create the tables that the warehouse lacks.
+
+    Of a database, what lies past the warehouse's cursors is first landed in scratch space.
+    """
     if not source or not target:
-        raise ValueError("a refresh needs both a source and a target folder")
-    tracker = Tracker(spark, source)
-    tracker.require_tables()
+        raise ValueError("a refresh needs both a source and a target")
+    if isinstance(source, Database):
+        cursors = open_warehouse(spark, target).cursors()
+        tracker = extract_tables(spark, source, scratch_path(spark, "landing"), cursors)
+    else:
+        tracker = Tracker(spark, source)
+        tracker.require_tables()
     return Refresh(tracker, create_tables(spark, target), options)
 
 

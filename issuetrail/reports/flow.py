@@ -80,7 +80,7 @@ def status_spells(history: History) -> DataFrame:
     steps = _status_steps(history)
     own = F.struct(*LOG_ORDER, "created_on", F.lit(True).alias("has_ended"))
     cutoff = F.struct(
-        *[F.lit(_AFTER_LOG).alias(name) for name in LOG_ORDER],
+        *_place(_AFTER_LOG),
         midnight(history.as_of).alias("created_on"),
         F.lit(False).alias("has_ended"),
     )
@@ -90,7 +90,7 @@ def status_spells(history: History) -> DataFrame:
         steps.select("issue_id", "status", F.inline(with_cutoff)),
         ["issue_id"],
         LOG_ORDER,
-        {"start": F.struct("status", "created_on"), "is_published": F.when(is_creation, True)},
+        {"start": F.struct("status", "created_on"), "is_published": _flag(is_creation)},
         include_current=False,
     )
     seconds = elapsed_seconds("start.created_on", "created_on").alias("seconds")
@@ -217,21 +217,20 @@ def workflow_variants(spark: SparkSession, source: Source) -> DataFrame:
 def priority_escalations(spark: SparkSession, source: Source) -> DataFrame:
     """Priorities raised and lowered, per month and the project the issue was in at that moment."""
     history = open_history(spark, source)
-    created = history.issues([PROJECT]).selectExpr(
-        "id AS issue_id", f"{_BEFORE_LOG}L AS id", "struct(project) AS creation"
+    created = history.issues([PROJECT]).select(
+        F.col("id").alias("issue_id"), *_place(_BEFORE_LOG), F.struct("project").alias("creation")
     )
     changed = history.changes([PROJECT, PRIORITY], VALUE_COLUMNS)
     # A move made in the same journal as the priority change comes first, whatever its detail id.
+    turn = F.when(PRIORITY.is_changed(), 2).otherwise(1)
     steps = carry_forward(
-        created.unionByName(
-            changed.withColumn("is_priority", PRIORITY.is_changed()), allowMissingColumns=True
-        ),
+        created.unionByName(changed, allowMissingColumns=True).withColumn("turn", turn),
         ["issue_id"],
-        ["id", "is_priority", "detail_id"],
+        ["id", "turn", "detail_id"],
         {"creation": F.col("creation"), "move": F.when(PROJECT.is_changed(), F.struct("value"))},
     )
     moves = (
-        steps.where(F.col("is_priority") & F.col("creation").isNotNull())
+        steps.where(PRIORITY.is_changed() & F.col("creation").isNotNull())
         .withColumn("project", F.coalesce("move.value", "creation.project"))
         .groupBy("project", month_of(day_of("created_on")).alias("month_start"), *VALUE_COLUMNS)
         .count()
@@ -257,15 +256,16 @@ def priority_escalations(spark: SparkSession, source: Source) -> DataFrame:
 def _status_steps(history: History) -> DataFrame:
     """Each issue's creation and all status changes, as `status` and time, placed in the log."""
     created = history.issues([STATUS]).select(
-        F.col("id").alias("issue_id"),
-        *[F.lit(_BEFORE_LOG).alias(name) for name in LOG_ORDER],
-        "status",
-        "created_on",
+        F.col("id").alias("issue_id"), *_place(_BEFORE_LOG), "status", "created_on"
     )
     changed = history.changes([STATUS]).withColumnRenamed("value", "status")
     return created.union(changed.select(*created.columns))
 
 
+def _place(number: int) -> list[Column]:
+    return [F.lit(number).alias(name) for name in LOG_ORDER]
+
+
 def _flag(condition: Column) -> Column:
     return F.when(condition, True)
 

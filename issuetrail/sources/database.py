@@ -12,21 +12,6 @@ from pyspark.sql import functions as F
 from issuetrail.schemas import TRACKER_TABLES, conform_schema
 from issuetrail.sources.tracker import Tracker, table_path
 
-# The tables are read one after another while the tracker is in use. In this order each is at
-# least as new as those that rely on it: the rewind finds every change that an issue's current
-# state reflects, every journal has its details, and every id has its name.
-EXTRACTION_ORDER = (
-    "issues",
-    "journals",
-    "journal_details",
-    "projects",
-    "users",
-    "trackers",
-    "issue_statuses",
-    "enumerations",
-    "custom_fields",
-)
-
 HISTOGRAM_BINS = 256
 
 
@@ -51,26 +36,58 @@ class Database:
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
 
-def jdbc_scan(spark: SparkSession, database: Database, table: str) -> DataFrame:
+def extract_tables(
+    spark: SparkSession, database: Database, folder: str, cursors: tuple[int, int] | None = None
+) -> Tracker:
+    """Land the nine tables as Parquet in a new folder, which jobs can then use as their source.
+
+    Given a warehouse's `cursors` (last issue id, last change id), only what its next refresh
+    needs is landed: the new issues with their whole log, and the new journals.
+
+    The tracker stays in use meanwhile, so the order matters. Each table is read after those that
+    rely on it: the log then holds every change that an issue's state reflects, every journal has
+    its details, and every id has its name.
+    """
+    landed = Tracker(spark, folder)
+
+    def land(table: str, **above: int) -> None:
+        rows = jdbc_scan(spark, database, table, above if cursors else None)
+        rows.write.parquet(table_path(folder, table))
+
+    last_issue_id, last_change_id = cursors or (0, 0)
+    land("issues", id=last_issue_id)
+    land("journals", id=last_change_id, journalized_id=last_issue_id)
+    below_landed = F.least(F.min("id") - 1, F.lit(last_change_id))
+    land("journal_details", journal_id=landed.journals.agg(below_landed).first()[0])
+    for table in TRACKER_TABLES:
+        if table not in ("issues", "journals", "journal_details"):
+            land(table)
+    return landed
+
+
+def jdbc_scan(
+    spark: SparkSession, database: Database, table: str, above: Mapping[str, int] | None = None
+) -> DataFrame:
     """Read a tracker table under its declared schema, in id ranges of about equally many rows.
 
+    With `above`, only rows in which one of those columns exceeds its value are read.
+
     Spark's own ranges are equally wide, which leaves one task with nearly everything when the ids
     have large gaps. The outermost ranges are open-ended, so every row falls into exactly one.
     """
-    rows = database.read(spark, table)
     dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
-    key = dialect.quoteIdentifier(next(name for name in rows.columns if name.lower() == "id"))
-    if cuts := _even_cuts(spark, database, table, key):
-        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        rows = database.read(spark, table, [f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"])
-    return conform_schema(rows.toDF(*map(str.lower, rows.columns)), TRACKER_TABLES[table])
+    columns = database.read(spark, table).columns
+    quoted = {name.lower(): dialect.quoteIdentifier(name) for name in columns}
+    limits = [f"{quoted[name]} > {int(value)}" for name, value in (above or {}).items()]
+    wanted, key = " OR ".join(limits) or "1 = 1", quoted["id"]
 
+    def id_range(low: int | None, high: int | None) -> str:
+        bounds = [f"{key} {op} {at}" for op, at in ((">=", low), ("<", high)) if at is not None]
+        return " AND ".join([f"({wanted})", *bounds])
 
-def extract_tables(spark: SparkSession, database: Database, folder: str) -> Tracker:
-    """Land all nine tables as Parquet in a new folder, which jobs can then use as their source."""
-    for table in EXTRACTION_ORDER:
-        jdbc_scan(spark, database, table).write.parquet(table_path(folder, table))
-    return Tracker(spark, folder)
+    cuts = _even_cuts(spark, database, f"{table} WHERE ({wanted})", key)
+    rows = database.read(spark, table, [id_range(*ends) for ends in pairwise([None, *cuts, None])])
+    return conform_schema(rows.toDF(*quoted), TRACKER_TABLES[table])
 
 
 def extract_summary(tracker: Tracker) -> DataFrame:
@@ -92,11 +109,11 @@ def extract_summary(tracker: Tracker) -> DataFrame:
     return reduce(DataFrame.union, map(summary, TRACKER_TABLES))
 
 
-def _even_cuts(spark: SparkSession, database: Database, table: str, key: str) -> list[int]:
-    """The ids at which to split a table, from histograms that the database computes."""
+def _even_cuts(spark: SparkSession, database: Database, selection: str, key: str) -> list[int]:
+    """The ids at which to split `<table> WHERE <condition>`, from histograms by the database."""
 
-    def histogram(bin_no: str, where: str = "") -> list[tuple[int, int, int]]:
-        ids = f"SELECT {key} AS k, {bin_no} AS bin_no FROM {table} {where}"
+    def histogram(bin_no: str, narrowed: str = "") -> list[tuple[int, int, int]]:
+        ids = f"SELECT {key} AS k, {bin_no} AS bin_no FROM {selection} {narrowed}"
         bins = f"SELECT MIN(k) AS low_k, MAX(k) AS high_k, COUNT(*) AS n FROM ({ids}) ids"
         found = database.read(spark, f"({bins} GROUP BY bin_no) bins").collect()
         return sorted((int(low), int(high), int(n)) for low, high, n in found)
@@ -107,11 +124,11 @@ def _even_cuts(spark: SparkSession, database: Database, table: str, key: str) ->
 
     def refined(bins: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
         for low, high, n in bins:
-            if n <= per_range:
+            if n <= per_range or low == high:
                 yield low, n
             else:
                 bin_no = f"FLOOR(({key} - ({low})) / {(high - low) // HISTOGRAM_BINS + 1})"
-                yield from refined(histogram(bin_no, f"WHERE {key} BETWEEN {low} AND {high}"))
+                yield from refined(histogram(bin_no, f"AND {key} BETWEEN {low} AND {high}"))
 
     starts, n_before = {}, 0
     for low, n in refined(whole):

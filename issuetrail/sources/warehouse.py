@@ -35,6 +35,10 @@ class Warehouse:
         for name, rows in self.read().items():
             rows.createOrReplaceTempView(name)
 
+    def cursors(self) -> tuple[int, int]:
+        """The ids after which the next loads of issues and of changes start."""
+        return high_water_mark(self.issues), high_water_mark(self.changes)
+
     def last_snapshot_day(self) -> date | None:
         """The latest stored day of the snapshot, if any."""
         return max(map(date.fromisoformat, self.snapshot.partitions()), default=None)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.definitions import definition
 from issuetrail.exchange import inbound, outbound
-from issuetrail.plans.exports import export_changes
+from issuetrail.plans.exports import export_changes, export_issues
 from issuetrail.plans.snapshot import deliver_snapshot
+from issuetrail.plans.sync import SyncOptions, open_refresh, sync
 from issuetrail.schemas import TRACKER_TABLES
 from issuetrail.sources.database import Database, extract_summary, extract_tables, jdbc_scan
 from issuetrail.sources.dumps import CHANGE_LAYOUT, parse_lines, read_dump
@@ -29,10 +30,13 @@ def lines_in(folder):
 
 
 @pytest.fixture(scope="module")
-def database_url(spark):
-    """An embedded in-memory database, which needs no server and opens no port."""
+def database(spark, awkward):
+    """The awkward extract in an embedded in-memory database, which needs no server or port."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
-    return "jdbc:derby:memory:tracker;create=true"
+    url = "jdbc:derby:memory:tracker;create=true"
+    for table in TRACKER_TABLES:
+        Tracker(spark, awkward).table(table).write.jdbc(url, table)
+    return Database(url, max_connections=5, min_rows_per_connection=20)
 
 
 @pytest.mark.parametrize("encoded", [[], ["text"]])
@@ -109,13 +113,8 @@ def test_delivered_files_are_in_order_by_name(spark, awkward, target):
     assert numbers == list(range(1, n_rows + 1))
 
 
-def test_a_database_is_extracted_unchanged_over_many_connections(
-    spark, awkward, database_url, target
-):
+def test_a_database_is_extracted_unchanged_over_even_connections(spark, awkward, database, target):
     source = Tracker(spark, awkward)
-    for table in TRACKER_TABLES:
-        source.table(table).write.jdbc(database_url, table)
-    database = Database(database_url, max_connections=5, min_rows_per_connection=20)
     per_task = jdbc_scan(spark, database, "journals").groupBy(F.spark_partition_id()).count()
     assert [n for _, n in rows_of(per_task)] == [pytest.approx(421, abs=40)] * 5
     landed = extract_tables(spark, database, target)
@@ -124,6 +123,17 @@ def test_a_database_is_extracted_unchanged_over_many_connections(
     assert ("trackers", 3, 3, 0, len("BugÉtude".encode())) in rows_of(extract_summary(landed))
 
 
+def test_a_refresh_takes_from_a_database_only_what_it_needs(spark, awkward, database, target):
+    earlier = date(2024, 4, 10)
+    sync(spark, awkward, target, SyncOptions(earlier, max_days=0, arrived_before=earlier))
+    refresh = open_refresh(spark, database, target, SyncOptions(defaults.AS_OF, max_days=0))
+    whole = Tracker(spark, awkward)
+    assert refresh.tracker.journals.count() < whole.journals.count() / 2
+    for stage, export in zip(refresh.run(), (export_issues, export_changes)):
+        added = refresh.warehouse.read()[stage.name].where(F.col("id") > stage.started_at)
+        assert rows_of(added) == rows_of(export(whole, defaults.AS_OF, stage.started_at)) != []
+
+
 def test_credentials_are_not_printed():
     # The password is made up for the test.
     database = Database("jdbc:example://host?password=opensesame", {"password": "opensesame"})

@@ -52,8 +52,9 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_tasks(spark, skewed, no_br
         assert largest_share(balanced_join(skewed, names, "key"), F.spark_partition_id()) < 0.2
 
 
-def test_hot_keys_are_cut_into_even_blocks_that_follow_the_order(skewed):
-    split = split_hot_keys(skewed, ["key"], "position")
+@pytest.mark.parametrize("order", [["position"], ["phase", "id"]])
+def test_hot_keys_are_cut_into_even_blocks_that_follow_the_order(skewed, order):
+    split = split_hot_keys(skewed.withColumn("phase", F.expr("id DIV 9000")), ["key"], order)
     assert largest_share(split, "key", BLOCK) < 0.04
     blocks = [row[0] for row in split.where("key = 7").orderBy("position").select(BLOCK).collect()]
     assert blocks == sorted(blocks)

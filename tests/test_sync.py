@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from issuetrail.plans import repairs
 from issuetrail.plans.catalog import copy_to_catalog
 from issuetrail.plans.history import History
 from issuetrail.plans.latest_state import LatestState
+from issuetrail.plans.snapshot import build_snapshot
 from issuetrail.plans.sync import SyncOptions, open_refresh, sync
 from issuetrail.quality.loads import warehouse_drift
 from issuetrail.reports import activity, backlog, flow
@@ -134,6 +136,16 @@ def test_a_run_that_dies_at_every_commit_in_turn_loses_and_repeats_nothing(
     assert (contents(refresh), len(attempts)) == (complete, 6)
 
 
+def test_rebuilding_some_days_replaces_those_alone(spark, refresh, complete, target):
+    refresh.run()
+    table = refresh.warehouse.snapshot
+    before = set(table.read().inputFiles())
+    history = History(refresh.tracker, as_of=date(2024, 1, 5))
+    rebuilt = build_snapshot(spark, history, target, start=date(2024, 1, 4))
+    assert rows_of(rebuilt) == complete["issuesbyday"]
+    assert set(rebuilt.inputFiles()) - before == set(table.read(["2024-01-04"]).inputFiles())
+
+
 def test_a_scope_limits_issues_and_snapshot_but_not_changes(refresh, complete):
     refresh.with_options(include_projects="core", exclude_projects="core").run()
     assert contents(refresh) == {"issues": [], "changes": complete["changes"], "issuesbyday": []}
@@ -226,6 +238,14 @@ def test_no_prose_reaches_the_warehouse(loaded):
     assert PRIVATE_TEXT not in str(contents(loaded))
 
 
+def test_snapshot_files_hold_the_highest_issue_first(loaded):
+    files = list(Path(loaded.warehouse.snapshot.path).rglob("*.parquet"))
+    assert len(files) == len(loaded.warehouse.snapshot.partitions()) > 0
+    for path in files:
+        ids = pq.ParquetFile(path).read(["id"])["id"].to_pylist()
+        assert ids == sorted(ids, reverse=True)
+
+
 def test_the_stored_tables_can_be_queried_in_sql(spark, loaded, awkward):
     loaded.warehouse.create_views()
     rows = spark.sql("SELECT * FROM issuesbyday")
