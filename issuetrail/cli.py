@@ -24,7 +24,7 @@ from issuetrail.schemas import TRACKER_TABLES
 from issuetrail.session import build_session
 from issuetrail.sources.database import Database, extract_summary, extract_tables
 from issuetrail.sources.tracker import Tracker
-from issuetrail.sources.warehouse import open_warehouse
+from issuetrail.sources.warehouse import open_warehouse, warehouse_at
 from issuetrail.streaming.activity import LiveActivityWindows, LiveSessions
 from issuetrail.streaming.changes import LiveChanges
 from issuetrail.streaming.live_table import LiveTable, read_inbox
@@ -119,7 +119,7 @@ def _sync(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _status(spark: SparkSession, arguments: Namespace) -> None:
-    warehouse = open_warehouse(spark, arguments.target)
+    warehouse = warehouse_at(spark, arguments.target)
     refresh = Refresh(Tracker(spark, arguments.source), warehouse, _sync_options(arguments))
     cursor_report(refresh).show()
     if arguments.drift:

@@ -6,8 +6,10 @@ Which keys are taken for hot affects the balance of the work and never the resul
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +35,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 @lru_cache(maxsize=16)
-def hot_key_test(rows: DataFrame, *keys: str) -> Column | None:
-    """A predicate on the `keys` columns that holds for hot keys; None if there are none.
+def pieces_per_key(rows: DataFrame, *keys: str) -> Column | None:
+    """Into how many pieces to cut a key, as an expression of the `keys` columns.
 
-    It takes one pass over those columns, and is remembered for a DataFrame that is joined again.
-    Only the hashes of hot keys are fetched, and there cannot be more of them than pieces.
+    That is 1 unless the key is hot, and None stands for no hot keys at all. It takes one pass over
+    those columns and is remembered for a DataFrame that is joined again. Only the hashes of hot
+    keys are fetched, and there cannot be more of them than there are pieces.
     """
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
     counts = _probe(rows.select(key_hash.alias("hash"))).groupBy("hash").count()
-    n_probes = counts.agg(F.sum("count")).scalar()
-    hot = counts.where(F.col("count") * _n_pieces(rows) > n_probes).collect()
-    return key_hash.isin([row.hash for row in hot]) if hot else None
+    size = F.col("count") * _n_pieces(rows) / counts.agg(F.sum("count")).scalar()
+    hot = counts.select("hash", size.alias("size")).where(F.col("size") > 1).collect()
+    if not hot:
+        return None
+    tiers = defaultdict(list)
+    for row in hot:
+        tiers[2 ** ceil(log2(row.size))].append(row.hash)
+    pieces = F.coalesce(*[F.when(key_hash.isin(hashes), n) for n, hashes in sorted(tiers.items())])
+    return F.when(key_hash.isin([row.hash for row in hot]), pieces).otherwise(1)
 
 
 def balanced_join(
@@ -53,32 +62,32 @@ def balanced_join(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    spread_by: str = "id",
+    spread_by: str | Sequence[str] = "id",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join rows in which a key may be hot (`many`) to rows in which it is rare (`one`).
 
     If a side is within the session's broadcast limit, this is a plain join. Beyond it, rows of hot
-    keys, null included, are salted by their `spread_by` column and their partners are repeated
+    keys, null included, are salted by their `spread_by` columns and their partners are repeated
     once per salt. The salt is not random, so a retried task routes its rows the same way.
 
     `keys_like` is searched for hot keys in place of `many` when that is costly to compute. For a
     right join it must hold no key that `many` lacks.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     searched = many if keys_like is None else keys_like
     sides = (searched, many) if how == "right" else (one, searched, many)
-    is_hot = None if any(map(fits_broadcast, sides)) else hot_key_test(searched, *keys)
-    if is_hot is None:
+    n_salts = None if any(map(fits_broadcast, sides)) else pieces_per_key(searched, *keys)
+    if n_salts is None:
         return many.join(one, keys, how)
 
-    n_salts = F.when(is_hot, _n_pieces(many)).otherwise(1).cast("bigint")
-    salted = many.withColumns({_SALT: F.pmod(F.xxhash64(spread_by), n_salts), _MATCHED: F.lit(1)})
-    repeated = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salt = F.pmod(F.xxhash64(*_as_list(spread_by)), n_salts)
+    salted = many.withColumns({_SALT: salt, _MATCHED: F.lit(True)})
+    repeated = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1)))
     joined = salted.join(repeated, [*keys, _SALT], how)
     if how == "right":
         # A hot key has partners under some salt, so its copies without one are not results.
-        joined = joined.where(F.col(_MATCHED).isNotNull() | ~is_hot)
+        joined = joined.where(F.col(_MATCHED).isNotNull() | (n_salts == 1))
     return joined.drop(_SALT, _MATCHED)
 
 
@@ -89,10 +98,10 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     block and stitched together afterwards. All other keys stay whole, with a null block.
     `rows` is read several times and should be stored.
     """
-    is_hot = hot_key_test(rows, *keys)
-    if is_hot is None:
+    pieces = pieces_per_key(rows, *keys)
+    if pieces is None:
         return rows.withColumn(BLOCK, F.lit(None).cast("int"))
-    place = F.array(*order).cast("array<bigint>")
+    is_hot, place = pieces > 1, F.array(*order).cast("array<bigint>")
     places = _probe(rows.where(is_hot).select(place.alias("place")))
     ranges = places.repartitionByRange(_n_pieces(rows), "place").groupBy(F.spark_partition_id())
     starts = sorted(start for _, start in ranges.agg(F.min("place")).collect())
@@ -107,6 +116,10 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.withColumn(BLOCK, F.when(is_hot, block))
 
 
+def _as_list(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
 def _probe(rows: DataFrame) -> DataFrame:
     share = PROBE_BYTES_PER_PIECE * _n_pieces(rows) / max(_estimated_bytes(rows), 1)
     return rows.sample(min(max(share, MIN_PROBE_SHARE), 1.0), seed=0)

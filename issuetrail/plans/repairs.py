@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from issuetrail import defaults
 from issuetrail.functions.dates import ONE_DAY, midnight
+from issuetrail.operators.change_log import LOG_ORDER
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.exports import publish_changes, publish_issues
 from issuetrail.plans.loads import prepare_refresh
@@ -132,7 +133,8 @@ def purge_orphans(warehouse: Warehouse) -> DataFrame:
     stored_issues = warehouse.issues.read().select(F.col("id").alias("issue_id"))
     orphaned = materialize(per_issue.join(stored_issues, "issue_id", "left_anti"))
     if not orphaned.isEmpty():
-        kept = balanced_join(changes, orphaned.select("issue_id"), "issue_id", "left_anti")
+        ids = orphaned.select("issue_id")
+        kept = balanced_join(changes, ids, "issue_id", "left_anti", spread_by=LOG_ORDER)
         warehouse.changes.replace(kept)
     return orphaned
 
@@ -158,7 +160,8 @@ def deduplicate_snapshot(table: PartitionedTable) -> DataFrame:
         (rows_after < F.col("rows_before")).alias("rewritten"),
     )
     if days := [date.fromisoformat(day) for day in table.partitions_of(report.where("rewritten"))]:
-        table.replace_partitions(table.clustered(distinct_rows.where(F.col("date").isin(days))))
+        repaired = distinct_rows.where(F.col("date").isin(days))
+        table.replace_partitions(table.clustered(repaired, len(days)))
     return report
 
 

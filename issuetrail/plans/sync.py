@@ -24,7 +24,7 @@ from issuetrail.plans.snapshot import snapshot_spans, write_snapshot
 from issuetrail.sources.database import Database, extract_tables
 from issuetrail.sources.scratch import materialize, scratch_path
 from issuetrail.sources.tracker import Tracker
-from issuetrail.sources.warehouse import Warehouse, create_tables, high_water_mark, open_warehouse
+from issuetrail.sources.warehouse import Warehouse, create_tables, high_water_mark, warehouse_at
 
 logger = logging.getLogger(__name__)
 
@@ -113,31 +113,18 @@ class Refresh:
 
     def load_changes(self) -> Stage:
         """Append the lowest-id journals past the highest stored id, whole, chunk by chunk."""
-        table, budget = self.warehouse.changes, self.options.max_changes
-        cursor = high_water_mark(table)
-        stage = Stage("changes", cursor, [])
+        cursor = high_water_mark(self.warehouse.changes)
         logger.info("loading changes after id %d", cursor)
-        # Every journal gives at least one row, so the budget also bounds the journals to look at.
-        furthest = page_end(self.pending_journals(cursor), budget)
+        # Every journal gives at least one row, so the limit also bounds the journals to look at.
+        furthest = page_end(self.pending_journals(cursor), self.options.max_changes)
         if furthest is None:
-            return stage
-        in_reach = F.col("id").between(cursor + 1, furthest)
-        journals = self.pending_journals(cursor).where(in_reach)
-        rows = publish_changes(self.tracker.with_log(in_reach), journals)
-        if budget is None and self.options.chunk_size is None:
-            table.append(rows)
-            return Stage("changes", cursor, [furthest])
-
-        row_ids = materialize(self.change_ids(journals))
-        for limit in _chunk_limits(budget, self.options.chunk_size or budget):
-            last_id = page_end(row_ids.where(F.col("id") > cursor), limit)
-            if last_id is None:
-                break
-            table.append(rows.where(F.col("id").between(cursor + 1, last_id)))
-            cursor = high_water_mark(table, at_least=cursor)
-            logger.info("committed changes through id %d", cursor)
-            stage.written_through.append(cursor)
-        return stage
+            return Stage("changes", cursor, [])
+        tracker = self.tracker.with_log(F.col("id").between(cursor + 1, furthest))
+        in_reach = replace(self, tracker=tracker)
+        if self.options.max_changes or self.options.chunk_size:
+            return Stage("changes", cursor, list(in_reach._append_chunks(cursor)))
+        self.warehouse.changes.append(publish_changes(tracker, in_reach.pending_journals(cursor)))
+        return Stage("changes", cursor, [furthest])
 
     def extend_snapshot(self) -> Stage:
         """Append the next days of the snapshot, replayed from the stored issues and changes."""
@@ -170,6 +157,20 @@ class Refresh:
         scope = Scope(self.options.include_projects, self.options.exclude_projects)
         return project_scope(self.tracker.table("projects"), scope)
 
+    def _append_chunks(self, cursor: int) -> Iterator[int]:
+        """Commit one chunk after another, and give the cursor as stored after each."""
+        table, journals = self.warehouse.changes, self.pending_journals(cursor)
+        rows = publish_changes(self.tracker, journals)
+        row_ids = materialize(self.change_ids(journals))
+        for limit in _chunk_limits(self.options.max_changes, self.options.chunk_size):
+            last_id = page_end(row_ids.where(F.col("id") > cursor), limit)
+            if last_id is None:
+                return
+            table.append(rows.where(F.col("id").between(cursor + 1, last_id)))
+            cursor = high_water_mark(table, at_least=cursor)
+            logger.info("committed changes through id %d", cursor)
+            yield cursor
+
     def _snapshot_bounds(self, start: date) -> Iterator[date]:
         yield self.options.as_of - ONE_DAY
         if self.options.max_days is not None:
@@ -202,7 +203,7 @@ def open_refresh(
     if not source or not target:
         raise ValueError("a refresh needs both a source and a target")
     if isinstance(source, Database):
-        cursors = open_warehouse(spark, target).cursors()
+        cursors = warehouse_at(spark, target).cursors()
         tracker = extract_tables(spark, source, scratch_path(spark, "landing"), cursors)
     else:
         tracker = Tracker(spark, source)
@@ -214,7 +215,8 @@ def _is_off(limit: int | None) -> bool:
     return limit is not None and limit <= 0
 
 
-def _chunk_limits(budget: int | None, chunk_size: int) -> Iterator[int]:
+def _chunk_limits(budget: int | None, chunk_size: int | None) -> Iterator[int]:
+    size = chunk_size or budget
     if budget is None:
-        return repeat(chunk_size)
-    return (min(chunk_size, budget - spent) for spent in range(0, budget, chunk_size))
+        return repeat(size)
+    return (min(size, budget - spent) for spent in range(0, budget, size))

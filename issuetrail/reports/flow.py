@@ -194,7 +194,8 @@ def workflow_variants(spark: SparkSession, source: Source) -> DataFrame:
     steps = materialize(_status_steps(history))
     place = F.struct(*LOG_ORDER)
     closes = steps.where(history.is_closed()).groupBy("issue_id").agg(F.min(place).alias("close"))
-    until_closed = balanced_join(steps, closes, "issue_id", "inner").where(place <= F.col("close"))
+    of_closed = balanced_join(steps, closes, "issue_id", "inner", spread_by=LOG_ORDER)
+    until_closed = of_closed.where(place <= F.col("close"))
     routes = collect_in_order(
         until_closed.select("issue_id", *LOG_ORDER, "status").fillna({"status": "?"}),
         ["issue_id"],

@@ -13,13 +13,17 @@ class Folder:
         self._path = self._to_path(path)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._store.exists(self._path)
+
     def create(self) -> None:
         """Create the folder and its parents, unless they exist."""
         self._store.mkdirs(self._path)
 
     def create_temporary(self) -> None:
         """Create a new folder that is removed when the Spark application exits."""
-        if self._store.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._path.toString())
         self.create()
         self._store.deleteOnExit(self._path)

@@ -24,6 +24,7 @@ _REPLACE = "replace"
 
 ID_RANGE_BITS = 16
 MAX_ID_BUCKETS = 1024
+MAX_FILES_PER_TASK = 8
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -43,6 +44,10 @@ class _StoredRows(ABC):
         self.schema = schema
         self._folder = Folder(spark, self.path)
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._folder.exists()
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         self._folder.create()
@@ -166,10 +171,15 @@ class PartitionedTable(_StoredRows):
         with cached(conform_schema(rows, self.schema)) as new:
             if touched := self.partitions_of(new):
                 merged = combine(self.read(touched).unionByName(new))
-                self.replace_partitions(self.clustered(merged), tag)
+                self.replace_partitions(self.clustered(merged, len(touched)), tag)
+
+    def clustered(self, rows: DataFrame, n_partitions: int) -> DataFrame:
+        """Gather rows by partition if every task would otherwise write a sliver of each.
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by partition for few, full files. Large partitions are split among tasks."""
+        Large partitions are still split among tasks.
+        """
+        if n_partitions <= MAX_FILES_PER_TASK:
+            return rows
         return self._placed(rows).hint("rebalance", self.partition)
 
     def _placed(self, rows: DataFrame) -> DataFrame:

@@ -50,8 +50,8 @@ class Warehouse:
         return self.issues.read().agg(F.min(day_of("created_on"))).first()[0]
 
 
-def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse in a folder. Nothing is created; tables that are absent read as empty."""
+def warehouse_at(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse that is or will be in a folder. Tables that are absent read as empty."""
     return Warehouse(
         issues=Table(spark, f"{folder}/issues", ISSUES),
         changes=Table(spark, f"{folder}/changes", CHANGES),
@@ -59,9 +59,17 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     )
 
 
+def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """An existing warehouse, for reading. A wrong folder is an error and not an empty result."""
+    warehouse = warehouse_at(spark, folder)
+    if not all(table.exists() for table in warehouse.tables().values()):
+        raise FileNotFoundError(f"there is no warehouse in {folder}")
+    return warehouse
+
+
 def create_tables(spark: SparkSession, folder: str) -> Warehouse:
-    """Open a warehouse for loading: create the tables that are absent and keep the others."""
-    warehouse = open_warehouse(spark, folder)
+    """A warehouse for loading: the tables that are absent are created and the others kept."""
+    warehouse = warehouse_at(spark, folder)
     for table in warehouse.tables().values():
         table.create()
     return warehouse

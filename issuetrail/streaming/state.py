@@ -70,7 +70,7 @@ class LiveStatusBoard(LiveTable):
         unchanged = enrich_dimensions(tracker.issues, dimensions(tracker, [STATUS])).selectExpr(
             "id", "struct(NULL AS id, NULL AS detail_id, status) AS latest"
         )
-        self._issues.replace_partitions(self._issues.clustered(unchanged), _SEED)
+        self._issues.merge(unchanged, _latest_per_issue, _SEED)
         self._publish(unchanged.withColumn("sign", F.lit(1)), _SEED)
 
     def prepare(self, journals: DataFrame) -> DataFrame:

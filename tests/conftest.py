@@ -18,6 +18,8 @@ TEST_SETTINGS = {
     # Generated code that does not compile should fail a test and not just slow a job down.
     "spark.sql.codegen.fallback": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
 }
 

@@ -46,6 +46,11 @@ def test_sync_status_repair_and_report_work_together(spark, run, target, tmp_pat
     assert rows_of(counts.drop("date")) == [("Closed", "1", "0.5"), ("New", "1", "0.5")]
 
 
+def test_a_report_on_a_mistyped_warehouse_fails(run, target):
+    with pytest.raises(FileNotFoundError):
+        run(f"report daily_status_counts --warehouse {target}")
+
+
 def test_follow_takes_in_what_is_new_each_time(spark, run, source, target, tmp_path):
     tracker, inbox = Tracker(spark, source), tmp_path / "inbox"
     for journal_id, status in ((10, "Doing"), (12, "Closed")):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from issuetrail.operators import paging
 from issuetrail.operators.ordering import carry_forward, collect_in_order, ordered_output
 from issuetrail.operators.percentiles import exact_percentiles
-from issuetrail.operators.skew import BLOCK, balanced_join, split_hot_keys
+from issuetrail.operators.skew import BLOCK, balanced_join, pieces_per_key, split_hot_keys
 from issuetrail.sources.scratch import materialize
 from tests.support.compare import rows_of
 from tests.support.settings import session_settings
@@ -52,6 +52,12 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_tasks(spark, skewed, no_br
         assert largest_share(balanced_join(skewed, names, "key"), F.spark_partition_id()) < 0.2
 
 
+def test_keys_are_cut_in_proportion_to_their_rows(spark):
+    rows = spark.range(N_ROWS).selectExpr("IF(id < 4500, 0, greatest(id, 5600)) AS k")
+    cut = rows.select("k", pieces_per_key(rows, "k").alias("n")).where("n > 1").distinct()
+    assert rows_of(cut) == [(0, 16), (5600, 4)]
+
+
 @pytest.mark.parametrize("order", [["position"], ["phase", "id"]])
 def test_hot_keys_are_cut_into_even_blocks_that_follow_the_order(skewed, order):
     split = split_hot_keys(skewed.withColumn("phase", F.expr("id DIV 9000")), ["key"], order)
