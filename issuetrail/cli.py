@@ -90,7 +90,7 @@ REPAIRS: dict[str, Callable[[Refresh], DataFrame]] = {
 
 LIVE_TABLES: dict[str, Callable[[History, str], LiveTable]] = {
     "changes": lambda history, folder: LiveChanges(history.tracker, folder),
-    "snapshot": LiveSnapshot,
+    "snapshot": lambda history, folder: LiveSnapshot(history.tracker, folder, history.as_of),
     "status-board": lambda history, folder: LiveStatusBoard(history.tracker, folder),
     "activity": lambda history, folder: LiveActivityWindows(history.tracker, folder),
     "sessions": lambda history, folder: LiveSessions(history.tracker.spark, folder),

@@ -26,7 +26,7 @@ from issuetrail.sources.dumps import (
     split_lines,
 )
 from issuetrail.sources.scratch import cached, scratch_path
-from issuetrail.sources.tables import Combine, Table, bucketed_table
+from issuetrail.sources.tables import Combine, MergedTable, Table
 
 RECEIVED_CHANGES = """
     batch_id bigint, line_no int, id bigint, issue_id bigint, user string, notes string,
@@ -83,17 +83,16 @@ class MergedDump:
     def __init__(
         self, spark: SparkSession, folder: str, layout: Layout, schema: str, keep: Combine
     ):
-        self.rows = bucketed_table(spark, f"{folder}/rows", schema, key="id")
-        self.quarantine = bucketed_table(spark, f"{folder}/quarantine", QUARANTINE, key="batch_id")
+        self.rows = MergedTable(spark, f"{folder}/rows", schema, keep)
+        self.quarantine = MergedTable(spark, f"{folder}/quarantine", QUARANTINE, _each_once)
         self._layout = layout
-        self._keep = keep
 
     def merge(self, lines: DataFrame, tag: str = "") -> None:
         """Take in a delivery. Neither the order of deliveries nor their repetition matters."""
-        with cached(parse_lines(lines.select(*POSITION, "line"), self._layout)) as parsed:
-            invalid = parsed.where("reason IS NOT NULL")
-            self.quarantine.merge(invalid, lambda rows: rows.distinct(), tag)
-            self.rows.merge(parsed.where("reason IS NULL"), self._keep, tag)
+        distinct = _each_once(lines.select(*POSITION, "line"))
+        with cached(parse_lines(distinct, self._layout)) as parsed:
+            self.quarantine.merge(parsed.where("reason IS NOT NULL"), tag)
+            self.rows.merge(parsed.where("reason IS NULL"), tag)
 
 
 def received_changes(spark: SparkSession, folder: str) -> MergedDump:
@@ -135,6 +134,10 @@ def _load_change_lines(lines: DataFrame, target: str | None) -> tuple[Table, Tab
     return changes, quarantine
 
 
+def _each_once(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def _last_line_per_id(rows: DataFrame) -> DataFrame:
     last = F.max_by(F.struct(*rows.columns), F.struct(*POSITION))
     return rows.groupBy("id").agg(last.alias("last")).select("last.*")

@@ -70,14 +70,14 @@ def timeline(events: DataFrame, end: date) -> DataFrame:
     """Accumulate events up to the day `end` into spans, `valid_from` until before `valid_to`.
 
     Each span holds everything that shows on its days, so a timeline is itself a set of events and
-    can be accumulated again with later ones. Changes of unknown issues are dropped.
+    can be accumulated again with later ones. Before an issue's creation, `created` is null.
     """
     by_day = Window.partitionBy("id").orderBy("valid_from")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     columns = {name: F.max(name).over(so_far) for name in _facts(events)}
     columns["valid_to"] = F.coalesce(F.lead("valid_from").over(by_day), F.lit(end + ONE_DAY))
     spans = events.where(F.col("valid_from") <= end).withColumns(columns)
-    return spans.where(F.col("created").isNotNull() & (F.col("valid_from") < F.col("valid_to")))
+    return spans.where(F.col("valid_from") < F.col("valid_to"))
 
 
 def replay(
@@ -97,7 +97,7 @@ def replay(
 def asof_state(
     events: DataFrame, attributes: Sequence[Attribute] = TRACKED, keep_nulls: bool = False
 ) -> DataFrame:
-    """Turn accumulated events into plain attribute values, `created_on` and `updated_on`."""
+    """Turn the accumulated events of created issues into values, `created_on` and `updated_on`."""
     columns = {attribute.name: shown_value(attribute, keep_nulls) for attribute in attributes}
     columns["created_on"] = F.col("created.created_on")
     columns["updated_on"] = last_updated(attributes)

@@ -5,6 +5,7 @@ computed from where spans start and end wherever that is possible.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ def issue_days(spans: DataFrame) -> DataFrame:
     return spans.withColumn("date", F.explode(days)).drop("valid_from", "valid_to")
 
 
+def before_day(spans: DataFrame, day: date) -> DataFrame:
+    """The parts of spans that lie before a day."""
+    started = spans.where(F.col("valid_from") < day)
+    return started.withColumn("valid_to", F.least("valid_to", F.lit(day)))
+
+
 def cluster_by_week(spans: DataFrame) -> DataFrame:
     """Cut spans at Mondays and gather them by week, splitting large weeks among tasks.
 

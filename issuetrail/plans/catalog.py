@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.plans.loads import prepare_refresh, table_totals
 from issuetrail.sources.scratch import scratch_path
-from issuetrail.sources.tables import PartitionedTable
 from issuetrail.sources.warehouse import Warehouse
 
 
@@ -25,7 +24,7 @@ def copy_to_catalog(
     copies = {}
     for name, table in warehouse.tables().items():
         spark, copy_name, rows = table.spark, f"{namespace}.{name}", table.read()
-        partitions = [table.partition] if isinstance(table, PartitionedTable) else []
+        partitions = list(table.partition_columns)
         cursor = partitions[0] if partitions else "id"
         if spark.catalog.tableExists(copy_name):
             last = spark.table(copy_name).agg(F.max(cursor)).first()[0]

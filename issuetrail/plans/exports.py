@@ -29,7 +29,7 @@ from issuetrail.operators.names import (
     log_dimensions,
     resolve_values,
 )
-from issuetrail.operators.paging import incremental_filter
+from issuetrail.operators.paging import id_range, incremental_filter
 from issuetrail.operators.rewind import initial_state
 from issuetrail.operators.skew import balanced_join
 from issuetrail.schemas import CHANGES, ISSUES, conform_schema
@@ -73,6 +73,12 @@ def publish_issues(
     return named.withColumn("due_date", F.col("due_date").cast("timestamp_ntz"))
 
 
+def narrowed_to(tracker: Tracker, issues: DataFrame) -> Tracker:
+    """The tracker with only the stretch of its log that is needed to publish these issues."""
+    their_journals = tracker.journals.where(id_range(issues, "issue_id"))
+    return tracker.with_log(id_range(their_journals))
+
+
 def rewind_issues(
     tracker: Tracker,
     issues: DataFrame,

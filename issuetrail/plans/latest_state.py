@@ -18,7 +18,7 @@ from issuetrail.operators.replay import (
 )
 from issuetrail.plans.exports import exportable_issues, publish_attribute_changes, publish_issues
 from issuetrail.sources.scratch import materialize, scratch_path
-from issuetrail.sources.tables import bucketed_table
+from issuetrail.sources.tables import MergedTable
 from issuetrail.sources.tracker import Tracker
 
 
@@ -30,12 +30,12 @@ class LatestState:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = bucketed_table(spark, path, EVENTS, key="id")
+        self._table = MergedTable(spark, path, EVENTS, fold_events)
 
     def merge(self, issues: DataFrame, changes: DataFrame) -> None:
-        """Apply a batch of published issues and changes, without reading earlier batches."""
+        """Apply a batch of published issues and changes, without replaying earlier ones."""
         created, changed = creation_events(issues), last_changes(changes)
-        self._table.merge(created.unionByName(changed, allowMissingColumns=True), fold_events)
+        self._table.merge(created.unionByName(changed, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """Each issue's tracked attributes, `created_on` and `updated_on`."""

@@ -158,9 +158,9 @@ def catch_up_snapshot(
     bounded = refresh.with_options(max_days=SMALL_RUN_LIMITS["max_days"])
     table, appended = refresh.warehouse.snapshot, []
     for run_no in range(1, n_runs + 1):
-        stored_before = set(table.partitions())
+        stored_before = set(table.days())
         bounded.extend_snapshot()
-        new_days = set(table.partitions()) - stored_before
+        new_days = set(table.days()) - stored_before
         appended.append(table.read(new_days).withColumn("run_no", F.lit(run_no)))
     return reduce(DataFrame.union, appended)
 

@@ -18,7 +18,7 @@ from issuetrail.plans.snapshot import snapshot_rows, snapshot_spans, write_snaps
 from issuetrail.plans.sync import Refresh
 from issuetrail.schemas import CHANGES, ISSUES, conform_schema
 from issuetrail.sources.scratch import materialize
-from issuetrail.sources.tables import PartitionedTable, Table
+from issuetrail.sources.tables import DailyTable, Table
 from issuetrail.sources.warehouse import Warehouse, high_water_mark
 
 
@@ -87,7 +87,7 @@ def absorb_late_rows(refresh: Refresh, through: date | None = None) -> DataFrame
     return revisions
 
 
-def revise_snapshot(table: PartitionedTable, spans: DataFrame, suspects: DataFrame) -> DataFrame:
+def revise_snapshot(table: DailyTable, spans: DataFrame, suspects: DataFrame) -> DataFrame:
     """Rewrite from `spans` the days on which one of the issues in `suspects` is stored wrongly."""
     right = snapshot_rows(spans.join(suspects, "id", "left_semi"))
     whole_row = F.struct(*right.columns)
@@ -98,7 +98,7 @@ def revise_snapshot(table: PartitionedTable, spans: DataFrame, suspects: DataFra
     revisions = materialize(
         compared.where(differs).select(*right.columns, revision.alias("revision"))
     )
-    if days := [date.fromisoformat(day) for day in table.partitions_of(revisions)]:
+    if days := _days_of(revisions):
         affected = spans.where((F.col("valid_to") > days[0]) & (F.col("valid_from") <= days[-1]))
         write_snapshot(affected, table, days)
     return revisions
@@ -139,7 +139,7 @@ def purge_orphans(warehouse: Warehouse) -> DataFrame:
     return orphaned
 
 
-def deduplicate_snapshot(table: PartitionedTable) -> DataFrame:
+def deduplicate_snapshot(table: DailyTable) -> DataFrame:
     """Collapse identical snapshot rows, and report each day's rows before and after.
 
     Only ids are read to find the days on which an issue repeats. Whole rows are compared on those
@@ -150,7 +150,7 @@ def deduplicate_snapshot(table: PartitionedTable) -> DataFrame:
         .groupBy("date")
         .agg(F.count("*").alias("rows_before"), F.count_distinct("id").alias("n_ids"))
     )
-    suspect_days = table.partitions_of(before.where(F.col("n_ids") < F.col("rows_before")))
+    suspect_days = _days_of(before.where(F.col("n_ids") < F.col("rows_before")))
     distinct_rows = materialize(table.read(suspect_days).distinct())
     rows_after = F.coalesce("count", "rows_before")
     report = before.join(distinct_rows.groupBy("date").count(), "date", "left").select(
@@ -159,12 +159,16 @@ def deduplicate_snapshot(table: PartitionedTable) -> DataFrame:
         rows_after.alias("rows_after"),
         (rows_after < F.col("rows_before")).alias("rewritten"),
     )
-    if days := [date.fromisoformat(day) for day in table.partitions_of(report.where("rewritten"))]:
+    if days := _days_of(report.where("rewritten")):
         repaired = distinct_rows.where(F.col("date").isin(days))
-        table.replace_partitions(table.clustered(repaired, len(days)))
+        table.replace_days(repaired.orderBy("date", F.desc("id")))
     return report
 
 
+def _days_of(rows: DataFrame) -> list[date]:
+    return sorted(day for (day,) in rows.select("date").distinct().collect())
+
+
 def _missing_issues(refresh: Refresh) -> DataFrame:
     stored = refresh.warehouse.issues.read().select("id")
     missing = refresh.pending_issues(0).join(stored, "id", "left_anti")

@@ -20,7 +20,7 @@ from issuetrail.plans.history import History, Source, open_history
 from issuetrail.schemas import SNAPSHOT, conform_schema
 from issuetrail.sources.filesystem import literal_path
 from issuetrail.sources.scratch import scratch_path
-from issuetrail.sources.tables import PartitionedTable, Table
+from issuetrail.sources.tables import DailyTable, Table
 from issuetrail.sources.tracker import Tracker
 from issuetrail.sources.warehouse import create_tables
 
@@ -49,13 +49,13 @@ def snapshot_rows(spans: DataFrame) -> DataFrame:
 
 
 def write_snapshot(
-    spans: DataFrame, table: PartitionedTable, days: list[date] | None = None
+    spans: DataFrame, table: DailyTable, days: list[date] | None = None
 ) -> None:
     """Store the days that these spans cover, or some of them, in one commit; keep all others."""
     rows = issue_days(cluster_by_week(spans))
     if days is not None:
         rows = rows.where(F.col("date").isin(days))
-    table.replace_partitions(rows.sortWithinPartitions("date", F.desc("id")))
+    table.replace_days(rows.sortWithinPartitions("date", F.desc("id")))
 
 
 def build_snapshot(

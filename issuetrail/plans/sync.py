@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from issuetrail.functions.dates import ONE_DAY, effective_day
 from issuetrail.operators.change_log import change_log
 from issuetrail.operators.hierarchy import Scope, project_scope
-from issuetrail.operators.paging import arrived_between, id_range, incremental_filter, page_end
-from issuetrail.plans.exports import exportable_issues, publish_changes, publish_issues
+from issuetrail.operators.paging import arrived_between, incremental_filter, page_end
+from issuetrail.plans.exports import exportable_issues, narrowed_to, publish_changes, publish_issues
 from issuetrail.plans.snapshot import snapshot_spans, write_snapshot
 from issuetrail.sources.database import Database, extract_tables
 from issuetrail.sources.scratch import materialize, scratch_path
@@ -104,9 +104,8 @@ class Refresh:
         last_id = page_end(pending, self.options.max_issues)
         if last_id is None:
             return Stage("issues", cursor, [])
-        their_journals = self.tracker.journals.where(F.col("issue_id").between(cursor + 1, last_id))
-        tracker = self.tracker.with_log(id_range(their_journals))
         issues = pending.where(F.col("id") <= last_id)
+        tracker = narrowed_to(self.tracker, issues)
         rows = publish_issues(tracker, issues, keep_nulls=self.options.keep_nulls)
         self.warehouse.issues.append(rows)
         return Stage("issues", cursor, [last_id])

@@ -32,6 +32,10 @@ class Folder:
         """Create an empty file below this folder; fail if it exists."""
         self._store.create(self._to_path(self._path, name), False).close()
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file or folder below this folder."""
+        return self._store.getContentSummary(self._to_path(self._path, name)).getLength()
+
     def glob(self, pattern: str) -> list[tuple[str, ...]]:
         """The entries that match a pattern, each as its path components below this folder."""
         depth = pattern.count("/") + 1

@@ -8,23 +8,22 @@ DataFrame read before a write stays valid after it. A table takes one writer at
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from issuetrail.functions.dates import day_of, week_of
 from issuetrail.schemas import conform_schema
 from issuetrail.sources.filesystem import Folder, literal_path
-from issuetrail.sources.scratch import cached
 
 _MARKER = "_COMMITTED"
 _APPEND = "append"
 _REPLACE = "replace"
 
-ID_RANGE_BITS = 16
-MAX_ID_BUCKETS = 1024
-MAX_FILES_PER_TASK = 8
+# A merged table is rewritten once the batches on top of it reach this share of its size, or this
+# number.
+MAX_UNFOLDED_SHARE = 0.2
+MAX_UNFOLDED_BATCHES = 500
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -36,7 +35,9 @@ class _Write(NamedTuple):
 
 
 class _StoredRows(ABC):
-    """What plain and partitioned tables share."""
+    """What all tables share: a folder of writes, and a schema to which rows are bound by name."""
+
+    partition_columns: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -59,18 +60,13 @@ class _StoredRows(ABC):
         """
         return bool(tag) and any(write.tag == tag for write in self._writes())
 
+    @abstractmethod
     def unused_folders(self) -> list[str]:
-        """The writes that were never finished or have been wholly replaced.
+        """The folders that were never committed or have been replaced.
 
-        Nothing is deleted here. A retention job may remove these once no reader started before
-        the last write is left and no stream is stopped in the middle of a batch.
+        Nothing is deleted here. A retention job may remove these while nothing uses the table,
+        provided that no stream was stopped in the middle of a batch.
         """
-        used = {folder.partition("/")[0] for folder in self._current_folders()}
-        return [f"{self.path}/{name}" for name in self._started() if name not in used]
-
-    @abstractmethod
-    def _current_folders(self) -> list[str]:
-        """The folders, below the table's, whose files make up the table."""
 
     def _started(self) -> list[str]:
         return sorted(name for (name,) in self._folder.glob("write=*"))
@@ -86,11 +82,12 @@ class _StoredRows(ABC):
         paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
         return conform_schema(reader.parquet(*paths), self.schema)
 
-    def _save(self, writer: DataFrameWriter, mode: str, tag: str) -> None:
+    def _save(self, rows: DataFrame, mode: str, tag: str = "") -> None:
         if self.has_write(tag):
             return
         numbers = [int(name.removeprefix("write=")) for name in self._started()]
         folder = f"write={max(numbers, default=0) + 1:09d}"
+        writer = conform_schema(rows, self.schema).write.partitionBy(*self.partition_columns)
         writer.parquet(f"{self.path}/{folder}")
         self._commit(_Write(folder, mode, tag or "untagged"))
 
@@ -106,12 +103,20 @@ class Table(_StoredRows):
         return self._scan(self._current_folders())
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows, bound to the schema by column name."""
-        self._save(conform_schema(rows, self.schema).write, _APPEND, tag)
+        """Add rows."""
+        self._save(rows, _APPEND, tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make these the table's only rows. They may be derived from the table itself."""
-        self._save(conform_schema(rows, self.schema).write, _REPLACE, tag)
+        self._save(rows, _REPLACE, tag)
+
+    def is_new(self) -> bool:
+        """Whether no write has finished yet."""
+        return not self._writes()
+
+    def unused_folders(self) -> list[str]:
+        unused = set(self._started()).difference(self._current_folders())
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _current_folders(self) -> list[str]:
         folders = []
@@ -122,95 +127,74 @@ class Table(_StoredRows):
         return folders
 
 
-class PartitionedTable(_StoredRows):
-    """A table whose partitions are read and replaced one by one; the newest write of each counts.
+class MergedTable(Table):
+    """A table into which batches are upserted.
+
+    `combine` reduces stored and new rows together to the rows that stand, key by key. Combining
+    after every batch must give the same as combining once after all of them.
 
-    `partition` names a column of the schema or, with `derived_from`, a hidden one computed from
-    the others. It must have few values that are plain in a path, such as days or `id_bucket`.
+    Rewriting a large table for every small batch would cost far more than the batch. So batches
+    are stored on top and combined on reading, and folded in once they amount to a fair share of
+    the table. In total only a few times the merged rows are ever written.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition: str,
-        derived_from: Column | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Combine):
         super().__init__(spark, path, schema)
-        self.partition = partition
-        self._partition_value = F.col(partition) if derived_from is None else derived_from
-
-    def partitions(self) -> list[str]:
-        """The stored partition values as text, found without reading any data."""
-        return sorted(self._partition_folders())
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partition values into which these rows fall."""
-        values = rows.select(self._partition_value.alias("value")).distinct()
-        return sorted(str(row.value) for row in values.collect())
+        self._combine = combine
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that stand: all, or those that match the columns of `keys`."""
+        folders = self._current_folders()
+        rows = self._scan(folders)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return conform_schema(self._combine(rows) if len(folders) > 1 else rows, self.schema)
+
+    def merge(self, rows: DataFrame, tag: str = "") -> None:
+        """Upsert a batch."""
+        if self.is_new():
+            self.replace(self._combine(conform_schema(rows, self.schema)), tag)
+            return
+        self.append(rows, tag)
+        folded, *unfolded = map(self._folder.size_of, self._current_folders())
+        if sum(unfolded) > folded * MAX_UNFOLDED_SHARE or len(unfolded) > MAX_UNFOLDED_BATCHES:
+            self.replace(self.read())
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows stored right now, in all partitions or in the given ones."""
-        folders = self._partition_folders()
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return self._scan([folders[value] for value in sorted(wanted)])
 
-    def replace_partitions(self, rows: DataFrame, tag: str = "") -> None:
-        """Make these the only rows of the partitions they fall into; leave the others alone."""
-        self._save(self._placed(rows).write.partitionBy(self.partition), _REPLACE, tag)
+class DailyTable(_StoredRows):
+    """A table whose days, by its `date` column, are read and replaced one by one."""
 
-    def merge(self, rows: DataFrame, combine: Combine, tag: str = "") -> None:
-        """Fold new rows into the partitions that they touch.
+    partition_columns = ("date",)
 
-        `combine` gets the stored and the new rows of those partitions together and returns what
-        should be stored instead.
-        """
-        if self.has_write(tag):
-            return
-        with cached(conform_schema(rows, self.schema)) as new:
-            if touched := self.partitions_of(new):
-                merged = combine(self.read(touched).unionByName(new))
-                self.replace_partitions(self.clustered(merged, len(touched)), tag)
+    def days(self) -> list[date]:
+        """The stored days in order, found without reading any data."""
+        return sorted(self._day_folders())
 
-    def clustered(self, rows: DataFrame, n_partitions: int) -> DataFrame:
-        """Gather rows by partition if every task would otherwise write a sliver of each.
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows stored right now, for all days or for the given ones."""
+        folders = self._day_folders()
+        wanted = folders.keys() if days is None else folders.keys() & set(days)
+        return self._scan([folders[day] for day in sorted(wanted)])
 
-        Large partitions are still split among tasks.
-        """
-        if n_partitions <= MAX_FILES_PER_TASK:
-            return rows
-        return self._placed(rows).hint("rebalance", self.partition)
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make these the only rows of the days that they fall on; leave other days alone."""
+        self._save(rows, _REPLACE)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return conform_schema(rows, self.schema).withColumn(self.partition, self._partition_value)
+    def unused_folders(self) -> list[str]:
+        current = set(self._day_folders().values())
+        in_use = {folder.partition("/")[0] for folder in current}
+        days = {f"{write}/{day}" for write, day in self._written_days() if write in in_use}
+        unused = set(self._started()) - in_use | days - current
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def _current_folders(self) -> list[str]:
-        return list(self._partition_folders().values())
+    def _written_days(self) -> list[tuple[str, ...]]:
+        return sorted(self._folder.glob("write=*/date=*"))
 
-    def _partition_folders(self) -> dict[str, str]:
+    def _day_folders(self) -> dict[date, str]:
+        """The folder of each day in the newest finished write that has it."""
         finished = {write.folder for write in self._writes()}
         return {
-            partition.partition("=")[2]: f"{write}/{partition}"
-            for write, partition in sorted(self._folder.glob(f"write=*/{self.partition}=*"))
+            date.fromisoformat(day.removeprefix("date=")): f"{write}/{day}"
+            for write, day in self._written_days()
             if write in finished
         }
-
-
-def id_bucket(column: str) -> Column:
-    """A partition for rows keyed by an id.
-
-    Neighbouring ids share a bucket, so a batch of recent rows touches few of them, and the number
-    of buckets is bounded however sparse the ids are.
-    """
-    return F.pmod(F.shiftright(column, ID_RANGE_BITS), F.lit(MAX_ID_BUCKETS))
-
-
-def bucketed_table(spark: SparkSession, path: str, schema: str, key: str) -> PartitionedTable:
-    """A table for merging rows by the id in column `key`."""
-    return PartitionedTable(spark, path, schema, "bucket", derived_from=id_bucket(key))
-
-
-def weekly_table(spark: SparkSession, path: str, schema: str, time: str) -> PartitionedTable:
-    """A table for merging rows by the week of their timestamp column `time`."""
-    return PartitionedTable(spark, path, schema, "week", derived_from=week_of(day_of(time)))

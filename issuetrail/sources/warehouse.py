@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from issuetrail.functions.dates import ONE_DAY, day_of
 from issuetrail.schemas import CHANGES, ISSUES, SNAPSHOT
-from issuetrail.sources.tables import PartitionedTable, Table
+from issuetrail.sources.tables import DailyTable, Table
 
 
 @dataclass(frozen=True)
@@ -20,9 +20,9 @@ class Warehouse:
 
     issues: Table
     changes: Table
-    snapshot: PartitionedTable
+    snapshot: DailyTable
 
-    def tables(self) -> dict[str, Table | PartitionedTable]:
+    def tables(self) -> dict[str, Table | DailyTable]:
         """The tables under their stored names."""
         return {"issues": self.issues, "changes": self.changes, "issuesbyday": self.snapshot}
 
@@ -41,7 +41,7 @@ class Warehouse:
 
     def last_snapshot_day(self) -> date | None:
         """The latest stored day of the snapshot, if any."""
-        return max(map(date.fromisoformat, self.snapshot.partitions()), default=None)
+        return max(self.snapshot.days(), default=None)
 
     def resume_date(self) -> date | None:
         """The next snapshot day: after the last stored, else the earliest issue's, else None."""
@@ -55,7 +55,7 @@ def warehouse_at(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(
         issues=Table(spark, f"{folder}/issues", ISSUES),
         changes=Table(spark, f"{folder}/changes", CHANGES),
-        snapshot=PartitionedTable(spark, f"{folder}/issuesbyday", SNAPSHOT, "date"),
+        snapshot=DailyTable(spark, f"{folder}/issuesbyday", SNAPSHOT),
     )
 
 

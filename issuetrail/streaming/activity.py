@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issuetrail.functions.dates import day_of, floor_time
+from issuetrail.functions.dates import floor_time
 from issuetrail.functions.text import has_text
 from issuetrail.operators.skew import balanced_join
-from issuetrail.sources.tables import weekly_table
+from issuetrail.sources.tables import MergedTable
 from issuetrail.sources.tracker import Tracker, issue_journals
 from issuetrail.streaming.live_table import LiveTable, replay_into
 
@@ -35,20 +35,16 @@ class LiveActivityWindows(LiveTable):
         super().__init__(tracker.spark, folder)
         self._tracker = tracker
         self._window = F.window("created_on", length, slide)
-        path = f"{self.folder}/windows"
-        self._counts = weekly_table(self.spark, path, ACTIVITY_WINDOWS, time="window_start")
+        self._counts = MergedTable(self.spark, f"{self.folder}/windows", ACTIVITY_WINDOWS, _add_up)
 
     def prepare(self, journals: DataFrame) -> DataFrame:
         return _edits(journals, "issue_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("window_start", "project_id").agg(*_totals())
-
         projects = self._tracker.reopened().issues.selectExpr("id AS issue_id", "project_id")
         edits = balanced_join(batch, projects, "issue_id")
         windowed = edits.withColumn("window_start", self._window["start"])
-        self._counts.merge(add_up(windowed), add_up, tag)
+        self._counts.merge(_add_up(windowed), tag)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -59,8 +55,8 @@ class LiveSessions(LiveTable):
 
     A session lasts while each journal follows the one before within `gap`. Journals are first
     summed per slot of that length, in which they cannot be further apart, so even a bot adds only
-    a few rows a day. Sessions are stored cut at midnight, which lets a late journal extend or
-    join them by touching its own day alone, and the pieces are put together on reading.
+    a few rows a day. Slots are then merged into the stored sessions, which a late one can extend
+    or join.
     """
 
     def __init__(
@@ -68,15 +64,12 @@ class LiveSessions(LiveTable):
     ):
         super().__init__(spark, folder)
         self._gap = gap
-        self._pieces = weekly_table(spark, f"{self.folder}/sessions", SESSIONS, "session_start")
+        self._sessions = MergedTable(spark, f"{self.folder}/sessions", SESSIONS, self._join_close)
 
     def prepare(self, journals: DataFrame) -> DataFrame:
         return _edits(journals, "user_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        def join_within_days(pieces: DataFrame) -> DataFrame:
-            return self._join_close(pieces.withColumn("day", day_of("session_start")), "day")
-
         instants = batch.withColumns(
             {
                 "session_start": F.col("created_on"),
@@ -84,18 +77,18 @@ class LiveSessions(LiveTable):
                 "slot": floor_time("created_on", self._gap),
             }
         )
-        self._pieces.merge(_sum_sessions(instants, "slot"), join_within_days, tag)
+        self._sessions.merge(_sum_sessions(instants, "slot"), tag)
 
     def read(self) -> DataFrame:
-        return self._join_close(self._pieces.read())
+        return self._sessions.read()
 
-    def _join_close(self, pieces: DataFrame, *keys: str) -> DataFrame:
-        by_start = Window.partitionBy("user_id", *keys).orderBy("session_start")
+    def _join_close(self, pieces: DataFrame) -> DataFrame:
+        by_start = Window.partitionBy("user_id").orderBy("session_start")
         last_end = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         numbered = pieces.withColumn(
             "after_pause", F.col("session_start") > last_end + F.lit(self._gap)
         ).withColumn("session_no", F.count_if("after_pause").over(by_start))
-        return _sum_sessions(numbered, *keys, "session_no").drop("session_no")
+        return _sum_sessions(numbered, "session_no")
 
 
 def stream_activity_windows(
@@ -127,8 +120,12 @@ def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("n_journals", "n_comments")]
 
 
-def _sum_sessions(pieces: DataFrame, *keys: str) -> DataFrame:
-    return pieces.groupBy("user_id", *keys).agg(
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "project_id").agg(*_totals())
+
+
+def _sum_sessions(pieces: DataFrame, key: str) -> DataFrame:
+    return pieces.groupBy("user_id", key).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         *_totals(),

@@ -21,6 +21,9 @@ class LiveTable(ABC):
         self.spark = spark
         self.folder = folder or scratch_path(spark, "stream")
 
+    def load_static_rows(self) -> None:
+        """Take in what does not come by stream, such as new issues. Called at every start."""
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Filter and narrow the raw streams, row by row, to what `apply` needs."""
@@ -43,6 +46,7 @@ class LiveTable(ABC):
             with cached(batch):
                 self.apply(batch, f"batch-{batch_id}")
 
+        self.load_static_rows()
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(apply_batch)

@@ -1,57 +1,68 @@
 """Keep the state of issues current as journals stream in."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuetrail import defaults
 from issuetrail.attributes import BUILT_IN_FIELD, STATUS, TRACKED, logged_under
+from issuetrail.functions.dates import ONE_DAY
 from issuetrail.operators.change_log import LOG_ORDER, detail_log
 from issuetrail.operators.names import dimensions, enrich_dimensions, resolve_values
-from issuetrail.operators.paging import id_range, incremental_filter
+from issuetrail.operators.paging import id_range
 from issuetrail.operators.replay import EVENTS, asof_state, change_events, creation_events, timeline
-from issuetrail.plans.exports import publish_attribute_changes
-from issuetrail.plans.history import History
+from issuetrail.operators.spans import before_day
+from issuetrail.plans.exports import (
+    exportable_issues,
+    narrowed_to,
+    publish_attribute_changes,
+    publish_issues,
+)
 from issuetrail.plans.snapshot import snapshot_rows
 from issuetrail.sources.scratch import cached
-from issuetrail.sources.tables import Table, bucketed_table
+from issuetrail.sources.tables import MergedTable, Table
 from issuetrail.sources.tracker import Tracker, issue_journals
 from issuetrail.streaming.live_table import LiveTable, replay_into
 
 STATUS_BOARD = "status string, n_issues bigint, n_changed bigint"
 _LATEST_STATUS = "id bigint, latest struct<id: bigint, detail_id: bigint, status: string>"
 _TIMELINE = f"{EVENTS}, valid_from date, valid_to date"
-_SEED = "seed"
 
 
 class LiveSnapshot(LiveTable):
-    """The daily snapshot of a history's issues, fed by a stream of `journals`.
+    """The daily snapshot before the day `as_of`, fed by a stream of `journals`.
 
     Days on which an issue stays the same are stored as one span. A journal dated months back
     then revises a few spans, where a table partitioned by day would be rewritten from that day on.
+    The last span is open-ended, so later days need no write, only a later `as_of`.
     """
 
-    def __init__(self, history: History, folder: str | None):
-        super().__init__(history.tracker.spark, folder)
-        self._history = history
-        self._spans = bucketed_table(self.spark, f"{self.folder}/snapshot", _TIMELINE, key="id")
-        self._spans.merge(creation_events(history.issues(TRACKED)), self._accumulate, _SEED)
+    def __init__(self, tracker: Tracker, folder: str | None, as_of: date):
+        super().__init__(tracker.spark, folder)
+        self._tracker = tracker
+        self._as_of = as_of
+        accumulate = partial(timeline, end=date.max - ONE_DAY)
+        self._spans = MergedTable(self.spark, f"{self.folder}/snapshot", _TIMELINE, accumulate)
+
+    def load_static_rows(self) -> None:
+        known = self._spans.read().where(F.col("created").isNotNull()).select("id")
+        new = exportable_issues(self._tracker, self._as_of).join(known, "id", "left_anti")
+        if not new.isEmpty():
+            issues = publish_issues(narrowed_to(self._tracker, new), new, TRACKED)
+            self._spans.merge(creation_events(issues))
 
     def prepare(self, journals: DataFrame) -> DataFrame:
-        due = incremental_filter(issue_journals(journals), 0, self._history.as_of)
-        return due.select("id", "issue_id", "created_on")
+        return issue_journals(journals).where("id > 0").select("id", "issue_id", "created_on")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        tracker = self._history.tracker.reopened().with_log(id_range(batch))
+        tracker = self._tracker.reopened().with_log(id_range(batch))
         changes = publish_attribute_changes(tracker, batch, TRACKED)
-        self._spans.merge(change_events(changes), self._accumulate, tag)
+        self._spans.merge(change_events(changes), tag)
 
     def read(self) -> DataFrame:
-        return snapshot_rows(asof_state(self._spans.read()))
-
-    def _accumulate(self, events: DataFrame) -> DataFrame:
-        return timeline(events, self._history.last_day)
+        return snapshot_rows(asof_state(before_day(self._spans.read(), self._as_of)))
 
 
 class LiveStatusBoard(LiveTable):
@@ -64,14 +75,22 @@ class LiveStatusBoard(LiveTable):
     def __init__(self, tracker: Tracker, folder: str | None):
         super().__init__(tracker.spark, folder)
         self._tracker = tracker
-        self._issues = bucketed_table(self.spark, f"{self.folder}/issues", _LATEST_STATUS, key="id")
+        self._issues = MergedTable(self.spark, f"{self.folder}/issues", _LATEST_STATUS, _latest)
+        self._arrivals = Table(self.spark, f"{self.folder}/arrivals", _LATEST_STATUS)
         self._board = Table(self.spark, f"{self.folder}/board", STATUS_BOARD)
 
-        unchanged = enrich_dimensions(tracker.issues, dimensions(tracker, [STATUS])).selectExpr(
-            "id", "struct(NULL AS id, NULL AS detail_id, status) AS latest"
-        )
-        self._issues.merge(unchanged, _latest_per_issue, _SEED)
-        self._publish(unchanged.withColumn("sign", F.lit(1)), _SEED)
+    def load_static_rows(self) -> None:
+        known = self._issues.read().select("id")
+        new = self._tracker.issues.join(known, "id", "left_anti")
+        if new.isEmpty():
+            return
+        named = enrich_dimensions(new, dimensions(self._tracker, [STATUS]))
+        unchanged = "struct(NULL AS id, NULL AS detail_id, status) AS latest"
+        # The new issues are pinned down first, so that a retry gives both tables the same ones.
+        tag = f"after-{known.count()}-issues"
+        self._arrivals.replace(named.selectExpr("id", unchanged), tag)
+        self._publish(self._arrivals.read().withColumn("sign", F.lit(1)), tag)
+        self._issues.merge(self._arrivals.read(), tag)
 
     def prepare(self, journals: DataFrame) -> DataFrame:
         return issue_journals(journals).select("id", "issue_id")
@@ -84,18 +103,18 @@ class LiveStatusBoard(LiveTable):
             F.col("issue_id").alias("id"),
             F.struct(*LOG_ORDER, F.col("value").alias("status")).alias("latest"),
         )
-        with cached(_latest_per_issue(changes)) as offered:
-            stored = self._issues.read(self._issues.partitions_of(offered)).toDF("id", "former")
+        with cached(_latest(changes)) as offered:
+            stored = self._issues.read(offered.select("id")).toDF("id", "former")
             moved = offered.join(stored, "id").where(F.col("latest") > F.col("former"))
             out_and_in = moved.selectExpr("stack(2, former, -1, latest, 1) AS (latest, sign)")
             # The board goes first, because a retry needs the former statuses to work it out.
             self._publish(out_and_in, tag)
-            self._issues.merge(moved, _latest_per_issue, tag)
+            self._issues.merge(moved, tag)
 
     def read(self) -> DataFrame:
         return self._board.read()
 
-    def _publish(self, moves: DataFrame, tag: str) -> None:
+    def _publish(self, moves: DataFrame, tag: str = "") -> None:
         steps = moves.selectExpr("latest.status", "sign", "IF(latest.id IS NULL, 0, sign)")
         totals = [F.sum(name).alias(name) for name in ("n_issues", "n_changed")]
         board = self._board.read().union(steps).groupBy("status").agg(*totals)
@@ -107,7 +126,7 @@ def stream_issues_by_day(
 ) -> DataFrame:
     """Stream an extract's journals into a `LiveSnapshot`; return its rows."""
     tracker = Tracker(spark, source)
-    live = LiveSnapshot(History(tracker, as_of), target)
+    live = LiveSnapshot(tracker, target, as_of)
     return replay_into(live, (tracker.table("journals"), "arrived_on"))
 
 
@@ -117,5 +136,5 @@ def stream_status_board(spark: SparkSession, source: str, target: str | None = N
     return replay_into(LiveStatusBoard(tracker, target), (tracker.table("journals"), "arrived_on"))
 
 
-def _latest_per_issue(rows: DataFrame) -> DataFrame:
+def _latest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.max("latest").alias("latest"))

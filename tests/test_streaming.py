@@ -1,5 +1,7 @@
 """Live tables do not depend on arrival order, batch boundaries or failures."""
 
+import math
+from contextlib import suppress
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,7 +10,6 @@ from pyspark.sql import functions as F
 
 from issuetrail import defaults
 from issuetrail.definitions import definition
-from issuetrail.plans.history import History
 from issuetrail.schemas import TRACKER_TABLES
 from issuetrail.sources.filesystem import Folder
 from issuetrail.sources.tracker import Tracker
@@ -17,12 +18,13 @@ from issuetrail.streaming.changes import LiveChanges, LiveDetailMatches
 from issuetrail.streaming.live_table import read_inbox
 from issuetrail.streaming.state import LiveSnapshot, LiveStatusBoard
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.story import journal
+from tests.support.extracts import write_extract
+from tests.support.story import journal, story_tables
 
 LIVE_TABLES = {
     "published_changes": lambda tracker, folder: LiveChanges(tracker, folder, defaults.AS_OF),
     "matched_details": lambda tracker, folder: LiveDetailMatches(tracker.spark, folder),
-    "daily_snapshot": lambda tracker, folder: LiveSnapshot(History(tracker), folder),
+    "daily_snapshot": lambda tracker, folder: LiveSnapshot(tracker, folder, defaults.AS_OF),
     "status_board": LiveStatusBoard,
     "activity_windows": LiveActivityWindows,
     "user_sessions": lambda tracker, folder: LiveSessions(tracker.spark, folder),
@@ -39,23 +41,28 @@ def die_after_each_commit(monkeypatch):
     monkeypatch.setattr(Folder, "touch", commit_and_die)
 
 
+def until_done(step, *arguments):
+    for _ in range(10):
+        with suppress(OSError):
+            return step(*arguments)
+    pytest.fail("retrying makes no progress")
+
+
+@pytest.mark.parametrize("unfolded_share", [0, math.inf], ids=["folded", "unfolded"])
 @pytest.mark.parametrize("defined_by", LIVE_TABLES)
 def test_shuffled_batches_that_die_after_every_write_count_once(
-    spark, awkward, target, monkeypatch, defined_by
+    spark, awkward, target, monkeypatch, defined_by, unfolded_share
 ):
+    monkeypatch.setattr("issuetrail.sources.tables.MAX_UNFOLDED_SHARE", unfolded_share)
     tracker = Tracker(spark, awkward)
     live = LIVE_TABLES[defined_by](tracker, target)
     tables = ["journals", "journal_details"] if defined_by == "matched_details" else ["journals"]
     die_after_each_commit(monkeypatch)
+    until_done(live.load_static_rows)
     for number in (1, 0):
         in_batch = F.pmod(F.xxhash64("id"), F.lit(2)) == number
         batch = live.prepare(*[tracker.table(name).where(in_batch) for name in tables])
-        while True:
-            try:
-                live.apply(batch, f"batch-{number}")
-                break
-            except OSError:
-                live = LIVE_TABLES[defined_by](tracker, target)
+        until_done(live.apply, batch, f"batch-{number}")
     assert_matches_sql(live.read(), awkward, definition(defined_by))
 
 
@@ -73,6 +80,24 @@ def test_a_failed_stream_resumes_in_bounded_batches(spark, awkward, tmp_path, mo
     assert_matches_sql(live.read(), awkward, definition("activity_windows"))
 
 
+def test_a_live_snapshot_goes_on_with_new_days_and_new_issues(spark, awkward, target):
+    tracker = Tracker(spark, awkward)
+    earlier = LiveSnapshot(tracker, target, defaults.EARLIER_RUNS[0])
+    earlier.load_static_rows()
+    earlier.apply(earlier.prepare(tracker.table("journals")), "batch-0")
+    later = LiveSnapshot(tracker, target, defaults.AS_OF)
+    later.load_static_rows()
+    assert_matches_sql(later.read(), awkward, definition("daily_snapshot"))
+
+
+def test_a_status_board_takes_in_new_issues_at_each_start(spark, tmp_path, target):
+    for n_issues in (1, 2, 2):
+        tables = {**story_tables(), "issues": story_tables()["issues"][:n_issues]}
+        board = LiveStatusBoard(Tracker(spark, write_extract(tmp_path, **tables)), target)
+        board.load_static_rows()
+    assert rows_of(board.read()) == [("Closed", 1, 0), ("New", 1, 0)]
+
+
 def test_a_late_journal_joins_two_sessions_across_midnight(spark, target):
     live, middle, gap = LiveSessions(spark, target), datetime(2024, 1, 8), timedelta(minutes=30)
 

@@ -143,7 +143,7 @@ def test_rebuilding_some_days_replaces_those_alone(spark, refresh, complete, tar
     history = History(refresh.tracker, as_of=date(2024, 1, 5))
     rebuilt = build_snapshot(spark, history, target, start=date(2024, 1, 4))
     assert rows_of(rebuilt) == complete["issuesbyday"]
-    assert set(rebuilt.inputFiles()) - before == set(table.read(["2024-01-04"]).inputFiles())
+    assert set(rebuilt.inputFiles()) - before == set(table.read([date(2024, 1, 4)]).inputFiles())
 
 
 def test_a_scope_limits_issues_and_snapshot_but_not_changes(refresh, complete):
@@ -157,7 +157,7 @@ def test_a_scope_limits_issues_and_snapshot_but_not_changes(refresh, complete):
 
 def test_late_rows_revise_their_days_and_no_others(refresh, tmp_path):
     with_more_rows(refresh, tmp_path / "first", issues=[issue(9, january(4))]).run()
-    early_files = refresh.warehouse.snapshot.read(["2024-01-02", "2024-01-03"]).inputFiles()
+    early_files = refresh.warehouse.snapshot.read([date(2024, 1, 2), date(2024, 1, 3)]).inputFiles()
     late = with_more_rows(
         refresh,
         tmp_path / "second",
@@ -208,10 +208,10 @@ def test_purging_removes_the_orphans_and_nothing_else(refresh, complete, tmp_pat
 def test_only_identical_rows_are_collapsed_and_only_their_days_rewritten(refresh):
     refresh.run()
     table = refresh.warehouse.snapshot
-    third, fourth = table.read(["2024-01-03"]), table.read(["2024-01-04"])
-    table.replace_partitions(third.union(third.withColumn("status", F.upper("status"))))
+    third, fourth = table.read([date(2024, 1, 3)]), table.read([date(2024, 1, 4)])
+    table.replace_days(third.union(third.withColumn("status", F.upper("status"))))
     wanted = rows_of(table.read())
-    table.replace_partitions(fourth.union(fourth).union(fourth.where("id = 1")))
+    table.replace_days(fourth.union(fourth).union(fourth.where("id = 1")))
     report = repairs.deduplicate_snapshot(table).withColumn("date", F.day("date"))
     assert rows_of(report) == [
         (2, 2, 2, False),
@@ -240,7 +240,7 @@ def test_no_prose_reaches_the_warehouse(loaded):
 
 def test_snapshot_files_hold_the_highest_issue_first(loaded):
     files = list(Path(loaded.warehouse.snapshot.path).rglob("*.parquet"))
-    assert len(files) == len(loaded.warehouse.snapshot.partitions()) > 0
+    assert len(files) == len(loaded.warehouse.snapshot.days()) > 0
     for path in files:
         ids = pq.ParquetFile(path).read(["id"])["id"].to_pylist()
         assert ids == sorted(ids, reverse=True)

@@ -1,21 +1,33 @@
 """Stored tables and scratch space."""
 
+import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from issuetrail.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from issuetrail.sources.tables import ID_RANGE_BITS, PartitionedTable, Table, bucketed_table
+from issuetrail.sources.tables import DailyTable, MergedTable, Table
 from tests.support.compare import rows_of
 
 SCHEMA = "id bigint, part int"
+DAILY_SCHEMA = "id bigint, date date"
 
 
 def numbers(spark, first, end, part=0):
     return spark.range(first, end, numPartitions=4).withColumn("part", F.lit(part))
 
 
+def on_days(spark, ids_by_day):
+    rows = [(each, date(2024, 1, day)) for day, each in ids_by_day.items()]
+    return spark.createDataFrame(rows, DAILY_SCHEMA)
+
+
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("part").alias("part"))
+
+
 def files_below(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -69,34 +81,40 @@ def test_replacing_deletes_nothing_and_leaves_earlier_readers_intact(spark, targ
     assert files.items() <= files_below(target).items()
 
 
-def test_only_the_partitions_written_to_are_replaced(spark, target):
-    table = PartitionedTable(spark, target, SCHEMA, "part")
-    table.replace_partitions(numbers(spark, 0, 1, part=1).union(numbers(spark, 1, 2, part=2)))
-    table.replace_partitions(numbers(spark, 7, 8, part=2).union(numbers(spark, 8, 9, part=3)))
-    table.replace_partitions(numbers(spark, 0, 0))
-    assert rows_of(table.read()) == [(0, 1), (7, 2), (8, 3)]
-    assert rows_of(table.read(["2", "9"])) == [(7, 2)]
-    assert table.partitions() == ["1", "2", "3"]
+def test_only_the_days_written_to_are_replaced(spark, target):
+    table = DailyTable(spark, target, DAILY_SCHEMA)
+    for ids_by_day in ({1: 10, 2: 20}, {2: 21, 3: 31}, {}):
+        table.replace_days(on_days(spark, ids_by_day))
+    assert table.days() == [date(2024, 1, day) for day in (1, 2, 3)]
+    assert rows_of(table.read([date(2024, 1, 2), date(2024, 1, 9)])) == [(21, date(2024, 1, 2))]
+
+    unused = [f"{target}/write=000000001/date=2024-01-02", f"{target}/write=000000003"]
+    assert table.unused_folders() == unused
+    for folder in unused:
+        shutil.rmtree(folder)
+    assert rows_of(table.read().select("id")) == [(10,), (21,), (31,)]
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, target):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("part").alias("part"))
+def test_small_merges_leave_a_large_table_in_place_until_they_add_up(spark, target):
+    table = MergedTable(spark, target, SCHEMA, add_up)
+    table.merge(numbers(spark, 0, 50_000, part=1))
+    large_files = set(table.read().inputFiles())
+    for tag in ("batch-1", "batch-1", "batch-2"):
+        table.merge(numbers(spark, 49_999, 50_001, part=1), tag)
+    highest = table.read(keys=spark.range(49_998, 50_002))
+    assert rows_of(highest) == [(49_998, 1), (49_999, 3), (50_000, 2)]
+    assert large_files < set(table.read().inputFiles())
 
-    far = 1 << ID_RANGE_BITS
-    table = bucketed_table(spark, target, SCHEMA, key="id")
-    table.merge(numbers(spark, far - 1, far + 1, part=1), add_up)
-    untouched = table.read(["0"]).inputFiles()
-    table.merge(numbers(spark, far, far + 2, part=1), add_up)
-    assert rows_of(table.read()) == [(far - 1, 1), (far, 2), (far + 1, 1)]
-    assert table.read(["0"]).inputFiles() == untouched
+    table.merge(numbers(spark, 0, 20_000, part=1))
+    assert large_files.isdisjoint(table.read().inputFiles())
+    assert table.read().agg(F.count("*"), F.sum("part")).first() == (50_001, 70_004)
 
 
 @pytest.mark.parametrize("name", ["with space", "wild[card]{s}*", "region=eu", "100%"])
 def test_odd_folder_names_are_taken_literally(spark, tmp_path, name):
-    table = PartitionedTable(spark, str(tmp_path / name / "table"), SCHEMA, "part")
-    table.replace_partitions(numbers(spark, 0, 1, part=4))
-    assert rows_of(table.read()) == [(0, 4)]
+    table = DailyTable(spark, str(tmp_path / name / "table"), DAILY_SCHEMA)
+    table.replace_days(on_days(spark, {4: 0}))
+    assert rows_of(table.read()) == [(0, date(2024, 1, 4))]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
