@@ -1 +1 @@
-"""Column expressions for the dates, text and encodings that trackers store."""
+"""Column expressions for dates, logged text, encodings, digests and boundary lists."""

@@ -6,9 +6,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuetrail.functions.arrays import array_literal
 from issuetrail.operators.skew import BLOCK, split_hot_keys
+from issuetrail.session import shuffle_partitions
 from issuetrail.sources.scratch import checkpoint, materialize
 
+# Spark numbers output files with five digits; more would not sort by name.
+MAX_RANGES = 100_000
+
 _HANDOVER = "_handover"
 # `monotonically_increasing_id` counts the rows of a partition in its low bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
@@ -84,9 +89,10 @@ def ordered_output(rows: DataFrame, *order: str | Column) -> DataFrame:
     Each task numbers its own range; only one count per partition is fetched to offset them. The
     result stays in order, so the files of a plain write of it are in order too.
     """
-    ranges = checkpoint(rows.orderBy(*order))
+    at_most = [MAX_RANGES] if shuffle_partitions(rows.sparkSession) > MAX_RANGES else []
+    ranges = checkpoint(rows.repartitionByRange(*at_most, *order).sortWithinPartitions(*order))
     sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
     first_numbers = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    first_number = F.lit(list(first_numbers)).cast("array<bigint>")[F.spark_partition_id()]
+    first_number = array_literal(list(first_numbers))[F.spark_partition_id()]
     position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     return ranges.withColumn("row_no", first_number + position)

@@ -25,13 +25,10 @@ def arrived_between(first: date | None, before: date | None, time: str = "arrive
     return after_start & before_end
 
 
-def id_range(rows: DataFrame, column: str = "id") -> Column:
-    """A filter on `column` for the ids from the lowest to the highest of these rows.
-
-    Ids rise with time, so for recent rows it lets a scan skip most files of a large table.
-    """
+def id_range(rows: DataFrame) -> tuple[int, int]:
+    """The lowest and highest id of these rows; of no rows, a range that holds nothing."""
     low, high = rows.agg(F.min("id"), F.max("id")).first()
-    return F.col(column).between(F.lit(low), F.lit(high))
+    return (1, 0) if low is None else (low, high)
 
 
 def page(rows: DataFrame, limit: int | None) -> DataFrame:

@@ -5,7 +5,6 @@ beforehand and only they are split, so all other rows cost what they would in a
 Which keys are taken for hot affects the balance of the work and never the result.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
@@ -14,6 +13,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuetrail.functions.arrays import count_reached
 from issuetrail.session import shuffle_partitions
 
 # A key is hot above 1 / PIECES_PER_TASK of an average task's rows, and is cut to that size.
@@ -105,14 +105,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     places = _probe(rows.where(is_hot).select(place.alias("place")))
     ranges = places.repartitionByRange(_n_pieces(rows), "place").groupBy(F.spark_partition_id())
     starts = sorted(start for _, start in ranges.agg(F.min("place")).collect())
-    cuts = F.from_json(F.lit(json.dumps(starts)), "array<array<bigint>>")
-
-    def binary_search(n_reached: Column, stride: Column) -> Column:
-        further = n_reached + stride
-        return F.when(F.get(cuts, further - 1) <= place, further).otherwise(n_reached)
-
-    strides = [1 << bit for bit in range(len(starts).bit_length(), -1, -1)]
-    block = F.aggregate(F.lit(strides), F.lit(0), binary_search)
+    block = count_reached(starts, place, "array<bigint>")
     return rows.withColumn(BLOCK, F.when(is_hot, block))
 
 

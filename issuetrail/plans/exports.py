@@ -69,14 +69,14 @@ def publish_issues(
 ) -> DataFrame:
     """Add to tracker issues the creation values of `attributes`, with names in place of ids."""
     created = rewind_issues(tracker, issues.drop(*WITHHELD_COLUMNS), attributes, keep_nulls)
-    named = enrich_dimensions(created, dimensions(tracker, attributes), keys_like=issues)
+    named = enrich_dimensions(created, dimensions(tracker, attributes), keys_like=tracker.issues)
     return named.withColumn("due_date", F.col("due_date").cast("timestamp_ntz"))
 
 
 def narrowed_to(tracker: Tracker, issues: DataFrame) -> Tracker:
-    """The tracker with only the stretch of its log that is needed to publish these issues."""
-    their_journals = tracker.journals.where(id_range(issues, "issue_id"))
-    return tracker.with_log(id_range(their_journals))
+    """The tracker with only the ranges of issues and log that publishing these issues needs."""
+    part = tracker.with_issues(*id_range(issues))
+    return part.with_log(*id_range(part.journals))
 
 
 def rewind_issues(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuetrail import defaults
+from issuetrail.functions.arrays import array_literal, count_reached
 from issuetrail.functions.dates import day_of
 from issuetrail.plans.sync import SMALL_RUN_LIMITS, Refresh, SyncOptions, open_refresh
 from issuetrail.sources.scratch import scratch_path
@@ -128,10 +129,10 @@ def backfill_changes(
     stage = refresh.with_options(chunk_size=chunk_size).load_changes()
 
     cursors = [stage.started_at, *stage.written_through]
-    chunk_no = sum((F.col("id") > cursor).cast("int") for cursor in cursors)
+    chunk_no = count_reached(cursors, F.col("id") - 1)
     loaded = table.read().where(F.col("id") > stage.started_at).withColumn("chunk_no", chunk_no)
     return loaded.groupBy("chunk_no").agg(
-        F.element_at(F.lit(cursors).cast("array<bigint>"), F.col("chunk_no")).alias("after_id"),
+        F.element_at(array_literal(cursors), F.col("chunk_no")).alias("after_id"),
         F.max("id").alias("last_id"),
         F.count("*").alias("n_rows"),
         F.count_distinct("id").alias("n_journals"),

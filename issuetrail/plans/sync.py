@@ -118,7 +118,7 @@ class Refresh:
         furthest = page_end(self.pending_journals(cursor), self.options.max_changes)
         if furthest is None:
             return Stage("changes", cursor, [])
-        tracker = self.tracker.with_log(F.col("id").between(cursor + 1, furthest))
+        tracker = self.tracker.with_log(cursor + 1, furthest)
         in_reach = replace(self, tracker=tracker)
         if self.options.max_changes or self.options.chunk_size:
             return Stage("changes", cursor, list(in_reach._append_chunks(cursor)))

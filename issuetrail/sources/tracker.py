@@ -42,16 +42,23 @@ class Tracker:
         """This extract with its files listed afresh, for jobs that run while it grows."""
         return type(self)(self.spark, self.folder)
 
-    def with_log(self, journal_ids: Column) -> Self:
-        """This tracker with `journals` and `details` cut down by a filter on the journal `id`.
+    def with_log(self, first_id: int, last_id: int) -> Self:
+        """This tracker with `journals` and `details` cut down to a range of journal ids.
 
-        Incremental jobs use it so that their cost follows the new rows and not the whole log.
+        Ids rise with time, so scans can then skip most files, and the cost of an incremental job
+        follows the new rows and not the whole log.
         """
-        part = copy(self)
-        part.journals = self.journals.where(journal_ids)
-        part.details = self.details.where(journal_ids)
-        part.resolution_key = self.resolution_key
-        return part
+        return self._with(
+            journals=self.journals.where(F.col("id").between(first_id, last_id)),
+            details=self.details.where(F.col("id").between(first_id, last_id)),
+        )
+
+    def with_issues(self, first_id: int, last_id: int) -> Self:
+        """This tracker with `issues` and `journals` cut down to a range of issue ids."""
+        return self._with(
+            issues=self.issues.where(F.col("id").between(first_id, last_id)),
+            journals=self.journals.where(F.col("issue_id").between(first_id, last_id)),
+        )
 
     def require_tables(self) -> None:
         """Raise unless all nine tables are there."""
@@ -98,6 +105,12 @@ class Tracker:
         """The key under which resolutions are logged, if the tracker records them."""
         return custom_field_lookup(self.issue_fields, RESOLUTION_FIELD)
 
+    def _with(self, **views: DataFrame) -> Self:
+        """A copy in which some cached properties are preset, sharing what was looked up so far."""
+        part = copy(self)
+        vars(part).update(views, resolution_key=self.resolution_key)
+        return part
+
 
 def table_path(folder: str, table: str) -> str:
     """Where an extract keeps one of its tables."""

@@ -45,7 +45,7 @@ class LiveChanges(LiveTable):
         return due.withColumn("notes", F.when(F.col("notes") == "", ""))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        tracker = self._tracker.reopened().with_log(id_range(batch))
+        tracker = self._tracker.reopened().with_log(*id_range(batch))
         self._changes.append(publish_changes(tracker, batch), tag)
 
     def read(self) -> DataFrame:
@@ -76,7 +76,8 @@ class LiveDetailMatches(LiveTable):
     def apply(self, batch: DataFrame, tag: str) -> None:
         new_journals = conform_schema(batch.where("detail_id IS NULL"), _SEEN_JOURNALS)
         new_details = conform_schema(batch.where("detail_id IS NOT NULL"), _WAITING_DETAILS)
-        journals = self._seen.read().where(id_range(new_details)).union(new_journals)
+        could_match = F.col("id").between(*id_range(new_details))
+        journals = self._seen.read().where(could_match).union(new_journals)
         details = self._waiting.read().union(new_details)
         # No write depends on one before it, so a retry finds its inputs as they were.
         with cached(balanced_join(details, journals, "id", spread_by="detail_id")) as paired:

@@ -57,7 +57,7 @@ class LiveSnapshot(LiveTable):
         return issue_journals(journals).where("id > 0").select("id", "issue_id", "created_on")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        tracker = self._tracker.reopened().with_log(id_range(batch))
+        tracker = self._tracker.reopened().with_log(*id_range(batch))
         changes = publish_attribute_changes(tracker, batch, TRACKED)
         self._spans.merge(change_events(changes), tag)
 
@@ -96,7 +96,7 @@ class LiveStatusBoard(LiveTable):
         return issue_journals(journals).select("id", "issue_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        tracker = self._tracker.reopened().with_log(id_range(batch))
+        tracker = self._tracker.reopened().with_log(*id_range(batch))
         details = tracker.details.where(logged_under(BUILT_IN_FIELD, [STATUS.source_key]))
         named = resolve_values(details, dimensions(tracker, [STATUS]), ["value"])
         changes = detail_log(batch, named, keys_like=details).select(

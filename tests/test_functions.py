@@ -1,13 +1,14 @@
 """Column expressions. The malformed and damaged texts here are made up for the tests."""
 
 from base64 import b64encode
+from bisect import bisect_right
 from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from issuetrail.functions import dates, digests, encoding, text
+from issuetrail.functions import arrays, dates, digests, encoding, text
 from tests.support.settings import DAYLIGHT_SAVING_ZONE, session_settings
 
 
@@ -75,6 +76,12 @@ def test_a_date_spine_never_counts_backwards(check, x):
     check(dates.date_spine(x, F.lit(first)), cases, "date")
 
 
+@pytest.mark.parametrize("boundaries", [[], [3], [1, 3, 3, 6], [0, 1, 2, 4, 5, 7, 2**62]])
+def test_boundaries_are_searched_like_bisect(check, x, boundaries):
+    cases = {value: bisect_right(boundaries, value) for value in [*range(-1, 9), 2**62 - 1, 2**62]}
+    check(arrays.count_reached(boundaries, x), cases, "bigint")
+
+
 def test_base64_is_standard_and_never_wrapped(check, x):
     cases = {each: b64encode(each.encode()).decode() for each in ["", "a", "señal\r\n", "x" * 5000]}
     check(encoding.to_base64(x), cases | {None: None})
