@@ -16,6 +16,7 @@ from issuetrail.attributes import (
     STATUS,
     TRACKER,
     Attribute,
+    logged_under,
 )
 from issuetrail.functions.text import parse_id
 from issuetrail.operators.skew import balanced_join, fits_broadcast
@@ -86,8 +87,7 @@ def resolve_values(details: DataFrame, names: Dimensions, columns: Sequence[str]
 
 
 def _holds_id_of(names: Dimensions) -> Column:
-    keys = [attribute.source_key for attribute in names]
-    return (F.col("property") == BUILT_IN_FIELD) & F.col("prop_key").isin(keys)
+    return logged_under(BUILT_IN_FIELD, [attribute.source_key for attribute in names])
 
 
 def _resolve(details: DataFrame, names: Dimensions, columns: Sequence[str]) -> DataFrame:

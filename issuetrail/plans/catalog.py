@@ -1,5 +1,7 @@
 """Hand the warehouse over to a Spark catalog, where SQL users and other tools can find it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from uuid import uuid4
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from issuetrail import defaults
 from issuetrail.plans.loads import prepare_refresh, table_totals
-from issuetrail.sources.scratch import scratch_path
+from issuetrail.sources.scratch import materialize, scratch_path
 from issuetrail.sources.warehouse import Warehouse
 
 
@@ -42,11 +44,21 @@ def refresh_into_catalog(
     as_of: date = defaults.AS_OF,
     namespace: str | None = None,
 ) -> DataFrame:
-    """Refresh the warehouse, copy it to a namespace (by default a scratch one), and total that."""
+    """Refresh the warehouse, copy it to a namespace, and return the totals of the copies.
+
+    Without a namespace this is a dry run in a new one that is dropped again.
+    """
     refresh = prepare_refresh(spark, source, target, as_of)
     refresh.run()
-    if namespace is None:
-        namespace = f"issuetrail_{uuid4().hex}"
-        location = scratch_path(spark, "catalog")
-        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{location}}", location=location)
-    return table_totals(copy_to_catalog(refresh.warehouse, namespace))
+    with nullcontext(namespace) if namespace else _scratch_namespace(spark) as name:
+        return materialize(table_totals(copy_to_catalog(refresh.warehouse, name)))
+
+
+@contextmanager
+def _scratch_namespace(spark: SparkSession) -> Iterator[str]:
+    name = f"issuetrail_{uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION {{path}}", path=scratch_path(spark, "catalog"))
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP NAMESPACE {name} CASCADE")

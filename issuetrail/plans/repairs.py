@@ -65,13 +65,13 @@ def revise_late_days(
 
 
 def absorb_late_rows(refresh: Refresh, through: date | None = None) -> DataFrame:
-    """Load all rows that the warehouse lacks, and revise the snapshot up to a day to match.
+    """Load all rows that the warehouse lacks, revise the snapshot, and return the revised rows.
 
-    That day is by default the last one stored. The snapshot goes first: if the job is stopped, the
-    rows still count as missing and the next run finishes the work. Returns the revised rows.
+    That covers the stored days or, if there are none, the days up to `through`. The snapshot goes
+    first: if the job is stopped, the rows still count as missing and the next run finishes.
     """
     warehouse = refresh.warehouse
-    through = through or warehouse.last_snapshot_day() or refresh.options.as_of - ONE_DAY
+    through = warehouse.last_snapshot_day() or through or refresh.options.as_of - ONE_DAY
     late_issues, late_changes = _missing_issues(refresh), _missing_changes(refresh)
     issues = warehouse.issues.read().unionByName(late_issues)
     changes = warehouse.changes.read().unionByName(late_changes)
@@ -81,7 +81,7 @@ def absorb_late_rows(refresh: Refresh, through: date | None = None) -> DataFrame
         late_changes.select("issue_id", "created_on")
     )
     suspects = late.where(F.col("created_on") <= midnight(through)).select("id").distinct()
-    revisions = revise_snapshot(warehouse.snapshot, materialize(spans), suspects)
+    revisions = revise_snapshot(warehouse.snapshot, spans, suspects)
     _append_if_any(warehouse.issues, late_issues)
     _append_if_any(warehouse.changes, late_changes)
     return revisions
