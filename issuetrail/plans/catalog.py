@@ -28,11 +28,15 @@ def copy_to_catalog(
         spark, copy_name, rows = table.spark, f"{namespace}.{name}", table.read()
         partitions = list(table.partition_columns)
         cursor = partitions[0] if partitions else "id"
-        if spark.catalog.tableExists(copy_name):
-            last = spark.table(copy_name).agg(F.max(cursor)).first()[0]
-            rows = rows if last is None else rows.where(F.col(cursor) > last)
-        layout = {"format": table_format, "partitionBy": partitions} if table_format else {}
-        rows.write.saveAsTable(copy_name, mode="append", **layout)
+        exists = spark.catalog.tableExists(copy_name)
+        if exists and (last := spark.table(copy_name).agg(F.max(cursor)).first()[0]):
+            rows = rows.where(F.col(cursor) > last)
+        if table_format:
+            rows.write.saveAsTable(copy_name, table_format, "append", partitions)
+        elif exists:
+            rows.writeTo(copy_name).append()
+        else:
+            rows.writeTo(copy_name).create()
         copies[name] = spark.table(copy_name).select(*rows.columns)
     return copies
 

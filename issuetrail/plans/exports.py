@@ -73,9 +73,9 @@ def publish_issues(
     return named.withColumn("due_date", F.col("due_date").cast("timestamp_ntz"))
 
 
-def narrowed_to(tracker: Tracker, issues: DataFrame) -> Tracker:
-    """The tracker with only the ranges of issues and log that publishing these issues needs."""
-    part = tracker.with_issues(*id_range(issues))
+def narrowed_to(tracker: Tracker, first_id: int, last_id: int) -> Tracker:
+    """The tracker with only a range of issues, and the stretch of log in which they were edited."""
+    part = tracker.with_issues(first_id, last_id)
     return part.with_log(*id_range(part.journals))
 
 

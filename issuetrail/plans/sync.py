@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from issuetrail.functions.dates import ONE_DAY, effective_day
 from issuetrail.operators.change_log import change_log
 from issuetrail.operators.hierarchy import Scope, project_scope
-from issuetrail.operators.paging import arrived_between, incremental_filter, page_end
+from issuetrail.operators.paging import (
+    arrived_between,
+    id_range,
+    incremental_filter,
+    page,
+    page_end,
+)
 from issuetrail.plans.exports import exportable_issues, narrowed_to, publish_changes, publish_issues
 from issuetrail.plans.snapshot import snapshot_spans, write_snapshot
 from issuetrail.sources.database import Database, extract_tables
@@ -100,12 +106,11 @@ class Refresh:
         """Append the lowest-id issues past the highest stored id."""
         cursor = high_water_mark(self.warehouse.issues)
         logger.info("loading issues after id %d", cursor)
-        pending = self.pending_issues(cursor)
-        last_id = page_end(pending, self.options.max_issues)
-        if last_id is None:
+        issues = page(self.pending_issues(cursor), self.options.max_issues)
+        first_id, last_id = id_range(issues)
+        if first_id > last_id:
             return Stage("issues", cursor, [])
-        issues = pending.where(F.col("id") <= last_id)
-        tracker = narrowed_to(self.tracker, issues)
+        tracker = narrowed_to(self.tracker, first_id, last_id)
         rows = publish_issues(tracker, issues, keep_nulls=self.options.keep_nulls)
         self.warehouse.issues.append(rows)
         return Stage("issues", cursor, [last_id])
@@ -166,7 +171,7 @@ class Refresh:
             if last_id is None:
                 return
             table.append(rows.where(F.col("id").between(cursor + 1, last_id)))
-            cursor = high_water_mark(table, at_least=cursor)
+            cursor = high_water_mark(table)
             logger.info("committed changes through id %d", cursor)
             yield cursor
 

@@ -3,17 +3,18 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from issuetrail.sources.filesystem import Folder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that each application has made for itself in a shared folder.
+_scratch_roots: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
@@ -34,7 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is put there lasts until the application exits."""
-    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    shared = shared_folder(spark).rstrip("/")
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _scratch_roots:
+        root = f"{shared}/issuetrail-{uuid4().hex}"
+        Folder(spark, root).create_temporary()
+        _scratch_roots[key] = root
+    return f"{_scratch_roots[key]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,10 +77,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@cache
-def _scratch_root(context: SparkContext, shared: str) -> str:
-    root = f"{shared.rstrip('/')}/issuetrail-{uuid4().hex}"
-    Folder(SparkSession(context), root).create_temporary()
-    return root

@@ -12,6 +12,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from issuetrail.schemas import conform_schema
 from issuetrail.sources.filesystem import Folder, literal_path
@@ -102,6 +103,18 @@ class Table(_StoredRows):
         """The rows stored right now."""
         return self._scan(self._current_folders())
 
+    def highest(self, column: str, at_least: int) -> int:
+        """The highest value of an integer column, or `at_least` if none is above that.
+
+        It is usually in the last write, which is therefore read first. Of the other files only
+        the footers are then needed to see that they hold nothing higher.
+        """
+        folders = self._current_folders()
+        for some in filter(None, (folders[-1:], folders[:-1])):
+            higher = self._scan(some).where(F.col(column) > at_least)
+            at_least = higher.agg(F.coalesce(F.max(column), F.lit(at_least))).first()[0]
+        return at_least
+
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows."""
         self._save(rows, _APPEND, tag)

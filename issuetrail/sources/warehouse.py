@@ -75,10 +75,6 @@ def create_tables(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def high_water_mark(table: Table, at_least: int = 0) -> int:
-    """The highest stored id, or 0 for an empty table.
-
-    Passing an earlier mark as `at_least` lets the scan skip the files below it.
-    """
-    newer = table.read().where(F.col("id") > at_least)
-    return newer.agg(F.coalesce(F.max("id"), F.lit(at_least))).first()[0]
+def high_water_mark(table: Table) -> int:
+    """The id after which the next load of a table starts: its highest, or 0 if it is empty."""
+    return table.highest("id", at_least=0)

@@ -49,8 +49,9 @@ class LiveSnapshot(LiveTable):
     def load_static_rows(self) -> None:
         known = self._spans.read().where(F.col("created").isNotNull()).select("id")
         new = exportable_issues(self._tracker, self._as_of).join(known, "id", "left_anti")
-        if not new.isEmpty():
-            issues = publish_issues(narrowed_to(self._tracker, new), new, TRACKED)
+        first_id, last_id = id_range(new)
+        if first_id <= last_id:
+            issues = publish_issues(narrowed_to(self._tracker, first_id, last_id), new, TRACKED)
             self._spans.merge(creation_events(issues))
 
     def prepare(self, journals: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from issuetrail.cli import main
 from issuetrail.sources.tracker import Tracker
 from issuetrail.streaming.state import LiveStatusBoard
 from tests.support.compare import rows_of
+from tests.support.databases import database_of
 from tests.support.extracts import write_extract
 from tests.support.story import AS_OF, story_tables
 
@@ -46,6 +47,18 @@ def test_sync_status_repair_and_report_work_together(spark, run, target, tmp_pat
     assert rows_of(counts.drop("date")) == [("Closed", "1", "0.5"), ("New", "1", "0.5")]
 
 
+def test_a_database_is_extracted_synced_and_published(spark, source, target, tmp_path):
+    (tmp_path / "jdbc.json").write_text('{"fetchsize": "2"}')
+    database = ["--source", database_of(spark, source), "--jdbc-options", f"{tmp_path}/jdbc.json"]
+    main(["extract", *database, "--target", f"{tmp_path}/extract"])
+    assert Tracker(spark, f"{tmp_path}/extract").details.count() == 5
+
+    main(["sync", *database, "--target", target, "--as-of", str(AS_OF)])
+    spark.sql(f"CREATE NAMESPACE from_shell LOCATION '{tmp_path}/catalog'")
+    main(["publish", "--target", target, "--namespace", "from_shell"])
+    assert spark.table("from_shell.issuesbyday").count() == 8
+
+
 def test_a_report_on_a_mistyped_warehouse_fails(run, target):
     with pytest.raises(FileNotFoundError):
         run(f"report daily_status_counts --warehouse {target}")

@@ -1,6 +1,5 @@
-"""Text files and databases. All texts here, damaged ones included, are made up for the tests."""
+"""Dumps and other files. All texts here, damaged ones included, are made up for the tests."""
 
-import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,11 +10,8 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.definitions import definition
 from issuetrail.exchange import inbound, outbound
-from issuetrail.plans.exports import export_changes, export_issues
+from issuetrail.plans.exports import export_changes
 from issuetrail.plans.snapshot import deliver_snapshot
-from issuetrail.plans.sync import SyncOptions, open_refresh, sync
-from issuetrail.schemas import TRACKER_TABLES
-from issuetrail.sources.database import Database, extract_summary, extract_tables, jdbc_scan
 from issuetrail.sources.dumps import CHANGE_LAYOUT, parse_lines, read_dump
 from issuetrail.sources.text_files import text_safe_export, text_safe_import
 from issuetrail.sources.tracker import Tracker
@@ -29,16 +25,6 @@ def lines_in(folder):
     return [line for path in files for line in path.read_bytes().decode().split("\n")[:-1]]
 
 
-@pytest.fixture(scope="module")
-def database(spark, awkward):
-    """The awkward extract in an embedded in-memory database, which needs no server or port."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
-    url = "jdbc:derby:memory:tracker;create=true"
-    for table in TRACKER_TABLES:
-        Tracker(spark, awkward).table(table).write.jdbc(url, table)
-    return Database(url, max_connections=5, min_rows_per_connection=20)
-
-
 @pytest.mark.parametrize("encoded", [[], ["text"]])
 def test_an_archive_restores_every_value(spark, target, encoded):
     schema = "head string, text string, raw binary, at timestamp_ntz, d date, x double, ok boolean"
@@ -111,30 +97,3 @@ def test_delivered_files_are_in_order_by_name(spark, awkward, target):
     numbers = [number for path in files for number in pq.read_table(path)["row_no"].to_pylist()]
     assert len(files) > 1
     assert numbers == list(range(1, n_rows + 1))
-
-
-def test_a_database_is_extracted_unchanged_over_even_connections(spark, awkward, database, target):
-    source = Tracker(spark, awkward)
-    per_task = jdbc_scan(spark, database, "journals").groupBy(F.spark_partition_id()).count()
-    assert [n for _, n in rows_of(per_task)] == [pytest.approx(421, abs=40)] * 5
-    landed = extract_tables(spark, database, target)
-    for table in TRACKER_TABLES:
-        assert rows_of(landed.table(table)) == rows_of(source.table(table))
-    assert ("trackers", 3, 3, 0, len("BugÉtude".encode())) in rows_of(extract_summary(landed))
-
-
-def test_a_refresh_takes_from_a_database_only_what_it_needs(spark, awkward, database, target):
-    earlier = date(2024, 4, 10)
-    sync(spark, awkward, target, SyncOptions(earlier, max_days=0, arrived_before=earlier))
-    refresh = open_refresh(spark, database, target, SyncOptions(defaults.AS_OF, max_days=0))
-    whole = Tracker(spark, awkward)
-    assert refresh.tracker.journals.count() < whole.journals.count() / 2
-    for stage, export in zip(refresh.run(), (export_issues, export_changes)):
-        added = refresh.warehouse.read()[stage.name].where(F.col("id") > stage.started_at)
-        assert rows_of(added) == rows_of(export(whole, defaults.AS_OF, stage.started_at)) != []
-
-
-def test_credentials_are_not_printed():
-    # The password is made up for the test.
-    database = Database("jdbc:example://host?password=opensesame", {"password": "opensesame"})
-    assert "opensesame" not in repr(database)

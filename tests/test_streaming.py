@@ -80,6 +80,25 @@ def test_a_failed_stream_resumes_in_bounded_batches(spark, awkward, tmp_path, mo
     assert_matches_sql(live.read(), awkward, definition("activity_windows"))
 
 
+def test_a_running_stream_sees_details_that_were_added_after_its_start(spark, tmp_path, target):
+    tables, inbox = story_tables(), tmp_path / "inbox"
+    inbox.mkdir()
+    tracker = Tracker(spark, write_extract(tmp_path / "source"))
+    live = LiveChanges(tracker, target)
+    stream = read_inbox(spark, str(inbox), TRACKER_TABLES["journals"])
+    query = live.follow(stream, processingTime="100 milliseconds")
+    try:
+        for journal_id in (10, 12):
+            details = [row for row in tables["journal_details"] if row["journal_id"] <= journal_id]
+            write_extract(tmp_path / "source", **{**tables, "journal_details": details})
+            arrived = tracker.reopened().table("journals").where(F.col("id") == journal_id)
+            arrived.write.parquet(f"{inbox}/{journal_id}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(live.read().select("detail_id")) == [(1,), (3,), (4,), (5,)]
+
+
 def test_a_live_snapshot_goes_on_with_new_days_and_new_issues(spark, awkward, target):
     tracker = Tracker(spark, awkward)
     earlier = LiveSnapshot(tracker, target, defaults.EARLIER_RUNS[0])

@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,14 @@ def test_rows_are_bound_by_name(spark, target):
     assert rows_of(table.read()) == [(1, 2), (3, None)]
 
 
+def test_the_highest_value_is_found_in_whichever_write_it_is(spark, target):
+    table, found = Table(spark, target, SCHEMA), []
+    for first, end in ((-5, -1), (7, 10), (2, 4), (0, 0), (11, 12)):
+        table.append(numbers(spark, first, end))
+        found.append(table.highest("id", at_least=0))
+    assert found == [0, 9, 9, 9, 11]
+
+
 def test_a_write_whose_task_fails_changes_nothing(spark, target):
     table = Table(spark, target, SCHEMA)
     table.append(numbers(spark, 0, 2))
@@ -122,3 +131,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared == spark.conf.get(SHARED_FOLDER_SETTING, spark.sparkContext.getCheckpointDir())
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_is_never_given_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
