@@ -25,6 +25,7 @@ TERM_BITS = 31
 # A word's beginning is a term too, so that what is learned of one form holds for the others.
 STEM_BYTES = 6
 
+_MOST_BROADCAST_LABELS = 1_000_000
 _COUNTING_BYTES = 4 << 20
 _BATCH_EXAMPLES = 64
 _INITIAL_FACTOR_SCALE = 0.05
@@ -91,9 +92,7 @@ def fit_toxicity(
     toxic if one says so. With one class only, or no examples, all scores come out near that class,
     or below one half. The fit does not depend on the order or partitioning of the rows.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
-    texts = docs.select("doc_id", *key_columns(), text_bytes())
-    examples = store(texts.join(verdicts.dropna(), "doc_id").select(*KEY, "toxic", "text"))
+    examples = store(_labelled(docs, labels))
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     terms, values = _choose_terms(examples, n_toxic, n_clean, training)
     random = np.random.default_rng(training.seed)
@@ -121,6 +120,16 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     return map_slices(docs.select("doc_id", text_bytes()), score, "score double", keep=["doc_id"])
 
 
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts that have a label. The corpus is shuffled only if the labels are many."""
+    is_toxic = (F.max("toxic").cast("int") > 0).alias("toxic")
+    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(is_toxic)
+    if labels.count() <= _MOST_BROADCAST_LABELS:
+        verdicts = F.broadcast(verdicts)
+    texts = docs.select("doc_id", *key_columns(), text_bytes())
+    return texts.join(verdicts, "doc_id").select(*KEY, "toxic", "text")
+
+
 def _postings(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of row and hashed term, by row."""
     words = Words(part.texts(), ALPHANUMERIC, lower=True)

@@ -19,7 +19,7 @@ def test_the_quick_form_equals_the_sum_over_pairs():
     model = FactorizationMachine(np.arange(4), values, np.array([0.3]), weights, factors)
     pairs = sum(values[i] * values[j] * factors[i] @ factors[j] for i in range(4) for j in range(i))
     logits = np.array([0.3, 0.3 + values @ weights + pairs])
-    scores, _ = model.forward(np.ones(4, int), np.arange(4), 2)
+    scores = model.forward(np.ones(4, int), np.arange(4), 2)[0]
     assert scores == pytest.approx(1 / (1 + np.exp(-logits)))
 
 
