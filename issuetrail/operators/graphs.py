@@ -4,14 +4,20 @@ Every pass is stored in the shared folder, so plans stay short and a lost execut
 one pass. Only a stop test, one number, comes back from each. Hubs go through `balanced_join`.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from heapq import heappop, heappush
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuetrail.operators.skew import balanced_join
 from issuetrail.sources.scratch import materialize, materialize_and_measure
 
+PASSES_BETWEEN_LEAPS = 3
+
 
 def follow_pointers(
     walks: DataFrame, extended: Mapping[str, Column], progress: Column
@@ -164,17 +170,54 @@ def _anchor_chains(targets: DataFrame) -> DataFrame:
 
 
 def _relax(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Shortest paths over edges with a `length`; each pass goes on only from improved vertices."""
+    """Shortest paths over edges with a `length`; each pass goes on only from improved vertices.
+
+    That is one edge a pass, so in a deep graph a leap along whole paths is put in now and then.
+    """
     best = sources.selectExpr("id", "0 AS distance", "id AS source_id", "true AS improved")
-    while True:
+    for n_passes in count(1):
         frontier = best.where("improved").withColumnRenamed("id", "src")
         offers = balanced_join(edges, frontier, "src", "inner", spread_by="dst").selectExpr(
-            "dst AS id", "distance + length AS distance", "source_id", "improved"
+            "dst AS id", "distance + length AS distance", "source_id"
         )
-        # False sorts first, so an offer that only equals what is known does not count as new.
-        choice = F.min(F.struct("distance", "source_id", "improved")).alias("choice")
-        known = best.withColumn("improved", F.lit(False))
-        chosen = known.unionByName(offers).groupBy("id").agg(choice).select("id", "choice.*")
-        best, n_improved = materialize_and_measure(chosen, F.count_if("improved"))
+        best, n_improved = _accept(best.withColumn("improved", F.lit(False)), offers)
         if not n_improved:
             return best.drop("improved")
+        if n_passes % PASSES_BETWEEN_LEAPS == 0:
+            best, _ = _accept(best, _leap(edges, best))
+
+
+def _accept(known: DataFrame, offers: DataFrame) -> tuple[DataFrame, int]:
+    # False sorts first, so an offer that only equals what is known does not count as new.
+    choice = F.min(F.struct("distance", "source_id", "improved")).alias("choice")
+    both = known.unionByName(offers.withColumn("improved", F.lit(True)))
+    chosen = both.groupBy("id").agg(choice).select("id", "choice.*")
+    return materialize_and_measure(chosen, F.count_if("improved"))
+
+
+def _leap(edges: DataFrame, best: DataFrame) -> DataFrame:
+    """Offers from whole paths within each batch of edges, by Dijkstra's method in the tasks.
+
+    Linked issues tend to have close ids, so batches in id order hold long stretches of a chain.
+    Any other batches would give offers that are just as valid, only fewer.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            onward, queue, reached = defaultdict(list), [], {}
+            for src, dst, length, distance, source_id in zip(*batch.to_pydict().values()):
+                onward[src].append((dst, length))
+                if distance is not None:
+                    heappush(queue, (distance, source_id, src))
+            while queue:
+                distance, source_id, vertex = heappop(queue)
+                if vertex not in reached:
+                    reached[vertex] = {"dst": vertex, "distance": distance, "source_id": source_id}
+                    for dst, length in onward[vertex]:
+                        heappush(queue, (distance + length, source_id, dst))
+            yield pa.RecordBatch.from_pylist([*reached.values()], batch.select(offer).schema)
+
+    offer = ["dst", "distance", "source_id"]
+    known = balanced_join(edges, best.withColumnRenamed("id", "src"), "src", spread_by="dst")
+    in_order = known.select("src", "dst", "length", "distance", "source_id").orderBy("dst", "src")
+    return in_order.mapInArrow(search, in_order.select(offer).schema).withColumnRenamed("dst", "id")

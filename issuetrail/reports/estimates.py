@@ -46,7 +46,7 @@ def approx_rolling_activity(
     window_days: Sequence[int] = (7, 28),
 ) -> DataFrame:
     """Store a small summary of each day, and answer `rolling_activity` from those alone."""
-    summaries = Table(spark, target or scratch_path(spark, "daily-activity"), DAILY_ACTIVITY)
+    summaries = Table(spark, f"{target or scratch_path(spark, 'activity')}/days", DAILY_ACTIVITY)
     summaries.replace(daily_activity(open_history(spark, source).tracker.journals))
     return rolling_activity(summaries.read(), window_days)
 
@@ -100,17 +100,19 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, one_in: int = 100)
     journals = open_history(spark, source).tracker.journals
     n_counters = max(FREQUENT_ITEM_COUNTERS, 40 * one_in)
 
+    def sketch(step: str, column: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", column, F.lit(n_counters)).alias(column)
+
     def most_frequent(column: str) -> Column:
-        return F.call_function("approx_top_k", column, F.lit(2 * one_in), F.lit(n_counters))
+        return F.call_function("approx_top_k_estimate", column, F.lit(2 * one_in))
 
-    # One task merges the sketches of all others, so their number must not grow with the log.
+    # Every scan task makes a sketch. They are merged in groups, so the last task gets only a few.
+    columns = ("issue_id", "user_id")
     return (
-        journals.coalesce(shuffle_partitions(spark))
-        .agg(
-            F.count("*").alias("total_journals"),
-            most_frequent("issue_id").alias("issue"),
-            most_frequent("user_id").alias("user"),
-        )
+        journals.groupBy(F.spark_partition_id() % shuffle_partitions(spark))
+        .agg(F.count("*").alias("n"), *[sketch("accumulate", column) for column in columns])
+        .agg(F.sum("n").alias("total_journals"), *[sketch("combine", column) for column in columns])
+        .withColumns({"issue": most_frequent("issue_id"), "user": most_frequent("user_id")})
         .unpivot("total_journals", ["issue", "user"], "kind", "frequent")
         .select("kind", F.inline("frequent").alias("id", "est_journals"), "total_journals")
         .where(F.col("est_journals") * one_in >= F.col("total_journals"))

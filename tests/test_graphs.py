@@ -77,6 +77,14 @@ def test_nearest_sources_equal_a_breadth_first_search(spark, passes):
     assert len(passes) < 25
 
 
+def test_a_ladder_of_junctions_takes_far_fewer_passes_than_it_is_deep(spark, passes):
+    names = Random(3).sample(range(10**6), 1_002)
+    ladder = [(names[rung], names[rung + step]) for rung in range(1_000) for step in (1, 2)]
+    found = graphs.nearest_sources(edge_table(spark, ladder)).select("id", "distance")
+    assert dict(found.collect()) == {names[rung]: (rung + 1) // 2 for rung in range(1, 1_002)}
+    assert len(passes) < 100
+
+
 def test_page_rank_shares_out_the_score_of_a_sink(spark):
     edges = spark.createDataFrame([("a", "b", 3), ("a", "c", 1)], ["src", "dst", "weight"])
     ranked = graphs.page_rank(edges, n_iterations=1, damping=0.5)
