@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from issuetrail.models import assignment, closing, forecasts, patterns
 from issuetrail.networks import links, projects
 from issuetrail.plans import repairs
-from issuetrail.plans.catalog import copy_to_catalog
+from issuetrail.plans.catalog import copy_to_catalog, register_tables
+from issuetrail.plans.compaction import compact_warehouse
+from issuetrail.plans.corrections import correct_stored_rows
 from issuetrail.plans.history import History
 from issuetrail.plans.loads import cursor_report
-from issuetrail.plans.sync import Refresh, SyncOptions, open_refresh, sync
+from issuetrail.plans.options import SyncOptions
+from issuetrail.plans.sync import Refresh, open_refresh, sync
 from issuetrail.quality import loads as load_checks
 from issuetrail.quality import source as source_checks
 from issuetrail.reports import activity, backlog, estimates, flow
@@ -84,6 +87,8 @@ REPORTS = {
 
 REPAIRS: dict[str, Callable[[Refresh], DataFrame]] = {
     "late-rows": repairs.absorb_late_rows,
+    "stale-rows": lambda refresh: correct_stored_rows(refresh)["issuesbyday"],
+    "small-files": lambda refresh: compact_warehouse(refresh.warehouse),
     "orphans": lambda refresh: repairs.purge_orphans(refresh.warehouse),
     "repeated-rows": lambda refresh: repairs.deduplicate_snapshot(refresh.warehouse.snapshot),
 }
@@ -135,7 +140,11 @@ def _repair(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, arguments: Namespace) -> None:
-    copy_to_catalog(open_warehouse(spark, arguments.target), arguments.namespace, arguments.format)
+    warehouse = open_warehouse(spark, arguments.target)
+    if arguments.copy_as is None:
+        register_tables(warehouse, arguments.namespace)
+    else:
+        copy_to_catalog(warehouse, arguments.namespace, arguments.copy_as)
 
 
 def _report(spark: SparkSession, arguments: Namespace) -> None:
@@ -206,9 +215,9 @@ def _parser() -> ArgumentParser:
     repair = command("repair", _repair, "mend what cursor loads leave behind", limits)
     repair.add_argument("name", choices=REPAIRS)
 
-    publish = command("publish", _publish, "copy new rows to tables in a Spark catalog", target)
+    publish = command("publish", _publish, "name the tables in a Spark catalog", target)
     publish.add_argument("--namespace", required=True)
-    publish.add_argument("--format", default="parquet", help="'' leaves it to the catalog")
+    publish.add_argument("--copy-as", help="copy new rows in this format; '' is the catalog's own")
 
     report = command("report", _report, "run a report, check or model", source)
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")

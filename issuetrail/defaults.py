@@ -1,29 +1,55 @@
-"""What the entry points assume when they are given nothing but a source folder.
+"""What jobs assume about an installation when they are not told.
 
-The values describe the sample extract, which was taken on 1 May 2024. Each is an ordinary
-parameter of the jobs that use it.
+Out of the box that is today's run, no earlier ones, and all projects. An application that always
+works with the same schedule or project lists can say so once with `configure`.
 """
 
-from datetime import date
-
-# The day of the run. It is not over yet, so loads and snapshots end just before it.
-AS_OF = date(2024, 5, 1)
-
-# Days on which earlier runs took place, for jobs that rebuild a warehouse run by run.
-EARLIER_RUNS = (date(2024, 3, 1), date(2024, 4, 1))
-PREVIOUS_RUN = EARLIER_RUNS[-1]
-
-# Project lists for the scoped jobs.
-INCLUDED_PROJECTS = "platform,storefront"
-EXCLUDED_PROJECTS = "platform-legacy"
-PILOT_PROJECTS = "storefront"
-
-# Candidate scopes to compare, as (include list, exclude list).
-CANDIDATE_SCOPES = {
-    "all": ("", ""),
-    "two_trees": ("platform,storefront", ""),
-    "pruned": ("platform", "platform-legacy"),
-    "all_but": ("", "platform"),
-    "cancelled": ("platform", "platform"),
-    "unmatched": ("no-such, storefront", ""),
-}
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
+from typing import Any
+
+
+@dataclass(frozen=True)
+class Defaults:
+    """Values for the job parameters that are left out.
+
+    as_of: the day of the run, which is not over yet; None stands for today in UTC.
+    earlier_runs: the days of earlier runs, for jobs that rebuild a warehouse run by run.
+    included_projects, excluded_projects: the lists of the scoped jobs.
+    pilot_projects: the narrower list that was loaded before them.
+    candidate_scopes: include and exclude lists to compare, by name.
+    """
+
+    as_of: date | None = None
+    earlier_runs: Sequence[date] = ()
+    included_projects: str = ""
+    excluded_projects: str = ""
+    pilot_projects: str = ""
+    candidate_scopes: Mapping[str, tuple[str, str]] = field(
+        default_factory=lambda: {"all": ("", "")}
+    )
+
+
+_current = Defaults()
+
+
+def configure(defaults: Defaults) -> None:
+    """Use these defaults from now on, in this process."""
+    global _current
+    _current = defaults
+
+
+def setting(name: str, given: Any = None) -> Any:
+    """The value that a job was given or, if that is None, the default of this name."""
+    return getattr(_current, name) if given is None else given
+
+
+def run_day(given: date | None = None) -> date:
+    """The day of the run."""
+    return setting("as_of", given) or datetime.now(UTC).date()
+
+
+def previous_run(given: date | None, as_of: date) -> date:
+    """The day of the run before; without one, that of this run."""
+    return given or max(_current.earlier_runs, default=as_of)

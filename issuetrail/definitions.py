@@ -12,16 +12,19 @@ _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def definition(name: str) -> str:
-    """The complete query for the file `<name>.sql`, with everything that it uses."""
-    steps = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in _steps(name).items())
+def definition(name: str, **stand_ins: str) -> str:
+    """The complete query for the file `<name>.sql`, with everything that it uses.
+
+    `stand_ins` name other files to use in place of some of those.
+    """
+    steps = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in _steps(name, stand_ins).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def _steps(name: str) -> dict[str, str]:
-    (path,) = _PACKAGE.rglob(f"{name}.sql")
+def _steps(name: str, stand_ins: dict[str, str]) -> dict[str, str]:
+    (path,) = _PACKAGE.rglob(f"{stand_ins.get(name, name)}.sql")
     text = path.read_text(encoding="utf-8").strip()
     steps: dict[str, str] = {}
     for used in ", ".join(_USES.findall(text)).replace(",", " ").split():
-        steps |= _steps(used)
+        steps |= _steps(used, stand_ins)
     return steps | {name: text}

@@ -36,7 +36,7 @@ QUARANTINE = "batch_id bigint, line_no int, reason string, line string"
 
 
 def load_change_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load a change dump into `changes` and `quarantine` tables; return the decoded changes."""
+    """Add a change dump to `changes` and `quarantine` tables; return the decoded changes."""
     changes, _ = _load_change_lines(read_dump(spark, source, "change_dump"), target)
     return changes.read()
 
@@ -80,36 +80,34 @@ class MergedDump:
     `keep` picks, from all valid lines of some ids, the ones that stand.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, layout: Layout, schema: str, keep: Combine
-    ):
-        self.rows = MergedTable(spark, f"{folder}/rows", schema, keep)
-        self.quarantine = MergedTable(spark, f"{folder}/quarantine", QUARANTINE, _each_once)
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, schema: str, keep: Combine):
+        self.rows = MergedTable(spark, path, schema, keep)
+        self.quarantine = Table(spark, f"{path}_quarantine", QUARANTINE)
         self._layout = layout
 
     def merge(self, lines: DataFrame, tag: str = "") -> None:
         """Take in a delivery. Neither the order of deliveries nor their repetition matters."""
-        distinct = _each_once(lines.select(*POSITION, "line"))
+        distinct = lines.select(*POSITION, "line").distinct()
         with cached(parse_lines(distinct, self._layout)) as parsed:
-            self.quarantine.merge(parsed.where("reason IS NOT NULL"), tag)
+            _add_new_lines(self.quarantine, parsed.where("reason IS NOT NULL"))
             self.rows.merge(parsed.where("reason IS NULL"), tag)
 
 
 def received_changes(spark: SparkSession, folder: str) -> MergedDump:
     """Another tracker's changes: of each journal, its valid lines in the latest file with any."""
-    return MergedDump(spark, folder, CHANGE_LAYOUT, RECEIVED_CHANGES, keep=_last_file_per_id)
+    return MergedDump(spark, f"{folder}/changes", CHANGE_LAYOUT, RECEIVED_CHANGES, _latest_files)
 
 
 def received_issues(spark: SparkSession, folder: str) -> MergedDump:
     """Another tracker's issues: of each, the last valid line of the latest file."""
-    return MergedDump(spark, folder, ISSUE_LAYOUT, RECEIVED_ISSUES, keep=_last_line_per_id)
+    return MergedDump(spark, f"{folder}/issues", ISSUE_LAYOUT, RECEIVED_ISSUES, _latest_lines)
 
 
 def merge_issue_dump(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    earlier_runs: Sequence[date] = defaults.EARLIER_RUNS[:1],
+    earlier_runs: Sequence[date] | None = None,
 ) -> DataFrame:
     """Upsert an issue dump, so that corrected issues replace their earlier versions.
 
@@ -117,7 +115,7 @@ def merge_issue_dump(
     """
     issues = received_issues(spark, target or scratch_path(spark, "received-issues"))
     lines = read_dump(spark, source, "issue_dump")
-    for first, before in pairwise([None, *earlier_runs, None]):
+    for first, before in pairwise([None, *defaults.setting("earlier_runs", earlier_runs), None]):
         issues.merge(lines.where(arrived_between(first, before, "written_on")))
     return issues.rows.read()
 
@@ -129,21 +127,22 @@ def _load_change_lines(lines: DataFrame, target: str | None) -> tuple[Table, Tab
     quarantine = Table(spark, f"{folder}/quarantine", f"{QUARANTINE}, n_deliveries bigint")
     distinct = lines.groupBy(*POSITION, "line").agg(F.count("*").alias("n_deliveries"))
     with cached(parse_lines(distinct, CHANGE_LAYOUT)) as parsed:
-        quarantine.replace(parsed.where("reason IS NOT NULL"))
-        changes.replace(parsed.where("reason IS NULL"))
+        _add_new_lines(quarantine, parsed.where("reason IS NOT NULL"))
+        _add_new_lines(changes, parsed.where("reason IS NULL"))
     return changes, quarantine
 
 
-def _each_once(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+def _add_new_lines(table: Table, lines: DataFrame) -> None:
+    """Append the lines whose positions are not stored yet."""
+    table.append(lines.join(table.read(), list(POSITION), "left_anti"))
 
 
-def _last_line_per_id(rows: DataFrame) -> DataFrame:
+def _latest_lines(rows: DataFrame) -> DataFrame:
     last = F.max_by(F.struct(*rows.columns), F.struct(*POSITION))
     return rows.groupBy("id").agg(last.alias("last")).select("last.*")
 
 
-def _last_file_per_id(rows: DataFrame) -> DataFrame:
+def _latest_files(rows: DataFrame) -> DataFrame:
     last_files = rows.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
     keys, lines = ["id", "batch_id"], rows.distinct()
     return balanced_join(lines, last_files, keys, "inner", spread_by="line_no", keys_like=rows)

@@ -6,7 +6,7 @@ signs and partial dates, so each reader checks the spelling first and gives null
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -44,6 +44,13 @@ def has_text(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def total_text_bytes(rows: DataFrame) -> Column:
+    """Aggregate: `text_bytes`, the UTF-8 length of all string cells of these rows together."""
+    texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
+    sizes = sum(F.zeroifnull(F.octet_length(name)).cast("bigint") for name in texts)
+    return F.zeroifnull(F.sum(sizes)).alias("text_bytes")
+
+
 def mapped(column: str, mapping: Mapping[str, str]) -> Column:
     """What a short, fixed mapping gives for a column's text; null if it has no entry for it."""
     entries = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))

@@ -14,12 +14,13 @@ from issuetrail.plans.history import Source, open_history
 def compare_scopes(
     spark: SparkSession,
     source: Source,
-    scopes: Mapping[str, tuple[str, str]] = defaults.CANDIDATE_SCOPES,
+    scopes: Mapping[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Show which projects each named pair of include and exclude lists would cover.
 
     `id_list` is for reading and pasting. Loads never build it; they join to `project_scope`.
     """
+    scopes = defaults.setting("candidate_scopes", scopes)
     projects = open_history(spark, source).tracker.table("projects")
     members = project_scopes(projects, {name: Scope(*lists) for name, lists in scopes.items()})
     names = spark.tvf.explode(F.lit(list(scopes))).toDF("scope_name")

@@ -59,14 +59,13 @@ def log_dimensions(tracker: Tracker, attributes: Sequence[Attribute]) -> Dimensi
     return names
 
 
-def enrich_dimensions(
-    issues: DataFrame, names: Dimensions, keys_like: DataFrame | None = None
-) -> DataFrame:
+def enrich_dimensions(issues: DataFrame, names: Dimensions) -> DataFrame:
     """Add a name column for each id column of issues. An unknown id gives null."""
+    enriched = issues
     for attribute, table in names.items():
         named = table.toDF(attribute.source_key, attribute.name)
-        issues = balanced_join(issues, named, attribute.source_key, keys_like=keys_like)
-    return issues
+        enriched = balanced_join(enriched, named, attribute.source_key, keys_like=issues)
+    return enriched
 
 
 def resolve_values(details: DataFrame, names: Dimensions, columns: Sequence[str]) -> DataFrame:

@@ -1,28 +1,83 @@
 """Choose the rows that the next load takes."""
 
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from functools import cache
+from itertools import repeat
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuetrail.functions.dates import midnight
-from issuetrail.session import shuffle_partitions
 
-# Up to this rank an id is found by a top-k, which sends that many ids per task to one place.
-MAX_TOP_K = 2_000
 HISTOGRAM_BINS = 1_024
 
+# The lowest id, the highest id and the number of rows in a stretch of ids.
+Bin = tuple[int, int, int]
+
+
+class IdRanks:
+    """Finds the id of the n-th row without sorting, by zooming in on histograms.
+
+    `histogram(low, high, width)` gives the bins of that width between two ids. Each is fetched
+    once, and covers only a sliver of the one before.
+    """
+
+    def __init__(self, whole: Bin, histogram: Callable[[int, int, int], Iterable[Bin]]):
+        self._whole = whole
+        self.n_rows = whole[2]
+        self._bins = cache(
+            lambda low, high: sorted(histogram(low, high, (high - low) // HISTOGRAM_BINS + 1))
+        )
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """The ranks of the `id` column of some rows."""
+        measures = [F.min("id"), F.max("id"), F.count("*")]
+
+        def histogram(low: int, high: int, width: int) -> Iterator[Bin]:
+            bins = rows.where(F.col("id").between(low, high)).groupBy(F.expr(f"id DIV {width}"))
+            return (row[1:] for row in bins.agg(*measures).collect())
+
+        return cls(tuple(rows.agg(*measures).first()), histogram)
+
+    def page_ends(self, limits: Iterable[int]) -> Iterator[int]:
+        """The last ids of successive pages, each extended to all rows that share its last id."""
+        n_taken = 0
+        for limit in limits:
+            if n_taken == self.n_rows:
+                return
+            last_id, n_taken = self._at(n_taken + limit)
+            yield last_id
+
+    def _at(self, rank: int) -> tuple[int, int]:
+        """The id at a rank from 1, or else the highest, and the number of rows through that id."""
+        (low, high, size), n_before = self._whole, 0
+        while low < high and rank < n_before + size:
+            for low, high, size in self._bins(low, high):
+                if rank <= n_before + size:
+                    break
+                n_before += size
+        return high, n_before + size
+
 
 def incremental_filter(rows: DataFrame, last_id: int, as_of: date) -> DataFrame:
     """The rows past a cursor that were created before the day `as_of`, which is still running."""
     return rows.where((F.col("id") > last_id) & (F.col("created_on") < midnight(as_of)))
 
 
-def arrived_between(first: date | None, before: date | None, time: str = "arrived_on") -> Column:
-    """Whether a row came in on or after one day and before another. None leaves a side open."""
-    after_start = F.lit(True) if first is None else F.col(time) >= midnight(first)
-    before_end = F.lit(True) if before is None else F.col(time) < midnight(before)
-    return after_start & before_end
+def arrived_between(first: date | None, before: date | None, time: str | None = None) -> Column:
+    """Whether a row came in on or after one day and before another. None leaves a side open.
+
+    That goes by the column `time`; by default by `arrived_on` or, for trackers that do not record
+    it, by `created_on`. A row without any time comes last.
+    """
+    arrival = F.col(time) if time else F.coalesce("arrived_on", "created_on")
+    after_start = F.lit(True) if first is None else arrival >= midnight(first)
+    if before is None:
+        return after_start | arrival.isNull()
+    return after_start & (arrival < midnight(before))
 
 
 def id_range(rows: DataFrame) -> tuple[int, int]:
@@ -44,24 +99,14 @@ def page(rows: DataFrame, limit: int | None) -> DataFrame:
 
 
 def page_end(rows: DataFrame, limit: int | None) -> int | None:
-    """The last id of `page`: the `limit`-th lowest, or the highest of fewer, or None of none.
+    """The last id of `page`: the `limit`-th lowest, or the highest of fewer, or None of none."""
+    ranks = IdRanks.of(rows)
+    return next(ranks.page_ends(page_limits(limit, None, ranks.n_rows)), None)
 
-    For a large page the ids are never sorted. Histograms narrow down the range that holds the
-    wanted rank until a small top-k can finish.
-    """
-    if limit is None:
-        return rows.agg(F.max("id")).first()[0]
-    ids, rank = rows.select("id"), limit
-    while rank > MAX_TOP_K:
-        n_rows, low, high = ids.agg(F.count("*"), F.min("id"), F.max("id")).first()
-        if n_rows <= rank or low == high:
-            return high
-        shift = ((high - low) // HISTOGRAM_BINS).bit_length()
-        bins = ids.groupBy(F.shiftright("id", shift)).agg(F.count("*"), F.min("id"), F.max("id"))
-        for _, n_in_bin, first, last in sorted(bins.collect()):
-            if rank <= n_in_bin:
-                ids = ids.where(F.col("id").between(first, last))
-                break
-            rank -= n_in_bin
-    lowest = ids.coalesce(shuffle_partitions(rows.sparkSession)).orderBy("id").limit(rank)
-    return lowest.agg(F.max("id")).first()[0]
+
+def page_limits(budget: int | None, page_size: int | None, n_rows: int) -> Iterator[int]:
+    """The limits of the pages that spend a budget on `n_rows`. None means no limit."""
+    if budget is None:
+        return repeat(page_size or n_rows)
+    size = page_size or max(budget, 1)
+    return (min(size, budget - spent) for spent in range(0, budget, size))

@@ -61,9 +61,9 @@ def winning_change(attribute: Attribute) -> Column:
     return F.max(F.when(attribute.is_changed(), change)).alias(attribute.name)
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """Reduce events to one per issue, whatever their days."""
-    return events.groupBy("id").agg(*[F.max(name).alias(name) for name in _facts(events)])
+def fold_events(events: DataFrame, *per: str) -> DataFrame:
+    """Reduce events to one per issue, whatever their days, or to one `per` some further keys."""
+    return events.groupBy("id", *per).agg(*[F.max(name).alias(name) for name in _facts(events)])
 
 
 def timeline(events: DataFrame, end: date) -> DataFrame:

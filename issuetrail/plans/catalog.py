@@ -1,27 +1,89 @@
-"""Hand the warehouse over to a Spark catalog, where SQL users and other tools can find it."""
+"""Make the warehouse known to a Spark catalog, where SQL users and other tools can find it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuetrail import defaults
-from issuetrail.plans.loads import prepare_refresh, table_totals
+from issuetrail.functions.digests import digest, digest_sum
+from issuetrail.plans.loads import content_totals, prepare_refresh, run_schedule, table_totals
+from issuetrail.plans.repairs import absorb_late_rows, purge_orphans
 from issuetrail.sources.scratch import materialize, scratch_path
 from issuetrail.sources.warehouse import Warehouse
 
 
+def register_tables(warehouse: Warehouse, namespace: str | None) -> dict[str, str]:
+    """Name the warehouse's own files as tables of a namespace; return their full names.
+
+    Nothing is copied, and every later load, repair or purge shows at once. Absent tables are
+    created and others kept. None makes up a new namespace, for a dry run.
+    """
+    spark = warehouse.issues.spark
+    if namespace is None:
+        namespace, home = f"issuetrail_{uuid4().hex}", scratch_path(spark, "catalog")
+        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{home}}", home=home)
+    else:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for name, table in warehouse.tables().items():
+        table.register(f"{namespace}.{name}")
+    return {name: f"{namespace}.{name}" for name in warehouse.tables()}
+
+
+def refresh_into_catalog(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Refresh the warehouse as the tables of a namespace, and return their totals."""
+    refresh = prepare_refresh(spark, source, target, as_of)
+    refresh.run()
+    return table_totals(_query(spark, register_tables(refresh.warehouse, namespace)))
+
+
+def maintain_sql_tables(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date | None = None,
+    earlier_runs: Sequence[date] | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Take named tables through loading, repair, purge and another refresh.
+
+    Returns the `content_totals` that plain SQL finds after each `phase`.
+    """
+    refresh = prepare_refresh(spark, source, target, as_of)
+    names = register_tables(refresh.warehouse, namespace)
+
+    def totals(phase: str) -> DataFrame:
+        found = content_totals(_query(spark, names))
+        return materialize(found.select(F.lit(phase).alias("phase"), "*"))
+
+    reports = [totals("created")]
+    for phase, step in {
+        "loaded": lambda: run_schedule(refresh, earlier_runs),
+        "repaired": lambda: absorb_late_rows(refresh),
+        "purged": lambda: purge_orphans(refresh.warehouse),
+        "rerun": refresh.run,
+    }.items():
+        step()
+        reports.append(totals(phase))
+    return reduce(DataFrame.union, reports)
+
+
 def copy_to_catalog(
     warehouse: Warehouse, namespace: str, table_format: str | None = "parquet"
 ) -> dict[str, DataFrame]:
     """Append to same-named tables in `namespace` the ids and days past their last; return them.
 
-    Absent tables are created in `table_format`. Pass None for a catalog that has its own storage,
-    such as a database behind Spark's JDBC catalog. Whether an append is atomic is up to that
-    format or catalog. Repairs of rows that were already copied are not passed on.
+    This is for other formats, and with None for a catalog that has its own storage, such as a
+    database behind Spark's JDBC catalog. A copy is only ever added to. If what it has differs from
+    the warehouse, after a repair or a broken append, that is a ValueError; copy afresh then.
     """
     copies = {}
     for name, table in warehouse.tables().items():
@@ -30,6 +92,9 @@ def copy_to_catalog(
         cursor = partitions[0] if partitions else "id"
         exists = spark.catalog.tableExists(copy_name)
         if exists and (last := spark.table(copy_name).agg(F.max(cursor)).first()[0]):
+            copied = spark.table(copy_name).select(*rows.columns)
+            if _checksum(copied) != _checksum(rows.where(F.col(cursor) <= last)):
+                raise ValueError(f"{copy_name} no longer agrees with the warehouse")
             rows = rows.where(F.col(cursor) > last)
         if table_format:
             rows.write.saveAsTable(copy_name, table_format, "append", partitions)
@@ -41,28 +106,9 @@ def copy_to_catalog(
     return copies
 
 
-def refresh_into_catalog(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    as_of: date = defaults.AS_OF,
-    namespace: str | None = None,
-) -> DataFrame:
-    """Refresh the warehouse, copy it to a namespace, and return the totals of the copies.
+def _query(spark: SparkSession, names: Mapping[str, str]) -> dict[str, DataFrame]:
+    return {name: spark.sql(f"SELECT * FROM {full_name}") for name, full_name in names.items()}
 
-    Without a namespace this is a dry run in a new one that is dropped again.
-    """
-    refresh = prepare_refresh(spark, source, target, as_of)
-    refresh.run()
-    with nullcontext(namespace) if namespace else _scratch_namespace(spark) as name:
-        return materialize(table_totals(copy_to_catalog(refresh.warehouse, name)))
-
-
-@contextmanager
-def _scratch_namespace(spark: SparkSession) -> Iterator[str]:
-    name = f"issuetrail_{uuid4().hex}"
-    spark.sql(f"CREATE NAMESPACE {name} LOCATION {{path}}", path=scratch_path(spark, "catalog"))
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP NAMESPACE {name} CASCADE")
+
+def _checksum(rows: DataFrame) -> list[int]:
+    return rows.select(digest(*rows.columns).alias("row")).agg(digest_sum("row")).first()[0]

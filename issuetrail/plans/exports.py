@@ -31,8 +31,9 @@ from issuetrail.operators.names import (
 )
 from issuetrail.operators.paging import id_range, incremental_filter
 from issuetrail.operators.rewind import initial_state
-from issuetrail.operators.skew import balanced_join
+from issuetrail.operators.skew import balanced_join, fits_broadcast
 from issuetrail.schemas import CHANGES, ISSUES, conform_schema
+from issuetrail.sources.scratch import materialize
 from issuetrail.sources.tracker import Tracker
 
 # Columns of the tracker's issues that are never exported; the warehouse leaves its own null.
@@ -69,7 +70,11 @@ def publish_issues(
 ) -> DataFrame:
     """Add to tracker issues the creation values of `attributes`, with names in place of ids."""
     created = rewind_issues(tracker, issues.drop(*WITHHELD_COLUMNS), attributes, keep_nulls)
-    named = enrich_dimensions(created, dimensions(tracker, attributes), keys_like=tracker.issues)
+    names = dimensions(tracker, attributes)
+    # A value can be hot at creation and rare today, so hot keys are sought in the rewound issues.
+    if not all(map(fits_broadcast, names.values())):
+        created = materialize(created)
+    named = enrich_dimensions(created, names)
     return named.withColumn("due_date", F.col("due_date").cast("timestamp_ntz"))
 
 

@@ -1,7 +1,7 @@
 """The published history of a tracker, as reports and models read it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +32,7 @@ class History:
     """
 
     tracker: Tracker
-    as_of: date = defaults.AS_OF
+    as_of: date = field(default_factory=defaults.run_day)
     warehouse: Warehouse | None = None
 
     @property

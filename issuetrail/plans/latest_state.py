@@ -23,14 +23,14 @@ from issuetrail.sources.tracker import Tracker
 
 
 class LatestState:
-    """A stored table with one row per issue.
+    """The table `latest_state` of a folder, with one row per issue.
 
     A row keeps the winning change of each attribute along with its place in the log. Batches can
     therefore come in any order or twice, and a change may come before its issue.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, EVENTS, fold_events)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, f"{folder}/latest_state", EVENTS, fold_events)
 
     def merge(self, issues: DataFrame, changes: DataFrame) -> None:
         """Apply a batch of published issues and changes, without replaying earlier ones."""
@@ -46,18 +46,18 @@ def upsert_latest_state(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
-    earlier_runs: Sequence[date] = defaults.EARLIER_RUNS,
+    as_of: date | None = None,
+    earlier_runs: Sequence[date] | None = None,
 ) -> DataFrame:
     """Merge an extract into a `LatestState`, one batch per stretch of arrivals between runs."""
-    tracker = Tracker(spark, source)
+    tracker, as_of = Tracker(spark, source), defaults.run_day(as_of)
     published = publish_issues(tracker, exportable_issues(tracker, as_of), TRACKED)
     issues = materialize(published.select("id", "created_on", "arrived_on", *names_of(TRACKED)))
     journals = incremental_filter(tracker.journals, 0, as_of)
     changes = materialize(publish_attribute_changes(tracker, journals, TRACKED))
 
     state = LatestState(spark, target or scratch_path(spark, "latest-state"))
-    for first, before in pairwise([None, *earlier_runs, None]):
+    for first, before in pairwise([None, *defaults.setting("earlier_runs", earlier_runs), None]):
         in_batch = arrived_between(first, before)
         state.merge(issues.where(in_batch), changes.where(in_batch))
     return state.read()

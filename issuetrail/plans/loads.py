@@ -7,7 +7,6 @@ in a scratch warehouse that lasts until the application exits, which makes for a
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
-from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,21 +15,33 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.functions.arrays import array_literal, count_reached
 from issuetrail.functions.dates import day_of
-from issuetrail.plans.sync import SMALL_RUN_LIMITS, Refresh, SyncOptions, open_refresh
+from issuetrail.functions.text import total_text_bytes
+from issuetrail.plans.options import SMALL_RUN_LIMITS, SyncOptions
+from issuetrail.plans.sync import Refresh, open_refresh
+from issuetrail.sources.database import Database
 from issuetrail.sources.scratch import scratch_path
-from issuetrail.sources.warehouse import high_water_mark
 
 
 def prepare_refresh(
-    spark: SparkSession, source: str, target: str | None, as_of: date, **options: Any
+    spark: SparkSession,
+    source: str | Database,
+    target: str | None,
+    as_of: date | None,
+    **options: Any,
 ) -> Refresh:
     """A refresh with these `SyncOptions`, of `target` or else of a scratch warehouse."""
     folder = scratch_path(spark, "warehouse") if target is None else target
-    return open_refresh(spark, source, folder, SyncOptions(as_of, **options))
+    return open_refresh(spark, source, folder, SyncOptions(defaults.run_day(as_of), **options))
+
+
+def run_schedule(refresh: Refresh, earlier_runs: Sequence[date] | None = None) -> None:
+    """Run a refresh on some earlier days and then on its own, each seeing what had arrived."""
+    for day in (*defaults.setting("earlier_runs", earlier_runs), refresh.options.as_of):
+        refresh.with_options(as_of=day, arrived_before=day).run()
 
 
 def load_issues(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = defaults.AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Load each new issue as it was when created, with names for ids; return the stored table."""
     refresh = prepare_refresh(spark, source, target, as_of)
@@ -39,7 +50,7 @@ def load_issues(
 
 
 def load_changes(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = defaults.AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Load the new part of the change log, named and redacted; return the stored table."""
     refresh = prepare_refresh(spark, source, target, as_of)
@@ -51,7 +62,7 @@ def full_refresh(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
+    as_of: date | None = None,
     **options: Any,
 ) -> DataFrame:
     """Refresh all three tables in one run and summarise what they then hold, day by day."""
@@ -60,17 +71,44 @@ def full_refresh(
     return warehouse_summary(refresh.warehouse.read())
 
 
+def refresh_and_report(
+    spark: SparkSession,
+    source: str | Database,
+    target: str | None = None,
+    as_of: date | None = None,
+    **options: Any,
+) -> DataFrame:
+    """Refresh from a database or an extract; report per table and day what this run appended."""
+    refresh = prepare_refresh(spark, source, target, as_of, **options)
+    warehouse = refresh.warehouse
+    (last_issue_id, last_change_id), days = warehouse.cursors(), warehouse.snapshot.days()
+    refresh.run()
+    appended = {
+        "issues": warehouse.issues.read().where(F.col("id") > last_issue_id),
+        "changes": warehouse.changes.read().where(F.col("id") > last_change_id),
+        "issuesbyday": warehouse.snapshot.read(set(warehouse.snapshot.days()).difference(days)),
+    }
+    reports = [
+        rows.groupBy(F.lit(name).alias("table_name"), _row_day(rows).alias("row_day")).agg(
+            F.count("*").alias("n_rows"), F.max("id").alias("max_id"), total_text_bytes(rows)
+        )
+        for name, rows in appended.items()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def scoped_refresh(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
-    include: str = defaults.INCLUDED_PROJECTS,
-    exclude: str = defaults.EXCLUDED_PROJECTS,
+    as_of: date | None = None,
+    include: str | None = None,
+    exclude: str | None = None,
 ) -> DataFrame:
     """Refresh the warehouse for some project subtrees less others; return the stored issues."""
-    refresh = prepare_refresh(
-        spark, source, target, as_of, include_projects=include, exclude_projects=exclude
+    refresh = prepare_refresh(spark, source, target, as_of).with_options(
+        include_projects=defaults.setting("included_projects", include),
+        exclude_projects=defaults.setting("excluded_projects", exclude),
     )
     refresh.run()
     return refresh.warehouse.issues.read()
@@ -80,8 +118,8 @@ def successive_refreshes(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
-    earlier_runs: Sequence[date] = defaults.EARLIER_RUNS,
+    as_of: date | None = None,
+    earlier_runs: Sequence[date] | None = None,
 ) -> DataFrame:
     """Refresh on several days in turn, each run seeing what had arrived; return the snapshot.
 
@@ -89,8 +127,7 @@ def successive_refreshes(
     stay missing, and late rows affect only the days written after them.
     """
     refresh = prepare_refresh(spark, source, target, as_of)
-    for day in (*earlier_runs, as_of):
-        refresh.with_options(as_of=day, arrived_before=day).run()
+    run_schedule(refresh, earlier_runs)
     return refresh.warehouse.snapshot.read()
 
 
@@ -98,7 +135,7 @@ def capped_refreshes(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
+    as_of: date | None = None,
     n_runs: int = 3,
 ) -> DataFrame:
     """Catch up in runs of `SMALL_RUN_LIMITS`; report how far each table is after each run."""
@@ -115,7 +152,7 @@ def backfill_changes(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
+    as_of: date | None = None,
     n_chunks: int = 5,
 ) -> DataFrame:
     """Load all pending changes in about `n_chunks` separate commits; report on each chunk.
@@ -124,9 +161,7 @@ def backfill_changes(
     """
     refresh = prepare_refresh(spark, source, target, as_of)
     table = refresh.warehouse.changes
-    n_pending = refresh.change_ids(refresh.pending_journals(high_water_mark(table))).count()
-    chunk_size = max(ceil(n_pending / n_chunks), SMALL_RUN_LIMITS["chunk_size"])
-    stage = refresh.with_options(chunk_size=chunk_size).load_changes()
+    stage = refresh.with_options(chunk_size=SMALL_RUN_LIMITS["chunk_size"]).load_changes(n_chunks)
 
     cursors = [stage.started_at, *stage.written_through]
     chunk_no = count_reached(cursors, F.col("id") - 1)
@@ -143,7 +178,7 @@ def catch_up_snapshot(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
+    as_of: date | None = None,
     days_behind: int = 16,
     n_runs: int = 3,
 ) -> DataFrame:
@@ -154,7 +189,7 @@ def catch_up_snapshot(
     refresh = prepare_refresh(spark, source, target, as_of)
     refresh.load_issues()
     refresh.load_changes()
-    refresh.with_options(as_of=as_of - timedelta(days=days_behind)).extend_snapshot()
+    refresh.with_options(as_of=refresh.options.as_of - timedelta(days_behind)).extend_snapshot()
 
     bounded = refresh.with_options(max_days=SMALL_RUN_LIMITS["max_days"])
     table, appended = refresh.warehouse.snapshot, []
@@ -170,11 +205,12 @@ def trace_cursors(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
-    run_day: date = defaults.PREVIOUS_RUN,
+    as_of: date | None = None,
+    run_day: date | None = None,
 ) -> DataFrame:
     """Follow `cursor_report` through a first refresh on `run_day`: before, amid and after it."""
     refresh = prepare_refresh(spark, source, target, as_of)
+    run_day = defaults.previous_run(run_day, refresh.options.as_of)
     first_run = refresh.with_options(as_of=run_day, arrived_before=run_day)
 
     def report(phase: str) -> DataFrame:
@@ -228,5 +264,20 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
+def content_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, empty or not: its rows, distinct ids, highest id and bytes of text."""
+    totals = [
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("id").alias("n_ids"),
+            F.zeroifnull(F.max("id")).alias("max_id"),
+            total_text_bytes(rows),
+        )
+        for name, rows in tables.items()
+    ]
+    return reduce(DataFrame.union, totals)
+
+
 def _row_day(rows: DataFrame) -> Column:
     return F.col("date") if "date" in rows.columns else day_of("created_on")

@@ -14,7 +14,7 @@ from issuetrail.operators.change_log import LOG_ORDER
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.exports import publish_changes, publish_issues
 from issuetrail.plans.loads import prepare_refresh
-from issuetrail.plans.snapshot import snapshot_rows, snapshot_spans, write_snapshot
+from issuetrail.plans.snapshot import days_of, snapshot_rows, snapshot_spans, write_snapshot
 from issuetrail.plans.sync import Refresh
 from issuetrail.schemas import CHANGES, ISSUES, conform_schema
 from issuetrail.sources.scratch import materialize
@@ -26,14 +26,16 @@ def widen_scope(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
-    narrow: str = defaults.PILOT_PROJECTS,
-    wide: str = defaults.INCLUDED_PROJECTS,
+    as_of: date | None = None,
+    narrow: str | None = None,
+    wide: str | None = None,
 ) -> DataFrame:
     """Load the issues of one project list, then backfill those that a wider list adds.
 
     Returns the added issues; `below_cursor` marks those that no ordinary load would have found.
     """
+    narrow = defaults.setting("pilot_projects", narrow)
+    wide = defaults.setting("included_projects", wide)
     refresh = prepare_refresh(spark, source, target, as_of, include_projects=narrow)
     refresh.load_issues()
     cursor = high_water_mark(refresh.warehouse.issues)
@@ -42,9 +44,14 @@ def widen_scope(
 
 
 def backfill_issues(refresh: Refresh) -> DataFrame:
-    """Insert and return the issues in scope that are not stored, however low their ids."""
-    missing = _missing_issues(refresh)
-    _append_if_any(refresh.warehouse.issues, missing)
+    """Insert and return the issues in scope that are not stored, however low their ids.
+
+    They are added to the snapshot days that are stored already, too.
+    """
+    warehouse, missing = refresh.warehouse, _missing_issues(refresh)
+    if last_day := warehouse.last_snapshot_day():
+        _revise_for(refresh, missing, warehouse.changes.read().limit(0), last_day)
+    _append_if_any(warehouse.issues, missing)
     return missing
 
 
@@ -52,14 +59,15 @@ def revise_late_days(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = defaults.AS_OF,
-    run_day: date = defaults.PREVIOUS_RUN,
+    as_of: date | None = None,
+    run_day: date | None = None,
 ) -> DataFrame:
     """Refresh as on `run_day`, then correct those days for everything that has arrived since.
 
     Returns the snapshot rows that were 'inserted' or 'updated', as `revision` tells.
     """
     refresh = prepare_refresh(spark, source, target, as_of)
+    run_day = defaults.previous_run(run_day, refresh.options.as_of)
     refresh.with_options(as_of=run_day, arrived_before=run_day).run()
     return absorb_late_rows(refresh, through=run_day - ONE_DAY)
 
@@ -73,39 +81,38 @@ def absorb_late_rows(refresh: Refresh, through: date | None = None) -> DataFrame
     warehouse = refresh.warehouse
     through = warehouse.last_snapshot_day() or through or refresh.options.as_of - ONE_DAY
     late_issues, late_changes = _missing_issues(refresh), _missing_changes(refresh)
-    issues = warehouse.issues.read().unionByName(late_issues)
-    changes = warehouse.changes.read().unionByName(late_changes)
-    spans = snapshot_spans(issues, changes, None, through, refresh.options.keep_nulls)
-
-    late = late_issues.select("id", "created_on").union(
-        late_changes.select("issue_id", "created_on")
-    )
-    suspects = late.where(F.col("created_on") <= midnight(through)).select("id").distinct()
-    revisions = revise_snapshot(warehouse.snapshot, spans, suspects)
+    revisions = _revise_for(refresh, late_issues, late_changes, through)
     _append_if_any(warehouse.issues, late_issues)
     _append_if_any(warehouse.changes, late_changes)
     return revisions
 
 
 def revise_snapshot(table: DailyTable, spans: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Rewrite from `spans` the days on which one of the issues in `suspects` is stored wrongly."""
+    """Rewrite from `spans` the days on which one of the issues in `suspects` is stored wrongly.
+
+    Returns the rows that were 'inserted', 'updated' or 'removed', as `revision` tells.
+    """
     right = snapshot_rows(spans.join(suspects, "id", "left_semi"))
     whole_row = F.struct(*right.columns)
     stored = table.read().select("id", "date", whole_row.alias("stored"))
-    compared = right.join(stored.join(suspects, "id", "left_semi"), ["id", "date"], "left")
-    revision = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+    compared = right.join(stored.join(suspects, "id", "left_semi"), ["id", "date"], "full")
+    revision = (
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(F.col("created_on").isNull(), "removed")
+        .otherwise("updated")
+    )
     differs = ~whole_row.eqNullSafe(F.col("stored"))
     revisions = materialize(
         compared.where(differs).select(*right.columns, revision.alias("revision"))
     )
-    if days := _days_of(revisions):
+    if days := days_of(revisions):
         affected = spans.where((F.col("valid_to") > days[0]) & (F.col("valid_from") <= days[-1]))
         write_snapshot(affected, table, days)
     return revisions
 
 
 def load_without_orphans(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = defaults.AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Load issues and changes, purge the orphans, and report them per issue with a `reason`.
 
@@ -123,6 +130,7 @@ def purge_orphans(warehouse: Warehouse) -> DataFrame:
     """Remove the stored changes that belong to no stored issue; return their counts per issue.
 
     Run it when the issues are caught up, as the changes of an issue still to be loaded go too.
+    Only the files that hold an orphan are rewritten, and the cursor stays where it is.
     """
     changes = warehouse.changes.read()
     per_issue = changes.groupBy("issue_id").agg(
@@ -132,10 +140,11 @@ def purge_orphans(warehouse: Warehouse) -> DataFrame:
     )
     stored_issues = warehouse.issues.read().select(F.col("id").alias("issue_id"))
     orphaned = materialize(per_issue.join(stored_issues, "issue_id", "left_anti"))
-    if not orphaned.isEmpty():
-        ids = orphaned.select("issue_id")
-        kept = balanced_join(changes, ids, "issue_id", "left_anti", spread_by=LOG_ORDER)
-        warehouse.changes.replace(kept)
+    ids = orphaned.select("issue_id")
+    if files := warehouse.changes.files_with(ids):
+        affected = warehouse.changes.read_parts(files)
+        kept = balanced_join(affected, ids, "issue_id", "left_anti", spread_by=LOG_ORDER)
+        warehouse.changes.rewrite(files, kept)
     return orphaned
 
 
@@ -150,7 +159,7 @@ def deduplicate_snapshot(table: DailyTable) -> DataFrame:
         .groupBy("date")
         .agg(F.count("*").alias("rows_before"), F.count_distinct("id").alias("n_ids"))
     )
-    suspect_days = _days_of(before.where(F.col("n_ids") < F.col("rows_before")))
+    suspect_days = days_of(before.where(F.col("n_ids") < F.col("rows_before")))
     distinct_rows = materialize(table.read(suspect_days).distinct())
     rows_after = F.coalesce("count", "rows_before")
     report = before.join(distinct_rows.groupBy("date").count(), "date", "left").select(
@@ -159,14 +168,25 @@ def deduplicate_snapshot(table: DailyTable) -> DataFrame:
         rows_after.alias("rows_after"),
         (rows_after < F.col("rows_before")).alias("rewritten"),
     )
-    if days := _days_of(report.where("rewritten")):
+    if days := days_of(report.where("rewritten")):
         repaired = distinct_rows.where(F.col("date").isin(days))
         table.replace_days(repaired.orderBy("date", F.desc("id")))
     return report
 
 
-def _days_of(rows: DataFrame) -> list[date]:
-    return sorted(day for (day,) in rows.select("date").distinct().collect())
+def _revise_for(
+    refresh: Refresh, late_issues: DataFrame, late_changes: DataFrame, through: date
+) -> DataFrame:
+    """Revise the days up to `through` for rows that are about to be stored."""
+    warehouse = refresh.warehouse
+    issues = warehouse.issues.read().unionByName(late_issues)
+    changes = warehouse.changes.read().unionByName(late_changes)
+    spans = snapshot_spans(issues, changes, None, through, refresh.options.keep_nulls)
+    late = late_issues.select("id", "created_on").union(
+        late_changes.select("issue_id", "created_on")
+    )
+    suspects = late.where(F.col("created_on") <= midnight(through)).select("id").distinct()
+    return revise_snapshot(warehouse.snapshot, spans, suspects)
 
 
 def _missing_issues(refresh: Refresh) -> DataFrame:

@@ -6,6 +6,7 @@ their stated times. Closed issues stay.
 """
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,15 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.attributes import TRACKED, names_of
 from issuetrail.operators.ordering import ordered_output
-from issuetrail.operators.replay import asof_state, replay
+from issuetrail.operators.replay import (
+    EVENTS,
+    asof_state,
+    change_events,
+    creation_events,
+    fold_events,
+    replay,
+    timeline,
+)
 from issuetrail.operators.spans import cluster_by_week, issue_days, merge_equal_spans
 from issuetrail.plans.exports import exportable_issues, publish_issues
 from issuetrail.plans.history import History, Source, open_history
@@ -22,11 +31,13 @@ from issuetrail.sources.filesystem import literal_path
 from issuetrail.sources.scratch import scratch_path
 from issuetrail.sources.tables import DailyTable, Table
 from issuetrail.sources.tracker import Tracker
-from issuetrail.sources.warehouse import create_tables
+from issuetrail.sources.warehouse import Warehouse, create_tables
 
 VERSIONS = """
     id bigint, version_no int, valid_from date, valid_to date, tracker string, project string,
     priority string, status string, assigned_to string, resolution string"""
+# Change events, and what they were folded from: the loads through an id, and a hash of their files.
+_FOLDED_LOG = f"{EVENTS}, valid_from date, basis struct<start: date, last_id: bigint, hash: string>"
 
 
 def issues_by_day(
@@ -43,6 +54,18 @@ def snapshot_spans(
     return asof_state(replay(issues, changes, start, end), keep_nulls=keep_nulls)
 
 
+def next_spans(warehouse: Warehouse, start: date, end: date, keep_nulls: bool = False) -> DataFrame:
+    """`snapshot_spans` of a warehouse, reading only the changes loaded since the last call."""
+    created = creation_events(warehouse.issues.read(), start=start)
+    events = created.unionByName(_folded_log(warehouse, start), allowMissingColumns=True)
+    return asof_state(timeline(events, end), keep_nulls=keep_nulls)
+
+
+def days_of(rows: DataFrame) -> list[date]:
+    """The days in the `date` column of some rows, in order."""
+    return sorted(day for (day,) in rows.select("date").distinct().collect())
+
+
 def snapshot_rows(spans: DataFrame) -> DataFrame:
     """Spell out snapshot spans as one row per issue and day."""
     return conform_schema(issue_days(spans), SNAPSHOT)
@@ -55,7 +78,7 @@ def write_snapshot(
     rows = issue_days(cluster_by_week(spans))
     if days is not None:
         rows = rows.where(F.col("date").isin(days))
-    table.replace_days(rows.sortWithinPartitions("date", F.desc("id")))
+    table.replace_days(rows.sortWithinPartitions("date", F.desc("id")), days or ())
 
 
 def build_snapshot(
@@ -71,15 +94,15 @@ def build_snapshot(
 
 
 def snapshot_with_nulls(
-    spark: SparkSession, source: str, as_of: date = defaults.AS_OF
+    spark: SparkSession, source: str, as_of: date | None = None
 ) -> DataFrame:
     """The snapshot with unassigned and cleared attributes shown as null.
 
     By default an attribute that was empty at creation shows its current value, and one that was
     cleared shows its creation value. That keeps gaps out of charts but overstates assignments.
     """
-    history = History(Tracker(spark, source), as_of)
-    exportable = exportable_issues(history.tracker, as_of)
+    history = History(Tracker(spark, source), defaults.run_day(as_of))
+    exportable = exportable_issues(history.tracker, history.as_of)
     issues = publish_issues(history.tracker, exportable, TRACKED, keep_nulls=True)
     return issues_by_day(issues, history.changes(TRACKED), None, history.last_day, keep_nulls=True)
 
@@ -87,9 +110,10 @@ def snapshot_with_nulls(
 def issue_versions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the snapshot compactly: one row per stretch of days in which an issue stays the same.
 
-    `valid_to` is exclusive, and null for the version that still holds.
+    `valid_to` is exclusive, and null for the version that still holds. The table is `versions` in
+    the folder `target`.
     """
-    table = Table(spark, target or scratch_path(spark, "versions"), VERSIONS)
+    table = Table(spark, f"{target or scratch_path(spark, 'history')}/versions", VERSIONS)
     table.replace(merge_equal_spans(open_history(spark, source).spans(TRACKED), names_of(TRACKED)))
     return table.read()
 
@@ -104,3 +128,31 @@ def deliver_snapshot(spark: SparkSession, source: Source, target: str | None = N
     ordered = ordered_output(rows, "date", F.desc("id"))
     ordered.write.parquet(folder)
     return spark.read.schema(ordered.schema).parquet(literal_path(folder))
+
+
+def _folded_log(warehouse: Warehouse, start: date) -> DataFrame:
+    """The stored changes as events, those up to `start` folded into each attribute's winner.
+
+    The result is kept for the next call to go on from. A winner keeps its place in the log, so a
+    back-dated change that is loaded later still wins or loses by its id. This is only a shortcut:
+    if it is missing, or the files behind it have changed, the whole log is folded again.
+    """
+    changes = warehouse.changes
+    home = changes.path.rpartition("/")[0]
+    folded, loads = Table(changes.spark, f"{home}/_work/folded-log", _FOLDED_LOG), changes.loads()
+
+    def hash_of_files(last_id: int) -> str:
+        return sha256(str(changes.files_through(last_id)).encode()).hexdigest()
+
+    basis = None if folded.is_empty() else folded.read().select("basis.*").first()
+    if basis and basis.start <= start and basis.hash == hash_of_files(basis.last_id):
+        new = changes.read_parts([load for end, load in loads.items() if end > basis.last_id])
+        day = F.greatest("valid_from", F.lit(start))
+        carried = folded.read().drop("basis", "created").withColumn("valid_from", day)
+        events = fold_events(carried.unionByName(change_events(new, start=start)), "valid_from")
+    else:
+        events = change_events(changes.read(), start=start)
+    last_id = max(loads, default=0)
+    new_basis = F.struct(*map(F.lit, (start, last_id, hash_of_files(last_id))))
+    folded.replace(events.withColumn("basis", new_basis))
+    return folded.read().drop("basis")

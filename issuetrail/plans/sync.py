@@ -6,10 +6,10 @@ stopped anywhere and simply be started again.
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
-from datetime import UTC, date, datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from functools import cached_property
-from itertools import repeat
+from math import ceil
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,61 +17,27 @@ from pyspark.sql import functions as F
 
 from issuetrail.functions.dates import ONE_DAY, effective_day
 from issuetrail.operators.change_log import change_log
-from issuetrail.operators.hierarchy import Scope, project_scope
+from issuetrail.operators.hierarchy import project_scope
 from issuetrail.operators.paging import (
+    IdRanks,
     arrived_between,
     id_range,
     incremental_filter,
     page,
     page_end,
+    page_limits,
 )
 from issuetrail.plans.exports import exportable_issues, narrowed_to, publish_changes, publish_issues
-from issuetrail.plans.snapshot import snapshot_spans, write_snapshot
-from issuetrail.sources.database import Database, extract_tables
-from issuetrail.sources.scratch import materialize, scratch_path
+from issuetrail.plans.landing import land_pending
+from issuetrail.plans.options import SyncOptions, is_off
+from issuetrail.plans.snapshot import next_spans, write_snapshot
+from issuetrail.sources.database import Database
+from issuetrail.sources.scratch import materialize
 from issuetrail.sources.tracker import Tracker
 from issuetrail.sources.warehouse import Warehouse, create_tables, high_water_mark, warehouse_at
 
 logger = logging.getLogger(__name__)
 
-# Limits for frequent small runs that must go easy on the source.
-SMALL_RUN_LIMITS = {"max_issues": 150, "max_changes": 900, "max_days": 10, "chunk_size": 300}
-
-
-@dataclass(frozen=True)
-class SyncOptions:
-    """What one refresh covers.
-
-    as_of: the day of the run, in UTC. Rows created before it are loaded.
-    include_projects, exclude_projects: see `Scope`. They limit issues and the snapshot but not
-        the change log, so they are no access control.
-    max_issues, max_changes: rows to load. max_days: snapshot days to add after the first.
-        None means the whole backlog; 0 or less skips the stage.
-    chunk_size: change rows to commit at a time; None commits them all at once.
-    keep_nulls: show unset attributes as null instead of falling back on another known value.
-    arrived_before: ignore rows that reached the tracker from this day on, to repeat a past run.
-    """
-
-    as_of: date = field(default_factory=lambda: datetime.now(UTC).date())
-    include_projects: str = ""
-    exclude_projects: str = ""
-    max_issues: int | None = None
-    max_changes: int | None = None
-    max_days: int | None = None
-    chunk_size: int | None = None
-    keep_nulls: bool = False
-    arrived_before: date | None = None
-
-    def __post_init__(self) -> None:
-        if type(self.as_of) is not date:
-            raise TypeError(f"as_of must be a date, not {self.as_of!r}")
-        for name in ("max_issues", "max_changes", "max_days", "chunk_size"):
-            limit = getattr(self, name)
-            if limit is not None and type(limit) is not int:
-                raise TypeError(f"{name} must be an integer or None, not {limit!r}")
-        if _is_off(self.chunk_size):
-            raise ValueError("chunk_size must be positive")
-
 
 class Stage(NamedTuple):
     """What a stage did: where it started, and the last id or day of each write it committed."""
@@ -83,11 +49,15 @@ class Stage(NamedTuple):
 
 @dataclass(frozen=True)
 class Refresh:
-    """The stages of a refresh, which can also be run one by one."""
+    """The stages of a refresh, which can also be run one by one.
+
+    If `tracker` is only a part of the source, the rest first shows on `first_incomplete_day`.
+    """
 
     tracker: Tracker
     warehouse: Warehouse
     options: SyncOptions
+    first_incomplete_day: date | None = None
 
     def with_options(self, **changes: Any) -> Self:
         """A refresh of the same warehouse with some options changed."""
@@ -100,7 +70,7 @@ class Refresh:
             (self.load_changes, self.options.max_changes),
             (self.extend_snapshot, self.options.max_days),
         ]
-        return [stage() for stage, limit in stages if not _is_off(limit)]
+        return [stage() for stage, limit in stages if not is_off(limit)]
 
     def load_issues(self) -> Stage:
         """Append the lowest-id issues past the highest stored id."""
@@ -115,8 +85,11 @@ class Refresh:
         self.warehouse.issues.append(rows)
         return Stage("issues", cursor, [last_id])
 
-    def load_changes(self) -> Stage:
-        """Append the lowest-id journals past the highest stored id, whole, chunk by chunk."""
+    def load_changes(self, n_chunks: int | None = None) -> Stage:
+        """Append the lowest-id journals past the highest stored id, whole, chunk by chunk.
+
+        With `n_chunks`, chunks are made large enough for the backlog to take no more than that.
+        """
         cursor = high_water_mark(self.warehouse.changes)
         logger.info("loading changes after id %d", cursor)
         # Every journal gives at least one row, so the limit also bounds the journals to look at.
@@ -125,8 +98,8 @@ class Refresh:
             return Stage("changes", cursor, [])
         tracker = self.tracker.with_log(cursor + 1, furthest)
         in_reach = replace(self, tracker=tracker)
-        if self.options.max_changes or self.options.chunk_size:
-            return Stage("changes", cursor, list(in_reach._append_chunks(cursor)))
+        if self.options.max_changes or self.options.chunk_size or n_chunks:
+            return Stage("changes", cursor, list(in_reach._append_chunks(cursor, n_chunks)))
         self.warehouse.changes.append(publish_changes(tracker, in_reach.pending_journals(cursor)))
         return Stage("changes", cursor, [furthest])
 
@@ -136,8 +109,7 @@ class Refresh:
         logger.info("extending the snapshot from %s", start)
         if start is None or (end := min(self._snapshot_bounds(start))) < start:
             return Stage("issuesbyday", start, [])
-        issues, changes = self.warehouse.issues.read(), self.warehouse.changes.read()
-        spans = snapshot_spans(issues, changes, start, end, self.options.keep_nulls)
+        spans = next_spans(self.warehouse, start, end, self.options.keep_nulls)
         write_snapshot(spans, self.warehouse.snapshot)
         return Stage("issuesbyday", start, [end])
 
@@ -158,18 +130,20 @@ class Refresh:
 
     @cached_property
     def _projects(self) -> DataFrame:
-        scope = Scope(self.options.include_projects, self.options.exclude_projects)
-        return project_scope(self.tracker.table("projects"), scope)
+        return project_scope(self.tracker.table("projects"), self.options.scope)
 
-    def _append_chunks(self, cursor: int) -> Iterator[int]:
-        """Commit one chunk after another, and give the cursor as stored after each."""
+    def _append_chunks(self, cursor: int, n_chunks: int | None) -> Iterator[int]:
+        """Commit one chunk after another, and give the cursor as stored after each.
+
+        The rows are counted once. After that, a chunk reads only its own stretch of ids.
+        """
         table, journals = self.warehouse.changes, self.pending_journals(cursor)
         rows = publish_changes(self.tracker, journals)
-        row_ids = materialize(self.change_ids(journals))
-        for limit in _chunk_limits(self.options.max_changes, self.options.chunk_size):
-            last_id = page_end(row_ids.where(F.col("id") > cursor), limit)
-            if last_id is None:
-                return
+        ranks = IdRanks.of(materialize(self.change_ids(journals).sortWithinPartitions("id")))
+        size = self.options.chunk_size
+        if n_chunks:
+            size = max(size or 1, ceil(ranks.n_rows / n_chunks))
+        for last_id in ranks.page_ends(page_limits(self.options.max_changes, size, ranks.n_rows)):
             table.append(rows.where(F.col("id").between(cursor + 1, last_id)))
             cursor = high_water_mark(table)
             logger.info("committed changes through id %d", cursor)
@@ -180,6 +154,8 @@ class Refresh:
         if self.options.max_days is not None:
             yield start + timedelta(days=min(self.options.max_days, (date.max - start).days))
         # Written days are final, so none may be written that an unloaded row would still affect.
+        if self.first_incomplete_day:
+            yield self.first_incomplete_day - ONE_DAY
         for limit, table, pending in (
             (self.options.max_issues, self.warehouse.issues, self.pending_issues),
             (self.options.max_changes, self.warehouse.changes, self.pending_journals),
@@ -202,25 +178,13 @@ def open_refresh(
 ) -> Refresh:
     """Make sure of the source, and only then create the tables that the warehouse lacks.
 
-    Of a database, what lies past the warehouse's cursors is first landed in scratch space.
+    Of a database, what a run with these options needs is first landed in scratch space.
     """
     if not source or not target:
         raise ValueError("a refresh needs both a source and a target")
     if isinstance(source, Database):
-        cursors = warehouse_at(spark, target).cursors()
-        tracker = extract_tables(spark, source, scratch_path(spark, "landing"), cursors)
-    else:
-        tracker = Tracker(spark, source)
-        tracker.require_tables()
+        tracker, day = land_pending(spark, source, warehouse_at(spark, target).cursors(), options)
+        return Refresh(tracker, create_tables(spark, target), options, day)
+    tracker = Tracker(spark, source)
+    tracker.require_tables()
     return Refresh(tracker, create_tables(spark, target), options)
-
-
-def _is_off(limit: int | None) -> bool:
-    return limit is not None and limit <= 0
-
-
-def _chunk_limits(budget: int | None, chunk_size: int | None) -> Iterator[int]:
-    size = chunk_size or budget
-    if budget is None:
-        return repeat(size)
-    return (min(size, budget - spent) for spent in range(0, budget, size))

@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuetrail import defaults
 from issuetrail.attributes import ATTACHMENT
 from issuetrail.functions.digests import digest, digest_sum
 from issuetrail.operators.change_log import FIELD_MASKS, VALUE_COLUMNS
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.exports import publish_changes, publish_issues
 from issuetrail.plans.history import Source, open_history
-from issuetrail.plans.loads import prepare_refresh
+from issuetrail.plans.loads import prepare_refresh, run_schedule
+from issuetrail.plans.snapshot import issues_by_day
 from issuetrail.plans.sync import Refresh
-from issuetrail.schemas import conform_schema
+from issuetrail.schemas import CHANGES, ISSUES, conform_schema
 from issuetrail.sources.scratch import materialize
-from issuetrail.sources.tables import Table
-from issuetrail.sources.warehouse import high_water_mark
 
 
 def journals_missed_by_cursor(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,29 +50,36 @@ def journals_missed_by_cursor(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def warehouse_drift(refresh: Refresh) -> DataFrame:
-    """The issues and journals, up to the cursors, that are not stored as a fresh load would.
+    """The ids that each table stores differently from a fresh load, as far as it has been loaded.
 
     The `problem` is 'missing' if the cursor skipped the id, 'obsolete' if the source no longer
-    gives it, and 'different' otherwise, for instance after a user or project was renamed.
+    gives it, and 'different' otherwise, for instance after a rename or a back-dated journal.
     """
-    tracker, warehouse, options = refresh.tracker, refresh.warehouse, refresh.options
-    issues = publish_issues(tracker, refresh.pending_issues(0), keep_nulls=options.keep_nulls)
+    tracker, warehouse, keep_nulls = refresh.tracker, refresh.warehouse, refresh.options.keep_nulls
+    issues = publish_issues(tracker, refresh.pending_issues(0), keep_nulls=keep_nulls)
+    issues = materialize(conform_schema(issues, ISSUES))
     changes = publish_changes(tracker, refresh.pending_journals(0))
-    return _drift("issues", warehouse.issues, issues).union(
-        _drift("changes", warehouse.changes, changes)
-    )
+    changes = materialize(conform_schema(changes, CHANGES))
+    last_issue_id, last_change_id = warehouse.cursors()
+    fresh = {
+        "issues": issues.where(F.col("id") <= last_issue_id),
+        "changes": changes.where(F.col("id") <= last_change_id),
+    }
+    if last_day := warehouse.last_snapshot_day():
+        fresh["issuesbyday"] = issues_by_day(issues, changes, None, last_day, keep_nulls)
+    stored = warehouse.read()
+    return reduce(DataFrame.union, [_drift(name, stored[name], fresh[name]) for name in fresh])
 
 
 def drift_of_schedule(
     spark: SparkSession,
     source: str,
-    as_of: date = defaults.AS_OF,
-    earlier_runs: Sequence[date] = defaults.EARLIER_RUNS,
+    as_of: date | None = None,
+    earlier_runs: Sequence[date] | None = None,
 ) -> DataFrame:
-    """The `warehouse_drift` that loading on these days would leave, from a dry run of the loads."""
+    """The `warehouse_drift` that refreshes on the earlier days and today leave, by a dry run."""
     refresh = prepare_refresh(spark, source, None, as_of)
-    for day in earlier_runs:
-        refresh.with_options(as_of=day, arrived_before=day, max_days=0).run()
+    run_schedule(refresh, earlier_runs)
     return warehouse_drift(refresh)
 
 
@@ -97,14 +103,11 @@ def redaction_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _drift(name: str, table: Table, published: DataFrame) -> DataFrame:
+def _drift(name: str, stored: DataFrame, fresh: DataFrame) -> DataFrame:
     def digests(rows: DataFrame, side: str) -> DataFrame:
         return rows.select("id", digest(*rows.columns).alias(side))
 
-    fresh = conform_schema(published, table.schema).where(F.col("id") <= high_water_mark(table))
-    both = digests(table.read(), "stored").unionByName(
-        digests(fresh, "fresh"), allowMissingColumns=True
-    )
+    both = digests(stored, "stored").unionByName(digests(fresh, "fresh"), allowMissingColumns=True)
     compared = both.groupBy("id").agg(
         F.count("stored").alias("n_stored"),
         F.count("fresh").alias("n_fresh"),

@@ -3,16 +3,18 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, repeat
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuetrail.schemas import TRACKER_TABLES, conform_schema
+from issuetrail.functions.text import total_text_bytes
+from issuetrail.operators.paging import Bin, IdRanks
+from issuetrail.schemas import TRACKER_TABLES, column_types, conform_schema
 from issuetrail.sources.tracker import Tracker, table_path
 
-HISTOGRAM_BINS = 256
+EVERY_ROW, NO_ROW = "1 = 1", "1 = 0"
 
 
 @dataclass(frozen=True)
@@ -20,13 +22,15 @@ class Database:
     """A JDBC connection, and how hard to pull on it.
 
     `options` are passed to Spark's JDBC source, for instance `user` and `password`. Neither they
-    nor the URL are shown when the object is printed.
+    nor the URL are shown when the object is printed. A failed task reads at most
+    `max_rows_per_connection` again; a table of more such ranges than connections is read in turns.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 16
     min_rows_per_connection: int = 10_000
+    max_rows_per_connection: int = 5_000_000
 
     def read(
         self, spark: SparkSession, table: str, predicates: list[str] | None = None
@@ -36,58 +40,96 @@ class Database:
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
 
-def extract_tables(
-    spark: SparkSession, database: Database, folder: str, cursors: tuple[int, int] | None = None
-) -> Tracker:
-    """Land the nine tables as Parquet in a new folder, which jobs can then use as their source.
-
-    Given a warehouse's `cursors` (last issue id, last change id), only what its next refresh
-    needs is landed: the new issues with their whole log, and the new journals.
+class RemoteTable:
+    """A tracker table in a database. `table["id"]` spells a column for use in SQL conditions."""
+
+    def __init__(self, spark: SparkSession, database: Database, name: str):
+        self.spark, self.database, self.name = spark, database, name
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
+        columns = database.read(spark, name).columns
+        self._quoted = {column.lower(): dialect.quoteIdentifier(column) for column in columns}
+
+    def __contains__(self, column: str) -> bool:
+        return column in self._quoted
+
+    def __getitem__(self, column: str) -> str:
+        return f"{self.name}.{self._quoted[column]}"
+
+    def aggregate(self, expression: str, condition: str = EVERY_ROW) -> DataFrame:
+        """One `value` that the database computes from some rows."""
+        query = f"(SELECT {expression} AS v FROM {self.name} WHERE {condition}) computed"
+        return self.database.read(self.spark, query).toDF("value")
+
+    def ranks(self, condition: str, joined: str = "") -> IdRanks:
+        """The ranks of the ids of some rows, from histograms that the database computes."""
+
+        def bins(bin_no: str, within: str) -> list[Bin]:
+            rows = f"{self.name} {joined} WHERE ({condition}) AND {within}"
+            ids = f"SELECT {self['id']} AS k, {bin_no} AS bin_no FROM {rows}"
+            totals = f"SELECT MIN(k) AS low_k, MAX(k) AS high_k, COUNT(*) AS n FROM ({ids}) ids"
+            found = self.database.read(self.spark, f"({totals} GROUP BY bin_no) bins").collect()
+            return [(int(low), int(high), int(n)) for low, high, n in found]
+
+        def histogram(low: int, high: int, width: int) -> list[Bin]:
+            key = self["id"]
+            return bins(f"FLOOR(({key} - ({low})) / {width})", f"{key} BETWEEN {low} AND {high}")
+
+        return IdRanks(next(iter(bins("0", EVERY_ROW)), (1, 0, 0)), histogram)
+
+    def turns(
+        self, condition: str = EVERY_ROW, instead: Mapping[str, str | None] | None = None
+    ) -> Iterator[DataFrame]:
+        """Some rows under the declared schema, in parts that keep to the connection limit.
+
+        `instead` gives the SQL to select in place of a column, or None to leave it null. Tasks read
+        id ranges of about equally many rows; Spark's own are equally wide, which leaves one task
+        with nearly everything when ids have large gaps. The outermost ranges are open-ended.
+        """
+        limits, schema = self.database, TRACKER_TABLES[self.name]
+        present = [name for name, _ in column_types(schema) if name in self]
+        selected = {n: sql for n in present if (sql := (instead or {}).get(n, self[n]))}
+        columns = ", ".join(f"{sql} AS {self._quoted[name]}" for name, sql in selected.items())
+        query = f"(SELECT {columns} FROM {self.name} WHERE {condition}) chosen"
+
+        def id_range(after: int | None, last: int | None) -> str:
+            ends = [(op, at) for op, at in ((">", after), ("<=", last)) if at is not None]
+            return " AND ".join(f"{self._quoted['id']} {op} {at}" for op, at in ends) or EVERY_ROW
+
+        ranks = self.ranks(condition)
+        size = max(ceil(ranks.n_rows / limits.max_connections), limits.min_rows_per_connection)
+        cuts = list(ranks.page_ends(repeat(min(size, limits.max_rows_per_connection))))[:-1]
+        ranges = [id_range(*ends) for ends in pairwise([None, *cuts, None])]
+        for first in range(0, len(ranges), limits.max_connections):
+            rows = limits.read(self.spark, query, ranges[first : first + limits.max_connections])
+            yield conform_schema(rows.toDF(*selected), schema)
+
+    def land(
+        self,
+        folder: str,
+        condition: str = EVERY_ROW,
+        instead: Mapping[str, str | None] | None = None,
+    ) -> None:
+        """Store `turns` one after the other as a new table of the extract in `folder`."""
+        for number, rows in enumerate(self.turns(condition, instead)):
+            rows.write.parquet(table_path(folder, self.name), "append" if number else "error")
+
+
+def extract_tables(spark: SparkSession, database: Database, folder: str) -> Tracker:
+    """Land the nine tables whole as Parquet in a new folder, which jobs can use as their source.
 
     The tracker stays in use meanwhile, so the order matters. Each table is read after those that
     rely on it: the log then holds every change that an issue's state reflects, every journal has
     its details, and every id has its name.
     """
-    landed = Tracker(spark, folder)
-
-    def land(table: str, **above: int) -> None:
-        rows = jdbc_scan(spark, database, table, above if cursors else None)
-        rows.write.parquet(table_path(folder, table))
-
-    last_issue_id, last_change_id = cursors or (0, 0)
-    land("issues", id=last_issue_id)
-    land("journals", id=last_change_id, journalized_id=last_issue_id)
-    below_landed = F.least(F.min("id") - 1, F.lit(last_change_id))
-    land("journal_details", journal_id=landed.journals.agg(below_landed).first()[0])
     for table in TRACKER_TABLES:
-        if table not in ("issues", "journals", "journal_details"):
-            land(table)
-    return landed
-
-
-def jdbc_scan(
-    spark: SparkSession, database: Database, table: str, above: Mapping[str, int] | None = None
-) -> DataFrame:
-    """Read a tracker table under its declared schema, in id ranges of about equally many rows.
+        RemoteTable(spark, database, table).land(folder)
+    return Tracker(spark, folder)
 
-    With `above`, only rows in which one of those columns exceeds its value are read.
 
-    Spark's own ranges are equally wide, which leaves one task with nearly everything when the ids
-    have large gaps. The outermost ranges are open-ended, so every row falls into exactly one.
-    """
-    dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
-    columns = database.read(spark, table).columns
-    quoted = {name.lower(): dialect.quoteIdentifier(name) for name in columns}
-    limits = [f"{quoted[name]} > {int(value)}" for name, value in (above or {}).items()]
-    wanted, key = " OR ".join(limits) or "1 = 1", quoted["id"]
-
-    def id_range(low: int | None, high: int | None) -> str:
-        bounds = [f"{key} {op} {at}" for op, at in ((">=", low), ("<", high)) if at is not None]
-        return " AND ".join([f"({wanted})", *bounds])
-
-    cuts = _even_cuts(spark, database, f"{table} WHERE ({wanted})", key)
-    rows = database.read(spark, table, [id_range(*ends) for ends in pairwise([None, *cuts, None])])
-    return conform_schema(rows.toDF(*quoted), TRACKER_TABLES[table])
+def jdbc_scan(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """Read a tracker table under its declared schema, over no more connections than allowed."""
+    turns = RemoteTable(spark, database, table).turns()
+    return reduce(DataFrame.union, turns).coalesce(database.max_connections)
 
 
 def extract_summary(tracker: Tracker) -> DataFrame:
@@ -96,42 +138,12 @@ def extract_summary(tracker: Tracker) -> DataFrame:
     def summary(table: str) -> DataFrame:
         rows = tracker.table(table)
         n_nulls = sum(F.col(name).isNull().cast("bigint") for name in rows.columns)
-        texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-        text_bytes = sum(F.zeroifnull(F.octet_length(name)).cast("bigint") for name in texts)
         return rows.agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.max("id").alias("max_id"),
             F.zeroifnull(F.sum(n_nulls)).alias("n_nulls"),
-            F.zeroifnull(F.sum(text_bytes)).alias("text_bytes"),
+            total_text_bytes(rows),
         )
 
     return reduce(DataFrame.union, map(summary, TRACKER_TABLES))
-
-
-def _even_cuts(spark: SparkSession, database: Database, selection: str, key: str) -> list[int]:
-    """The ids at which to split `<table> WHERE <condition>`, from histograms by the database."""
-
-    def histogram(bin_no: str, narrowed: str = "") -> list[tuple[int, int, int]]:
-        ids = f"SELECT {key} AS k, {bin_no} AS bin_no FROM {selection} {narrowed}"
-        bins = f"SELECT MIN(k) AS low_k, MAX(k) AS high_k, COUNT(*) AS n FROM ({ids}) ids"
-        found = database.read(spark, f"({bins} GROUP BY bin_no) bins").collect()
-        return sorted((int(low), int(high), int(n)) for low, high, n in found)
-
-    whole = histogram("0")
-    n_rows = sum(n for _, _, n in whole)
-    per_range = max(database.min_rows_per_connection, ceil(n_rows / database.max_connections))
-
-    def refined(bins: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-        for low, high, n in bins:
-            if n <= per_range or low == high:
-                yield low, n
-            else:
-                bin_no = f"FLOOR(({key} - ({low})) / {(high - low) // HISTOGRAM_BINS + 1})"
-                yield from refined(histogram(bin_no, f"AND {key} BETWEEN {low} AND {high}"))
-
-    starts, n_before = {}, 0
-    for low, n in refined(whole):
-        starts.setdefault(n_before // per_range, low)
-        n_before += n
-    return list(starts.values())[1:]

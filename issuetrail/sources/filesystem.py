@@ -1,21 +1,26 @@
 """The few folder operations that the DataFrame API lacks, on any store that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store. It need not exist yet."""
+    """A folder on a local disk, HDFS or an object store. It need not exist yet.
+
+    Entries are named by their paths below it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = spark._jvm
+        self._to_path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        """Whether anything is at this path."""
-        return self._store.exists(self._path)
+    def exists(self, name: str = "") -> bool:
+        """Whether anything is at this path, or at an entry below it."""
+        return self._store.exists(self._at(name))
 
     def create(self) -> None:
         """Create the folder and its parents, unless they exist."""
@@ -28,20 +33,44 @@ class Folder:
         self.create()
         self._store.deleteOnExit(self._path)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file below this folder; fail if it exists."""
-        self._store.create(self._to_path(self._path, name), False).close()
+    def names(self, name: str = "") -> list[str]:
+        """The sorted entries of this folder or of one below it, less those that readers skip."""
+        if not self.exists(name):
+            return []
+        statuses = self._store.listStatus(self._at(name))
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # As the text "{a,b}", a listing of any length is fetched in one call.
+        listing = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rpartition("/")[0] if len(paths) else ""
+        entries = f",{listing[1:-1]}".split(f",{folder}/")[1:]
+        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
     def size_of(self, name: str) -> int:
-        """The bytes in a file or folder below this folder."""
-        return self._store.getContentSummary(self._to_path(self._path, name)).getLength()
-
-    def glob(self, pattern: str) -> list[tuple[str, ...]]:
-        """The entries that match a pattern, each as its path components below this folder."""
-        depth = pattern.count("/") + 1
-        absolute = self._to_path(f"{literal_path(self._path.toString())}/{pattern}")
-        found = self._store.globStatus(absolute) or []
-        return [tuple(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+        """The bytes in a file."""
+        return self._store.getFileStatus(self._at(name)).getLen()
+
+    def move(self, source: str, destination: str) -> None:
+        """Rename an entry to an unused name. If it has been moved already, nothing happens."""
+        if not self.exists(source):
+            return
+        if self.exists(destination) and self.exists(source):
+            raise FileExistsError(self._at(destination).toString())
+        self._store.mkdirs(self._at(destination).getParent())
+        if not self._store.rename(self._at(source), self._at(destination)) and self.exists(source):
+            raise OSError(f"cannot move {self._at(source).toString()}")
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small file."""
+        with closing(self._store.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file; fail if it exists."""
+        with closing(self._store.create(self._at(name), False)) as stream:
+            stream.write(text.encode())
+
+    def _at(self, name: str):
+        return self._to_path(self._path, name) if name else self._path
 
 
 def literal_path(path: str) -> str:

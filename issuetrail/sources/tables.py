@@ -1,42 +1,34 @@
-"""Parquet tables whose writes are all or nothing.
+"""Ordinary Parquet tables, written so that a stopped job never leaves half its rows in them.
 
-Loads resume from what a table holds, so half a write must never be seen. Every write therefore
-goes to a folder of its own, `write=<n>`, and counts only once an empty marker file is put there.
-This needs neither renames nor deletes, so it is as safe on an object store as on HDFS, and a
-DataFrame read before a write stays valid after it. A table takes one writer at a time.
+A table's folder holds its current rows and nothing else, so any tool can read it. Spark writes to a
+work folder beside it, and the finished files are moved in. Files that they replace are moved out
+to the work folder and kept there. The moves are noted first, and whoever opens the table next
+completes them if the job dies among them. A table takes one writer at a time.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+import json
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
-from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from issuetrail.schemas import conform_schema
 from issuetrail.sources.filesystem import Folder, literal_path
+from issuetrail.sources.scratch import cached
 
-_MARKER = "_COMMITTED"
-_APPEND = "append"
-_REPLACE = "replace"
-
-# A merged table is rewritten once the batches on top of it reach this share of its size, or this
-# number.
-MAX_UNFOLDED_SHARE = 0.2
-MAX_UNFOLDED_BATCHES = 500
+_READ_ALL_FOLDERS = "OPTIONS (recursiveFileLookup 'true')"
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
-class _Write(NamedTuple):
-    folder: str
-    mode: str
-    tag: str
-
+class Table:
+    """A folder of Parquet files, with a schema to which rows are bound by name.
 
-class _StoredRows(ABC):
-    """What all tables share: a folder of writes, and a schema to which rows are bound by name."""
+    A write may bear a `tag`. It is skipped if one with that tag has finished, which makes a retried
+    stream batch count once.
+    """
 
     partition_columns: tuple[str, ...] = ()
 
@@ -44,170 +36,234 @@ class _StoredRows(ABC):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._folder = Folder(spark, self.path)
+        parent, slash, self._name = self.path.rpartition("/")
+        self._home = parent + slash or "./"
+        self._folder = Folder(spark, self._home)
+        self._work = f"_work/{self._name}"
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._folder.exists()
+        return self._folder.exists(self._name)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        self._folder.create()
-
-    def has_write(self, tag: str) -> bool:
-        """Whether a write with this tag has finished.
+        Folder(self.spark, self.path).create()
+
+    def register(self, name: str) -> None:
+        """Make these very files a table of Spark's catalog, which every write keeps current."""
+        self.create()
+        partitions = ", ".join(self.partition_columns)
+        layout = f"PARTITIONED BY ({partitions})" if partitions else _READ_ALL_FOLDERS
+        statement = f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet {layout}"
+        self.spark.sql(f"{statement} LOCATION {{path}}", path=self.path)
+        if not self._folder.exists(f"{self._work}/names/{name}"):
+            self._folder.write_text(f"{self._work}/names/{name}", "")
+        self._tell_catalog()
+
+    def is_empty(self) -> bool:
+        """Whether nothing is stored, found without reading any data."""
+        return not self._entries()
+
+    def files(self) -> list[str]:
+        """The data files, as paths below the table's folder."""
+        return self._files_in(self._entries())
 
-        A tagged write is skipped if so, which makes a retried stream batch count once.
-        """
-        return bool(tag) and any(write.tag == tag for write in self._writes())
-
-    @abstractmethod
-    def unused_folders(self) -> list[str]:
-        """The folders that were never committed or have been replaced.
-
-        Nothing is deleted here. A retention job may remove these while nothing uses the table,
-        provided that no stream was stopped in the middle of a batch.
-        """
-
-    def _started(self) -> list[str]:
-        return sorted(name for (name,) in self._folder.glob("write=*"))
-
-    def _writes(self) -> list[_Write]:
-        markers = sorted(self._folder.glob(f"write=*/{_MARKER}.*"))
-        return [_Write(folder, *marker.split(".", 2)[1:]) for folder, marker in markers]
+    def read(self) -> DataFrame:
+        """The rows stored right now. The result holds until one of its files is replaced."""
+        return self.read_parts([] if self.is_empty() else [""])
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows in some files or partitions."""
+        if not parts:
             return conform_schema(self.spark.range(0).limit(0).drop("id"), self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
+        paths = [literal_path(f"{self.path}/{part}") for part in parts]
         return conform_schema(reader.parquet(*paths), self.schema)
 
-    def _save(self, rows: DataFrame, mode: str, tag: str = "") -> None:
-        if self.has_write(tag):
-            return
-        numbers = [int(name.removeprefix("write=")) for name in self._started()]
-        folder = f"write={max(numbers, default=0) + 1:09d}"
-        writer = conform_schema(rows, self.schema).write.partitionBy(*self.partition_columns)
-        writer.parquet(f"{self.path}/{folder}")
-        self._commit(_Write(folder, mode, tag or "untagged"))
-
-    def _commit(self, write: _Write) -> None:
-        self._folder.touch(f"{write.folder}/{_MARKER}.{write.mode}.{write.tag}")
-
-
-class Table(_StoredRows):
-    """A table that is appended to or replaced as a whole."""
+    def files_with(self, keys: DataFrame) -> list[str]:
+        """The files with a row that agrees with one of `keys` in all of that table's columns."""
+        if self.is_empty():
+            return []
+        key, path = F.struct(*keys.columns).alias("key"), F.col("_metadata.file_path")
+        stored = self.spark.read.schema(self.schema).parquet(literal_path(self.path))
+        places = stored.select(key, F.substring_index(path, "/", -2).alias("file")).distinct()
+        found = places.join(keys.select(key).distinct(), "key", "left_semi").select("file")
+        return sorted(file.removeprefix(f"{self._name}/") for (file,) in found.distinct().collect())
 
-    def read(self) -> DataFrame:
-        """The rows stored right now."""
-        return self._scan(self._current_folders())
-
-    def highest(self, column: str, at_least: int) -> int:
-        """The highest value of an integer column, or `at_least` if none is above that.
-
-        It is usually in the last write, which is therefore read first. Of the other files only
-        the footers are then needed to see that they hold nothing higher.
-        """
-        folders = self._current_folders()
-        for some in filter(None, (folders[-1:], folders[:-1])):
-            higher = self._scan(some).where(F.col(column) > at_least)
-            at_least = higher.agg(F.coalesce(F.max(column), F.lit(at_least))).first()[0]
-        return at_least
+    def has_write(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
+        self._finish_moves()
+        return bool(tag) and self._folder.exists(f"{self._work}/finished/{tag}")
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows."""
-        self._save(rows, _APPEND, tag)
+        self.rewrite([], rows, tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make these the table's only rows. They may be derived from the table itself."""
-        self._save(rows, _REPLACE, tag)
+        self.rewrite(self.files(), rows, tag)
 
-    def is_new(self) -> bool:
-        """Whether no write has finished yet."""
-        return not self._writes()
+    def rewrite(self, files: Collection[str], rows: DataFrame, tag: str = "") -> None:
+        """Put rows in the place of some files, and leave all others alone."""
+        if not self.has_write(tag):
+            self._commit(*self._stage(rows), files, tag)
 
     def unused_folders(self) -> list[str]:
-        unused = set(self._started()).difference(self._current_folders())
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+        """Where replaced files and abandoned writes lie.
+
+        Nothing is deleted here. A retention job may remove these while nothing writes the table.
+        """
+        folders = [f"{self._work}/{kind}" for kind in ("replaced", "staged")]
+        return [self._home + folder for folder in folders if self._folder.names(folder)]
+
+    def _entries(self) -> list[str]:
+        self._finish_moves()
+        return self._folder.names(self._name)
+
+    def _files_in(self, entries: Iterable[str]) -> list[str]:
+        files = []
+        for entry in entries:
+            below = self._folder.names(f"{self._name}/{entry}") if "=" in entry else None
+            files += [entry] if below is None else [f"{entry}/{name}" for name in below]
+        return files
+
+    def _stage(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
+        """Write rows aside. Returns the write's name, and the entry that each part is to become."""
+        write = uuid4().hex
+        folder = f"{self._work}/staged/{write}/rows"
+        writer = conform_schema(rows, self.schema).write.partitionBy(*self.partition_columns)
+        writer.parquet(self._home + folder)
+        return write, {f"rows/{name}": name for name in self._folder.names(folder)}
+
+    def _commit(
+        self, write: str, parts: dict[str, str], replaced: Collection[str], tag: str = ""
+    ) -> None:
+        staged, entries = f"{self._work}/staged/{write}", set(self._entries())
+        arriving = {}
+        for part, entry in parts.items():
+            names = self._folder.names(f"{staged}/{part}") if entry in entries else []
+            arriving |= {f"{part}/{name}": f"{entry}/{name}" for name in names} or {part: entry}
+        emptied = self._emptied(set(replaced)).difference(parts.values())
+        moves = {"name": tag or write, "out": [*replaced, *sorted(emptied)], "in": arriving}
+        self._folder.write_text(f"{staged}/moves.json", json.dumps(moves))
+        self._folder.move(staged, f"{self._work}/moving")
+        self._finish_moves()
+
+    def _emptied(self, replaced: set[str]) -> set[str]:
+        partitions = {file.rpartition("/")[0] for file in replaced} - {""}
+        return {each for each in partitions if replaced.issuperset(self._files_in([each]))}
+
+    def _finish_moves(self) -> None:
+        moving = f"{self._work}/moving"
+        if not self._folder.exists(moving):
+            return
+        moves = json.loads(self._folder.read_text(f"{moving}/moves.json"))
+        for entry in moves["out"]:
+            kept_as = f"{self._work}/replaced/{moves['name']}/{entry.replace('/', '.')}"
+            self._folder.move(f"{self._name}/{entry}", kept_as)
+        for part, entry in moves["in"].items():
+            self._folder.move(f"{moving}/{part}", f"{self._name}/{entry}")
+        self._tell_catalog()
+        self._folder.move(moving, f"{self._work}/finished/{moves['name']}")
+
+    def _tell_catalog(self) -> None:
+        catalog = self.spark.catalog
+        for name in filter(catalog.tableExists, self._folder.names(f"{self._work}/names")):
+            if self.partition_columns:
+                self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+            catalog.refreshTable(name)
+
+
+class LoadedTable(Table):
+    """A table that grows by its `id`. Each write is a partition, named for its highest id.
+
+    A load thus appears in a single rename, and the partitions tell how far loading has come.
+    """
 
-    def _current_folders(self) -> list[str]:
-        folders = []
-        for write in self._writes():
-            if write.mode == _REPLACE:
-                folders.clear()
-            folders.append(write.folder)
-        return folders
+    PARTITION = "through_id"
+
+    def loads(self) -> dict[int, str]:
+        """The partitions in order, by the highest id that each was written with."""
+        return dict(sorted((int(entry.partition("=")[2]), entry) for entry in self._entries()))
+
+    def files_through(self, last_id: int) -> list[str]:
+        """The data files of the loads that end at or before an id."""
+        return self._files_in(entry for end, entry in self.loads().items() if end <= last_id)
+
+    def compact(self, target_bytes: int) -> None:
+        """Merge small files, in id order, until no two together fit into `target_bytes`."""
+        while groups := self._small_groups(target_bytes):
+            files = [file for group in groups for file in group]
+            merged = self.read_parts(files).repartitionByRange(len(groups), "id")
+            self.rewrite(files, merged.sortWithinPartitions("id"))
+
+    def _small_groups(self, target_bytes: int) -> list[list[str]]:
+        sizes = {file: self._folder.size_of(f"{self._name}/{file}") for file in self.files()}
+        groups, room = [], 0
+        for file in sorted(sizes, key=sizes.get):
+            if sizes[file] > room:
+                groups.append([])
+                room = target_bytes
+            groups[-1].append(file)
+            room -= sizes[file]
+        return [group for group in groups if len(group) > 1]
+
+    def _stage(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
+        written = Observation()
+        write, _ = super()._stage(rows.observe(written, F.max("id").alias("last_id")))
+        last_id = written.get["last_id"]
+        return write, {} if last_id is None else {"rows": f"{self.PARTITION}={last_id}"}
+
+    def _emptied(self, replaced: set[str]) -> set[str]:
+        # The last partition stays even if it is empty, so that purged ids are not loaded again.
+        return super()._emptied(replaced).difference(list(self.loads().values())[-1:])
 
 
 class MergedTable(Table):
     """A table into which batches are upserted.
 
-    `combine` reduces stored and new rows together to the rows that stand, key by key. Combining
-    after every batch must give the same as combining once after all of them.
-
-    Rewriting a large table for every small batch would cost far more than the batch. So batches
-    are stored on top and combined on reading, and folded in once they amount to a fair share of
-    the table. In total only a few times the merged rows are ever written.
+    `combine` reduces stored and new rows together to those that stand, for each value of the column
+    `key` separately, and leaves its own result as it is. Files hold ranges of the key, and a merge
+    rewrites only the files that have one of the batch's keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Combine):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Combine, key: str = "id"
+    ):
         super().__init__(spark, path, schema)
         self._combine = combine
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows that stand: all, or those that match the columns of `keys`."""
-        folders = self._current_folders()
-        rows = self._scan(folders)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return conform_schema(self._combine(rows) if len(folders) > 1 else rows, self.schema)
+        self._key = key
 
     def merge(self, rows: DataFrame, tag: str = "") -> None:
         """Upsert a batch."""
-        if self.is_new():
-            self.replace(self._combine(conform_schema(rows, self.schema)), tag)
+        if self.has_write(tag):
             return
-        self.append(rows, tag)
-        folded, *unfolded = map(self._folder.size_of, self._current_folders())
-        if sum(unfolded) > folded * MAX_UNFOLDED_SHARE or len(unfolded) > MAX_UNFOLDED_BATCHES:
-            self.replace(self.read())
+        with cached(conform_schema(rows, self.schema)) as batch:
+            files = self.files_with(batch.select(self._key))
+            merged = self._combine(self.read_parts(files).union(batch))
+            self.rewrite(files, merged.orderBy(self._key), tag)
 
 
-class DailyTable(_StoredRows):
-    """A table whose days, by its `date` column, are read and replaced one by one."""
+class DailyTable(Table):
+    """A table whose days, by its `date` column, are read and replaced one by one.
+
+    New days appear whole and in ascending order, so there is never a gap before the last one.
+    """
 
     partition_columns = ("date",)
 
     def days(self) -> list[date]:
         """The stored days in order, found without reading any data."""
-        return sorted(self._day_folders())
+        return [date.fromisoformat(entry.partition("=")[2]) for entry in self._entries()]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows stored right now, for all days or for the given ones."""
-        folders = self._day_folders()
-        wanted = folders.keys() if days is None else folders.keys() & set(days)
-        return self._scan([folders[day] for day in sorted(wanted)])
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make these the only rows of the days that they fall on; leave other days alone."""
-        self._save(rows, _REPLACE)
-
-    def unused_folders(self) -> list[str]:
-        current = set(self._day_folders().values())
-        in_use = {folder.partition("/")[0] for folder in current}
-        days = {f"{write}/{day}" for write, day in self._written_days() if write in in_use}
-        unused = set(self._started()) - in_use | days - current
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
-
-    def _written_days(self) -> list[tuple[str, ...]]:
-        return sorted(self._folder.glob("write=*/date=*"))
-
-    def _day_folders(self) -> dict[date, str]:
-        """The folder of each day in the newest finished write that has it."""
-        finished = {write.folder for write in self._writes()}
-        return {
-            date.fromisoformat(day.removeprefix("date=")): f"{write}/{day}"
-            for write, day in self._written_days()
-            if write in finished
-        }
+        if days is None:
+            return super().read()
+        return self.read_parts([f"date={day}" for day in self.days() if day in days])
+
+    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Make these the only rows of the days that they fall on and of `days`; keep all others."""
+        write, parts = self._stage(rows)
+        affected = {*parts.values(), *(f"date={day}" for day in days)}
+        self._commit(write, parts, self._files_in(affected.intersection(self._entries())))

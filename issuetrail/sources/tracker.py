@@ -53,6 +53,18 @@ class Tracker:
             details=self.details.where(F.col("id").between(first_id, last_id)),
         )
 
+    def with_details_of(self, journals: DataFrame) -> Self:
+        """This tracker with only the `details` of some journals, however far apart their ids."""
+        first_id, last_id = journals.agg(F.min("id"), F.max("id")).first()
+        near = self.details.where(F.col("id").between(F.lit(first_id), F.lit(last_id)))
+        return self._with(details=near.join(journals.select("id"), "id", "left_semi"))
+
+    def with_tables(self, **tables: DataFrame) -> Self:
+        """This extract with other rows in place of some of its tables."""
+        altered = self.reopened()
+        altered._tables.update(self._tables, **tables)
+        return altered
+
     def with_issues(self, first_id: int, last_id: int) -> Self:
         """This tracker with `issues` and `journals` cut down to a range of issue ids."""
         return self._with(
@@ -62,7 +74,7 @@ class Tracker:
 
     def require_tables(self) -> None:
         """Raise unless all nine tables are there."""
-        present = {name for (name,) in Folder(self.spark, self.folder).glob("*.parquet")}
+        present = Folder(self.spark, self.folder).names()
         if missing := [name for name in TRACKER_TABLES if f"{name}.parquet" not in present]:
             raise FileNotFoundError(f"{self.folder} lacks the tables {', '.join(missing)}")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from issuetrail.functions.dates import ONE_DAY, day_of
 from issuetrail.schemas import CHANGES, ISSUES, SNAPSHOT
-from issuetrail.sources.tables import DailyTable, Table
+from issuetrail.sources.tables import DailyTable, LoadedTable, Table
 
 
 @dataclass(frozen=True)
@@ -18,11 +18,11 @@ class Warehouse:
     There is no separate record of progress: where a load resumes follows from the rows stored.
     """
 
-    issues: Table
-    changes: Table
+    issues: LoadedTable
+    changes: LoadedTable
     snapshot: DailyTable
 
-    def tables(self) -> dict[str, Table | DailyTable]:
+    def tables(self) -> dict[str, Table]:
         """The tables under their stored names."""
         return {"issues": self.issues, "changes": self.changes, "issuesbyday": self.snapshot}
 
@@ -53,8 +53,8 @@ class Warehouse:
 def warehouse_at(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse that is or will be in a folder. Tables that are absent read as empty."""
     return Warehouse(
-        issues=Table(spark, f"{folder}/issues", ISSUES),
-        changes=Table(spark, f"{folder}/changes", CHANGES),
+        issues=LoadedTable(spark, f"{folder}/issues", ISSUES),
+        changes=LoadedTable(spark, f"{folder}/changes", CHANGES),
         snapshot=DailyTable(spark, f"{folder}/issuesbyday", SNAPSHOT),
     )
 
@@ -75,6 +75,6 @@ def create_tables(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def high_water_mark(table: Table) -> int:
-    """The id after which the next load of a table starts: its highest, or 0 if it is empty."""
-    return table.highest("id", at_least=0)
+def high_water_mark(table: LoadedTable) -> int:
+    """The id after which the next load starts: the highest ever stored, or 0. No data is read."""
+    return max([0, *table.loads()])

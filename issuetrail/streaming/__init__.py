@@ -1,6 +1,6 @@
 """Tables that Structured Streaming keeps up to date.
 
 Journals can be dated months before they arrive, and none may be dropped. No watermark could then
-ever release anything from Spark's state store, so these jobs keep their state in Parquet tables,
-to which a micro-batch adds only its own, already aggregated rows; see `MergedTable`.
+ever release anything from Spark's state store, so running totals are kept in Parquet tables, of
+which a micro-batch rewrites only the files that it affects; see `MergedTable`.
 """

@@ -10,7 +10,7 @@ from issuetrail.functions.text import has_text
 from issuetrail.operators.skew import balanced_join
 from issuetrail.sources.tables import MergedTable
 from issuetrail.sources.tracker import Tracker, issue_journals
-from issuetrail.streaming.live_table import LiveTable, replay_into
+from issuetrail.streaming.live_table import LiveTable, journal_feed, replay_into
 
 ACTIVITY_WINDOWS = """
     window_start timestamp_ntz, project_id bigint, n_journals bigint, n_comments bigint"""
@@ -35,7 +35,9 @@ class LiveActivityWindows(LiveTable):
         super().__init__(tracker.spark, folder)
         self._tracker = tracker
         self._window = F.window("created_on", length, slide)
-        self._counts = MergedTable(self.spark, f"{self.folder}/windows", ACTIVITY_WINDOWS, _add_up)
+        self._counts = MergedTable(
+            self.spark, f"{self.folder}/windows", ACTIVITY_WINDOWS, _add_up, key="window_start"
+        )
 
     def prepare(self, journals: DataFrame) -> DataFrame:
         return _edits(journals, "issue_id")
@@ -64,7 +66,9 @@ class LiveSessions(LiveTable):
     ):
         super().__init__(spark, folder)
         self._gap = gap
-        self._sessions = MergedTable(spark, f"{self.folder}/sessions", SESSIONS, self._join_close)
+        self._sessions = MergedTable(
+            spark, f"{self.folder}/sessions", SESSIONS, self._join_close, key="user_id"
+        )
 
     def prepare(self, journals: DataFrame) -> DataFrame:
         return _edits(journals, "user_id")
@@ -97,13 +101,12 @@ def stream_activity_windows(
     """Stream an extract's journals into `LiveActivityWindows`; return the counts."""
     tracker = Tracker(spark, source)
     live = LiveActivityWindows(tracker, target)
-    return replay_into(live, (tracker.table("journals"), "arrived_on"))
+    return replay_into(live, journal_feed(tracker))
 
 
 def stream_user_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream an extract's journals into `LiveSessions`; return the sessions."""
-    journals = Tracker(spark, source).table("journals")
-    return replay_into(LiveSessions(spark, target), (journals, "arrived_on"))
+    return replay_into(LiveSessions(spark, target), journal_feed(Tracker(spark, source)))
 
 
 def _edits(journals: DataFrame, key: str) -> DataFrame:

@@ -8,23 +8,17 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.exchange.inbound import received_changes
 from issuetrail.operators.change_log import redact_fields
-from issuetrail.operators.paging import id_range, incremental_filter
-from issuetrail.operators.skew import balanced_join
+from issuetrail.operators.paging import incremental_filter
 from issuetrail.plans.exports import publish_changes
-from issuetrail.schemas import CHANGES, conform_schema
-from issuetrail.sources.dumps import read_dump
-from issuetrail.sources.scratch import cached
-from issuetrail.sources.tables import Table
-from issuetrail.sources.tracker import ISSUE_JOURNAL, Tracker, issue_journals, keyed_by_journal
-from issuetrail.streaming.live_table import LiveTable, replay_into
+from issuetrail.schemas import CHANGES
+from issuetrail.sources.dumps import POSITION, read_dump
+from issuetrail.sources.tables import LoadedTable
+from issuetrail.sources.tracker import Tracker, issue_journals, keyed_by_journal
+from issuetrail.streaming.live_table import Feed, LiveTable, journal_feed, replay_into
 
 MATCHED_DETAILS = """
     detail_id bigint, id bigint, issue_id bigint, user_id bigint, property string, prop_key string,
     value string, old_value string, created_on timestamp_ntz"""
-_SEEN_JOURNALS = """
-    id bigint, issue_id bigint, user_id bigint, created_on timestamp_ntz, is_about_issue boolean"""
-_WAITING_DETAILS = """
-    id bigint, detail_id bigint, property string, prop_key string, value string, old_value string"""
 
 
 class LiveChanges(LiveTable):
@@ -37,7 +31,7 @@ class LiveChanges(LiveTable):
         super().__init__(tracker.spark, folder)
         self._tracker = tracker
         self._as_of = as_of
-        self._changes = Table(self.spark, f"{self.folder}/changes", CHANGES)
+        self._changes = LoadedTable(self.spark, f"{self.folder}/changes", CHANGES)
 
     def prepare(self, journals: DataFrame) -> DataFrame:
         due = incremental_filter(issue_journals(journals), 0, self._as_of)
@@ -45,7 +39,7 @@ class LiveChanges(LiveTable):
         return due.withColumn("notes", F.when(F.col("notes") == "", ""))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        tracker = self._tracker.reopened().with_log(*id_range(batch))
+        tracker = self._tracker.reopened().with_details_of(batch)
         self._changes.append(publish_changes(tracker, batch), tag)
 
     def read(self) -> DataFrame:
@@ -55,35 +49,22 @@ class LiveChanges(LiveTable):
 class LiveDetailMatches(LiveTable):
     """Details joined to their journals, fed by streams of `journals` and `journal_details`.
 
-    Either may come first, by any length of time. Journals are remembered without their notes.
-    A detail is kept, already masked, only until its journal has come.
+    Either may come first, by any length of time, so the join has no watermark. Its state holds no
+    prose: notes are dropped and details masked before they reach it.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self._matches = Table(spark, f"{self.folder}/matches", MATCHED_DETAILS)
-        self._waiting = Table(spark, f"{self.folder}/waiting-details", _WAITING_DETAILS)
-        self._seen = Table(spark, f"{self.folder}/seen-journals", _SEEN_JOURNALS)
+        self._matches = LoadedTable(spark, f"{self.folder}/matches", MATCHED_DETAILS)
 
     def prepare(self, journals: DataFrame, details: DataFrame) -> DataFrame:
-        headers = journals.withColumnRenamed("journalized_id", "issue_id").withColumn(
-            "is_about_issue", F.col("journalized_type") == ISSUE_JOURNAL
-        )
-        return conform_schema(headers, _SEEN_JOURNALS).unionByName(
-            redact_fields(keyed_by_journal(details)), allowMissingColumns=True
-        )
+        headers = issue_journals(journals).select("id", "issue_id", "user_id", "created_on")
+        return redact_fields(keyed_by_journal(details)).join(headers, "id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        new_journals = conform_schema(batch.where("detail_id IS NULL"), _SEEN_JOURNALS)
-        new_details = conform_schema(batch.where("detail_id IS NOT NULL"), _WAITING_DETAILS)
-        could_match = F.col("id").between(*id_range(new_details))
-        journals = self._seen.read().where(could_match).union(new_journals)
-        details = self._waiting.read().union(new_details)
-        # No write depends on one before it, so a retry finds its inputs as they were.
-        with cached(balanced_join(details, journals, "id", spread_by="detail_id")) as paired:
-            self._matches.append(paired.where("is_about_issue"), tag)
-            self._waiting.replace(paired.where("is_about_issue IS NULL"), tag)
-        self._seen.append(new_journals, tag)
+        # The join stores its state only as its output is read, even if that was written before.
+        batch.count()
+        self._matches.append(batch, tag)
 
     def read(self) -> DataFrame:
         return self._matches.read()
@@ -107,12 +88,12 @@ class LiveChangeDump(LiveTable):
 
 
 def stream_changes(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = defaults.AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Stream an extract's journals into `LiveChanges`; return the stored log."""
     tracker = Tracker(spark, source)
-    live = LiveChanges(tracker, target, as_of)
-    return replay_into(live, (tracker.table("journals"), "arrived_on"))
+    live = LiveChanges(tracker, target, defaults.run_day(as_of))
+    return replay_into(live, journal_feed(tracker))
 
 
 def stream_change_log_join(
@@ -120,11 +101,11 @@ def stream_change_log_join(
 ) -> DataFrame:
     """Stream an extract's journals and details into `LiveDetailMatches`; return the matches."""
     tracker = Tracker(spark, source)
-    feeds = (tracker.table("journals"), "arrived_on"), (tracker.table("journal_details"), "id")
-    return replay_into(LiveDetailMatches(spark, target), *feeds)
+    details = Feed(redact_fields(tracker.table("journal_details")), "id")
+    return replay_into(LiveDetailMatches(spark, target), journal_feed(tracker), details)
 
 
 def stream_change_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream a change dump into `LiveChangeDump`; return the lines that stand."""
     lines = read_dump(spark, source, "change_dump")
-    return replay_into(LiveChangeDump(spark, target), (lines, "written_on"))
+    return replay_into(LiveChangeDump(spark, target), Feed(lines, "written_on", POSITION))

@@ -1,17 +1,21 @@
 """What all streaming jobs share: reading an inbox, applying batches once, and replaying history."""
 
 from abc import ABC, abstractmethod
-from typing import Any
+from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from issuetrail.sources.filesystem import literal_path
+from issuetrail.functions.text import has_text
+from issuetrail.operators.change_log import NOTES_MASK
+from issuetrail.sources.filesystem import Folder, literal_path
 from issuetrail.sources.scratch import cached, scratch_path
+from issuetrail.sources.tracker import Tracker
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
+MAX_BYTES_PER_BATCH = 16 * 2**30
 
 
 class LiveTable(ABC):
@@ -19,7 +23,7 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self.spark = spark
-        self.folder = folder or scratch_path(spark, "stream")
+        self.folder = (folder or scratch_path(spark, "stream")).rstrip("/")
 
     def load_static_rows(self) -> None:
         """Take in what does not come by stream, such as new issues. Called at every start."""
@@ -64,24 +68,69 @@ def read_inbox(
     return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
-def replay_into(
-    table: LiveTable, *feeds: tuple[DataFrame, str], n_deliveries: int = 3
-) -> DataFrame:
-    """Bring a new live table up to date from stored rows, and return its result.
+class Feed(NamedTuple):
+    """Stored rows to stream, the column that gives their order of arrival, and their key."""
+
+    rows: DataFrame
+    arrival: str
+    key: tuple[str, ...] = ("id",)
+
+
+def journal_feed(tracker: Tracker) -> Feed:
+    """A tracker's journals. Of their notes, all that is left is whether there are any."""
+    notes = F.when(has_text(F.col("notes")), NOTES_MASK).otherwise(F.col("notes"))
+    return Feed(tracker.table("journals").withColumn("notes", notes), "arrived_on")
+
+
+def replay_into(table: LiveTable, *feeds: Feed, n_deliveries: int = 3) -> DataFrame:
+    """Bring a live table up to date from stored rows, and return its result.
 
-    A feed is a table and the column that gives its order of arrival. It is put into an inbox in
-    `n_deliveries` parts. After each part the stream starts from its saved progress, catches up
-    and stops, just as it would on a schedule.
+    The rows that it has not been given before are cut into `n_deliveries` and put, one delivery at
+    a time, into an inbox beside the table's folder. After each the stream starts from its saved
+    progress, catches up and stops, just as it would on a schedule. A replay that was stopped can
+    simply be called again.
     """
-    parts = [_delivery_no(rows, arrival, n_deliveries) for rows, arrival in feeds]
-    for delivery in range(n_deliveries):
-        streams = []
-        for index, (rows, _) in enumerate(feeds):
-            inbox = f"{table.folder}/inbox-{index}"
-            rows.where(parts[index] == delivery).write.parquet(f"{inbox}/delivery-{delivery}")
-            streams.append(read_inbox(table.spark, inbox, rows.schema))
-        table.follow(*streams).awaitTermination()
-    return table.read()
+    inboxes = [_Inbox(f"{table.folder}.inbox/{i}", feed) for i, feed in enumerate(feeds)]
+    for inbox in inboxes:
+        inbox.take_new_rows(n_deliveries)
+    while True:
+        n_waiting = sum(inbox.deliver_next() for inbox in inboxes)
+        table.follow(*[inbox.stream() for inbox in inboxes]).awaitTermination()
+        if not n_waiting:
+            return table.read()
+
+
+class _Inbox:
+    """The deliveries of one feed: those that are `waiting` and those that have `arrived`."""
+
+    def __init__(self, path: str, feed: Feed):
+        self._spark, self._path, self._feed = feed.rows.sparkSession, path, feed
+        self._folder = Folder(self._spark, path)
+
+    def take_new_rows(self, n_deliveries: int) -> None:
+        rows, name = self._feed.rows, uuid4().hex
+        if self._folder.exists("rows"):
+            reader = self._spark.read.schema(rows.schema)
+            known = reader.parquet(literal_path(f"{self._path}/rows"), recursiveFileLookup=True)
+            rows = rows.join(known, list(self._feed.key), "left_anti")
+        numbered = rows.withColumn("delivery", _delivery_no(rows, self._feed.arrival, n_deliveries))
+        numbered.write.partitionBy("delivery").parquet(f"{self._path}/staged/{name}")
+        self._folder.move(f"staged/{name}", f"rows/waiting/{name}")
+        Folder(self._spark, f"{self._path}/rows/arrived").create()
+
+    def deliver_next(self) -> int:
+        """Let the next delivery arrive, if there is one, and tell how many still wait."""
+        waiting = [
+            f"{name}/{delivery}"
+            for name in self._folder.names("rows/waiting")
+            for delivery in self._folder.names(f"rows/waiting/{name}")
+        ]
+        for delivery in waiting[:1]:
+            self._folder.move(f"rows/waiting/{delivery}", f"rows/arrived/{uuid4().hex}")
+        return len(waiting[1:])
+
+    def stream(self) -> DataFrame:
+        return read_inbox(self._spark, f"{self._path}/rows/arrived", self._feed.rows.schema)
 
 
 def _delivery_no(rows: DataFrame, arrival: str, n_deliveries: int) -> Column:

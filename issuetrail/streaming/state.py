@@ -24,7 +24,7 @@ from issuetrail.plans.snapshot import snapshot_rows
 from issuetrail.sources.scratch import cached
 from issuetrail.sources.tables import MergedTable, Table
 from issuetrail.sources.tracker import Tracker, issue_journals
-from issuetrail.streaming.live_table import LiveTable, replay_into
+from issuetrail.streaming.live_table import LiveTable, journal_feed, replay_into
 
 STATUS_BOARD = "status string, n_issues bigint, n_changed bigint"
 _LATEST_STATUS = "id bigint, latest struct<id: bigint, detail_id: bigint, status: string>"
@@ -58,7 +58,7 @@ class LiveSnapshot(LiveTable):
         return issue_journals(journals).where("id > 0").select("id", "issue_id", "created_on")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        tracker = self._tracker.reopened().with_log(*id_range(batch))
+        tracker = self._tracker.reopened().with_details_of(batch)
         changes = publish_attribute_changes(tracker, batch, TRACKED)
         self._spans.merge(change_events(changes), tag)
 
@@ -97,7 +97,7 @@ class LiveStatusBoard(LiveTable):
         return issue_journals(journals).select("id", "issue_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        tracker = self._tracker.reopened().with_log(*id_range(batch))
+        tracker = self._tracker.reopened().with_details_of(batch)
         details = tracker.details.where(logged_under(BUILT_IN_FIELD, [STATUS.source_key]))
         named = resolve_values(details, dimensions(tracker, [STATUS]), ["value"])
         changes = detail_log(batch, named, keys_like=details).select(
@@ -105,7 +105,7 @@ class LiveStatusBoard(LiveTable):
             F.struct(*LOG_ORDER, F.col("value").alias("status")).alias("latest"),
         )
         with cached(_latest(changes)) as offered:
-            stored = self._issues.read(offered.select("id")).toDF("id", "former")
+            stored = self._issues.read().toDF("id", "former")
             moved = offered.join(stored, "id").where(F.col("latest") > F.col("former"))
             out_and_in = moved.selectExpr("stack(2, former, -1, latest, 1) AS (latest, sign)")
             # The board goes first, because a retry needs the former statuses to work it out.
@@ -123,18 +123,18 @@ class LiveStatusBoard(LiveTable):
 
 
 def stream_issues_by_day(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = defaults.AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Stream an extract's journals into a `LiveSnapshot`; return its rows."""
     tracker = Tracker(spark, source)
-    live = LiveSnapshot(tracker, target, as_of)
-    return replay_into(live, (tracker.table("journals"), "arrived_on"))
+    live = LiveSnapshot(tracker, target, defaults.run_day(as_of))
+    return replay_into(live, journal_feed(tracker))
 
 
 def stream_status_board(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream an extract's journals into a `LiveStatusBoard`; return the final counts."""
     tracker = Tracker(spark, source)
-    return replay_into(LiveStatusBoard(tracker, target), (tracker.table("journals"), "arrived_on"))
+    return replay_into(LiveStatusBoard(tracker, target), journal_feed(tracker))
 
 
 def _latest(rows: DataFrame) -> DataFrame:

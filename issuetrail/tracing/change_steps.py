@@ -19,7 +19,7 @@ from issuetrail.operators.change_log import (
 from issuetrail.operators.names import display_name, log_dimensions, resolve_values
 from issuetrail.operators.paging import incremental_filter, page
 from issuetrail.plans.history import Source, open_history
-from issuetrail.plans.sync import SMALL_RUN_LIMITS
+from issuetrail.plans.options import SMALL_RUN_LIMITS
 
 
 def pending_journals(spark: SparkSession, source: Source, last_id: int = 0) -> DataFrame:

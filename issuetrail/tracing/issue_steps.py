@@ -14,26 +14,29 @@ from issuetrail.operators.rewind import first_nonempty_old_value, first_old_valu
 from issuetrail.operators.spans import issue_days
 from issuetrail.plans.exports import exportable_issues, rewind_issues
 from issuetrail.plans.history import Source, open_history
+from issuetrail.plans.options import SMALL_RUN_LIMITS
 from issuetrail.plans.snapshot import issues_by_day
-from issuetrail.plans.sync import SMALL_RUN_LIMITS
 
 
 def listed_projects(
-    spark: SparkSession, source: Source, identifiers: str = defaults.INCLUDED_PROJECTS
+    spark: SparkSession, source: Source, identifiers: str | None = None
 ) -> DataFrame:
     """The projects that a comma-separated list names, before their subtrees are added."""
     projects = open_history(spark, source).tracker.table("projects")
-    return projects.where(project_lookup(Scope(identifiers).identifiers()))
+    scope = Scope(defaults.setting("included_projects", identifiers))
+    return projects.where(project_lookup(scope.identifiers()))
 
 
 def issues_in_scope(
     spark: SparkSession,
     source: Source,
-    include: str = defaults.INCLUDED_PROJECTS,
-    exclude: str = defaults.EXCLUDED_PROJECTS,
+    include: str | None = None,
+    exclude: str | None = None,
 ) -> DataFrame:
     """The issues that a refresh with these project lists would take, with their current project."""
     history = open_history(spark, source)
+    include = defaults.setting("included_projects", include)
+    exclude = defaults.setting("excluded_projects", exclude)
     projects = project_scope(history.tracker.table("projects"), Scope(include, exclude))
     issues = exportable_issues(history.tracker, history.as_of, projects=projects)
     return issues.select("id", "project_id", "created_on")

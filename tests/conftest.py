@@ -5,25 +5,34 @@ from pathlib import Path
 
 import pytest
 
+from issuetrail import defaults
 from issuetrail.session import build_session
 from issuetrail.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.extracts import write_extract
+from tests.support.sample import SAMPLE
 from tests.support.settings import NO_BROADCAST, session_settings
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.buffer.pageSize": "1m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny jobs, for which the optimising compiler does not pay.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
     # Generated code that does not compile should fail a test and not just slow a job down.
     "spark.sql.codegen.fallback": "false",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
 }
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_defaults():
+    """Let jobs that are given no day or project lists take those of the sample."""
+    defaults.configure(SAMPLE)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[*]", TEST_SETTINGS)
@@ -43,6 +52,8 @@ def no_broadcast(spark):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample extracts, one per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample extracts")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

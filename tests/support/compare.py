@@ -1,9 +1,13 @@
 """Compare Spark results with each other and with SQL run by DuckDB."""
 
+from pathlib import Path
+
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tests.support.extracts import SCHEMAS
 
@@ -25,6 +29,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(v is not None, v) for v in row if type(v) is not float])
 
 
+def plain_rows(table) -> DataFrame:
+    """A stored table as a reader finds it that knows nothing but its folder and its columns."""
+    rows = table.spark.read.schema(table.schema).parquet(table.path)
+    return rows.select(StructType.fromDDL(table.schema).names)
+
+
+def everything_below(folder: str | Path) -> str:
+    """The contents of every file in or below a folder, hidden ones too, with Parquet decoded."""
+    files = [path for path in Path(folder).rglob("*") if path.is_file()]
+    tables = [pq.ParquetFile(path).read() for path in files if path.suffix == ".parquet"]
+    return str([table.to_pydict() for table in tables] + [path.read_bytes() for path in files])
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Require the same columns, types and rows; doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(folder, sql)

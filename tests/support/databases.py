@@ -1,6 +1,7 @@
 """Embedded in-memory databases, which need no server and open no port."""
 
 import os
+from contextlib import closing
 from uuid import uuid4
 
 from issuetrail.schemas import TRACKER_TABLES
@@ -18,4 +19,7 @@ def database_of(spark, extract: str) -> str:
     url = empty_database(spark)
     for table in TRACKER_TABLES:
         Tracker(spark, extract).table(table).write.jdbc(url, table)
+        key = "journal_id" if table == "journal_details" else "id"
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+            connection.createStatement().execute(f'CREATE INDEX of_{table} ON {table} ("{key}")')
     return url

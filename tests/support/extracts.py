@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 
 from issuetrail.schemas import DUMP_LINES, TRACKER_TABLES
 
-SCHEMAS = {**TRACKER_TABLES, "change_dump": DUMP_LINES, "issue_dump": DUMP_LINES}
+LATER_COPIES = {f"{name}_later": TRACKER_TABLES[name] for name in ("journals", "users", "projects")}
+SCHEMAS = {**TRACKER_TABLES, **LATER_COPIES, "change_dump": DUMP_LINES, "issue_dump": DUMP_LINES}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

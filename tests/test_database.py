@@ -1,20 +1,29 @@
 """Reading a tracker from a relational database, and handing the warehouse over to one."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from issuetrail import defaults
 from issuetrail.plans.catalog import copy_to_catalog
 from issuetrail.plans.exports import export_changes, export_issues
-from issuetrail.plans.sync import SyncOptions, open_refresh, sync
+from issuetrail.plans.options import SyncOptions
+from issuetrail.plans.sync import open_refresh, sync
 from issuetrail.schemas import TRACKER_TABLES
-from issuetrail.sources.database import Database, extract_summary, extract_tables, jdbc_scan
+from issuetrail.sources.database import (
+    Database,
+    RemoteTable,
+    extract_summary,
+    extract_tables,
+    jdbc_scan,
+)
 from issuetrail.sources.tracker import Tracker
-from tests.support.compare import rows_of
+from tests.support.awkward import PRIVATE_TEXT
+from tests.support.compare import everything_below, rows_of
 from tests.support.databases import database_of, empty_database
 from tests.support.extracts import write_extract
+from tests.support.sample import SAMPLE
 from tests.support.story import AS_OF, story_tables
 
 JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
@@ -38,12 +47,35 @@ def test_a_database_is_extracted_unchanged_over_even_connections(spark, awkward,
 def test_a_refresh_takes_from_a_database_only_what_it_needs(spark, awkward, database, target):
     earlier = date(2024, 4, 10)
     sync(spark, awkward, target, SyncOptions(earlier, max_days=0, arrived_before=earlier))
-    refresh = open_refresh(spark, database, target, SyncOptions(defaults.AS_OF, max_days=0))
+    refresh = open_refresh(spark, database, target, SyncOptions(SAMPLE.as_of, max_days=0))
     whole = Tracker(spark, awkward)
     assert refresh.tracker.journals.count() < whole.journals.count() / 2
     for stage, export in zip(refresh.run(), (export_issues, export_changes)):
         added = refresh.warehouse.read()[stage.name].where(F.col("id") > stage.started_at)
-        assert rows_of(added) == rows_of(export(whole, defaults.AS_OF, stage.started_at)) != []
+        assert rows_of(added) == rows_of(export(whole, SAMPLE.as_of, stage.started_at)) != []
+
+
+@pytest.mark.parametrize("scope", [("platform", "platform-legacy"), ("", "storefront")])
+def test_a_capped_refresh_lands_its_pages_without_prose(spark, awkward, database, tmp_path, scope):
+    options = SyncOptions(SAMPLE.as_of, *scope, max_issues=5, max_changes=400, chunk_size=250)
+    remote = open_refresh(spark, database, f"{tmp_path}/remote", options)
+    local = open_refresh(spark, awkward, f"{tmp_path}/local", options)
+    assert remote.run() == local.run()
+    stored = remote.warehouse.read()
+    for name, rows in local.warehouse.read().items():
+        assert rows_of(stored[name]) == rows_of(rows)
+
+    assert remote.tracker.issues.count() == 5
+    for_rewinding = remote.tracker.journals.join(stored["changes"], "id", "left_anti")
+    assert for_rewinding.select("issue_id").subtract(stored["issues"].select("id")).isEmpty()
+    assert PRIVATE_TEXT not in everything_below(remote.tracker.folder)
+
+
+def test_a_large_table_is_read_in_turns_of_bounded_ranges(spark, database):
+    journals = RemoteTable(spark, replace(database, max_rows_per_connection=300), "journals")
+    turns = [rows_of(rows.groupBy(F.spark_partition_id()).count()) for rows in journals.turns()]
+    assert list(map(len, turns)) == [5, 3]
+    assert max(n for turn in turns for _, n in turn) == 300
 
 
 def test_columns_are_bound_by_name_in_any_case_and_absent_ones_are_null(spark):

@@ -1,9 +1,12 @@
 """Every job whose result can be stated exactly returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from issuetrail.definitions import definition
 from issuetrail.exchange import inbound, outbound
+from issuetrail.exchange.warehouse import sync_from_dumps
 from issuetrail.networks import links, projects
 from issuetrail.plans import catalog, latest_state, loads, repairs, snapshot
 from issuetrail.quality import loads as load_checks
@@ -14,9 +17,19 @@ from issuetrail.streaming import changes as live_changes
 from issuetrail.streaming import state as live_state
 from issuetrail.tracing import change_steps, issue_steps
 from tests.support.compare import assert_matches_sql, run_sql
-from tests.support.settings import DAYLIGHT_SAVING_ZONE, session_settings
+from tests.support.settings import DAYLIGHT_SAVING_ZONE, NO_BROADCAST, session_settings
+
+JOBS_AT_ONCE = 6
 
+STAND_INS = {
+    sync_from_dumps: {
+        "published_issues": "merged_issue_lines",
+        "published_changes": "dumped_changes",
+    }
+}
 DEFINED_BY = {
+    catalog.maintain_sql_tables: "totals_by_phase",
+    sync_from_dumps: "daily_snapshot",
     loads.load_issues: "published_issues",
     loads.load_changes: "published_changes",
     loads.full_refresh: "warehouse_summary",
@@ -129,6 +142,8 @@ SALTING_JOBS = [
 
 # These steer by values that they fetch, such as cursors and stop tests, which empty tables lack.
 STEERING_JOBS = [
+    catalog.maintain_sql_tables,
+    sync_from_dumps,
     loads.capped_refreshes,
     loads.scoped_refresh,
     loads.backfill_changes,
@@ -154,24 +169,55 @@ def each_of(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
+def check_together(request, spark, source, settings):
+    """Check the jobs of all selected tests that use a fixture side by side, to save time."""
+
+    def check(job):
+        sql = definition(DEFINED_BY[job], **STAND_INS.get(job, {}))
+        assert_matches_sql(job(spark, source), source, sql)
+        return run_sql(source, sql).num_rows
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    jobs = [test.callspec.params["job"] for test in tests]
+    with session_settings(spark, settings), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {job: pool.submit(check, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, awkward):
+    return check_together(request, spark, awkward, DAYLIGHT_SAVING_ZONE)
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(request, spark, awkward):
+    return check_together(request, spark, awkward, NO_BROADCAST)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty):
+    return check_together(request, spark, empty, {})
+
+
+@pytest.fixture(scope="module")
+def on_the_sample(request, spark, sample):
+    return check_together(request, spark, sample, {})
+
+
 @each_of(DEFINED_BY)
-def test_on_odd_rows_in_another_time_zone(spark, awkward, job):
-    sql = definition(DEFINED_BY[job])
-    assert run_sql(awkward, sql).num_rows > 0
-    with session_settings(spark, DAYLIGHT_SAVING_ZONE):
-        assert_matches_sql(job(spark, awkward), awkward, sql)
+def test_on_odd_rows_in_another_time_zone(on_odd_rows, job):
+    assert on_odd_rows[job].result() > 0
 
 
 @each_of(SALTING_JOBS)
-def test_when_nothing_fits_a_broadcast(spark, awkward, no_broadcast, job):
-    assert_matches_sql(job(spark, awkward), awkward, definition(DEFINED_BY[job]))
+def test_when_nothing_fits_a_broadcast(without_broadcasts, job):
+    assert without_broadcasts[job].result() > 0
 
 
 @each_of(STEERING_JOBS)
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), empty, definition(DEFINED_BY[job]))
+def test_on_empty_tables(on_empty_tables, job):
+    on_empty_tables[job].result()
 
 
 @each_of(WAREHOUSE_JOBS)
-def test_on_the_sample(spark, sample, job):
-    assert_matches_sql(job(spark, sample), sample, definition(DEFINED_BY[job]))
+def test_on_the_sample(on_the_sample, job):
+    assert on_the_sample[job].result() > 0

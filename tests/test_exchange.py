@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from issuetrail import defaults
 from issuetrail.definitions import definition
 from issuetrail.exchange import inbound, outbound
 from issuetrail.plans.exports import export_changes
@@ -17,6 +16,7 @@ from issuetrail.sources.text_files import text_safe_export, text_safe_import
 from issuetrail.sources.tracker import Tracker
 from tests.support.awkward import ODD_TEXTS
 from tests.support.compare import assert_matches_sql, rows_of, run_sql
+from tests.support.sample import SAMPLE
 from tests.support.settings import session_settings
 
 
@@ -60,7 +60,7 @@ def test_dumped_changes_load_back(spark, awkward, target):
         "created_on": F.left(F.col("created_on").cast("string"), F.lit(19)).cast("timestamp_ntz"),
         "user": F.nullif("user", F.lit("NULL")),
     }
-    changes = export_changes(Tracker(spark, awkward), defaults.AS_OF).withColumns(lossy)
+    changes = export_changes(Tracker(spark, awkward), SAMPLE.as_of).withColumns(lossy)
     assert rows_of(parsed.select(*CHANGE_LAYOUT)) == rows_of(changes.select(*CHANGE_LAYOUT))
     assert parsed.where("(reason <=> 'bad_id') != (issue_id IS NULL)").isEmpty()
 
@@ -72,6 +72,14 @@ def test_every_position_is_either_loaded_or_quarantined(spark, awkward):
     assert rows_of(loaded.union(set_aside)) == rows_of(positions)
 
 
+def test_two_dumps_add_up(spark, awkward, tmp_path, target):
+    lines = read_dump(spark, awkward, "change_dump")
+    for name, part in (("first", "line_no < 12"), ("second", "line_no > 6")):
+        lines.where(part).write.parquet(f"{tmp_path}/{name}/change_dump.parquet")
+        loaded = inbound.load_change_dump(spark, f"{tmp_path}/{name}", target)
+    assert_matches_sql(loaded, awkward, definition("valid_change_lines"))
+
+
 @pytest.mark.parametrize(
     "table, open_table, defined_by",
     [

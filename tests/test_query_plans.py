@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from issuetrail import defaults
 from issuetrail.plans.exports import export_changes, export_issues
 from issuetrail.plans.snapshot import build_snapshot, issues_by_day
 from issuetrail.reports import activity, backlog
 from issuetrail.sources.scratch import materialize
 from issuetrail.sources.tracker import Tracker
+from tests.support.sample import SAMPLE
 from tests.support.settings import session_settings
 
 
@@ -36,13 +36,13 @@ def scans_of(plan, table):
 
 
 def test_a_cursor_reaches_the_scans_of_journals_and_details(tracker, plan_of):
-    plan = plan_of(export_changes(tracker, defaults.AS_OF, last_id=12345))
+    plan = plan_of(export_changes(tracker, SAMPLE.as_of, last_id=12345))
     for table, key in (("journals", "id"), ("journal_details", "journal_id")):
         assert all(f"GreaterThan({key},12345)" in scan for scan in scans_of(plan, table))
 
 
 def test_issues_are_exported_from_one_pass_over_the_log_without_reading_prose(tracker, plan_of):
-    plan = plan_of(export_issues(tracker, defaults.AS_OF))
+    plan = plan_of(export_issues(tracker, SAMPLE.as_of))
     assert len(scans_of(plan, "journals")) == len(scans_of(plan, "journal_details")) == 1
     assert not re.search("notes|subject|description", plan)
 
@@ -55,16 +55,16 @@ def test_a_report_reads_only_the_attributes_that_it_needs(spark, sample, plan_of
 
 
 def test_the_snapshot_takes_two_shuffles_one_window_and_no_join(tracker, plan_of):
-    issues = materialize(export_issues(tracker, defaults.AS_OF))
-    changes = materialize(export_changes(tracker, defaults.AS_OF))
-    plan = plan_of(issues_by_day(issues, changes, None, defaults.AS_OF))
+    issues = materialize(export_issues(tracker, SAMPLE.as_of))
+    changes = materialize(export_changes(tracker, SAMPLE.as_of))
+    plan = plan_of(issues_by_day(issues, changes, None, SAMPLE.as_of))
     assert [plan.count(word) for word in ("Exchange ", "Window ", "Join")] == [2, 1, 0]
     assert plan.index("Generate explode") < plan.index("Exchange ")
 
 
 def test_nothing_is_broadcast_beyond_the_limit(tracker, no_broadcast, plan_of):
     for export in (export_issues, export_changes):
-        plan = plan_of(export(tracker, defaults.AS_OF))
+        plan = plan_of(export(tracker, SAMPLE.as_of))
         assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
@@ -73,5 +73,5 @@ def test_the_top_issues_are_limited_before_their_shuffle(spark, sample, plan_of)
 
 
 def test_one_snapshot_day_is_read_without_the_others(spark, sample, plan_of):
-    day = build_snapshot(spark, sample).where(F.col("date") == defaults.PREVIOUS_RUN)
+    day = build_snapshot(spark, sample).where(F.col("date") == SAMPLE.earlier_runs[-1])
     assert re.search(r"PartitionFilters: \[[^\]]*= 2024-04-01", plan_of(day))

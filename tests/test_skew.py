@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from issuetrail.attributes import ASSIGNEE
 from issuetrail.operators import paging
 from issuetrail.operators.ordering import carry_forward, collect_in_order, ordered_output
 from issuetrail.operators.percentiles import exact_percentiles
 from issuetrail.operators.skew import BLOCK, balanced_join, pieces_per_key, split_hot_keys
+from issuetrail.plans.exports import publish_issues
 from issuetrail.sources.scratch import materialize
+from issuetrail.sources.tracker import Tracker
 from tests.support.compare import rows_of
+from tests.support.extracts import write_extract
 from tests.support.settings import session_settings
+from tests.support.story import detail, issue, january, journal
 
 N_ROWS = 12_000
 EVERY_PARTITION = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -52,6 +57,21 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_tasks(spark, skewed, no_br
         assert largest_share(balanced_join(skewed, names, "key"), F.spark_partition_id()) < 0.2
 
 
+def test_an_assignee_who_is_hot_only_at_creation_is_spread(spark, tmp_path, no_broadcast):
+    ids = range(1, 4_001)
+    source = write_extract(
+        tmp_path,
+        issues=[issue(i, january(1), assigned_to_id=i) for i in ids],
+        users=[{"id": i, "login": f"user{i}"} for i in ids],
+        journals=[journal(i, i, january(2)) for i in ids[::2]],
+        journal_details=[detail(i, i, "assigned_to_id", "7", str(i)) for i in ids[::2]],
+    )
+    tracker = Tracker(spark, source)
+    with session_settings(spark, EVERY_PARTITION):
+        named = publish_issues(tracker, tracker.issues, [ASSIGNEE])
+        assert largest_share(named, F.spark_partition_id()) < 2 / 8
+
+
 def test_keys_are_cut_in_proportion_to_their_rows(spark):
     rows = spark.range(N_ROWS).selectExpr("IF(id < 4500, 0, greatest(id, 5600)) AS k")
     cut = rows.select("k", pieces_per_key(rows, "k").alias("n")).where("n > 1").distinct()
@@ -104,7 +124,7 @@ def test_percentiles_by_bands_are_exact(skewed):
     assert found == [pytest.approx(row) for row in rows_of(plain)]
 
 
-@pytest.mark.parametrize("limit", [1, 300, paging.MAX_TOP_K + 1, 7_000, 11_999, 12_000, 50_000])
+@pytest.mark.parametrize("limit", [1, 300, paging.HISTOGRAM_BINS + 1, 7_000, 11_999, 12_000, 50_000])
 def test_a_page_ends_at_the_id_of_that_rank(spark, limit):
     random = Random(0)
     ids = sorted([5_000] * 4_000 + [int(2 ** random.uniform(0, 62)) for _ in range(8_000)])

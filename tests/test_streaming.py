@@ -1,6 +1,6 @@
 """Live tables do not depend on arrival order, batch boundaries or failures."""
 
-import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import datetime, timedelta
 
@@ -8,37 +8,47 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from issuetrail import defaults
 from issuetrail.definitions import definition
 from issuetrail.schemas import TRACKER_TABLES
-from issuetrail.sources.filesystem import Folder
+from issuetrail.sources.tables import Table
 from issuetrail.sources.tracker import Tracker
+from issuetrail.streaming import activity, changes, state
 from issuetrail.streaming.activity import LiveActivityWindows, LiveSessions
-from issuetrail.streaming.changes import LiveChanges, LiveDetailMatches
+from issuetrail.streaming.changes import LiveChanges
 from issuetrail.streaming.live_table import read_inbox
 from issuetrail.streaming.state import LiveSnapshot, LiveStatusBoard
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.awkward import PRIVATE_TEXT
+from tests.support.compare import assert_matches_sql, everything_below, rows_of
 from tests.support.extracts import write_extract
+from tests.support.sample import SAMPLE
 from tests.support.story import journal, story_tables
 
 LIVE_TABLES = {
-    "published_changes": lambda tracker, folder: LiveChanges(tracker, folder, defaults.AS_OF),
-    "matched_details": lambda tracker, folder: LiveDetailMatches(tracker.spark, folder),
-    "daily_snapshot": lambda tracker, folder: LiveSnapshot(tracker, folder, defaults.AS_OF),
+    "published_changes": lambda tracker, folder: LiveChanges(tracker, folder, SAMPLE.as_of),
+    "daily_snapshot": lambda tracker, folder: LiveSnapshot(tracker, folder, SAMPLE.as_of),
     "status_board": LiveStatusBoard,
     "activity_windows": LiveActivityWindows,
     "user_sessions": lambda tracker, folder: LiveSessions(tracker.spark, folder),
 }
+JOBS = {
+    changes.stream_changes: "published_changes",
+    changes.stream_change_log_join: "matched_details",
+    changes.stream_change_dump: "standing_change_lines",
+    state.stream_issues_by_day: "daily_snapshot",
+    state.stream_status_board: "status_board",
+    activity.stream_activity_windows: "activity_windows",
+    activity.stream_user_sessions: "user_sessions",
+}
 
 
 def die_after_each_commit(monkeypatch):
-    commit = Folder.touch
+    commit = Table._commit
 
-    def commit_and_die(folder, name):
-        commit(folder, name)
+    def commit_and_die(table, *write):
+        commit(table, *write)
         raise OSError("made-up outage")
 
-    monkeypatch.setattr(Folder, "touch", commit_and_die)
+    monkeypatch.setattr(Table, "_commit", commit_and_die)
 
 
 def until_done(step, *arguments):
@@ -48,24 +58,54 @@ def until_done(step, *arguments):
     pytest.fail("retrying makes no progress")
 
 
-@pytest.mark.parametrize("unfolded_share", [0, math.inf], ids=["folded", "unfolded"])
 @pytest.mark.parametrize("defined_by", LIVE_TABLES)
 def test_shuffled_batches_that_die_after_every_write_count_once(
-    spark, awkward, target, monkeypatch, defined_by, unfolded_share
+    spark, awkward, target, monkeypatch, defined_by
 ):
-    monkeypatch.setattr("issuetrail.sources.tables.MAX_UNFOLDED_SHARE", unfolded_share)
     tracker = Tracker(spark, awkward)
     live = LIVE_TABLES[defined_by](tracker, target)
-    tables = ["journals", "journal_details"] if defined_by == "matched_details" else ["journals"]
     die_after_each_commit(monkeypatch)
     until_done(live.load_static_rows)
     for number in (1, 0):
         in_batch = F.pmod(F.xxhash64("id"), F.lit(2)) == number
-        batch = live.prepare(*[tracker.table(name).where(in_batch) for name in tables])
+        batch = live.prepare(tracker.table("journals").where(in_batch))
         until_done(live.apply, batch, f"batch-{number}")
     assert_matches_sql(live.read(), awkward, definition(defined_by))
 
 
+def test_jobs_that_die_with_input_pending_are_called_again_and_keep_no_prose(
+    spark, awkward, tmp_path, monkeypatch
+):
+    commit, doomed = Table._commit, {str(tmp_path / job.__name__) for job in JOBS}
+
+    def die_once_in_the_second_batch(table, write, parts, replaced, tag=""):
+        commit(table, write, parts, replaced, tag)
+        folder = table.path.rpartition("/")[0]
+        if tag == "batch-1" and folder in doomed:
+            doomed.remove(folder)
+            raise OSError("made-up outage")
+
+    def stop_and_resume(job):
+        target = str(tmp_path / job.__name__)
+        with pytest.raises(StreamingQueryException, match="outage"):
+            job(spark, awkward, target)
+        for _ in range(2):
+            assert_matches_sql(job(spark, awkward, target), awkward, definition(JOBS[job]))
+
+    monkeypatch.setattr(Table, "_commit", die_once_in_the_second_batch)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(stop_and_resume, JOBS))
+    assert PRIVATE_TEXT not in everything_below(tmp_path)
+
+
+def test_a_later_call_streams_the_rows_that_the_extract_has_gained(spark, tmp_path, target):
+    tables = story_tables()
+    for name, journals in (("first", tables["journals"][1:2]), ("second", tables["journals"])):
+        source = write_extract(tmp_path / name, **{**tables, "journals": journals})
+        matches = changes.stream_change_log_join(spark, source, target)
+    assert rows_of(matches.select("detail_id")) == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_a_failed_stream_resumes_in_bounded_batches(spark, awkward, tmp_path, monkeypatch):
     tracker, inbox = Tracker(spark, awkward), str(tmp_path / "inbox")
     tracker.table("journals").repartition(3, "id").write.parquet(inbox)
@@ -101,10 +141,10 @@ def test_a_running_stream_sees_details_that_were_added_after_its_start(spark, tm
 
 def test_a_live_snapshot_goes_on_with_new_days_and_new_issues(spark, awkward, target):
     tracker = Tracker(spark, awkward)
-    earlier = LiveSnapshot(tracker, target, defaults.EARLIER_RUNS[0])
+    earlier = LiveSnapshot(tracker, target, SAMPLE.earlier_runs[0])
     earlier.load_static_rows()
     earlier.apply(earlier.prepare(tracker.table("journals")), "batch-0")
-    later = LiveSnapshot(tracker, target, defaults.AS_OF)
+    later = LiveSnapshot(tracker, target, SAMPLE.as_of)
     later.load_static_rows()
     assert_matches_sql(later.read(), awkward, definition("daily_snapshot"))
 

@@ -1,7 +1,7 @@
 """The refresh: limits, cursors, restarts and repairs."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,16 +13,19 @@ from issuetrail.definitions import definition
 from issuetrail.plans import repairs
 from issuetrail.plans.catalog import copy_to_catalog
 from issuetrail.plans.history import History
-from issuetrail.plans.latest_state import LatestState
+from issuetrail.plans.latest_state import LatestState, upsert_latest_state
+from issuetrail.plans.loads import load_issues
+from issuetrail.plans.options import SyncOptions
 from issuetrail.plans.snapshot import build_snapshot
-from issuetrail.plans.sync import SyncOptions, open_refresh, sync
+from issuetrail.plans.sync import open_refresh, sync
 from issuetrail.quality.loads import warehouse_drift
 from issuetrail.reports import activity, backlog, flow
-from issuetrail.sources.filesystem import Folder
+from issuetrail.sources.tables import DailyTable, LoadedTable, Table
 from issuetrail.sources.tracker import Tracker
 from tests.support.awkward import PRIVATE_TEXT
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, everything_below, plain_rows, rows_of
 from tests.support.extracts import write_extract
+from tests.support.sample import SAMPLE
 from tests.support.story import AS_OF, detail, issue, january, journal, story_tables
 
 
@@ -43,7 +46,7 @@ def complete(spark, story, tmp_path_factory):
 def loaded(spark, awkward, tmp_path_factory):
     """A finished refresh of the awkward extract, for tests that only read."""
     folder = str(tmp_path_factory.mktemp("loaded"))
-    refresh = open_refresh(spark, awkward, folder, SyncOptions(defaults.AS_OF))
+    refresh = open_refresh(spark, awkward, folder, SyncOptions(SAMPLE.as_of))
     refresh.run()
     return refresh
 
@@ -54,7 +57,7 @@ def refresh(spark, story, target):
 
 
 def contents(refresh):
-    return {name: rows_of(rows) for name, rows in refresh.warehouse.read().items()}
+    return {name: rows_of(plain_rows(table)) for name, table in refresh.warehouse.tables().items()}
 
 
 def files_of(refresh):
@@ -119,15 +122,16 @@ def test_small_runs_add_up_to_one_large_run(refresh, complete):
 def test_a_run_that_dies_at_every_commit_in_turn_loses_and_repeats_nothing(
     refresh, complete, monkeypatch
 ):
-    commit, attempts = Folder.touch, []
+    commit, attempts = Table._commit, []
 
-    def fail_every_other(folder, name):
-        attempts.append(name)
+    def fail_every_other(table, *write):
+        attempts.append(table)
         if len(attempts) % 2:
             raise OSError("made-up outage")
-        commit(folder, name)
+        commit(table, *write)
 
-    monkeypatch.setattr(Folder, "touch", fail_every_other)
+    for kind in (LoadedTable, DailyTable):
+        monkeypatch.setattr(kind, "_commit", fail_every_other)
     for n_finished in range(3):
         with pytest.raises(OSError, match="made-up outage"):
             refresh.run()
@@ -165,7 +169,12 @@ def test_late_rows_revise_their_days_and_no_others(refresh, tmp_path):
         journals=[journal(9, 2, january(3, 12))],
         journal_details=[detail(9, 9, "status_id", "1", "2")],
     )
-    assert rows_of(warehouse_drift(late)) == [("changes", 9, "missing"), ("issues", 3, "missing")]
+    assert rows_of(warehouse_drift(late)) == [
+        ("changes", 9, "missing"),
+        ("issues", 3, "missing"),
+        ("issuesbyday", 2, "different"),
+        ("issuesbyday", 3, "missing"),
+    ]
 
     revised = repairs.absorb_late_rows(late).selectExpr("id", "day(date)", "status", "revision")
     assert rows_of(revised) == [
@@ -205,6 +214,69 @@ def test_purging_removes_the_orphans_and_nothing_else(refresh, complete, tmp_pat
     assert files_of(refresh) == files
 
 
+def test_a_purge_spares_other_files_and_outlasts_the_next_refresh(refresh, complete, tmp_path):
+    refresh.run()
+    sound_files = refresh.warehouse.changes.files()
+    refresh = with_more_rows(refresh, tmp_path / "source", journals=[journal(99, 404, january(5))])
+    refresh.run()
+    assert rows_of(repairs.purge_orphans(refresh.warehouse)) == [(404, 1, 1, 99)]
+    refresh.run()
+    assert (contents(refresh), refresh.warehouse.changes.files()) == (complete, sound_files)
+
+
+def test_a_backfill_leaves_the_snapshot_of_a_fresh_load(refresh, complete, tmp_path):
+    tables = {**story_tables(), "issues": story_tables()["issues"][1:]}
+    without_first = Tracker(refresh.tracker.spark, write_extract(tmp_path / "narrow", **tables))
+    replace(refresh, tracker=without_first).run()
+    repairs.backfill_issues(refresh)
+    assert contents(refresh) == complete
+
+
+def test_a_new_day_needs_no_old_change_file_and_still_goes_by_id(refresh, tmp_path):
+    def to_status(journal_id, issue_id, time, status):
+        edit = detail(journal_id, journal_id, "status_id", "1", status)
+        more["journals"].append(journal(journal_id, issue_id, time))
+        more["journal_details"].append(edit)
+
+    more = {"journals": [], "journal_details": []}
+    to_status(14, 2, january(5, 12), "5")
+    with_more_rows(refresh, tmp_path / "first", **more).run()
+    for file in refresh.warehouse.changes.files():
+        Path(refresh.warehouse.changes.path, file).write_text("damaged for the test")
+    to_status(15, 1, january(1, 12), "2")
+    with_more_rows(refresh, tmp_path / "second", **more).with_options(as_of=date(2024, 1, 7)).run()
+    last_days = refresh.warehouse.snapshot.read([date(2024, 1, 5), AS_OF])
+    assert rows_of(last_days.selectExpr("id", "day(date)", "status")) == [
+        (1, 5, "Closed"),
+        (1, 6, "Doing"),
+        (2, 5, "New"),
+        (2, 6, "Closed"),
+    ]
+
+
+def test_a_chunk_takes_no_more_jobs_when_the_backlog_is_longer(spark, awkward, target, monkeypatch):
+    refresh = open_refresh(spark, awkward, target, SyncOptions(chunk_size=500))
+    append, scheduler, n_jobs = LoadedTable.append, spark._jsc.sc().dagScheduler(), []
+
+    def counting(table, rows):
+        append(table, rows)
+        n_jobs.append(scheduler.numTotalJobs())
+
+    monkeypatch.setattr(LoadedTable, "append", counting)
+    refresh.load_changes()
+    per_chunk = [after - before for before, after in zip(n_jobs, n_jobs[1:])]
+    assert len(per_chunk) >= 3 and max(per_chunk) <= min(per_chunk) + 3
+
+
+def test_by_default_loads_run_up_to_today_and_need_no_arrival_times(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(defaults, "_current", defaults.Defaults())
+    tables = story_tables()
+    tables["issues"].append(issue(3, datetime(2025, 6, 1), arrived_on=None))
+    source = write_extract(tmp_path, **tables)
+    assert load_issues(spark, source).count() == 3
+    assert upsert_latest_state(spark, source, earlier_runs=[AS_OF]).count() == 3
+
+
 def test_only_identical_rows_are_collapsed_and_only_their_days_rewritten(refresh):
     refresh.run()
     table = refresh.warehouse.snapshot
@@ -231,11 +303,14 @@ def test_a_catalog_copy_takes_only_what_is_new(spark, refresh, complete, tmp_pat
         refresh.with_options(as_of=day).run()
         copies = copy_to_catalog(refresh.warehouse, "copied_story", "orc")
     assert {name: rows_of(rows) for name, rows in copies.items()} == complete
+    refresh.warehouse.changes.replace(refresh.warehouse.changes.read().where("id != 11"))
+    with pytest.raises(ValueError, match="no longer agrees"):
+        copy_to_catalog(refresh.warehouse, "copied_story", "orc")
 
 
 def test_no_prose_reaches_the_warehouse(loaded):
     assert PRIVATE_TEXT in str(rows_of(loaded.tracker.details))
-    assert PRIVATE_TEXT not in str(contents(loaded))
+    assert PRIVATE_TEXT not in everything_below(Path(loaded.warehouse.issues.path).parent)
 
 
 def test_snapshot_files_hold_the_highest_issue_first(loaded):
@@ -257,7 +332,7 @@ def test_the_stored_tables_can_be_queried_in_sql(spark, loaded, awkward):
     [backlog.overdue_by_day, backlog.stale_issues, flow.reopen_rates, activity.state_at_journal],
 )
 def test_reports_are_the_same_from_the_warehouse(spark, loaded, awkward, report):
-    result = report(spark, History(loaded.tracker, defaults.AS_OF, loaded.warehouse))
+    result = report(spark, History(loaded.tracker, SAMPLE.as_of, loaded.warehouse))
     assert not any("journal" in Path(path).name for path in result.inputFiles())
     assert_matches_sql(result, awkward, definition(report.__name__))
 

@@ -8,9 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from issuetrail.sources.filesystem import Folder
 from issuetrail.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from issuetrail.sources.tables import DailyTable, MergedTable, Table
-from tests.support.compare import rows_of
+from issuetrail.sources.tables import DailyTable, LoadedTable, MergedTable, Table
+from issuetrail.sources.warehouse import high_water_mark
+from tests.support.compare import plain_rows, rows_of
 
 SCHEMA = "id bigint, part int"
 DAILY_SCHEMA = "id bigint, date date"
@@ -46,12 +48,12 @@ def test_rows_are_bound_by_name(spark, target):
     assert rows_of(table.read()) == [(1, 2), (3, None)]
 
 
-def test_the_highest_value_is_found_in_whichever_write_it_is(spark, target):
-    table, found = Table(spark, target, SCHEMA), []
-    for first, end in ((-5, -1), (7, 10), (2, 4), (0, 0), (11, 12)):
+def test_the_cursor_is_found_in_whichever_load_it_is(spark, target):
+    table, found = LoadedTable(spark, target, SCHEMA), []
+    for first, end in ((-5, -1), (7, 10), (2, 4), (0, 0), (11, 12), (11, 12)):
         table.append(numbers(spark, first, end))
-        found.append(table.highest("id", at_least=0))
-    assert found == [0, 9, 9, 9, 11]
+        found.append(high_water_mark(table))
+    assert (found, plain_rows(table).count()) == ([0, 9, 9, 9, 11, 11], 11)
 
 
 def test_a_write_whose_task_fails_changes_nothing(spark, target):
@@ -63,13 +65,19 @@ def test_a_write_whose_task_fails_changes_nothing(spark, target):
     assert rows_of(table.read()) == [(0, 0), (1, 0), (2, 0)]
 
 
-def test_files_without_a_commit_are_invisible_and_reported(spark, target):
-    table = Table(spark, target, SCHEMA)
-    abandoned = f"{target}/write=000000001"
-    numbers(spark, 50, 60).write.parquet(abandoned)
-    table.append(numbers(spark, 0, 1))
-    assert rows_of(table.read()) == [(0, 0)]
-    assert table.unused_folders() == [abandoned]
+@pytest.mark.parametrize("n_moves", range(4))
+def test_days_that_are_stopped_at_any_move_leave_no_gap_and_are_completed(
+    spark, target, monkeypatch, n_moves
+):
+    table, allowed = DailyTable(spark, target, DAILY_SCHEMA), [Folder.move] * n_moves
+    table.replace_days(on_days(spark, {1: 10}))
+    with monkeypatch.context() as outage, pytest.raises(IndexError):
+        outage.setattr(Folder, "move", lambda *arguments: allowed.pop()(*arguments))
+        table.replace_days(on_days(spark, {3: 30, 2: 20}))
+    all_ids = [(10,), (20,), (30,)]
+    assert rows_of(plain_rows(table).select("id")) == all_ids[: max(n_moves, 1)]
+    assert rows_of(table.read().select("id")) == (all_ids if n_moves else all_ids[:1])
+    assert len(table.unused_folders()) == (n_moves == 0)
 
 
 def test_a_tagged_write_counts_once_even_after_it_was_replaced(spark, target):
@@ -81,13 +89,28 @@ def test_a_tagged_write_counts_once_even_after_it_was_replaced(spark, target):
     assert rows_of(table.read()) == [(0, 0), (1, 0)]
 
 
-def test_replacing_deletes_nothing_and_leaves_earlier_readers_intact(spark, target):
+def test_replaced_files_leave_the_table_but_are_not_deleted(spark, target):
     table = Table(spark, target, SCHEMA)
     table.append(numbers(spark, 0, 3))
-    earlier, files = table.read(), files_below(target)
-    table.replace(earlier.where("id > 5"))
-    assert (table.read().count(), earlier.count()) == (0, 3)
-    assert files.items() <= files_below(target).items()
+    files = files_below(target)
+    table.replace(table.read().where("id > 1"))
+    assert rows_of(plain_rows(table)) == [(2, 0)]
+    (kept,) = table.unused_folders()
+    assert sorted(files.values()) == sorted(files_below(kept).values())
+
+
+def test_compaction_merges_small_files_once_and_leaves_large_ones(spark, target):
+    table = LoadedTable(spark, target, SCHEMA)
+    table.append(numbers(spark, 0, 20_000).coalesce(1))
+    (large,) = table.files()
+    for first in (20_000, 20_010):
+        table.append(numbers(spark, first, first + 10))
+    table.compact(target_bytes=20_000)
+    files = table.files()
+    assert len(files) == 2 and large in files and high_water_mark(table) == 20_019
+    table.compact(target_bytes=20_000)
+    assert table.files() == files
+    assert rows_of(plain_rows(table)) == [(i, 0) for i in range(20_020)]
 
 
 def test_only_the_days_written_to_are_replaced(spark, target):
@@ -97,26 +120,20 @@ def test_only_the_days_written_to_are_replaced(spark, target):
     assert table.days() == [date(2024, 1, day) for day in (1, 2, 3)]
     assert rows_of(table.read([date(2024, 1, 2), date(2024, 1, 9)])) == [(21, date(2024, 1, 2))]
 
-    unused = [f"{target}/write=000000001/date=2024-01-02", f"{target}/write=000000003"]
-    assert table.unused_folders() == unused
-    for folder in unused:
+    for folder in table.unused_folders():
         shutil.rmtree(folder)
-    assert rows_of(table.read().select("id")) == [(10,), (21,), (31,)]
+    assert rows_of(plain_rows(table).select("id")) == [(10,), (21,), (31,)]
 
 
-def test_small_merges_leave_a_large_table_in_place_until_they_add_up(spark, target):
+def test_a_merge_rewrites_only_the_files_with_its_keys(spark, target):
     table = MergedTable(spark, target, SCHEMA, add_up)
     table.merge(numbers(spark, 0, 50_000, part=1))
-    large_files = set(table.read().inputFiles())
-    for tag in ("batch-1", "batch-1", "batch-2"):
-        table.merge(numbers(spark, 49_999, 50_001, part=1), tag)
-    highest = table.read(keys=spark.range(49_998, 50_002))
-    assert rows_of(highest) == [(49_998, 1), (49_999, 3), (50_000, 2)]
-    assert large_files < set(table.read().inputFiles())
-
-    table.merge(numbers(spark, 0, 20_000, part=1))
-    assert large_files.isdisjoint(table.read().inputFiles())
-    assert table.read().agg(F.count("*"), F.sum("part")).first() == (50_001, 70_004)
+    untouched = set(table.files())
+    for first, tag in ((50_000, "batch-1"), (50_000, "batch-1"), (50_001, "batch-2")):
+        table.merge(numbers(spark, first, first + 2, part=1), tag)
+    assert untouched < set(table.files())
+    highest = plain_rows(table).where("id > 49998")
+    assert rows_of(highest) == [(49_999, 1), (50_000, 1), (50_001, 2), (50_002, 1)]
 
 
 @pytest.mark.parametrize("name", ["with space", "wild[card]{s}*", "region=eu", "100%"])
