@@ -2,8 +2,6 @@
 
 from itertools import compress
 
-import pytest
-
 from issuetrail.llm.preferences import Vocabulary, format_preferences
 from tests.llm.corpora import prose, with_clashing_columns
 
