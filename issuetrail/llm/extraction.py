@@ -40,7 +40,7 @@ def main_text(html: str) -> str:
     blocks = read_blocks(html)
     _settle_furniture(blocks)
     _weigh(blocks)
-    candidates = [block for block in blocks if _may_be_heart(block)]
+    candidates = _possible_hearts(blocks)
     if not candidates:
         return ""
     path = list(_path_to_body(max(candidates, key=lambda block: block.density_sum)))
@@ -65,10 +65,11 @@ def _extract(part: Slice) -> dict:
 
 def _settle_furniture(blocks: list[Block]) -> None:
     """Let furniture include its contents, unless it wraps the page, as forms and layouts can."""
-    plain = {block: block.chars - block.link_chars for block in blocks}
+    plain = {b: 0 if b.tag in HEADINGS else b.chars - b.link_chars for b in blocks}
     central = {block for block in blocks if block.tag in ("h1", "main")}
     for block in reversed(blocks[1:]):
-        plain[block.parent] += plain[block]
+        if block in central or not block.is_furniture:
+            plain[block.parent] += plain[block]
         if block in central:
             central.add(block.parent)
     for block in blocks[1:]:
@@ -104,8 +105,14 @@ def _counts(block: Block) -> tuple[int, int, int, int]:
     return block.chars, block.link_chars, block.tags, block.link_tags
 
 
-def _may_be_heart(block: Block) -> bool:
-    return block.chars > block.link_chars and block.tag not in TEXT_BLOCKS
+def _possible_hearts(blocks: list[Block]) -> list[Block]:
+    """The blocks that hold text; those in an article or main part if the page has a titled one."""
+    marked = set()
+    for block in blocks:
+        if block.parent in marked or (block.has_title and block.tag in ("article", "main")):
+            marked.add(block)
+    with_text = [b for b in blocks if b.chars > b.link_chars and b.tag not in TEXT_BLOCKS]
+    return [block for block in with_text if block in marked] or with_text
 
 
 def _path_to_body(block: Block | None) -> Iterator[Block]:

@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" or "category-social" describes its element's content or state.
 _QUALIFIERS = frozenset("has with without no is category tag".split())
+# With one of these words, a header is the article's own and not the site's.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -141,6 +143,8 @@ class _Reader(HTMLParser):
         if attributes and tag not in HEADINGS and self._depths.keys().isdisjoint(("pre", "code")):
             for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
                 words = {word.lower() for word in _NAME_WORD.findall(name)}
+                if words & _ARTICLE_WORDS:
+                    words.discard("header")
                 if words.isdisjoint(_QUALIFIERS):
                     signs |= words & _FURNITURE_WORDS
         if "article" in self._depths:

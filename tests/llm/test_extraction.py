@@ -43,6 +43,9 @@ LAYOUTS = {
     f"<div hidden>{NOTE}</div><script>let a = '</p>'</script><!-- {NOTE} --></article>",
     "table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{STORY}<tr><td>{NOTE}</table>",
     "within a form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
+    "within a layout": f"<div class='content-sidebar-wrap'><div class='entry-header'>{H1}</div>"
+    f"<div>{PARAGRAPHS}</div></div><div class='comments'>{TALK}</div>",
+    "outweighed": f"<nav>{LINKS}</nav><article>{STORY}</article><div>{TALK}</div>",
     "line breaks": f"<div>{LINKS}</div><div>{H1}{FIRST}<br><br>{SHORT}<br>\n<br>{LAST}</div>",
     "divisions for paragraphs": f"<nav>{LINKS}</nav><div>{H1}<div>{FIRST}</div><div>{SHORT}</div>"
     f"<div>{LAST}</div></div><div>{NOTE}</div>",
