@@ -6,12 +6,15 @@ import pytest
 
 from issuetrail.plans.history import History
 from issuetrail.quality import loads as load_checks
-from issuetrail.reports import backlog
+from issuetrail.quality import source as source_checks
+from issuetrail.reports import activity, backlog, flow
 from issuetrail.sources.tracker import Tracker
 from tests.support.compare import rows_of
 from tests.support.extracts import write_extract
 from tests.support.story import AS_OF, detail, issue, january, journal, story_tables
 
+HOUR = 3_600
+
 
 @pytest.fixture
 def story_with(spark, tmp_path):
@@ -43,3 +46,70 @@ def test_a_journal_dated_ahead_is_passed_by_the_cursor(spark, story_with):
     assert rows_of(load_checks.journals_missed_by_cursor(spark, history)) == [
         (9, 2, january(3), date(2024, 1, 4), date(2024, 1, 3))
     ]
+
+
+def test_a_spell_that_a_back_dated_change_ends_has_no_length(spark, story_with):
+    history = story_with(
+        journals=[journal(14, 1, january(3))],
+        journal_details=[detail(6, 14, "status_id", "5", None)],
+    )
+    assert rows_of(flow.time_in_status(spark, history)) == [
+        (1, None, 1, 72 * HOUR, 72 * HOUR),
+        (1, "Closed", 1, 0, 0),
+        (1, "Doing", 1, 30 * HOUR, 30 * HOUR),
+        (1, "New", 1, 23 * HOUR, 23 * HOUR),
+        (2, "New", 1, 96 * HOUR, 96 * HOUR),
+    ]
+
+
+def test_a_reopening_counts_only_after_a_closing(spark, story_with):
+    history = story_with(
+        journals=[journal(14, 1, january(2)), journal(15, 2, january(5))],
+        journal_details=[detail(i, i, "status_id", "5", "1") for i in (14, 15)],
+    )
+    assert rows_of(flow.reopen_rates(spark, history)) == [("Core", "Bug", 2, 1, 1, 1, 1.0)]
+
+
+def test_the_first_response_is_another_user_s_and_ties_go_to_the_lowest_id(spark, story_with):
+    notes = {
+        14: (january(1, 9), "too early"),
+        15: (january(1, 11), ""),
+        17: (january(2), "tied"),
+        16: (january(2), " "),
+    }
+    history = story_with(
+        journals=[journal(i, 1, time, user_id=9, notes=text) for i, (time, text) in notes.items()]
+    )
+    assert rows_of(activity.first_response_time(spark, history)) == [
+        (1, 16, 9, 14 * HOUR),
+        (2, None, None, None),
+    ]
+
+
+def test_due_date_moves_count_only_between_real_dates(spark, story_with):
+    dates = [None, "2024-02-28", "2024-03-01", "2024-02-20", "2024-02-30"]
+    moves = [detail(i, 13, "due_date", *pair) for i, pair in enumerate(zip(dates, dates[1:]), 6)]
+    slippage = activity.due_date_slippage(spark, story_with(journal_details=moves))
+    assert rows_of(slippage) == [(1, 4, 1, 1, -8, None)]
+
+
+def test_empty_text_after_null_breaks_a_chain_but_reconciles(spark, story_with):
+    edits = [detail(6, 13, "assigned_to_id", "", ""), detail(7, 13, "status_id", "5", "2")]
+    history = story_with(journal_details=edits)
+    assert rows_of(source_checks.log_chain_breaks(spark, history)) == [
+        (6, 13, 1, "assigned_to_id", "", 4, None)
+    ]
+    assert rows_of(source_checks.replay_reconciliation(spark, history)) == [
+        (1, "status_id", 13, "2", "5")
+    ]
+
+
+def test_a_copy_has_the_same_notes_and_each_detail_equally_often(spark, story_with):
+    notes = {14: "", 15: None, 16: ""}
+    history = story_with(
+        journals=[journal(i, 1, january(2, 9), notes=text) for i, text in notes.items()],
+        journal_details=[
+            detail(i, of, "status_id", "1", "2") for i, of in enumerate([14, 15, 16, 16], 6)
+        ],
+    )
+    assert rows_of(source_checks.double_submitted_journals(spark, history)) == [(14, 1, 10, 1)]
