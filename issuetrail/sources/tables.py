@@ -76,7 +76,9 @@ class Table:
         """The rows in some files or partitions."""
         if not parts:
             return conform_schema(self.spark.range(0).limit(0).drop("id"), self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        # Unless their options differ, Spark takes reads of a folder before and after a write for
+        # the same, and may answer one with the other.
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, read=uuid4().hex)
         paths = [literal_path(f"{self.path}/{part}") for part in parts]
         return conform_schema(reader.parquet(*paths), self.schema)
 

@@ -76,7 +76,7 @@ def named_issues(spark: SparkSession, source: Source) -> DataFrame:
     """Every issue as it is now, with its ids named."""
     tracker = open_history(spark, source).tracker
     attributes = (*NAMED, AUTHOR)
-    named = enrich_dimensions(tracker.issues, dimensions(tracker, attributes), tracker.issues)
+    named = enrich_dimensions(tracker.issues, dimensions(tracker, attributes))
     return named.select("id", *names_of(attributes))
 
 

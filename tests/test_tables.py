@@ -56,6 +56,14 @@ def test_the_cursor_is_found_in_whichever_load_it_is(spark, target):
     assert (found, plain_rows(table).count()) == ([0, 9, 9, 9, 11, 11], 11)
 
 
+def test_reads_before_and_after_a_write_stay_apart_in_one_query(spark, target):
+    table, counts = LoadedTable(spark, target, SCHEMA), []
+    for first in (0, 5):
+        table.append(numbers(spark, first, first + 5))
+        counts.append(table.read().agg(F.count("*")))
+    assert rows_of(counts[0].union(counts[1])) == [(5,), (10,)]
+
+
 def test_a_write_whose_task_fails_changes_nothing(spark, target):
     table = Table(spark, target, SCHEMA)
     table.append(numbers(spark, 0, 2))
