@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuetrail import defaults
-from issuetrail.functions.dates import ONE_DAY, midnight
+from issuetrail.functions.dates import ONE_DAY
 from issuetrail.operators.change_log import LOG_ORDER
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.exports import publish_changes, publish_issues
@@ -177,18 +177,25 @@ def deduplicate_snapshot(table: DailyTable) -> DataFrame:
 def _revise_for(
     refresh: Refresh, late_issues: DataFrame, late_changes: DataFrame, through: date
 ) -> DataFrame:
-    """Revise the days up to `through` for rows that are about to be stored."""
+    """Make the days up to `through` agree with the stored rows and those about to be stored.
+
+    Stored rows can be late too, if a back-dated one was loaded after its days were written.
+    """
     warehouse = refresh.warehouse
     issues = warehouse.issues.read().unionByName(late_issues)
     changes = warehouse.changes.read().unionByName(late_changes)
-    spans = snapshot_spans(issues, changes, None, through, refresh.options.keep_nulls)
-    late = late_issues.select("id", "created_on").union(
-        late_changes.select("issue_id", "created_on")
-    )
-    suspects = late.where(F.col("created_on") <= midnight(through)).select("id").distinct()
+    spans = materialize(snapshot_spans(issues, changes, None, through, refresh.options.keep_nulls))
+    suspects = _differing_issues(warehouse.snapshot.read(), snapshot_rows(spans))
     return revise_snapshot(warehouse.snapshot, spans, suspects)
 
 
+def _differing_issues(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """The ids whose rows differ. Equal rows cancel out, so only a hash per issue is shuffled."""
+    row_hash = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns))
+    remainders = stored.union(right).groupBy("id").agg(F.bit_xor(row_hash).alias("remainder"))
+    return materialize(remainders.where("remainder != 0").select("id"))
+
+
 def _missing_issues(refresh: Refresh) -> DataFrame:
     stored = refresh.warehouse.issues.read().select("id")
     missing = refresh.pending_issues(0).join(stored, "id", "left_anti")

@@ -191,6 +191,14 @@ def test_late_rows_revise_their_days_and_no_others(refresh, tmp_path):
     assert files_of(late) == files
 
 
+def test_a_repair_covers_back_dated_rows_that_a_later_refresh_did_load(refresh, tmp_path):
+    refresh.run()
+    late = with_more_rows(refresh, tmp_path / "source", issues=[issue(3, january(4))])
+    late.run()
+    revised = repairs.absorb_late_rows(late).selectExpr("id", "day(date)", "revision")
+    assert rows_of(revised) == [(3, 4, "inserted"), (3, 5, "inserted")]
+
+
 def test_drift_shows_renames_and_deletions_in_the_source(refresh, tmp_path):
     refresh.with_options(max_days=0).run()
     tables = story_tables()
