@@ -17,6 +17,7 @@ class Folder:
         self._to_path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._last_parent: str | None = None
 
     def exists(self, name: str = "") -> bool:
         """Whether anything is at this path, or at an entry below it."""
@@ -51,13 +52,16 @@ class Folder:
 
     def move(self, source: str, destination: str) -> None:
         """Rename an entry to an unused name. If it has been moved already, nothing happens."""
-        if not self.exists(source):
+        store, old, new = self._store, self._at(source), self._at(destination)
+        if not store.exists(old):
             return
-        if self.exists(destination) and self.exists(source):
-            raise FileExistsError(self._at(destination).toString())
-        self._store.mkdirs(self._at(destination).getParent())
-        if not self._store.rename(self._at(source), self._at(destination)) and self.exists(source):
-            raise OSError(f"cannot move {self._at(source).toString()}")
+        if store.exists(new) and store.exists(old):
+            raise FileExistsError(new.toString())
+        if (parent := destination.rpartition("/")[0]) != self._last_parent:
+            store.mkdirs(new.getParent())
+            self._last_parent = parent
+        if not store.rename(old, new) and store.exists(old):
+            raise OSError(f"cannot move {old.toString()}")
 
     def read_text(self, name: str) -> str:
         """The contents of a small file."""

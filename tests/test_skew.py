@@ -124,7 +124,9 @@ def test_percentiles_by_bands_are_exact(skewed):
     assert found == [pytest.approx(row) for row in rows_of(plain)]
 
 
-@pytest.mark.parametrize("limit", [1, 300, paging.HISTOGRAM_BINS + 1, 7_000, 11_999, 12_000, 50_000])
+@pytest.mark.parametrize(
+    "limit", [1, 300, paging.HISTOGRAM_BINS + 1, 7_000, 11_999, 12_000, 50_000]
+)
 def test_a_page_ends_at_the_id_of_that_rank(spark, limit):
     random = Random(0)
     ids = sorted([5_000] * 4_000 + [int(2 ** random.uniform(0, 62)) for _ in range(8_000)])
