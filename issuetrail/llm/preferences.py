@@ -3,22 +3,26 @@
 The turns with which a chosen and a rejected conversation both begin are rendered and tokenized
 once, as the prompt. What follows on each side is its completion, with a mask that is 1 on the
 tokens the assistant is to be judged by. Turns are written in the ChatML layout.
+
+Where two sides part is found from hashes of their turns. The texts are then shuffled once, and
+tokenized where they arrive, so token ids and masks never cross the network.
 """
 
 import base64
 import os
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuetrail.llm.batches import Slice, lists_of, map_slices, text_bytes
+from issuetrail.llm.batches import Slice, lists_of, map_slices
 from issuetrail.llm.documents import store
-from issuetrail.llm.words import owners
+from issuetrail.llm.words import offsets
 from issuetrail.operators.skew import balanced_join
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -32,6 +36,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The tokenizer takes quadratic time, or overflows its stack, on a longer run without a word break.
 _LONGEST_RUN = 10_000
 _PARTS = ("prompt", "chosen", "rejected")
+_PIECE = ["conv_id", "piece"]
+_FORMATTED = """
+    n_prompt_turns int, prompt string, prompt_ids array<int>,
+    n_chosen_turns int, chosen string, chosen_ids array<int>, chosen_mask array<tinyint>,
+    n_rejected_turns int, rejected string, rejected_ids array<int>, rejected_mask array<tinyint>
+"""
 
 
 @dataclass(frozen=True)
@@ -77,74 +87,114 @@ def format_preferences(
     are left out. Equal sides are all prompt, a missing side is empty, and neither is usable. Other
     columns are ignored. No rows give no rows.
     """
-    sides = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
-    turns = store(
-        sides.groupBy("conv_id", "turn", "role", "text")
-        .agg(*[F.bool_or(F.col("side") == side).alias(side) for side in _PARTS[1:]])
-        .withColumn("place", F.struct("turn", "role", F.xxhash64("text").alias("hash")))
-    )
-    unshared = turns.where(F.col("chosen") != F.col("rejected"))
-    forks = unshared.groupBy("conv_id").agg(F.min("place").alias("fork"))
-    own_sides = F.array_compact(F.array(*[F.when(F.col(side), side) for side in _PARTS[1:]]))
-    parts = F.when(F.col("place") >= F.col("fork"), own_sides).otherwise(F.array(F.lit("prompt")))
-    placed = balanced_join(turns, forks, "conv_id", spread_by="place").select(
-        "conv_id", "place", "role", parts.alias("parts"), text_bytes()
+    columns = ["conv_id", "turn", "role", "text"]
+    preferred = chosen.select(*columns, F.lit(True).alias("is_chosen"))
+    turns = preferred.union(rejected.select(*columns, F.lit(False)))
+    return format_labelled_turns(turns, vocabulary, turns_per_row)
+
+
+def format_labelled_turns(
+    turns: DataFrame, vocabulary: Vocabulary, turns_per_row: int = TURNS_PER_ROW
+) -> DataFrame:
+    """`format_preferences` for one table of both sides, told apart by the boolean `is_chosen`.
+
+    A turn with a null `is_chosen` is on neither side and is left out.
+    """
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be positive")
+    text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(UNKNOWN_ROLE))
+    placed = turns.dropna(subset=["conv_id", "is_chosen"]).select(
+        "conv_id",
+        F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("piece"),
+        F.struct("turn", role.alias("role"), F.xxhash64(text).alias("hash")).alias("place"),
+        "is_chosen",
+        text.alias("text"),
     )
-    rendered = map_slices(
-        placed,
-        partial(_render, encoding=vocabulary.encoding()),
-        "text string, ids array<int>, mask array<tinyint>",
-        keep=["conv_id", "place", "parts"],
+    # Forks ride along in the shuffle of the turns, where a join would sort the texts once more.
+    gathered = (
+        placed.select(*_PIECE, F.struct("place", "is_chosen", "text").alias("turn"))
+        .unionByName(_forks(placed), allowMissingColumns=True)
+        .groupBy(_PIECE)
+        .agg(
+            F.sort_array(F.collect_set("turn")).alias("turns"),
+            F.max("fork").alias("fork"),
+            F.bool_or("usable").alias("usable"),
+        )
     )
+    parted = gathered.withColumn("turns", F.array_compact(F.transform("turns", _assign_part)))
+    outline = F.transform("turns", lambda turn: turn.dropFields("text")).alias("turns")
+    texts = F.array_join("turns.text", "").cast("binary").alias("text")
+    kept, render = [*_PIECE, "usable"], partial(_render, encoding=vocabulary.encoding())
+    return map_slices(parted.select(*kept, outline, texts), render, _FORMATTED, keep=kept)
 
-    piece = F.floor(F.greatest("place.turn", F.lit(0)) / turns_per_row).alias("piece")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "parts", "text", "ids", "mask")))
-    pairs = rendered.groupBy("conv_id", piece).agg(in_order.alias("turns"))
-    is_reply = F.col("role") == ASSISTANT
-    answered = [F.bool_or(is_reply & F.array_contains("parts", side)) for side in _PARTS[1:]]
-    usable = placed.groupBy("conv_id").agg((answered[0] & answered[1]).alias("usable"))
-    columns = [column for part in _PARTS for column in _part_columns(part)]
-    return pairs.join(usable, "conv_id").select("conv_id", "piece", "usable", *columns)
 
+def _forks(placed: DataFrame) -> DataFrame:
+    """Per piece: its pair's first unshared place (`fork`), and whether the pair is `usable`."""
 
-def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    return conversations.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        "turn",
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.lit(side).alias("side"),
+    def last_reply(side: str) -> Column:
+        return F.array_max(F.filter(side, lambda place: place["role"] == ASSISTANT)).alias(side)
+
+    sides = placed.groupBy(_PIECE).agg(
+        F.collect_set(F.when(F.col("is_chosen"), F.col("place"))).alias("chosen"),
+        F.collect_set(F.when(~F.col("is_chosen"), F.col("place"))).alias("rejected"),
     )
+    unshared = F.concat(F.array_except("chosen", "rejected"), F.array_except("rejected", "chosen"))
+    fork = F.array_min(unshared).alias("fork")
+    pieces = store(sides.select(*_PIECE, fork, last_reply("chosen"), last_reply("rejected")))
+    both_reply = (F.max("chosen") >= F.min("fork")) & (F.max("rejected") >= F.min("fork"))
+    pairs = pieces.groupBy("conv_id").agg(
+        F.min("fork").alias("fork"), both_reply.eqNullSafe(True).alias("usable")
+    )
+    return balanced_join(pieces.select(_PIECE), pairs, "conv_id", "inner", spread_by="piece")
+
+
+def _assign_part(turn: Column) -> Column:
+    """A turn with the name of its part, or null for the rejected side's copy of the prompt."""
+    side = F.when(turn["is_chosen"], "chosen").otherwise("rejected")
+    part = F.when(turn["place"] >= F.col("fork"), side).when(turn["is_chosen"], "prompt")
+    assigned = F.struct(
+        part.alias("part"),
+        turn["place"]["role"].alias("role"),
+        F.octet_length(turn["text"]).alias("size"),
+        turn["text"].alias("text"),
+    )
+    return F.when(part.isNotNull(), assigned)
 
 
-def _part_columns(part: str) -> list:
-    turns = F.filter("turns", lambda turn: F.array_contains(turn["parts"], part))
-    columns = [
-        F.size(turns).alias(f"n_{part}_turns"),
-        F.array_join(turns["text"], "").alias(part),
-        F.flatten(turns["ids"]).alias(f"{part}_ids"),
-    ]
-    mask = F.flatten(turns["mask"]).alias(f"{part}_mask")
-    return columns if part == "prompt" else [*columns, mask]
+def _render(pieces: Slice, encoding: tiktoken.Encoding) -> dict:
+    rows, parts, roles, sizes = pieces.nested("turns")
+    data, bounds = b"".join(pieces.texts()), pairwise(offsets(sizes).tolist())
+    texts = np.array([data[start:end].decode(errors="replace") for start, end in bounds], object)
+    columns = {}
+    for part in _PARTS:
+        own = parts == part
+        made = _render_turns(rows[own], roles[own], texts[own], len(pieces), encoding)
+        columns.update(zip((f"n_{part}_turns", part, f"{part}_ids", f"{part}_mask"), made))
+    return columns
 
 
-def _render(part: Slice, encoding: tiktoken.Encoding) -> dict:
+def _render_turns(
+    rows: np.ndarray, roles: np.ndarray, texts: np.ndarray, n_rows: int, encoding: tiktoken.Encoding
+) -> tuple:
+    """From turns in the order of their `rows`, per row: their number, text, token ids and mask."""
     start, end = map(encoding.encode_single_token, (TURN_START, TURN_END))
     newline = encoding.encode_ordinary("\n")
-    texts, ids, runs = [], [], []
-    for role, raw in zip(part["role"], part.texts()):
-        text = raw.decode(errors="replace")
-        header, body = [start, *_encode(f"{role}\n", encoding)], [*_encode(text, encoding), end]
-        texts.append(f"{TURN_START}{role}\n{text}{TURN_END}\n")
+    headers = {role: [start, *_encode(f"{role}\n", encoding)] for role in set(roles)}
+    rendered, ids, runs = [[] for _ in range(n_rows)], [], []
+    for row, role, text in zip(rows.tolist(), roles, texts):
+        header, body = headers[role], [*_encode(text, encoding), end]
+        rendered[row].append(f"{TURN_START}{role}\n{text}{TURN_END}\n")
         ids += header + body + newline
-        runs.append((len(header), len(body), len(newline)))
-    rows = owners(np.sum(runs, axis=1))
-    mask = np.repeat(np.outer(part["role"] == ASSISTANT, [0, 1, 0]), np.ravel(runs))
-    return {
-        "text": texts,
-        "ids": lists_of(np.array(ids), rows, len(part)),
-        "mask": lists_of(mask, rows, len(part)),
-    }
+        runs += (len(header), len(body), len(newline))
+    runs = np.array(runs, np.int64)
+    token_rows = rows.repeat(3).repeat(runs)
+    mask = np.outer(roles == ASSISTANT, np.array([0, 1, 0], np.int8)).repeat(runs)
+    return (
+        np.bincount(rows, minlength=n_rows),
+        ["".join(own) for own in rendered],
+        lists_of(np.array(ids, np.int32), token_rows, n_rows),
+        lists_of(mask, token_rows, n_rows),
+    )
 
 
 def _encode(text: str, encoding: tiktoken.Encoding) -> list[int]:

@@ -2,7 +2,7 @@
 
 from itertools import compress
 
-from issuetrail.llm.preferences import Vocabulary, format_preferences
+from issuetrail.llm.preferences import Vocabulary, format_labelled_turns, format_preferences
 from tests.llm.corpora import prose, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -68,3 +68,22 @@ def test_nulls_repeats_and_ties(spark):
     assert row.prompt == rendered([("unknown", "a"), ("system", "s"), ("user", "")])
     assert (row.chosen, row.rejected) == (rendered([GOOD]), rendered([BAD]))
     assert format_preferences(chosen.limit(0), rejected.limit(0), BYTES).collect() == []
+
+
+def test_a_fork_and_a_reply_count_in_every_piece(spark, no_broadcast):
+    # The sides part in the first piece and agree in the second, which has the only replies.
+    chosen, rejected = [THANKS, THANKS, GOOD], [THANKS, OPENING[1], GOOD]
+    rows = [(1, number, *turn, True) for number, turn in enumerate(chosen)]
+    rows += [(1, number, *turn, False) for number, turn in enumerate(rejected)]
+    turns = spark.createDataFrame([*rows, (1, 0, *BAD, None)], f"{TURNS}, is_chosen boolean")
+    pieces = format_labelled_turns(turns, BYTES, turns_per_row=2).orderBy("piece")
+    assert pieces.select("usable", "prompt", "chosen", "rejected").collect() == [
+        (True, rendered([THANKS]), rendered([THANKS]), rendered(OPENING[1:])),
+        (True, "", rendered([GOOD]), rendered([GOOD])),
+    ]
+
+
+def test_tokens_are_not_shuffled(spark, capsys):
+    format_preferences(*sides(spark), BYTES).explain()
+    after_tokenizing, before_tokenizing = capsys.readouterr().out.split("MapInArrow")
+    assert "Exchange" in before_tokenizing and "Exchange" not in after_tokenizing
