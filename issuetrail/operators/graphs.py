@@ -170,29 +170,39 @@ def _anchor_chains(targets: DataFrame) -> DataFrame:
 
 
 def _relax(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Shortest paths over edges with a `length`; each pass goes on only from improved vertices.
+    """Shortest paths over edges with a `length`. A pass writes only the vertices that it reaches.
 
     That is one edge a pass, so in a deep graph a leap along whole paths is put in now and then.
+    Only a leap, which starts from all that is known, merges the frontiers so far into one table.
     """
-    best = sources.selectExpr("id", "0 AS distance", "id AS source_id", "true AS improved")
+    known = frontier = materialize(sources.selectExpr("id", "0 AS distance", "id AS source_id"))
     for n_passes in count(1):
-        frontier = best.where("improved").withColumnRenamed("id", "src")
-        offers = balanced_join(edges, frontier, "src", "inner", spread_by="dst").selectExpr(
-            "dst AS id", "distance + length AS distance", "source_id"
-        )
-        best, n_improved = _accept(best.withColumn("improved", F.lit(False)), offers)
+        if n_passes % (PASSES_BETWEEN_LEAPS + 1):
+            starts = frontier.withColumnRenamed("id", "src")
+            offers = balanced_join(edges, starts, "src", "inner", spread_by="dst").selectExpr(
+                "dst AS id", "distance + length AS distance", "source_id"
+            )
+        else:
+            known = materialize(_shortest(known))
+            offers = _leap(edges, known)
+        frontier, n_improved = _improvements(materialize(_shortest(offers)), known)
         if not n_improved:
-            return best.drop("improved")
-        if n_passes % PASSES_BETWEEN_LEAPS == 0:
-            best, _ = _accept(best, _leap(edges, best))
+            return _shortest(known)
+        known = known.union(frontier)
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    """Per `id`, the path that is lowest in the order of its other columns."""
+    best = F.min(F.struct(*paths.drop("id").columns)).alias("best")
+    return paths.groupBy("id").agg(best).select("id", "best.*")
 
 
-def _accept(known: DataFrame, offers: DataFrame) -> tuple[DataFrame, int]:
+def _improvements(offers: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the offers that beat every known path to their vertex."""
     # False sorts first, so an offer that only equals what is known does not count as new.
-    choice = F.min(F.struct("distance", "source_id", "improved")).alias("choice")
-    both = known.unionByName(offers.withColumn("improved", F.lit(True)))
-    chosen = both.groupBy("id").agg(choice).select("id", "choice.*")
-    return materialize_and_measure(chosen, F.count_if("improved"))
+    rivals = known.join(offers.select("id"), "id", "left_semi").withColumn("is_new", F.lit(False))
+    best = _shortest(rivals.union(offers.withColumn("is_new", F.lit(True))))
+    return materialize_and_measure(best.where("is_new").drop("is_new"), F.count("*"))
 
 
 def _leap(edges: DataFrame, best: DataFrame) -> DataFrame:

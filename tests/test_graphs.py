@@ -85,6 +85,22 @@ def test_a_ladder_of_junctions_takes_far_fewer_passes_than_it_is_deep(spark, pas
     assert len(passes) < 100
 
 
+def test_a_pass_writes_its_frontier_and_not_what_is_settled(spark, monkeypatch):
+    store, sizes = graphs.materialize_and_measure, []
+
+    def sizing(rows, measure):
+        stored, measured = store(rows, measure)
+        if "distance" in stored.columns:
+            sizes.append(stored.count())
+        return stored, measured
+
+    monkeypatch.setattr(graphs, "materialize_and_measure", sizing)
+    fan = [(source, leaf) for source in (1, 2) for leaf in range(100, 400)]
+    found = graphs.nearest_sources(edge_table(spark, [*fan, (100, 500), (101, 500)]))
+    assert found.where("id = 500").first() == (500, 2, 2, 1)
+    assert sizes == [300, 1, 0]
+
+
 def test_page_rank_shares_out_the_score_of_a_sink(spark):
     edges = spark.createDataFrame([("a", "b", 3), ("a", "c", 1)], ["src", "dst", "weight"])
     ranked = graphs.page_rank(edges, n_iterations=1, damping=0.5)
