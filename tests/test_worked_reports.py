@@ -1,6 +1,7 @@
 """Reports and checks on the story, with their rows worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -14,6 +15,7 @@ from tests.support.extracts import write_extract
 from tests.support.story import AS_OF, detail, issue, january, journal, story_tables
 
 HOUR = 3_600
+SECOND_PROJECT = {"id": 2, "identifier": "edge", "name": "Edge"}
 
 
 @pytest.fixture
@@ -113,3 +115,261 @@ def test_a_copy_has_the_same_notes_and_each_detail_equally_often(spark, story_wi
         ],
     )
     assert rows_of(source_checks.double_submitted_journals(spark, history)) == [(14, 1, 10, 1)]
+
+
+def test_a_backlog_that_empties_at_midnight_gets_one_last_row(spark, story_with):
+    history = story_with(
+        projects=[SECOND_PROJECT],
+        journals=[journal(14, 2, january(4))],
+        journal_details=[detail(6, 14, "project_id", "1", "2")],
+    )
+    flows = rows_of(backlog.project_backlog_flow(spark, history))
+    assert [(project, day.day, *rest) for project, day, *rest in flows] == [
+        ("Core", 2, 2, 2, 0),
+        ("Core", 3, 2, 0, 0),
+        ("Core", 4, 0, 0, 2),
+        ("Edge", 4, 1, 1, 0),
+        ("Edge", 5, 1, 0, 0),
+    ]
+
+
+def test_namesakes_share_a_workload_and_ties_a_place(spark, story_with):
+    history = story_with(
+        users=[{"id": 3, "login": "ann", "lastname": "Other"}],
+        issues=[issue(3, january(3), assigned_to_id=3)],
+    )
+    workloads = backlog.assignee_daily_workload(spark, history).where("day(date) IN (3, 4)")
+    assert [(day.day, *rest) for day, *rest in rows_of(workloads)] == [
+        (3, "Ops Team", 1, 1, january(2), 2),
+        (3, "ann", 2, 1, january(1, 10), 1),
+        (4, "Ops Team", 1, 1, january(2), 1),
+        (4, "ann", 1, 1, january(3), 1),
+    ]
+
+
+def test_ages_are_calendar_days_with_bands_from_seven_and_thirty(spark, story_with):
+    aged = [issue(age, january(5, 23) - timedelta(age)) for age in (6, 7, 29, 30, 31)]
+    aging = backlog.backlog_aging(spark, story_with(issues=aged))
+    assert rows_of(aging)[-1] == (date(2024, 1, 5), "Normal", 6, 2, 2, 2, 18.0, 31)
+
+
+def test_activity_counts_up_to_the_last_midnight_inclusive(spark, story_with):
+    history = story_with(
+        issues=[issue(3, january(1)), issue(4, january(3, 23)), issue(5, january(4))],
+        journals=[journal(14, 2, january(5, 1)), journal(15, 3, january(5))],
+    )
+    assert rows_of(backlog.stale_issues(spark, history, min_idle_days=2)) == [
+        (2, "Core", "New", "Ops Team", january(3), 2),
+        (4, "Core", "New", None, january(3, 23), 2),
+    ]
+
+
+def test_an_issue_is_overdue_from_the_next_day_until_its_date_is_unreal(spark, story_with):
+    history = story_with(
+        journals=[journal(14, 2, january(5))],
+        journal_details=[detail(6, 14, "due_date", "2024-01-02", "2024-02-30")],
+    )
+    assert [(day.day, *rest) for day, *rest in rows_of(backlog.overdue_by_day(spark, history))] == [
+        (2, "Core", 1, 0, 0),
+        (3, "Core", 1, 1, 1),
+        (4, "Core", 1, 1, 2),
+    ]
+
+
+def test_a_diff_skips_what_was_undone_and_the_nulls_of_new_issues(spark, story_with):
+    there_and_back = [detail(6, 14, "status_id", "1", "2"), detail(7, 15, "status_id", "2", "1")]
+    history = story_with(
+        issues=[issue(3, january(4))],
+        journals=[journal(14, 2, january(3)), journal(15, 2, january(5))],
+        journal_details=there_and_back,
+    )
+    assert rows_of(backlog.snapshot_diff(spark, history, since=date(2024, 1, 2))) == [
+        (1, "resolution", None, "Fixed", False),
+        (1, "status", "New", "Closed", False),
+        (3, "priority", None, "Normal", True),
+        (3, "project", None, "Core", True),
+        (3, "status", None, "New", True),
+        (3, "tracker", None, "Bug", True),
+    ]
+
+
+def test_subtotals_tell_a_missing_resolution_from_a_rolled_up_one(spark, story_with):
+    subtotals = rows_of(backlog.resolution_subtotals(spark, story_with()))
+    assert len(subtotals) == 12
+    assert subtotals[:3] + subtotals[-4:] == [
+        (0, "Core", "Bug", None, 1, 0, 1),
+        (0, "Core", "Bug", "Fixed", 1, 1, 1),
+        (1, "Core", "Bug", None, 2, 1, 2),
+        (5, None, "Bug", None, 2, 1, 2),
+        (6, None, None, None, 1, 0, 1),
+        (6, None, None, "Fixed", 1, 1, 1),
+        (7, None, None, None, 2, 1, 2),
+    ]
+
+
+def test_weeks_turn_on_monday_and_quiet_ones_count_in_the_trend(spark, story_with):
+    history = story_with(
+        issues=[issue(3, datetime(2023, 12, 10, 23))],
+        journals=[journal(14, 3, datetime(2023, 12, 11))],
+        journal_details=[detail(6, 14, "status_id", "1", "5")],
+    )
+    assert rows_of(flow.weekly_throughput(spark, history)) == [
+        ("Core", date(2023, 12, 4), 1, 0, 1, 0.0),
+        ("Core", date(2023, 12, 11), 0, 1, 0, 0.5),
+        ("Core", date(2023, 12, 18), 0, 0, 0, pytest.approx(1 / 3)),
+        ("Core", date(2023, 12, 25), 0, 0, 0, 0.25),
+        ("Core", date(2024, 1, 1), 2, 1, 1, 0.5),
+    ]
+
+
+def test_transitions_count_missing_issues_and_moves_to_the_same_value(spark, story_with):
+    moves = [detail(6, 14, "status_id", "1", "1"), detail(7, 14, "status_id", "1", "2")]
+    history = story_with(journals=[journal(14, 404, january(5))], journal_details=moves)
+    assert rows_of(flow.attribute_transitions(spark, history)) == [
+        ("assigned_to", None, "Ops Team", 1, 1, 1.0),
+        ("assigned_to", "ann", None, 1, 1, 1.0),
+        ("resolution", None, "Fixed", 1, 1, 1.0),
+        ("status", "Doing", "Closed", 1, 1, 1.0),
+        ("status", "New", "Doing", 2, 2, pytest.approx(2 / 3)),
+        ("status", "New", "New", 1, 1, pytest.approx(1 / 3)),
+    ]
+
+
+def test_lead_times_are_never_negative_and_percentiles_interpolate(spark, story_with):
+    history = story_with(
+        journals=[journal(14, 2, january(1))],
+        journal_details=[detail(6, 14, "status_id", "1", "5")],
+    )
+    seconds = [pytest.approx(share * 53 * HOUR) for share in (0.5, 0.5, 0.85, 0.95)]
+    assert rows_of(flow.lead_time_percentiles(spark, history)) == [("Bug", "Normal", 2, *seconds)]
+
+
+def test_an_open_issue_is_at_risk_through_its_own_age(spark, story_with):
+    history = story_with(
+        issues=[issue(3, january(4, 23)), issue(4, january(3))],
+        journals=[journal(14, 4, january(1))],
+        journal_details=[detail(6, 14, "status_id", "1", "5")],
+    )
+    assert rows_of(flow.closure_survival(spark, history)) == [
+        ("Normal", 0, 4, 1, 0, pytest.approx(0.75)),
+        ("Normal", 2, 3, 1, 1, pytest.approx(0.5)),
+        ("Normal", 4, 1, 0, 1, pytest.approx(0.5)),
+    ]
+
+
+def test_a_route_merges_equal_neighbours_and_ends_at_the_first_close(spark, story_with):
+    steps = pairwise(["1", "1", "404", None, "5", "2"])
+    moves = [detail(i, 11, "status_id", *step) for i, step in enumerate(steps, 6)]
+    history = story_with(issues=[issue(3, january(3))], journal_details=moves)
+    assert rows_of(flow.workflow_variants(spark, history)) == [
+        ("Bug", "New > ? > Closed", 1, 0.5, 2),
+        ("Bug", "New > Doing > Closed", 1, 0.5, 1),
+    ]
+
+
+def test_an_escalation_belongs_to_the_project_that_its_journal_leaves_it_in(spark, story_with):
+    history = story_with(
+        projects=[SECOND_PROJECT],
+        enumerations=[
+            {"id": 2, "name": "Low", "type": "IssuePriority", "sort_order": 2},
+            {"id": 3, "name": "High", "type": "IssuePriority", "sort_order": 5},
+            {"id": 4, "name": "High", "type": "DocumentCategory", "sort_order": 1},
+        ],
+        journals=[journal(14, 2, january(4))],
+        journal_details=[
+            detail(6, 11, "priority_id", "1", "2"),
+            detail(7, 11, "priority_id", "2", "3"),
+            detail(8, 14, "priority_id", "3", "2"),
+            detail(9, 14, "project_id", "1", "2"),
+        ],
+    )
+    assert rows_of(flow.priority_escalations(spark, history)) == [
+        ("Core", date(2024, 1, 1), 1, 0, 1),
+        ("Edge", date(2024, 1, 1), 0, 1, 0),
+    ]
+
+
+def test_the_state_at_a_journal_follows_ids_and_not_times(spark, story_with):
+    history = story_with(
+        journals=[journal(14, 1, january(1, 12))],
+        journal_details=[detail(6, 14, "status_id", "5", "2")],
+    )
+    states = activity.state_at_journal(spark, history)
+    assert rows_of(states.select("id", "status", "assigned_to", "resolution")) == [
+        (10, "Doing", "ann", None),
+        (11, "New", "Ops Team", None),
+        (12, "Closed", "ann", "Fixed"),
+        (13, "Closed", "ann", "Fixed"),
+        (14, "Doing", "ann", "Fixed"),
+    ]
+
+
+def test_a_cleared_field_is_null_and_an_attachment_with_its_id_is_no_change(spark, story_with):
+    edits = [detail(6, 13, "7", "Fixed", "", "cf"), detail(7, 13, "7", None, "a.txt", "attachment")]
+    assert rows_of(activity.custom_field_values(spark, story_with(journal_details=edits))) == [
+        (1, 7, "Resolution", "Fixed", None, january(4, 8), 2)
+    ]
+
+
+def test_a_bulk_edit_sets_one_value_within_one_clock_minute(spark, story_with):
+    noon, edits = january(5, 12), [(14, 0, None), (15, 59, None), (16, 60, None), (17, 30, "")]
+    history = story_with(
+        journals=[journal(i, i, noon + timedelta(seconds=second)) for i, second, _ in edits],
+        journal_details=[
+            *(detail(i, i, "due_date", "2024-02-01", value) for i, _, value in edits),
+            *(detail(i + 10, i, "subject", "old", "new") for i, _, _ in edits),
+        ],
+    )
+    assert rows_of(activity.bulk_edits(spark, history, min_issues=2)) == [
+        (1, noon, "due_date", None, 2, 14, 15)
+    ]
+
+
+def test_equally_busy_issues_go_by_id_and_other_journals_do_not_count(spark, story_with):
+    journals = [journal(14, 3, january(4)), journal(15, 3, january(4), journalized_type="Wiki")]
+    history = story_with(issues=[issue(3, january(3))], journals=journals)
+    assert rows_of(activity.busiest_issues(spark, history, per_project=2)) == [
+        (1, 1, 1, 3, 2, 4, 1),
+        (1, 2, 2, 1, 0, 1, 1),
+    ]
+
+
+def test_only_digits_refer_to_an_id_and_leading_zeros_do_no_harm(spark, story_with):
+    # These malformed ids are made up for the test.
+    edits = [detail(6, 13, "status_id", "x1", "002"), detail(7, 404, "tracker_id", "", "9" * 23)]
+    history = story_with(journal_details=edits)
+    report = rows_of(source_checks.source_integrity_report(spark, history))
+    assert len(report) == 15
+    assert [check for check in report if check[-1]] == [
+        ("attr.status_id", 6, 1),
+        ("attr.tracker_id", 2, 2),
+        ("journal_details.journal_id", 7, 1),
+    ]
+
+
+def test_coverage_counts_bytes_and_masks_even_an_absent_subject(spark, story_with):
+    edits = [detail(6, 13, "subject", None, "new"), detail(7, 13, "9", None, "größe", "attachment")]
+    assert rows_of(load_checks.redaction_coverage(spark, story_with(journal_details=edits))) == [
+        ("attachment", "*", 1, 1, 0, 1, 7, 7),
+        ("attr", "assigned_to", 2, 2, 0, 2, 11, 8),
+        ("attr", "status", 2, 0, 0, 4, 19, 6),
+        ("attr", "subject", 1, 0, 2, 0, 0, 0),
+        ("cf", "resolution", 1, 1, 0, 1, 5, 5),
+    ]
+
+
+def test_the_raw_log_is_numbered_by_time_then_by_ids(spark, story_with):
+    history = story_with(
+        journals=[journal(14, 1, january(3))],
+        journal_details=[detail(6, 404, "status_id", "1", "2")],
+    )
+    log = activity.issue_change_log(spark, history)
+    assert rows_of(log.select("row_no", "id", "detail_id")) == [
+        (1, 10, 1),
+        (2, 11, 2),
+        (3, 14, None),
+        (4, 12, 3),
+        (5, 12, 4),
+        (6, 12, 5),
+        (7, 13, None),
+    ]
