@@ -157,7 +157,7 @@ def backfill_changes(
 ) -> DataFrame:
     """Load all pending changes in about `n_chunks` separate commits; report on each chunk.
 
-    A failure then costs one chunk and not the whole backfill.
+    Committed chunks outlast a failure, and the next run prepares only the rows after them.
     """
     refresh = prepare_refresh(spark, source, target, as_of)
     table = refresh.warehouse.changes

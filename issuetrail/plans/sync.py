@@ -31,6 +31,7 @@ from issuetrail.plans.exports import exportable_issues, narrowed_to, publish_cha
 from issuetrail.plans.landing import land_pending
 from issuetrail.plans.options import SyncOptions, is_off
 from issuetrail.plans.snapshot import next_spans, write_snapshot
+from issuetrail.schemas import conform_schema
 from issuetrail.sources.database import Database
 from issuetrail.sources.scratch import materialize
 from issuetrail.sources.tracker import Tracker
@@ -135,11 +136,13 @@ class Refresh:
     def _append_chunks(self, cursor: int, n_chunks: int | None) -> Iterator[int]:
         """Commit one chunk after another, and give the cursor as stored after each.
 
-        The rows are counted once. After that, a chunk reads only its own stretch of ids.
+        The source is read, joined and named once, into a scratch table that holds no prose. Its
+        files are sorted, so a chunk reads only its own stretch of ids, however the source lies.
         """
-        table, journals = self.warehouse.changes, self.pending_journals(cursor)
-        rows = publish_changes(self.tracker, journals)
-        ranks = IdRanks.of(materialize(self.change_ids(journals).sortWithinPartitions("id")))
+        table = self.warehouse.changes
+        published = publish_changes(self.tracker, self.pending_journals(cursor))
+        rows = materialize(conform_schema(published, table.schema).sortWithinPartitions("id"))
+        ranks = IdRanks.of(rows)
         size = self.options.chunk_size
         if n_chunks:
             size = max(size or 1, ceil(ranks.n_rows / n_chunks))

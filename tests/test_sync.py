@@ -276,6 +276,19 @@ def test_a_chunk_takes_no_more_jobs_when_the_backlog_is_longer(spark, awkward, t
     assert len(per_chunk) >= 3 and max(per_chunk) <= min(per_chunk) + 3
 
 
+def test_chunks_do_not_go_back_to_the_source(refresh, monkeypatch):
+    append, inputs = LoadedTable.append, []
+
+    def noting(table, rows):
+        inputs.append(set(rows.inputFiles()))
+        append(table, rows)
+
+    monkeypatch.setattr(LoadedTable, "append", noting)
+    refresh.with_options(chunk_size=2).load_changes()
+    log = {*refresh.tracker.journals.inputFiles(), *refresh.tracker.details.inputFiles()}
+    assert len(inputs) == 3 and all(files and log.isdisjoint(files) for files in inputs)
+
+
 def test_by_default_loads_run_up_to_today_and_need_no_arrival_times(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(defaults, "_current", defaults.Defaults())
     tables = story_tables()
