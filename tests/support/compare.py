@@ -9,14 +9,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tests.support.extracts import SCHEMAS
-
 
 def run_sql(folder: str, sql: str) -> pa.Table:
-    """Run a query over the tables of an extract."""
+    """Run a query over all the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return pa.table(connection.sql(sql))
 
 
