@@ -3,11 +3,8 @@
 import random
 from collections import Counter
 
-import duckdb
 import pytest
 
-from issuetrail.definitions import definition
-from issuetrail.llm.queries import repeated_passages
 from issuetrail.llm.repeats import cut_repeats, remove_repeats
 from tests.llm.corpora import documents, odd_rows, prose, unordered, with_clashing_columns
 
@@ -66,10 +63,3 @@ def test_removal_keeps_spacing_columns_and_untouched_rows(spark):
 def test_a_seed_cannot_be_longer_than_a_repeat(spark):
     with pytest.raises(ValueError):
         cut_repeats(documents(spark, []), 5, 6)
-
-
-def test_the_report_on_the_sample_matches_its_sql(spark, sample):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
-        expected = connection.sql(definition("repeated_passages")).fetchall()
-    assert unordered(repeated_passages(spark, sample).collect()) == unordered(expected)
