@@ -24,6 +24,8 @@ from issuetrail.llm.words import ALPHANUMERIC, Words, offsets, owners, ranges, r
 TERM_BITS = 31
 # A word's beginning is a term too, so that what is learned of one form holds for the others.
 STEM_BYTES = 6
+# So many occurrences in a text are terms of their own: one may be chance where three are not.
+COUNTED_OCCURRENCES = 3
 
 _MOST_BROADCAST_LABELS = 1_000_000
 _COUNTING_BYTES = 4 << 20
@@ -61,7 +63,7 @@ class Training:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A fitted model. A text that has `terms[i]`, however often, has the feature `values[i]`."""
+    """A fitted model. A text that has `terms[i]` has the feature `values[i]`."""
 
     terms: np.ndarray
     values: np.ndarray
@@ -133,9 +135,15 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _postings(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of row and hashed term, by row."""
     words = Words(part.texts(), ALPHANUMERIC, lower=True)
-    terms = np.stack([words.hashes(), words.hashes(STEM_BYTES)]) >> np.uint64(64 - TERM_BITS)
-    pairs = np.sort(owners(words.counts) << TERM_BITS | terms.view(np.int64), axis=None)
-    return np.divmod(pairs[run_starts(pairs)], 1 << TERM_BITS)
+    rows, has_ending = owners(words.counts), words.ends - words.starts > STEM_BYTES
+    rows = np.concatenate([rows, rows[has_ending]])
+    hashes = np.concatenate([words.hashes(), words.hashes(STEM_BYTES)[has_ending]])
+    terms = (hashes >> np.uint64(64 - TERM_BITS)).view(np.int64)
+    # The numbers right after a term's are left free for its further occurrences.
+    pairs = np.sort(rows << TERM_BITS | terms & -(1 << COUNTED_OCCURRENCES.bit_length()))
+    firsts = run_starts(pairs)
+    occurrences = np.minimum(np.diff(firsts, append=len(pairs)), COUNTED_OCCURRENCES)
+    return np.divmod(ranges(pairs[firsts], occurrences), 1 << TERM_BITS)
 
 
 def _features(part: Slice, index: pd.Index) -> tuple[np.ndarray, np.ndarray]:

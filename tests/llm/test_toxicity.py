@@ -36,6 +36,18 @@ def test_pairs_are_learned_where_no_term_tells_by_itself(spark):
     assert np.mean([(scores[i] >= 0.5) == toxic for i, toxic in labels[2_000:]]) > 0.95
 
 
+def test_a_repeated_term_tells_where_a_single_one_does_not(spark):
+    # A made-up word that any text may have once, and that only abuse piles up, in various forms.
+    def text(i):
+        forms = [f"snargl{i}x{n}" for n in range(3 if i % 4 == 0 else 1)]
+        return " ".join([prose(i, 20), *forms])
+
+    docs = documents(spark, [(i, text(i)) for i in range(500)])
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], LABELS)
+    scores = score_toxicity(docs.where("doc_id >= 400"), fit_toxicity(docs, known)).collect()
+    assert {row.doc_id for row in scores if row.score >= 0.5} == set(range(400, 500, 4))
+
+
 def test_odd_rows_and_a_bounded_sample(spark):
     # The slur is made up for the test.
     rows = [(i, prose(i, 30) + " blorp" * (i % 4 == 0)) for i in range(400)]
