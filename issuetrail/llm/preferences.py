@@ -10,8 +10,9 @@ tokenized where they arrive, so token ids and masks never cross the network.
 
 import base64
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -35,6 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The tokenizer takes quadratic time, or overflows its stack, on a longer run without a word break.
 _LONGEST_RUN = 10_000
+# The mask over the runs of a reply's tokens: start marker, role, text, end marker and line break.
+_REPLY_MASK = np.array([0, 0, 1, 1, 0], np.int8)
+_NO_TOKENS = np.empty(0, np.uint32)
 _PARTS = ("prompt", "chosen", "rejected")
 _PIECE = ["conv_id", "piece"]
 _FORMATTED = """
@@ -165,45 +169,49 @@ def _render(pieces: Slice, encoding: tiktoken.Encoding) -> dict:
     rows, parts, roles, sizes = pieces.nested("turns")
     data, bounds = b"".join(pieces.texts()), pairwise(offsets(sizes).tolist())
     texts = np.array([data[start:end].decode(errors="replace") for start, end in bounds], object)
+    # Roles, system prompts and the turns that both completions have are tokenized once a slice.
+    encode = cache(partial(_encode, encoding=encoding))
+    markers = [[encoding.encode_single_token(marker)] for marker in (TURN_START, TURN_END)]
+    render = partial(_render_turns, encode=encode, markers=np.array(markers, np.uint32))
     columns = {}
     for part in _PARTS:
         own = parts == part
-        made = _render_turns(rows[own], roles[own], texts[own], len(pieces), encoding)
+        made = render(rows[own], roles[own], texts[own], len(pieces))
         columns.update(zip((f"n_{part}_turns", part, f"{part}_ids", f"{part}_mask"), made))
     return columns
 
 
 def _render_turns(
-    rows: np.ndarray, roles: np.ndarray, texts: np.ndarray, n_rows: int, encoding: tiktoken.Encoding
+    rows: np.ndarray,
+    roles: np.ndarray,
+    texts: np.ndarray,
+    n_rows: int,
+    encode: Callable[[str], np.ndarray],
+    markers: np.ndarray,
 ) -> tuple:
     """From turns in the order of their `rows`, per row: their number, text, token ids and mask."""
-    start, end = map(encoding.encode_single_token, (TURN_START, TURN_END))
-    newline = encoding.encode_ordinary("\n")
-    headers = {role: [start, *_encode(f"{role}\n", encoding)] for role in set(roles)}
-    rendered, ids, runs = [[] for _ in range(n_rows)], [], []
+    (start, end), rendered, runs = markers, [[] for _ in range(n_rows)], []
     for row, role, text in zip(rows.tolist(), roles, texts):
-        header, body = headers[role], [*_encode(text, encoding), end]
         rendered[row].append(f"{TURN_START}{role}\n{text}{TURN_END}\n")
-        ids += header + body + newline
-        runs += (len(header), len(body), len(newline))
-    runs = np.array(runs, np.int64)
-    token_rows = rows.repeat(3).repeat(runs)
-    mask = np.outer(roles == ASSISTANT, np.array([0, 1, 0], np.int8)).repeat(runs)
+        runs += (start, encode(f"{role}\n"), encode(text), end, encode("\n"))
+    sizes = np.fromiter(map(len, runs), np.int64)
+    token_rows = rows.repeat(len(_REPLY_MASK)).repeat(sizes)
+    mask = np.outer(roles == ASSISTANT, _REPLY_MASK).repeat(sizes)
     return (
         np.bincount(rows, minlength=n_rows),
         ["".join(own) for own in rendered],
-        lists_of(np.array(ids, np.int32), token_rows, n_rows),
+        lists_of(np.concatenate([_NO_TOKENS, *runs]).view(np.int32), token_rows, n_rows),
         lists_of(mask, token_rows, n_rows),
     )
 
 
-def _encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
+def _encode(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
     """Tokenize a text of any length, in stretches that end before a space if there is one."""
-    ids, start = [], 0
+    stretches, start = [_NO_TOKENS], 0
     while start < len(text):
         end = start + _LONGEST_RUN
         space = text.rfind(" ", start + 1, end) if end < len(text) else -1
         end = space if space > 0 else end
-        ids += encoding.encode_ordinary(text[start:end])
+        stretches.append(encoding.encode_to_numpy(text[start:end], disallowed_special=()))
         start = end
-    return ids
+    return np.concatenate(stretches)
