@@ -1,26 +1,34 @@
 """Write tables as text files that tabs, quotes and line breaks in the values cannot break."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from issuetrail.attributes import EXPORTED
 from issuetrail.operators.change_log import LOG_ORDER
 from issuetrail.plans.history import Source, open_history
 from issuetrail.schemas import TRACKER_TABLES
-from issuetrail.sources.dumps import CHANGE_LAYOUT, ISSUE_LAYOUT, format_line
+from issuetrail.sources.dumps import CHANGE_LAYOUT, ISSUE_LAYOUT, format_line, write_dump
 from issuetrail.sources.scratch import materialize, scratch_path
 from issuetrail.sources.text_files import text_safe_export, text_safe_import
 
 
 def dump_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the redacted change log as dump files in a new folder; return each row's `line`."""
+    """Write the redacted change log as dump files in a new folder; return each row's `line`.
+
+    A line does not name its detail, so the result is kept in a scratch table as well. For the files
+    alone, give the log to `write_dump`.
+    """
     log = open_history(spark, source).log()
-    return _write_lines(log.select(*LOG_ORDER, format_line(CHANGE_LAYOUT).alias("line")), target)
+    lines = materialize(log.select(*LOG_ORDER, format_line(CHANGE_LAYOUT).alias("line")))
+    lines.select("line").write.text(target or scratch_path(spark, "dump"))
+    return lines
 
 
 def dump_issues(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the issues as they were created as dump files in a new folder; return their lines."""
     issues = open_history(spark, source).issues(EXPORTED)
-    return _write_lines(issues.select("id", format_line(ISSUE_LAYOUT).alias("line")), target)
+    lines = write_dump(issues, ISSUE_LAYOUT, target or scratch_path(spark, "dump"))
+    return lines.select(F.substring_index("line", "\t", 1).cast("bigint").alias("id"), "line")
 
 
 def archive_table(
@@ -32,9 +40,3 @@ def archive_table(
     texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     text_safe_export(rows, folder, encoded=texts)
     return text_safe_import(spark, folder, TRACKER_TABLES[table], encoded=texts)
-
-
-def _write_lines(rows: DataFrame, target: str | None) -> DataFrame:
-    lines = materialize(rows)
-    lines.select("line").write.text(target or scratch_path(rows.sparkSession, "dump"))
-    return lines

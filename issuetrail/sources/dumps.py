@@ -23,6 +23,7 @@ from issuetrail.functions.encoding import (
 )
 from issuetrail.functions.text import has_text, parse_date, parse_id, parse_time
 from issuetrail.schemas import DUMP_LINES
+from issuetrail.sources.filesystem import literal_path
 from issuetrail.sources.tracker import table_scan
 
 NULL_FIELD = "NULL"
@@ -97,6 +98,12 @@ def format_line(layout: Layout) -> Column:
     return F.concat_ws("\t", *fields)
 
 
+def write_dump(rows: DataFrame, layout: Layout, folder: str) -> DataFrame:
+    """Write rows as dump files in a new folder, in one pass; return each `line` in those files."""
+    rows.select(format_line(layout)).write.text(folder)
+    return rows.sparkSession.read.text(literal_path(folder), lineSep="\n").toDF("line")
+
+
 def split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add `n_fields` and one column of raw text per field, null where the line says so or ends."""
     columns = {"n_fields": F.size("fields")}

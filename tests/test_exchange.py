@@ -11,7 +11,7 @@ from issuetrail.definitions import definition
 from issuetrail.exchange import inbound, outbound
 from issuetrail.plans.exports import export_changes
 from issuetrail.plans.snapshot import deliver_snapshot
-from issuetrail.sources.dumps import CHANGE_LAYOUT, parse_lines, read_dump
+from issuetrail.sources.dumps import CHANGE_LAYOUT, parse_lines, read_dump, write_dump
 from issuetrail.sources.text_files import text_safe_export, text_safe_import
 from issuetrail.sources.tracker import Tracker
 from tests.support.awkward import ODD_TEXTS
@@ -65,6 +65,12 @@ def test_dumped_changes_load_back(spark, awkward, target):
     assert parsed.where("(reason <=> 'bad_id') != (issue_id IS NULL)").isEmpty()
 
 
+def test_a_dump_written_in_one_pass_has_the_same_lines(spark, awkward, tmp_path):
+    changes = export_changes(Tracker(spark, awkward), SAMPLE.as_of)
+    written = write_dump(changes, CHANGE_LAYOUT, str(tmp_path / "dump [1]"))
+    assert rows_of(written) == rows_of(outbound.dump_changes(spark, awkward).select("line"))
+
+
 def test_every_position_is_either_loaded_or_quarantined(spark, awkward):
     loaded = inbound.load_change_dump(spark, awkward).select("batch_id", "line_no")
     set_aside = inbound.quarantine_change_dump(spark, awkward).select("batch_id", "line_no")
