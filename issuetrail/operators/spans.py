@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuetrail.functions.dates import date_spine, week_of
+from issuetrail.operators.sizing import fits_one_task, materialize_and_size, tasks_for
 
 
 def issue_days(spans: DataFrame) -> DataFrame:
@@ -29,15 +30,21 @@ def cluster_by_week(spans: DataFrame) -> DataFrame:
     """Cut spans at Mondays and gather them by week, splitting large weeks among tasks.
 
     A task that then writes `issue_days` by date fills seven files, not a sliver of every day, and
-    the shuffle moves a seventh of the rows that clustering the days themselves would.
+    the shuffle moves a seventh of the rows that clustering the days themselves would. There are
+    enough tasks for each to sort its days in memory. Those that share a week hold consecutive
+    ranges of its ids, highest first.
     """
+    spark, in_whole_weeks = spans.sparkSession, F.datediff("valid_to", "valid_from") + 6
+    spans, n_bytes = materialize_and_size(spans, copies=in_whole_weeks)
     weeks = date_spine(week_of(F.col("valid_from")), F.date_sub("valid_to", 1), step_days=7)
     within_week = {
         "valid_from": F.greatest("valid_from", "week"),
         "valid_to": F.least("valid_to", F.date_add("week", 7)),
     }
     pieces = spans.withColumn("week", F.explode(weeks)).withColumns(within_week)
-    return pieces.hint("rebalance", "week").drop("week")
+    if fits_one_task(spark, n_bytes):
+        return pieces.repartition("week").drop("week")
+    return pieces.repartitionByRange(tasks_for(spark, n_bytes), "week", F.desc("id")).drop("week")
 
 
 def merge_equal_spans(spans: DataFrame, columns: Sequence[str]) -> DataFrame:
