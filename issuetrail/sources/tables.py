@@ -18,6 +18,8 @@ from issuetrail.schemas import conform_schema
 from issuetrail.sources.filesystem import Folder, literal_path
 from issuetrail.sources.scratch import cached
 
+COMPRESSION = "zstd"
+
 _READ_ALL_FOLDERS = "OPTIONS (recursiveFileLookup 'true')"
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -134,7 +136,7 @@ class Table:
         write = uuid4().hex
         folder = f"{self._work}/staged/{write}/rows"
         writer = conform_schema(rows, self.schema).write.partitionBy(*self.partition_columns)
-        writer.parquet(self._home + folder)
+        writer.parquet(self._home + folder, compression=COMPRESSION)
         return write, {f"rows/{name}": name for name in self._folder.names(folder)}
 
     def _commit(

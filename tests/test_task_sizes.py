@@ -1,7 +1,10 @@
 """Large jobs keep their tasks small and their shuffles narrow. All texts here are made up."""
 
 import re
+from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -68,3 +71,11 @@ def test_a_task_gets_no_more_snapshot_days_than_it_can_sort_in_memory(spark):
         sizes = [n for _, n in days.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000 * 70
     assert max(sizes) * 1000 <= 32 << 20
+
+
+def test_every_load_is_stored_with_zstd(refresh):
+    loads.run_schedule(refresh, [date(2024, 1, 3)])
+    for table in refresh.warehouse.tables().values():
+        files = [pq.read_metadata(Path(table.path, file)) for file in table.files()]
+        codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
+        assert codecs == {"ZSTD"}
