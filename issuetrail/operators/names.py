@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,15 +73,15 @@ def resolve_values(details: DataFrame, names: Dimensions, columns: Sequence[str]
     """Replace the ids in `columns` of log details by names; the key says which table names them.
 
     Malformed and unknown ids give null, and other details pass through. The small tables are
-    looked up together. A table too large to broadcast is joined to its own details only, so the
-    rest of the log is not shuffled for it.
+    looked up together if they can be broadcast together, and else in turn. A table too large to
+    broadcast is joined to its own details only, so the rest of the log is not shuffled for it.
     """
     large = {each: table for each, table in names.items() if not fits_broadcast(table)}
     small = {each: table for each, table in names.items() if each not in large}
     if not large:
-        return _resolve(details, small, columns)
+        return _resolve_small(details, small, columns)
     needs_large = _holds_id_of(large).eqNullSafe(True)
-    return _resolve(details.where(~needs_large), small, columns).unionByName(
+    return _resolve_small(details.where(~needs_large), small, columns).unionByName(
         _resolve(details.where(_holds_id_of(large)), large, columns)
     )
 
@@ -89,11 +90,27 @@ def _holds_id_of(names: Dimensions) -> Column:
     return logged_under(BUILT_IN_FIELD, [attribute.source_key for attribute in names])
 
 
+def _all_names(names: Dimensions) -> DataFrame:
+    tables = [table.select(F.lit(each.source_key), "id", "name") for each, table in names.items()]
+    return reduce(DataFrame.union, tables).toDF("prop_key", "named_id", "name")
+
+
+def _resolve_small(details: DataFrame, names: Dimensions, columns: Sequence[str]) -> DataFrame:
+    if not names or fits_broadcast(_all_names(names)):
+        return _resolve(details, names, columns)
+    for (attribute, table), column in product(names.items(), columns):
+        holds_id = _holds_id_of({attribute: table})
+        keyed = details.withColumn("named_id", F.when(holds_id, parse_id(F.col(column))))
+        joined = keyed.join(table.toDF("named_id", "name"), "named_id", "left")
+        shown = F.when(holds_id, F.col("name")).otherwise(F.col(column))
+        details = joined.withColumn(column, shown).drop("named_id", "name")
+    return details
+
+
 def _resolve(details: DataFrame, names: Dimensions, columns: Sequence[str]) -> DataFrame:
     if not names:
         return details
-    tables = [table.select(F.lit(each.source_key), "id", "name") for each, table in names.items()]
-    all_names = reduce(DataFrame.union, tables).toDF("prop_key", "named_id", "name")
+    all_names = _all_names(names)
     holds_id = _holds_id_of(names)
     ids = {column: F.when(holds_id, parse_id(F.col(column))) for column in columns}
     all_ids = details.select("prop_key", F.explode(F.array(*ids.values())).alias("named_id"))

@@ -9,9 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from issuetrail.attributes import ASSIGNEE, PROJECT
 from issuetrail.operators import sizing
+from issuetrail.operators.names import resolve_values
+from issuetrail.operators.skew import fits_broadcast
 from issuetrail.operators.spans import cluster_by_week, issue_days
 from issuetrail.plans import loads
+from issuetrail.sources.scratch import materialize
+from tests.support.compare import rows_of
 from tests.support.extracts import write_extract
 from tests.support.settings import session_settings
 from tests.support.story import AS_OF, issue, january, story_tables
@@ -79,3 +84,22 @@ def test_every_load_is_stored_with_zstd(refresh):
         files = [pq.read_metadata(Path(table.path, file)) for file in table.files()]
         codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
         assert codecs == {"ZSTD"}
+
+
+def test_names_that_can_only_be_broadcast_apart_do_not_shuffle_the_log(spark, shuffles_of):
+    def named(prefix):
+        return materialize(spark.range(2000).selectExpr("id", f"'{prefix}' || id AS name"))
+
+    names = {PROJECT: named("p"), ASSIGNEE: named("u")}
+    key = "element_at(array('project_id', 'assigned_to_id', 'other'), int(id % 3 + 1)) AS prop_key"
+    columns = ("id AS detail_id", "'attr' AS property", key, "string(id) AS value")
+    details = materialize(spark.range(30_000).selectExpr(*columns))
+    for limit in range(10_000, 100_000, 2_000):
+        with session_settings(spark, {BROADCAST_LIMIT: limit}):
+            if all(map(fits_broadcast, names.values())):
+                break
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        resolved = resolve_values(details, names, ["value"]).select("detail_id", "value")
+        assert shuffles_of(resolved) == []
+        found = rows_of(resolved.where("detail_id IN (3, 4, 5, 2001)"))
+    assert found == [(3, "p3"), (4, "u4"), (5, "5"), (2001, None)]
