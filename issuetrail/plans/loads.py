@@ -16,6 +16,7 @@ from issuetrail import defaults
 from issuetrail.functions.arrays import array_literal, count_reached
 from issuetrail.functions.dates import day_of
 from issuetrail.functions.text import total_text_bytes
+from issuetrail.operators.counts import daily_id_counts
 from issuetrail.plans.options import SMALL_RUN_LIMITS, SyncOptions
 from issuetrail.plans.sync import Refresh, open_refresh
 from issuetrail.sources.database import Database
@@ -240,11 +241,9 @@ def cursor_report(refresh: Refresh) -> DataFrame:
 def warehouse_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and day (of the snapshot, or of creation): rows, distinct ids and highest id."""
     summaries = [
-        rows.groupBy(F.lit(name).alias("table_name"), _row_day(rows).alias("row_day")).agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("id").alias("n_ids"),
-            F.max("id").alias("max_id"),
-        )
+        daily_id_counts(rows, _row_day(rows))
+        .withColumnRenamed("date", "row_day")
+        .select(F.lit(name).alias("table_name"), "*")
         for name, rows in tables.items()
     ]
     return reduce(DataFrame.union, summaries)

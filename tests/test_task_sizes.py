@@ -103,3 +103,17 @@ def test_names_that_can_only_be_broadcast_apart_do_not_shuffle_the_log(spark, sh
         assert shuffles_of(resolved) == []
         found = rows_of(resolved.where("detail_id IN (3, 4, 5, 2001)"))
     assert found == [(3, "p3"), (4, "u4"), (5, "5"), (2001, None)]
+
+
+def test_a_summary_counts_ids_exactly_without_shuffling_each_of_their_days(spark, shuffles_of):
+    early, late = date(1969, 12, 31), date(2024, 1, 7)
+    rows = [(each, AS_OF) for each in (None, -1, 7, 7)] + [(7, late), (7, None), (None, early)]
+    summary = loads.warehouse_summary({"days": spark.createDataFrame(rows, "id long, date date")})
+    assert not any("table_name" in each and " id" in each for each in shuffles_of(summary))
+    assert any(each.startswith("hashpartitioning(id,") for each in shuffles_of(summary))
+    assert rows_of(summary.drop("table_name")) == [
+        (None, 1, 1, 7),
+        (early, 1, 0, None),
+        (AS_OF, 4, 2, 7),
+        (late, 1, 1, 7),
+    ]
