@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuetrail.functions.arrays import count_reached
-from issuetrail.session import shuffle_partitions
+from issuetrail.session import broadcast_limit, shuffle_partitions
 
 # A key is hot above 1 / PIECES_PER_TASK of an average task's rows, and is cut to that size.
 PIECES_PER_TASK = 4
@@ -30,7 +30,7 @@ _MATCHED = "_matched"
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     return limit >= 0 and _estimated_bytes(rows) <= limit
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.functions.dates import ONE_DAY
 from issuetrail.operators.change_log import LOG_ORDER
+from issuetrail.operators.differences import rows_with_ids
+from issuetrail.operators.sizing import materialize_and_size, tasks_for
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.exports import publish_changes, publish_issues
 from issuetrail.plans.loads import prepare_refresh
@@ -92,10 +94,14 @@ def revise_snapshot(table: DailyTable, spans: DataFrame, suspects: DataFrame) ->
 
     Returns the rows that were 'inserted', 'updated' or 'removed', as `revision` tells.
     """
-    right = snapshot_rows(spans.join(suspects, "id", "left_semi"))
+    n_days = F.datediff("valid_to", "valid_from")
+    their_spans, right_bytes = materialize_and_size(rows_with_ids(spans, suspects), copies=n_days)
+    their_days, stored_bytes = materialize_and_size(rows_with_ids(table.read(), suspects))
+    n_tasks = tasks_for(table.spark, right_bytes + stored_bytes)
+    right = snapshot_rows(their_spans).repartition(n_tasks, "id", "date")
     whole_row = F.struct(*right.columns)
-    stored = table.read().select("id", "date", whole_row.alias("stored"))
-    compared = right.join(stored.join(suspects, "id", "left_semi"), ["id", "date"], "full")
+    stored = their_days.select("id", "date", whole_row.alias("stored"))
+    compared = right.join(stored.repartition(n_tasks, "id", "date"), ["id", "date"], "full")
     revision = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("created_on").isNull(), "removed")

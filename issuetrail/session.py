@@ -39,3 +39,8 @@ def advisory_task_bytes(spark: SparkSession) -> int:
     """The shuffled bytes that this session aims to give one task."""
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which this session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from issuetrail.attributes import ASSIGNEE, PROJECT
 from issuetrail.operators import sizing
+from issuetrail.operators.differences import rows_with_ids, split_candidates
 from issuetrail.operators.names import resolve_values
 from issuetrail.operators.skew import fits_broadcast
 from issuetrail.operators.spans import cluster_by_week, issue_days
-from issuetrail.plans import loads
+from issuetrail.plans import loads, repairs
 from issuetrail.sources.scratch import materialize
 from tests.support.compare import rows_of
 from tests.support.extracts import write_extract
@@ -117,3 +118,19 @@ def test_a_summary_counts_ids_exactly_without_shuffling_each_of_their_days(spark
         (AS_OF, 4, 2, 7),
         (late, 1, 1, 7),
     ]
+
+
+def test_ids_too_many_to_broadcast_still_keep_most_other_rows_out_of_the_shuffle(spark):
+    rows = spark.range(-50_000, 50_000).union(spark.sql("SELECT NULL"))
+    ids = materialize(rows.where("id % 20 = 0"))
+    with session_settings(spark, {BROADCAST_LIMIT: "16k"}):
+        assert not fits_broadcast(ids)
+        n_candidates, n_others = (part.count() for part in split_candidates(rows, ids))
+        assert rows_of(rows_with_ids(rows, ids)) == rows_of(ids)
+    assert n_candidates + n_others == 100_001 and n_candidates < 10_000
+
+
+def test_a_revision_compares_days_in_tasks_sized_for_them(refresh, shuffles_written):
+    assert repairs.absorb_late_rows(refresh).count() == refresh.warehouse.snapshot.read().count()
+    by_day = [each for each in shuffles_written if each.startswith("hashpartitioning(id, date")]
+    assert by_day and all("REPARTITION_BY_NUM" in each for each in by_day)
