@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.functions.dates import ONE_DAY
 from issuetrail.operators.change_log import LOG_ORDER
+from issuetrail.operators.counts import daily_id_counts
 from issuetrail.operators.differences import rows_with_ids
-from issuetrail.operators.sizing import materialize_and_size, tasks_for
+from issuetrail.operators.sizing import materialize_and_size, row_bytes, tasks_for
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.exports import publish_changes, publish_issues
 from issuetrail.plans.loads import prepare_refresh
 from issuetrail.plans.snapshot import days_of, snapshot_rows, snapshot_spans, write_snapshot
 from issuetrail.plans.sync import Refresh
 from issuetrail.schemas import CHANGES, ISSUES, conform_schema
-from issuetrail.sources.scratch import materialize
+from issuetrail.sources.scratch import cached, materialize
 from issuetrail.sources.tables import DailyTable, Table
 from issuetrail.sources.warehouse import Warehouse, high_water_mark
 
@@ -160,23 +161,25 @@ def deduplicate_snapshot(table: DailyTable) -> DataFrame:
     Only ids are read to find the days on which an issue repeats. Whole rows are compared on those
     days alone, and a day is rewritten only if it loses a row.
     """
-    before = materialize(
-        table.read()
-        .groupBy("date")
-        .agg(F.count("*").alias("rows_before"), F.count_distinct("id").alias("n_ids"))
-    )
-    suspect_days = days_of(before.where(F.col("n_ids") < F.col("rows_before")))
-    distinct_rows = materialize(table.read(suspect_days).distinct())
-    rows_after = F.coalesce("count", "rows_before")
-    report = before.join(distinct_rows.groupBy("date").count(), "date", "left").select(
-        "date",
-        "rows_before",
-        rows_after.alias("rows_after"),
-        (rows_after < F.col("rows_before")).alias("rewritten"),
-    )
-    if days := days_of(report.where("rewritten")):
-        repaired = distinct_rows.where(F.col("date").isin(days))
-        table.replace_days(repaired.orderBy("date", F.desc("id")))
+    counts = daily_id_counts(table.read(), F.col("date"))
+    before = materialize(counts.withColumnRenamed("n_rows", "rows_before"))
+    suspects = table.read(days_of(before.where(F.col("n_ids") < F.col("rows_before"))))
+    n_tasks = tasks_for(table.spark, suspects.agg(F.sum(row_bytes(suspects))).first()[0] or 0)
+    # Equal rows share a range, so one shuffle serves both to compare them and to order the files.
+    order = ("date", F.desc("id"))
+    with cached(suspects.repartitionByRange(n_tasks, *order).distinct()) as distinct_rows:
+        rows_after = F.coalesce("count", "rows_before")
+        report = materialize(
+            before.join(distinct_rows.groupBy("date").count(), "date", "left").select(
+                "date",
+                "rows_before",
+                rows_after.alias("rows_after"),
+                (rows_after < F.col("rows_before")).alias("rewritten"),
+            )
+        )
+        if days := days_of(report.where("rewritten")):
+            repaired = distinct_rows.where(F.col("date").isin(days))
+            table.replace_days(repaired.sortWithinPartitions(*order))
     return report
 
 

@@ -134,3 +134,15 @@ def test_a_revision_compares_days_in_tasks_sized_for_them(refresh, shuffles_writ
     assert repairs.absorb_late_rows(refresh).count() == refresh.warehouse.snapshot.read().count()
     by_day = [each for each in shuffles_written if each.startswith("hashpartitioning(id, date")]
     assert by_day and all("REPARTITION_BY_NUM" in each for each in by_day)
+
+
+def test_repeated_days_are_compared_in_the_ranges_that_are_written(refresh, shuffles_written):
+    refresh.run()
+    table = refresh.warehouse.snapshot
+    wanted = rows_of(table.read())
+    table.append(table.read([date(2024, 1, 5)]))
+    shuffles_written.clear()
+    report = repairs.deduplicate_snapshot(table)
+    assert rows_of(report.where("rewritten")) == [(date(2024, 1, 5), 118, 59, True)]
+    assert rows_of(table.read()) == wanted
+    assert not any("status" in shuffle for shuffle in shuffles_written)
