@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from issuetrail.operators.skew import fits_broadcast
 from issuetrail.session import broadcast_limit
+from issuetrail.sources.scratch import materialize
 
 # The Bloom filter is a table of 64-bit words, in one of which each id sets a few bits.
 MAX_FILTER_WORDS = 1 << 20
@@ -12,6 +13,19 @@ _BYTES_PER_WORD = 16
 _WORD, _BITS = "_word", "_bits"
 
 
+def differing_ids(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """The ids whose rows differ, repeats counted. Only a sum of row hashes per id is shuffled."""
+    row_hash = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).alias("hash")
+
+    def hashes(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("id", row_hash, F.lit(sign).alias("sign"))
+
+    halves = {"high": F.shiftright("hash", 32), "low": F.col("hash").bitwiseAND(0xFFFFFFFF)}
+    sums = [F.sum(half * F.col("sign")).alias(name) for name, half in halves.items()]
+    remainders = hashes(stored, 1).union(hashes(right, -1)).groupBy("id").agg(*sums)
+    return materialize(remainders.where("high != 0 OR low != 0").select("id"))
+
+
 def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose `id` is in the stored table `ids`."""
     candidates = rows if fits_broadcast(ids) else split_candidates(rows, ids)[0]

@@ -12,7 +12,7 @@ from issuetrail import defaults
 from issuetrail.functions.dates import ONE_DAY
 from issuetrail.operators.change_log import LOG_ORDER
 from issuetrail.operators.counts import daily_id_counts
-from issuetrail.operators.differences import rows_with_ids
+from issuetrail.operators.differences import differing_ids, rows_with_ids
 from issuetrail.operators.sizing import materialize_and_size, row_bytes, tasks_for
 from issuetrail.operators.skew import balanced_join
 from issuetrail.plans.exports import publish_changes, publish_issues
@@ -194,17 +194,10 @@ def _revise_for(
     issues = warehouse.issues.read().unionByName(late_issues)
     changes = warehouse.changes.read().unionByName(late_changes)
     spans = materialize(snapshot_spans(issues, changes, None, through, refresh.options.keep_nulls))
-    suspects = _differing_issues(warehouse.snapshot.read(), snapshot_rows(spans))
+    suspects = differing_ids(warehouse.snapshot.read(), snapshot_rows(spans))
     return revise_snapshot(warehouse.snapshot, spans, suspects)
 
 
-def _differing_issues(stored: DataFrame, right: DataFrame) -> DataFrame:
-    """The ids whose rows differ. Equal rows cancel out, so only a hash per issue is shuffled."""
-    row_hash = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns))
-    remainders = stored.union(right).groupBy("id").agg(F.bit_xor(row_hash).alias("remainder"))
-    return materialize(remainders.where("remainder != 0").select("id"))
-
-
 def _missing_issues(refresh: Refresh) -> DataFrame:
     stored = refresh.warehouse.issues.read().select("id")
     missing = refresh.pending_issues(0).join(stored, "id", "left_anti")

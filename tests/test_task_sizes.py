@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from issuetrail.attributes import ASSIGNEE, PROJECT
 from issuetrail.operators import sizing
-from issuetrail.operators.differences import rows_with_ids, split_candidates
+from issuetrail.operators.differences import differing_ids, rows_with_ids, split_candidates
 from issuetrail.operators.names import resolve_values
 from issuetrail.operators.skew import fits_broadcast
 from issuetrail.operators.spans import cluster_by_week, issue_days
@@ -146,3 +146,9 @@ def test_repeated_days_are_compared_in_the_ranges_that_are_written(refresh, shuf
     assert rows_of(report.where("rewritten")) == [(date(2024, 1, 5), 118, 59, True)]
     assert rows_of(table.read()) == wanted
     assert not any("status" in shuffle for shuffle in shuffles_written)
+
+
+def test_rows_that_are_stored_three_times_differ_from_those_stored_once(spark):
+    right = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id long, status string")
+    stored = spark.createDataFrame([(1, "a")] * 3 + [(2, ""), (3, "c")], right.schema)
+    assert rows_of(differing_ids(stored, right)) == [(1,), (2,)]
