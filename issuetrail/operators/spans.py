@@ -20,6 +20,23 @@ def issue_days(spans: DataFrame) -> DataFrame:
     return spans.withColumn("date", F.explode(days)).drop("valid_from", "valid_to")
 
 
+def days_to_spans(days: DataFrame) -> DataFrame:
+    """The reverse of `issue_days`: spans that spell out as exactly these rows, repeats included."""
+    days, n_bytes = materialize_and_size(days, copies=2)
+    state = [name for name in days.columns if name != "date"]
+    by_issue = days.repartition(tasks_for(days.sparkSession, n_bytes), "id")
+    by_day = Window.partitionBy(*state, "count").orderBy("date")
+    return (
+        by_issue.groupBy(*state, "date")
+        .count()
+        .withColumn("run", F.unix_date("date") - F.row_number().over(by_day))
+        .groupBy(*state, "count", "run")
+        .agg(F.min("date").alias("valid_from"), F.date_add(F.max("date"), 1).alias("valid_to"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        .drop("count", "run", "copy")
+    )
+
+
 def before_day(spans: DataFrame, day: date) -> DataFrame:
     """The parts of spans that lie before a day."""
     started = spans.where(F.col("valid_from") < day)

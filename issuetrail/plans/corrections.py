@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuetrail.operators.change_log import LOG_ORDER
-from issuetrail.operators.skew import balanced_join
+from issuetrail.operators.differences import differing_ids, rows_with_ids, split_candidates
+from issuetrail.operators.spans import days_to_spans
 from issuetrail.plans.exports import publish_changes, publish_issues
 from issuetrail.plans.loads import prepare_refresh
-from issuetrail.plans.snapshot import days_of, issues_by_day
+from issuetrail.plans.snapshot import days_of, snapshot_rows, snapshot_spans, write_snapshot
 from issuetrail.plans.sync import Refresh
 from issuetrail.schemas import CHANGES, ISSUES, TRACKER_TABLES, conform_schema
 from issuetrail.sources.scratch import materialize
+from issuetrail.sources.tables import DailyTable
 from issuetrail.sources.tracker import Tracker, table_scan
 
 # What tells the rows of each warehouse table apart.
@@ -42,26 +44,14 @@ def correct_stored_rows(refresh: Refresh) -> dict[str, DataFrame]:
 
     affected = found["issues"].select("stored.id").union(found["changes"].select("stored.issue_id"))
     suspects = materialize(affected.distinct())
-    their_issues = stored["issues"].join(suspects, "id", "left_semi")
-    their_changes = balanced_join(
-        stored["changes"], suspects.toDF("issue_id"), "issue_id", "left_semi", spread_by=LOG_ORDER
-    )
-    replayed = issues_by_day(
-        _corrected(their_issues, found["issues"]),
-        _corrected(their_changes, found["changes"]),
-        None,
-        warehouse.last_snapshot_day() or refresh.options.as_of,
-        keep_nulls,
-    )
-    their_days = stored["issuesbyday"].join(suspects, "id", "left_semi")
-    found["issuesbyday"] = _compare(their_days, replayed, ROW_KEYS["issuesbyday"])
+    issues, changes = (_corrected(stored[name], found[name]) for name in fresh)
+    last_day = warehouse.last_snapshot_day() or refresh.options.as_of
+    spans = snapshot_spans(issues, changes, None, last_day, keep_nulls)
+    found["issuesbyday"] = _correct_days(warehouse.snapshot, spans, suspects)
 
-    if days := days_of(found["issuesbyday"].select("stored.date")):
-        rows = _corrected(warehouse.snapshot.read(days), found["issuesbyday"])
-        warehouse.snapshot.replace_days(rows.orderBy("date", F.desc("id")), days)
     for name, table in (("issues", warehouse.issues), ("changes", warehouse.changes)):
         if files := table.files_with(found[name].select("stored.id")):
-            table.rewrite(files, _corrected(table.read_parts(files), found[name]).orderBy("id"))
+            table.rewrite(files, _corrected(table.read_parts(files), found[name]))
     return {name: corrections.drop("key") for name, corrections in found.items()}
 
 
@@ -134,15 +124,50 @@ def _renamed(tracker: Tracker, table: str) -> DataFrame:
     return materialize(joined.withColumns({c: names[c] for c in columns}).drop("later"))
 
 
-def _compare(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.struct(*key).alias("key"), F.struct(*stored.columns).alias(side))
+def _packed(rows: DataFrame, key: Sequence[str], side: str) -> DataFrame:
+    return rows.select(F.struct(*key).alias("key"), F.struct(*rows.columns).alias(side))
 
-    paired = packed(stored, "stored").join(packed(fresh, "fresh"), "key", "left")
+
+def _compare(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    fresh = materialize(fresh)
+    ids = differing_ids(stored, fresh)
+    stored, fresh = (split_candidates(rows, ids)[0] for rows in (stored, fresh))
+    paired = _packed(stored, key, "stored").join(_packed(fresh, key, "fresh"), "key", "left")
     return materialize(paired.where("NOT (stored <=> fresh)"))
 
 
 def _corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     key = F.struct(*corrections.schema["key"].dataType.names)
-    kept = rows.withColumn("key", key).join(corrections, "key", "left_anti").drop("key")
-    return kept.unionByName(corrections.where("fresh IS NOT NULL").select("fresh.*"))
+    candidates, others = split_candidates(rows, corrections.select("key.id"))
+    kept = candidates.withColumn("key", key).join(corrections, "key", "left_anti").drop("key")
+    fresh = corrections.where("fresh IS NOT NULL").select("fresh.*")
+    return others.unionByName(kept).unionByName(fresh)
+
+
+def _correct_days(table: DailyTable, spans: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Make the stored days of `suspects` agree with `spans`; return the corrections.
+
+    Only the issues that are stored otherwise than `spans` has them are shuffled day by day. All
+    others are written back from their spans, which stand for the very same rows.
+    """
+    stored = table.read()
+    if suspects.isEmpty():
+        stored, spans = stored.limit(0), spans.limit(0)
+    spans = materialize(spans)
+    differing = differing_ids(stored, snapshot_rows(spans))
+    their_days = rows_with_ids(stored, differing).select("id", F.struct("*").alias("stored"))
+    their_spans = rows_with_ids(spans, differing).withColumnRenamed("id", "span_id")
+    covers = F.expr("id = span_id AND stored.date >= valid_from AND stored.date < valid_to")
+    replayed = F.struct(*["stored.date" if name == "date" else name for name in stored.columns])
+    fresh = F.when(F.isnull("is_suspect"), F.col("stored")).when(F.isnotnull("span_id"), replayed)
+    key = F.struct(*[f"stored.{name}" for name in ROW_KEYS["issuesbyday"]])
+    paired = materialize(
+        their_days.join(their_spans, covers, "left")
+        .join(suspects.withColumn("is_suspect", F.lit(True)), "id", "left")
+        .select(key.alias("key"), "stored", fresh.alias("fresh"))
+    )
+    corrections = paired.where("NOT (stored <=> fresh)")
+    if days := days_of(corrections.select("stored.date")):
+        corrected = days_to_spans(paired.where("fresh IS NOT NULL").select("fresh.*"))
+        write_snapshot(spans.join(differing, "id", "left_anti").unionByName(corrected), table, days)
+    return corrections

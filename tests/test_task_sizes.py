@@ -1,6 +1,7 @@
 """Large jobs keep their tasks small and their shuffles narrow. All texts here are made up."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from issuetrail.operators.differences import differing_ids, rows_with_ids, split
 from issuetrail.operators.names import resolve_values
 from issuetrail.operators.skew import fits_broadcast
 from issuetrail.operators.spans import cluster_by_week, issue_days
-from issuetrail.plans import loads, repairs
+from issuetrail.plans import corrections, loads, repairs
 from issuetrail.sources.scratch import materialize
 from tests.support.compare import rows_of
 from tests.support.extracts import write_extract
@@ -152,3 +153,18 @@ def test_rows_that_are_stored_three_times_differ_from_those_stored_once(spark):
     right = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id long, status string")
     stored = spark.createDataFrame([(1, "a")] * 3 + [(2, ""), (3, "c")], right.schema)
     assert rows_of(differing_ids(stored, right)) == [(1,), (2,)]
+
+
+def test_a_rename_sorts_no_table_and_keeps_the_odd_days_of_other_issues(refresh, shuffles_written):
+    refresh.run()
+    table = refresh.warehouse.snapshot
+    odd = table.read().where("id = 5").withColumn("status", F.lit("Edited"))
+    table.append(odd.union(odd))
+    renamed = table.read().replace("Ops Team", "Platform Team", "assigned_to")
+    wanted, users = rows_of(renamed), refresh.tracker.table("users")
+    tracker = refresh.tracker.with_tables(users=users.replace("Ops Team", "Platform Team"))
+    shuffles_written.clear()
+    found = corrections.correct_stored_rows(replace(refresh, tracker=tracker))
+    assert rows_of(found["issuesbyday"].groupBy("stored.id").count()) == [(2, 4)]
+    assert rows_of(table.read()) == wanted
+    assert not any(shuffle.startswith("rangepartitioning") for shuffle in shuffles_written)
