@@ -168,3 +168,20 @@ def test_a_rename_sorts_no_table_and_keeps_the_odd_days_of_other_issues(refresh,
     assert rows_of(found["issuesbyday"].groupBy("stored.id").count()) == [(2, 4)]
     assert rows_of(table.read()) == wanted
     assert not any(shuffle.startswith("rangepartitioning") for shuffle in shuffles_written)
+
+
+def test_a_deletion_adds_no_day_and_does_not_join_days_to_days(refresh, shuffles_written, spark):
+    refresh.run()
+    table = refresh.warehouse.snapshot
+    table.replace_days(table.read().where("id != 1 OR day(date) != 3"))
+    keys = rows_of(table.read().select("id", "date"))
+    journals = refresh.tracker.table("journals").where("id != 10")
+    without = replace(refresh, tracker=refresh.tracker.with_tables(journals=journals))
+    shuffles_written.clear()
+    with session_settings(spark, {BROADCAST_LIMIT: "256"}):
+        found = corrections.correct_stored_rows(without)["issuesbyday"]
+    assert rows_of(found.selectExpr("stored.id", "day(fresh.date)", "fresh.status")) == [
+        (1, 2, "Doing")
+    ]
+    assert rows_of(table.read().select("id", "date")) == keys
+    assert not any(re.search(r"\bdate\b", shuffle) for shuffle in shuffles_written)
