@@ -17,6 +17,7 @@ from issuetrail.operators.names import resolve_values
 from issuetrail.operators.skew import fits_broadcast
 from issuetrail.operators.spans import cluster_by_week, issue_days
 from issuetrail.plans import corrections, loads, repairs
+from issuetrail.plans.catalog import register_tables
 from issuetrail.sources.scratch import materialize
 from tests.support.compare import rows_of
 from tests.support.extracts import write_extract
@@ -185,3 +186,10 @@ def test_a_deletion_adds_no_day_and_does_not_join_days_to_days(refresh, shuffles
     ]
     assert rows_of(table.read().select("id", "date")) == keys
     assert not any(re.search(r"\bdate\b", shuffle) for shuffle in shuffles_written)
+
+
+def test_sql_readers_see_a_repair_of_split_weeks_whole(spark, refresh, tiny_tasks):
+    name = register_tables(refresh.warehouse, None)["issuesbyday"]
+    revised, table = repairs.absorb_late_rows(refresh).drop("revision"), refresh.warehouse.snapshot
+    assert rows_of(spark.table(name).select(*revised.columns)) == rows_of(revised)
+    assert len(table.files()) > len(table.days())
