@@ -13,8 +13,11 @@ def digest(*columns: str) -> Column:
     return F.sha2(F.to_json(F.array(*[F.col(name).cast("string") for name in columns])), 256)
 
 
-def digest_sum(digests: str) -> Column:
-    """Aggregate: one digest for a group's digests, blind to their order but not to repeats."""
+def digest_sum(digests: str, sign: Column | int = 1) -> Column:
+    """Aggregate: one digest for a group's digests, blind to their order but not to repeats.
+
+    A digest with the `sign` -1 cancels an equal one with the sign 1.
+    """
     starts = range(1, _HEX_DIGITS, _WORD_DIGITS)
     words = [F.substring(digests, start, _WORD_DIGITS) for start in starts]
-    return F.array(*[F.sum(F.conv(word, 16, 10).cast("bigint")) for word in words])
+    return F.array(*[F.sum(F.conv(word, 16, 10).cast("bigint") * sign) for word in words])

@@ -104,14 +104,15 @@ def redaction_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _drift(name: str, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    def digests(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("id", digest(*rows.columns).alias(side))
+    def digests(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("id", digest(*rows.columns).alias("digest"), F.lit(sign).alias("sign"))
 
-    both = digests(stored, "stored").unionByName(digests(fresh, "fresh"), allowMissingColumns=True)
+    sign = F.col("sign")
+    both = digests(stored, 1).union(digests(fresh, -1))
     compared = both.groupBy("id").agg(
-        F.count("stored").alias("n_stored"),
-        F.count("fresh").alias("n_fresh"),
-        (digest_sum("stored") == digest_sum("fresh")).alias("is_same"),
+        F.count_if(sign > 0).alias("n_stored"),
+        F.count_if(sign < 0).alias("n_fresh"),
+        (F.size(F.array_remove(digest_sum("digest", sign), 0)) == 0).alias("is_same"),
     )
     problem = (
         F.when(F.col("n_stored") == 0, "missing")

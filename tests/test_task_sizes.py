@@ -18,6 +18,7 @@ from issuetrail.operators.skew import fits_broadcast
 from issuetrail.operators.spans import cluster_by_week, issue_days
 from issuetrail.plans import corrections, loads, repairs
 from issuetrail.plans.catalog import register_tables
+from issuetrail.quality.loads import warehouse_drift
 from issuetrail.sources.scratch import materialize
 from tests.support.compare import rows_of
 from tests.support.extracts import write_extract
@@ -193,3 +194,12 @@ def test_sql_readers_see_a_repair_of_split_weeks_whole(spark, refresh, tiny_task
     revised, table = repairs.absorb_late_rows(refresh).drop("revision"), refresh.warehouse.snapshot
     assert rows_of(spark.table(name).select(*revised.columns)) == rows_of(revised)
     assert len(table.files()) > len(table.days())
+
+
+def test_drift_keeps_one_sum_of_digests_for_both_sides(refresh, capsys):
+    refresh.run()
+    drift = warehouse_drift(refresh)
+    drift.explain()
+    n_sums = {line.count("partial_sum(") for line in capsys.readouterr().out.splitlines()}
+    assert n_sums == {0, 9}
+    assert drift.isEmpty()
