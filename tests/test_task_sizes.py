@@ -16,10 +16,11 @@ from issuetrail.operators.differences import differing_ids, rows_with_ids, split
 from issuetrail.operators.names import resolve_values
 from issuetrail.operators.skew import fits_broadcast
 from issuetrail.operators.spans import cluster_by_week, issue_days
-from issuetrail.plans import corrections, loads, repairs
+from issuetrail.plans import corrections, loads, repairs, snapshot
 from issuetrail.plans.catalog import register_tables
 from issuetrail.quality.loads import warehouse_drift
 from issuetrail.sources.scratch import materialize
+from issuetrail.sources.tables import DailyTable
 from tests.support.compare import rows_of
 from tests.support.extracts import write_extract
 from tests.support.settings import session_settings
@@ -123,6 +124,21 @@ def test_a_summary_counts_ids_exactly_without_shuffling_each_of_their_days(spark
     ]
 
 
+def test_a_stopped_write_of_split_weeks_loses_and_repeats_nothing(refresh, tiny_tasks, monkeypatch):
+    def fail(*write):
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="outage"):
+        outage.setattr(DailyTable, "_commit", fail)
+        refresh.run()
+    table = refresh.warehouse.snapshot
+    assert table.is_empty()
+    refresh.run()
+    issues, changes, days = refresh.warehouse.read().values()
+    assert rows_of(days) == rows_of(snapshot.issues_by_day(issues, changes, None, date(2024, 1, 5)))
+    assert len(table.files()) > len(table.days())
+
+
 def test_ids_too_many_to_broadcast_still_keep_most_other_rows_out_of_the_shuffle(spark):
     rows = spark.range(-50_000, 50_000).union(spark.sql("SELECT NULL"))
     ids = materialize(rows.where("id % 20 = 0"))
