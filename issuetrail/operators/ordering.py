@@ -1,6 +1,7 @@
 """Order-dependent operations in which no task sees a whole hot key or the whole table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,16 +84,41 @@ def collect_in_order(
     return whole.withColumn(column, shorten(F.col(column)))
 
 
-def ordered_output(rows: DataFrame, *order: str | Column) -> DataFrame:
+def ordered_output(rows: DataFrame, *order: str | Column, ranged: bool = False) -> DataFrame:
     """Sort rows across partitions and number them from 1 in a `row_no` column.
 
     Each task numbers its own range; only one count per partition is fetched to offset them. The
     result stays in order, so the files of a plain write of it are in order too.
+
+    Rows that are `ranged` need no shuffle: their partitions are fixed, and for each value of the
+    first `order` column, a never-null integer, they hold consecutive ranges in turn. The files of
+    a write partitioned by that column are then in order.
     """
+    position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
+    if ranged:
+        offset = _section_offset(rows, order[0])
+        return rows.sortWithinPartitions(*order).withColumn("row_no", offset + position)
     at_most = [MAX_RANGES] if shuffle_partitions(rows.sparkSession) > MAX_RANGES else []
     ranges = checkpoint(rows.repartitionByRange(*at_most, *order).sortWithinPartitions(*order))
     sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
     first_numbers = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     first_number = array_literal(list(first_numbers))[F.spark_partition_id()]
-    position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     return ranges.withColumn("row_no", first_number + position)
+
+
+def _section_offset(rows: DataFrame, section: str) -> Column:
+    """What turns a row's place in its sorted partition into its number among all `ranged` rows."""
+    sizes = rows.groupBy(section, F.spark_partition_id()).count().collect()
+    offsets, n_earlier, number = defaultdict(dict), Counter(), 1
+    for value, task, size in sorted(sizes):
+        offsets[task][value] = number - n_earlier[task]
+        n_earlier[task] += size
+        number += size
+    by_task = [offsets[task] for task in range(max(offsets, default=0) + 1)]
+
+    def of_task(part: Callable[[dict], Iterable[int]]) -> Column:
+        lists = [list(part(each)) for each in by_task]
+        return array_literal(lists, "array<bigint>")[F.spark_partition_id()]
+
+    place = F.array_position(of_task(dict.keys), F.col(section).cast("bigint"))
+    return F.element_at(of_task(dict.values), place.cast("int"))

@@ -7,6 +7,7 @@ their stated times. Closed issues stay.
 
 from datetime import date
 from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ from issuetrail.operators.spans import cluster_by_week, issue_days, merge_equal_
 from issuetrail.plans.exports import exportable_issues, publish_issues
 from issuetrail.plans.history import History, Source, open_history
 from issuetrail.schemas import SNAPSHOT, conform_schema
-from issuetrail.sources.filesystem import literal_path
-from issuetrail.sources.scratch import scratch_path
-from issuetrail.sources.tables import DailyTable, Table
+from issuetrail.sources.filesystem import Folder, literal_path
+from issuetrail.sources.scratch import cached, scratch_path
+from issuetrail.sources.tables import COMPRESSION, DailyTable, Table
 from issuetrail.sources.tracker import Tracker
 from issuetrail.sources.warehouse import Warehouse, create_tables
 
@@ -121,13 +122,39 @@ def issue_versions(spark: SparkSession, source: Source, target: str | None = Non
 def deliver_snapshot(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the snapshot to a new folder by date, highest issue id first, numbered in `row_no`.
 
-    The order holds within each file and across the files taken by name.
+    The order holds within each file and across the files taken by name. Days are spelled out after
+    the shuffle, so a task writes its range of issues once for each of its days, and the files are
+    then named in order. The folder appears when all of them are there.
     """
-    folder = target or scratch_path(spark, "delivery")
-    rows = snapshot_rows(open_history(spark, source).spans(TRACKED))
-    ordered = ordered_output(rows, "date", F.desc("id"))
-    ordered.write.parquet(folder)
-    return spark.read.schema(ordered.schema).parquet(literal_path(folder))
+    folder = (target or scratch_path(spark, "delivery")).rstrip("/")
+    parent, slash, name = folder.rpartition("/")
+    home, staged = Folder(spark, parent + slash or "./"), f"_work/{name}/staged/{uuid4().hex}"
+    if home.exists(name):
+        raise FileExistsError(folder)
+    aside = parent + slash + staged
+    with cached(cluster_by_week(open_history(spark, source).spans(TRACKED))) as pieces:
+        rows = snapshot_rows(pieces).withColumn("day_no", F.unix_date("date"))
+        ordered = ordered_output(rows, "day_no", F.desc("id"), ranged=True)
+        ordered.write.parquet(f"{aside}/days", partitionBy="day_no", compression=COMPRESSION)
+    work, delivered = Folder(spark, aside), ordered.drop("day_no")
+    if _name_in_order(work, "days", "files"):
+        work.move("days/_SUCCESS", "files/_SUCCESS")
+    else:
+        delivered.limit(0).write.parquet(f"{aside}/files")
+    home.move(f"{staged}/files", name)
+    return spark.read.schema(delivered.schema).parquet(literal_path(folder))
+
+
+def _name_in_order(work: Folder, partitioned: str, flat: str) -> int:
+    """Gather files in one folder, numbered by partition value and then by task; count them."""
+    files = sorted(
+        (int(day.partition("=")[2]), int(name.split("-")[1]), f"{partitioned}/{day}/{name}")
+        for day in work.names(partitioned)
+        for name in work.names(f"{partitioned}/{day}")
+    )
+    for number, (*_, file) in enumerate(files):
+        work.move(file, f"{flat}/part-{number:09d}.parquet")
+    return len(files)
 
 
 def _folded_log(warehouse: Warehouse, start: date) -> DataFrame:

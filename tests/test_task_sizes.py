@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from issuetrail.attributes import ASSIGNEE, PROJECT
+from issuetrail.definitions import definition
 from issuetrail.operators import sizing
 from issuetrail.operators.differences import differing_ids, rows_with_ids, split_candidates
 from issuetrail.operators.names import resolve_values
@@ -21,7 +22,7 @@ from issuetrail.plans.catalog import register_tables
 from issuetrail.quality.loads import warehouse_drift
 from issuetrail.sources.scratch import materialize
 from issuetrail.sources.tables import DailyTable
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.extracts import write_extract
 from tests.support.settings import session_settings
 from tests.support.story import AS_OF, issue, january, story_tables
@@ -155,6 +156,21 @@ def test_a_revision_compares_days_in_tasks_sized_for_them(refresh, shuffles_writ
     assert by_day and all("REPARTITION_BY_NUM" in each for each in by_day)
 
 
+def test_a_delivery_of_split_weeks_is_in_order_without_a_copy_of_its_days(
+    spark, awkward, target, monkeypatch
+):
+    monkeypatch.setattr(sizing, "MAX_TASK_BYTES", 300_000)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    delivered = snapshot.deliver_snapshot(spark, awkward, target)
+    assert_matches_sql(delivered, awkward, definition("ordered_snapshot"))
+    files = sorted(Path(target).glob("part-*"))
+    numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
+    assert numbers == list(range(1, delivered.count() + 1))
+    assert len(files) > len(snapshot.days_of(delivered))
+    with pytest.raises(FileExistsError):
+        snapshot.deliver_snapshot(spark, awkward, target)
+
+
 def test_repeated_days_are_compared_in_the_ranges_that_are_written(refresh, shuffles_written):
     refresh.run()
     table = refresh.warehouse.snapshot
