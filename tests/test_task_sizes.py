@@ -125,6 +125,15 @@ def test_a_summary_counts_ids_exactly_without_shuffling_each_of_their_days(spark
     ]
 
 
+def test_resumed_days_are_split_into_ranges_of_issues(refresh, tiny_tasks):
+    refresh.with_options(max_days=2).run()
+    refresh.extend_snapshot()
+    files = Path(refresh.warehouse.snapshot.path, "date=2024-01-05").glob("*.parquet")
+    ranges = sorted((pq.read_table(file)["id"].to_pylist() for file in files), reverse=True)
+    assert len(ranges) > 1
+    assert sum(ranges, []) == list(range(59, 0, -1))
+
+
 def test_a_stopped_write_of_split_weeks_loses_and_repeats_nothing(refresh, tiny_tasks, monkeypatch):
     def fail(*write):
         raise OSError("made-up outage")
