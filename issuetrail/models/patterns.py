@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from issuetrail.attributes import PROJECT, STATUS
 from issuetrail.functions.dates import day_of, floor_time
-from issuetrail.operators.skew import balanced_join
+from issuetrail.operators.change_log import LOG_ORDER
+from issuetrail.operators.sizing import materialize_and_size, tasks_for
+from issuetrail.operators.skew import balanced_join, pieces_per_key
 from issuetrail.plans.history import Source, open_history
 from issuetrail.sources.scratch import materialize
 
@@ -78,11 +80,14 @@ def unusual_editing(spark: SparkSession, source: Source, threshold: float = 4.0)
     history = open_history(spark, source)
     closes = STATUS.is_changed() & history.is_closed("value") & ~history.is_closed("old_value")
     minute = floor_time("created_on", timedelta(minutes=1))
-    journals = history.log().groupBy("id", "user", "issue_id", minute.alias("minute"))
+    edits = history.log().select(
+        *LOG_ORDER, "user", "issue_id", minute.alias("minute"), closes.alias("closes")
+    )
+    journals = _gather_journals(edits).groupBy("id", "user", "issue_id", "minute")
     per_minute, per_issue = ["user", "day", "minute"], ["user", "day", "issue_id"]
     is_minute = F.col("minute").isNotNull()
     days = materialize(
-        journals.agg(F.bool_or(closes).alias("closes"))
+        journals.agg(F.bool_or("closes").alias("closes"))
         .withColumn("day", day_of("minute"))
         .groupingSets([per_minute, per_issue], *per_minute, "issue_id")
         .agg(F.count("*").alias("n"), F.count_if("closes").alias("closings"))
@@ -115,6 +120,17 @@ def unusual_editing(spark: SparkSession, source: Source, threshold: float = 4.0)
     return scored.select(*days.columns, "worst.*", is_unusual.alias("is_unusual"))
 
 
+def _gather_journals(edits: DataFrame) -> DataFrame:
+    """Spread log rows by journal over tasks that can group them by journal, minute and issue.
+
+    This also keeps those groups out of the tasks that hold both sides of the log's join.
+    """
+    edits, n_bytes = materialize_and_size(edits, copies=3)
+    n_salts = pieces_per_key(edits, "id")
+    salt = [] if n_salts is None else [F.pmod(F.xxhash64("detail_id"), n_salts)]
+    return edits.repartition(tasks_for(edits.sparkSession, n_bytes), "id", *salt)
+
+
 def _k_means(points: DataFrame, coordinates: Sequence[str], n_clusters: int) -> DataFrame:
     spread = points.agg(sum(map(F.var_pop, coordinates)) * F.count("*")).first()[0]
     if not spread:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from issuetrail.attributes import ASSIGNEE, PROJECT
 from issuetrail.definitions import definition
+from issuetrail.models.patterns import unusual_editing
 from issuetrail.operators import sizing
 from issuetrail.operators.differences import differing_ids, rows_with_ids, split_candidates
 from issuetrail.operators.names import resolve_values
@@ -244,3 +245,10 @@ def test_drift_keeps_one_sum_of_digests_for_both_sides(refresh, capsys):
     n_sums = {line.count("partial_sum(") for line in capsys.readouterr().out.splitlines()}
     assert n_sums == {0, 9}
     assert drift.isEmpty()
+
+
+def test_edits_are_grouped_in_tasks_sized_for_them(spark, tmp_path, shuffles_written):
+    many = [{**story_tables()["journals"][0], "id": n} for n in range(100, 600)]
+    busy = write_extract(tmp_path, **story_tables() | {"journals": many})
+    assert rows_of(unusual_editing(spark, busy).select("user", "n_journals")) == [("ann", 500)]
+    assert any(re.match(r"hashpartitioning\(id, .*BY_NUM", each) for each in shuffles_written)
