@@ -1,8 +1,40 @@
-"""Exact daily counts of ids that do not shuffle a row for each id and day."""
+"""Exact counts of ids that do not shuffle a row for each id and day."""
+
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuetrail.operators.sizing import tasks_for
+from issuetrail.operators.skew import fits_broadcast
+
+# More than one, since Spark runs a union of single partitions as a single task.
+_TASKS_PER_RANGE = 2
+_BYTES_PER_GROUP = 128
+_PROBES_PER_RANGE = 10_000
+
+
+def read_by_id(rows: DataFrame) -> DataFrame:
+    """All rows of files that are sorted by `id`, read so that each task has a range of the ids.
+
+    A snapshot has every issue in a file of every day. Read file by file, few rows of an issue meet,
+    and a grouping by id shuffles most of them. Read by ranges, it shuffles two rows per id.
+    """
+    if fits_broadcast(rows):
+        return rows
+    n_rows, n_ids = rows.agg(F.count("id"), F.approx_count_distinct("id")).first()
+    if n_rows <= _TASKS_PER_RANGE * n_ids:
+        return rows
+    n_ranges = tasks_for(rows.sparkSession, n_ids * _BYTES_PER_GROUP, _TASKS_PER_RANGE)
+    # The sample only places the bounds; every row falls into one range wherever they are.
+    probes = rows.select("id").sample(min(_PROBES_PER_RANGE * n_ranges / n_rows, 1.0), seed=0)
+    shares = [n / n_ranges for n in range(1, n_ranges)] or [1.0]
+    cuts, key = sorted(set(probes.agg(F.percentile_approx("id", shares)).first()[0])), F.col("id")
+    inner = [(key > low) & (key <= high) for low, high in pairwise(cuts)]
+    ranges = [key.isNull() | (key <= cuts[0]), *inner, key > cuts[-1]]
+    return reduce(DataFrame.union, [rows.where(each).coalesce(_TASKS_PER_RANGE) for each in ranges])
+
 
 def daily_id_counts(rows: DataFrame, day: Column) -> DataFrame:
     """Per `date` that `day` takes: `n_rows`, the distinct ids as `n_ids`, and `max_id`.

@@ -32,8 +32,18 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return candidates.join(ids, "id", "left_semi")
 
 
-def split_candidates(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle: the rows whose `id` may be in `ids`, and those whose `id` surely is not.
+def rows_without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that `rows_with_ids` leaves out. Most of them stay in the task that read them."""
+    if fits_broadcast(ids):
+        return rows.join(ids, "id", "left_anti")
+    candidates, others = split_candidates(rows, ids)
+    return others.unionByName(candidates.join(ids, "id", "left_anti"))
+
+
+def split_candidates(
+    rows: DataFrame, ids: DataFrame, key: str = "id"
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose `key` may be an `id` of `ids`, and those where it is not.
 
     The filter stays within the session's broadcast limit, however many ids there are. With more of
     them it lets more rows through, so an exact join has to follow.
@@ -41,9 +51,10 @@ def split_candidates(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFr
     n_words = min(broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD, MAX_FILTER_WORDS)
     if n_words < 1:
         return rows, rows.limit(0)
-    word = F.pmod(F.xxhash64("id"), F.lit(n_words))
-    mask = F.expr(" | ".join(f"shiftleft(1L, pmod(hash(id, {n}), 64))" for n in range(3)))
-    words = ids.groupBy(word.alias(_WORD)).agg(F.bit_or(mask).alias(_BITS))
+    word = F.pmod(F.xxhash64(key), F.lit(n_words))
+    mask = F.expr(" | ".join(f"shiftleft(1L, pmod(hash({key}, {n}), 64))" for n in range(3)))
+    keys = ids.select(F.col("id").alias(key))
+    words = keys.groupBy(word.alias(_WORD)).agg(F.bit_or(mask).alias(_BITS))
     probed = rows.withColumn(_WORD, word).join(F.broadcast(words), _WORD, "left")
     passes = F.col(_BITS).bitwiseAND(mask).eqNullSafe(mask)
     return probed.where(passes).drop(_WORD, _BITS), probed.where(~passes).drop(_WORD, _BITS)

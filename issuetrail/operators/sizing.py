@@ -39,9 +39,13 @@ def fits_one_task(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= _task_bytes(spark)
 
 
-def tasks_for(spark: SparkSession, n_bytes: int) -> int:
-    """Over how many tasks to spread rows that take this much memory."""
-    return max(ceil(n_bytes / _task_bytes(spark)), spark.sparkContext.defaultParallelism)
+def tasks_for(spark: SparkSession, n_bytes: int, readers: int = 1) -> int:
+    """Over how many tasks to spread rows that take this much memory.
+
+    If each part has several `readers`, fewer parts keep all cores busy.
+    """
+    to_fill_cores = ceil(spark.sparkContext.defaultParallelism / readers)
+    return max(ceil(n_bytes / _task_bytes(spark)), to_fill_cores)
 
 
 def _task_bytes(spark: SparkSession) -> int:

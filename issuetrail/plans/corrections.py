@@ -1,6 +1,6 @@
 """Carry renames and deletions in the tracker through to the rows and days already stored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -8,12 +8,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuetrail.operators.change_log import LOG_ORDER
-from issuetrail.operators.differences import differing_ids, rows_with_ids, split_candidates
+from issuetrail.attributes import NAMED
+from issuetrail.functions.text import parse_id
+from issuetrail.operators.change_log import LOG_ORDER, VALUE_COLUMNS
+from issuetrail.operators.counts import read_by_id
+from issuetrail.operators.differences import (
+    differing_ids,
+    rows_with_ids,
+    rows_without_ids,
+    split_candidates,
+)
+from issuetrail.operators.names import NAME_TABLES
 from issuetrail.operators.spans import days_to_spans
-from issuetrail.plans.exports import publish_changes, publish_issues
+from issuetrail.plans.exports import (
+    narrowed_to_edits_of,
+    narrowed_to_journals,
+    publish_changes,
+    publish_issues,
+)
 from issuetrail.plans.loads import prepare_refresh
-from issuetrail.plans.snapshot import days_of, snapshot_rows, snapshot_spans, write_snapshot
+from issuetrail.plans.snapshot import days_of, rewrite_issues, snapshot_rows, snapshot_spans
 from issuetrail.plans.sync import Refresh
 from issuetrail.schemas import CHANGES, ISSUES, TRACKER_TABLES, conform_schema
 from issuetrail.sources.scratch import materialize
@@ -28,25 +42,36 @@ NAME_COLUMNS = {"users": ("login", "lastname"), "projects": ("name",)}
 LATER_COPY = "{}_later"
 
 
-def correct_stored_rows(refresh: Refresh) -> dict[str, DataFrame]:
+def correct_stored_rows(
+    refresh: Refresh, doubtful: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """Make every stored row what a fresh load would give, or remove it if that gives none.
 
     No row is added, and only the files and days with a correction are rewritten. Returns per table
     the corrections: each row as it was `stored`, and its `fresh` version or null. The snapshot goes
     first, so a stopped run leaves the differences that lead the next one to finish.
+
+    If all other rows are known to be right, `doubtful` has the ids of 'issues' and of 'changes'.
     """
     tracker, warehouse, keep_nulls = refresh.tracker, refresh.warehouse, refresh.options.keep_nulls
-    stored = warehouse.read()
-    issues = publish_issues(tracker, refresh.pending_issues(0), keep_nulls=keep_nulls)
-    changes = publish_changes(tracker, refresh.pending_journals(0))
+    stored = compared = warehouse.read()
+    pending, edits, log = refresh.pending_issues(0), tracker, tracker
+    if doubtful is not None:
+        compared = {name: rows_with_ids(stored[name], ids) for name, ids in doubtful.items()}
+        pending = rows_with_ids(pending, doubtful["issues"])
+        edits = narrowed_to_edits_of(tracker, doubtful["issues"])
+        log = narrowed_to_journals(tracker, doubtful["changes"])
+    issues = publish_issues(edits, pending, keep_nulls=keep_nulls)
+    changes = publish_changes(log, replace(refresh, tracker=log).pending_journals(0))
     fresh = {"issues": conform_schema(issues, ISSUES), "changes": conform_schema(changes, CHANGES)}
-    found = {name: _compare(stored[name], rows, ROW_KEYS[name]) for name, rows in fresh.items()}
+    found = {name: _compare(compared[name], rows, ROW_KEYS[name]) for name, rows in fresh.items()}
 
     affected = found["issues"].select("stored.id").union(found["changes"].select("stored.issue_id"))
     suspects = materialize(affected.distinct())
     issues, changes = (_corrected(stored[name], found[name]) for name in fresh)
     last_day = warehouse.last_snapshot_day() or refresh.options.as_of
-    spans = snapshot_spans(issues, changes, None, last_day, keep_nulls)
+    changes, _ = split_candidates(changes, suspects, "issue_id")
+    spans = snapshot_spans(rows_with_ids(issues, suspects), changes, None, last_day, keep_nulls)
     found["issuesbyday"] = _correct_days(warehouse.snapshot, spans, suspects)
 
     for name, table in (("issues", warehouse.issues), ("changes", warehouse.changes)):
@@ -91,23 +116,28 @@ def apply_source_deletions(
     Returns, for each id of each table that this touches, its removed, altered and unchanged rows.
     """
     refresh = prepare_refresh(spark, source, target, as_of)
+    was_empty = refresh.warehouse.issues.is_empty() and refresh.warehouse.changes.is_empty()
     refresh.run()
     tracker = refresh.tracker
-    remaining = {
-        name: tracker.table(name).join(_later_copy(tracker, name), "id", "left_semi")
-        for name in ("journals", "users", "projects")
-    }
+    deleted = {name: _deleted_ids(tracker, name) for name in ("journals", "users", "projects")}
+    remaining = {name: rows_without_ids(tracker.table(name), ids) for name, ids in deleted.items()}
+    # Rows just loaded from this extract can be wrong only by a deletion, older ones in any way.
+    doubtful = _touched_by(tracker, deleted) if was_empty else None
 
     def by_id(tables: dict[str, DataFrame], *columns: str):
         named = [rows.selectExpr(f"'{n}' AS table_name", *columns) for n, rows in tables.items()]
         return reduce(DataFrame.union, named).groupBy("table_name", "id")
 
-    before = materialize(by_id(refresh.warehouse.read(), "id").count())
-    found = correct_stored_rows(replace(refresh, tracker=tracker.with_tables(**remaining)))
+    stored = refresh.warehouse.read()
+    stored["issuesbyday"] = read_by_id(stored["issuesbyday"])
+    before = materialize(by_id(stored, "id").count())
+    without_deleted = replace(refresh, tracker=tracker.with_tables(**remaining))
+    found = correct_stored_rows(without_deleted, doubtful)
     touched = by_id(found, "stored.id", "fresh IS NULL AS is_gone").agg(
         F.count_if("is_gone").alias("n_removed"), F.count_if(~F.col("is_gone")).alias("n_altered")
     )
     unchanged = (F.col("count") - F.col("n_removed") - F.col("n_altered")).alias("n_unchanged")
+    before, _ = split_candidates(before, touched)
     return touched.join(before, ["table_name", "id"]).select(*touched.columns, unchanged)
 
 
@@ -116,6 +146,35 @@ def _later_copy(tracker: Tracker, table: str) -> DataFrame:
     return table_scan(tracker.spark, tracker.folder, LATER_COPY.format(table), schema)
 
 
+def _deleted_ids(tracker: Tracker, table: str) -> DataFrame:
+    ids = tracker.table(table).select("id")
+    return materialize(ids.join(_later_copy(tracker, table), "id", "left_anti"))
+
+
+def _touched_by(tracker: Tracker, deleted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ids of all 'issues' and 'changes' on which a deleted row bears, and of a few others."""
+
+    def referring(rows: DataFrame, column: str, table: str) -> DataFrame:
+        return split_candidates(rows, deleted[table], column)[0].select("id")
+
+    def stored(parts: list[DataFrame]) -> DataFrame:
+        return materialize(reduce(DataFrame.union, parts).distinct())
+
+    issues, edits = [], [deleted["journals"]]
+    logged_ids = F.explode(F.array(*[parse_id(F.col(column)) for column in VALUE_COLUMNS]))
+    for attribute, table in NAME_TABLES.items():
+        if table not in deleted:
+            continue
+        issues.append(referring(tracker.issues, attribute.source_key, table))
+        if attribute in NAMED:
+            details = tracker.details.where(F.col("prop_key") == attribute.source_key)
+            edits.append(referring(details.withColumn("named_id", logged_ids), "named_id", table))
+    edit_ids = stored(edits)
+    edited = split_candidates(tracker.journals, edit_ids)[0].select("issue_id")
+    signed = referring(tracker.journals, "user_id", "users")
+    return {"issues": stored([*issues, edited]), "changes": stored([edit_ids, signed])}
+
+
 def _renamed(tracker: Tracker, table: str) -> DataFrame:
     columns = NAME_COLUMNS[table]
     later = _later_copy(tracker, table).select("id", F.struct(*columns).alias("later"))
@@ -147,27 +206,26 @@ def _corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
 def _correct_days(table: DailyTable, spans: DataFrame, suspects: DataFrame) -> DataFrame:
     """Make the stored days of `suspects` agree with `spans`; return the corrections.
 
-    Only the issues that are stored otherwise than `spans` has them are shuffled day by day. All
-    others are written back from their spans, which stand for the very same rows.
+    Only the issues that are stored otherwise than `spans` has them are shuffled day by day.
     """
     stored = table.read()
     if suspects.isEmpty():
         stored, spans = stored.limit(0), spans.limit(0)
     spans = materialize(spans)
-    differing = differing_ids(stored, snapshot_rows(spans))
+    candidates, _ = split_candidates(read_by_id(stored), suspects)
+    unequal = differing_ids(candidates, snapshot_rows(spans))
+    differing = materialize(rows_with_ids(unequal, suspects))
     their_days = rows_with_ids(stored, differing).select("id", F.struct("*").alias("stored"))
     their_spans = rows_with_ids(spans, differing).withColumnRenamed("id", "span_id")
     covers = F.expr("id = span_id AND stored.date >= valid_from AND stored.date < valid_to")
     replayed = F.struct(*["stored.date" if name == "date" else name for name in stored.columns])
-    fresh = F.when(F.isnull("is_suspect"), F.col("stored")).when(F.isnotnull("span_id"), replayed)
+    fresh = F.when(F.isnotnull("span_id"), replayed).alias("fresh")
     key = F.struct(*[f"stored.{name}" for name in ROW_KEYS["issuesbyday"]])
     paired = materialize(
-        their_days.join(their_spans, covers, "left")
-        .join(suspects.withColumn("is_suspect", F.lit(True)), "id", "left")
-        .select(key.alias("key"), "stored", fresh.alias("fresh"))
+        their_days.join(their_spans, covers, "left").select(key.alias("key"), "stored", fresh)
     )
     corrections = paired.where("NOT (stored <=> fresh)")
     if days := days_of(corrections.select("stored.date")):
         corrected = days_to_spans(paired.where("fresh IS NOT NULL").select("fresh.*"))
-        write_snapshot(spans.join(differing, "id", "left_anti").unionByName(corrected), table, days)
+        rewrite_issues(corrected, table, days, differing)
     return corrections

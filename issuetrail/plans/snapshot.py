@@ -6,7 +6,9 @@ their stated times. Closed issues stay.
 """
 
 from datetime import date
+from functools import reduce
 from hashlib import sha256
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from issuetrail import defaults
 from issuetrail.attributes import TRACKED, names_of
+from issuetrail.operators.differences import rows_without_ids
 from issuetrail.operators.ordering import ordered_output
 from issuetrail.operators.replay import (
     EVENTS,
@@ -24,6 +27,7 @@ from issuetrail.operators.replay import (
     replay,
     timeline,
 )
+from issuetrail.operators.sizing import row_bytes, tasks_for
 from issuetrail.operators.spans import cluster_by_week, issue_days, merge_equal_spans
 from issuetrail.plans.exports import exportable_issues, publish_issues
 from issuetrail.plans.history import History, Source, open_history
@@ -73,15 +77,31 @@ def snapshot_rows(spans: DataFrame) -> DataFrame:
 
 
 def write_snapshot(
-    spans: DataFrame, table: DailyTable, days: list[date] | None = None
+    spans: DataFrame,
+    table: DailyTable,
+    days: list[date] | None = None,
+    kept: DataFrame | None = None,
 ) -> None:
-    """Store the days that these spans cover, or some of them, in one commit; keep all others."""
+    """Store the days that these spans cover, or some of them, in one commit; keep all others.
+
+    `kept` are further rows for the days that are written.
+    """
     rows = issue_days(cluster_by_week(spans))
     if days is not None:
         rows = rows.where(F.col("date").isin(days))
+    if kept is not None:
+        rows = conform_schema(rows, SNAPSHOT).unionByName(kept)
     table.replace_days(rows.sortWithinPartitions("date", F.desc("id")), days or ())
 
 
+def rewrite_issues(spans: DataFrame, table: DailyTable, days: list[date], ids: DataFrame) -> None:
+    """On some days, put `spans` in the place of the issues in the stored table `ids`.
+
+    The other issues' rows go from the old files to the new ones without being replayed or shuffled.
+    """
+    write_snapshot(spans, table, days, kept=rows_without_ids(_read_to_sort(table, days), ids))
+
+
 def build_snapshot(
     spark: SparkSession, source: Source, target: str | None = None, start: date | None = None
 ) -> DataFrame:
@@ -145,6 +165,17 @@ def deliver_snapshot(spark: SparkSession, source: Source, target: str | None = N
     return spark.read.schema(delivered.schema).parquet(literal_path(folder))
 
 
+def _read_to_sort(table: DailyTable, days: list[date]) -> DataFrame:
+    """Some stored days, read by enough tasks for each to sort its rows in memory.
+
+    Spark spreads every scan over all cores, so the days are dealt to as many scans as that takes.
+    """
+    spark, rows = table.spark, table.read(days)
+    n_tasks = tasks_for(spark, rows.agg(F.sum(row_bytes(rows))).first()[0] or 0)
+    n_scans = min(ceil(n_tasks / spark.sparkContext.defaultParallelism), len(days))
+    return reduce(DataFrame.union, [table.read(days[n::n_scans]) for n in range(n_scans)])
+
+
 def _name_in_order(work: Folder, partitioned: str, flat: str) -> int:
     """Gather files in one folder, numbered by partition value and then by task; count them."""
     files = sorted(

@@ -1,6 +1,7 @@
 """The nine tables of an issue tracker's database."""
 
 import logging
+from collections.abc import Callable
 from copy import copy
 from functools import cached_property
 from typing import Self
@@ -59,6 +60,10 @@ class Tracker:
         near = self.details.where(F.col("id").between(F.lit(first_id), F.lit(last_id)))
         return self._with(details=near.join(journals.select("id"), "id", "left_semi"))
 
+    def with_log_filter(self, by_id: Callable[[DataFrame], DataFrame]) -> Self:
+        """This tracker with `journals` and `details` cut down by a filter on the journal's `id`."""
+        return self._with(journals=by_id(self.journals), details=by_id(self.details))
+
     def with_tables(self, **tables: DataFrame) -> Self:
         """This extract with other rows in place of some of its tables."""
         altered = self.reopened()
