@@ -16,7 +16,7 @@ from issuetrail import defaults
 from issuetrail.functions.arrays import array_literal, count_reached
 from issuetrail.functions.dates import day_of
 from issuetrail.functions.text import total_text_bytes
-from issuetrail.operators.counts import daily_id_counts
+from issuetrail.operators.counts import daily_id_counts, read_by_id
 from issuetrail.plans.options import SMALL_RUN_LIMITS, SyncOptions
 from issuetrail.plans.sync import Refresh, open_refresh
 from issuetrail.sources.database import Database
@@ -269,7 +269,7 @@ def content_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
-            F.count_distinct("id").alias("n_ids"),
+            _ids_together(rows).agg(F.count_distinct("id")).scalar().alias("n_ids"),
             F.zeroifnull(F.max("id")).alias("max_id"),
             total_text_bytes(rows),
         )
@@ -278,5 +278,9 @@ def content_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
+def _ids_together(rows: DataFrame) -> DataFrame:
+    return read_by_id(rows) if "date" in rows.columns else rows
+
+
 def _row_day(rows: DataFrame) -> Column:
     return F.col("date") if "date" in rows.columns else day_of("created_on")

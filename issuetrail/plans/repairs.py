@@ -3,6 +3,7 @@
 Each repair rewrites only what it must, and running it again changes nothing.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,18 @@ from pyspark.sql import functions as F
 from issuetrail import defaults
 from issuetrail.functions.dates import ONE_DAY
 from issuetrail.operators.change_log import LOG_ORDER
-from issuetrail.operators.counts import daily_id_counts
+from issuetrail.operators.counts import daily_id_counts, read_by_id
 from issuetrail.operators.differences import differing_ids, rows_with_ids
 from issuetrail.operators.sizing import materialize_and_size, row_bytes, tasks_for
-from issuetrail.operators.skew import balanced_join
-from issuetrail.plans.exports import publish_changes, publish_issues
+from issuetrail.operators.skew import balanced_join, fits_broadcast
+from issuetrail.plans.exports import (
+    narrowed_to_edits_of,
+    narrowed_to_journals,
+    publish_changes,
+    publish_issues,
+)
 from issuetrail.plans.loads import prepare_refresh
-from issuetrail.plans.snapshot import days_of, snapshot_rows, snapshot_spans, write_snapshot
+from issuetrail.plans.snapshot import days_of, rewrite_issues, snapshot_rows, snapshot_spans
 from issuetrail.plans.sync import Refresh
 from issuetrail.schemas import CHANGES, ISSUES, conform_schema
 from issuetrail.sources.scratch import cached, materialize
@@ -91,7 +97,7 @@ def absorb_late_rows(refresh: Refresh, through: date | None = None) -> DataFrame
 
 
 def revise_snapshot(table: DailyTable, spans: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Rewrite from `spans` the days on which one of the issues in `suspects` is stored wrongly.
+    """Rewrite from `spans` the issues in `suspects`, on the days on which one is stored wrongly.
 
     Returns the rows that were 'inserted', 'updated' or 'removed', as `revision` tells.
     """
@@ -113,8 +119,8 @@ def revise_snapshot(table: DailyTable, spans: DataFrame, suspects: DataFrame) ->
         compared.where(differs).select(*right.columns, revision.alias("revision"))
     )
     if days := days_of(revisions):
-        affected = spans.where((F.col("valid_to") > days[0]) & (F.col("valid_from") <= days[-1]))
-        write_snapshot(affected, table, days)
+        overlaps = (F.col("valid_to") > days[0]) & (F.col("valid_from") <= days[-1])
+        rewrite_issues(their_spans.where(overlaps), table, days, suspects)
     return revisions
 
 
@@ -194,21 +200,31 @@ def _revise_for(
     issues = warehouse.issues.read().unionByName(late_issues)
     changes = warehouse.changes.read().unionByName(late_changes)
     spans = materialize(snapshot_spans(issues, changes, None, through, refresh.options.keep_nulls))
-    suspects = differing_ids(warehouse.snapshot.read(), snapshot_rows(spans))
+    suspects = differing_ids(read_by_id(warehouse.snapshot.read()), snapshot_rows(spans))
     return revise_snapshot(warehouse.snapshot, spans, suspects)
 
 
 def _missing_issues(refresh: Refresh) -> DataFrame:
-    stored = refresh.warehouse.issues.read().select("id")
-    missing = refresh.pending_issues(0).join(stored, "id", "left_anti")
-    rows = publish_issues(refresh.tracker, missing, keep_nulls=refresh.options.keep_nulls)
+    pending = refresh.pending_issues(0)
+    ids = _missing_ids(pending, refresh.warehouse.issues)
+    tracker, missing = narrowed_to_edits_of(refresh.tracker, ids), rows_with_ids(pending, ids)
+    rows = publish_issues(tracker, missing, keep_nulls=refresh.options.keep_nulls)
     return materialize(conform_schema(rows, ISSUES))
 
 
 def _missing_changes(refresh: Refresh) -> DataFrame:
-    stored = refresh.warehouse.changes.read().select("id").distinct()
-    missing = refresh.pending_journals(0).join(stored, "id", "left_anti")
-    return materialize(conform_schema(publish_changes(refresh.tracker, missing), CHANGES))
+    ids = _missing_ids(refresh.pending_journals(0), refresh.warehouse.changes)
+    near = replace(refresh, tracker=narrowed_to_journals(refresh.tracker, ids))
+    # Stored first, or Spark would join the ids before it masks the notes, and shuffle their text.
+    candidates = materialize(publish_changes(near.tracker, near.pending_journals(0)))
+    return materialize(conform_schema(rows_with_ids(candidates, ids), CHANGES))
+
+
+def _missing_ids(pending: DataFrame, table: Table) -> DataFrame:
+    stored = table.read().select("id")
+    if not fits_broadcast(stored):
+        stored = stored.distinct()
+    return materialize(pending.select("id").join(stored, "id", "left_anti"))
 
 
 def _append_if_any(table: Table, rows: DataFrame) -> None:

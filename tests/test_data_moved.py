@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from issuetrail.definitions import definition
-from issuetrail.plans import corrections, loads
+from issuetrail.plans import corrections, loads, repairs
+from issuetrail.sources.tables import DailyTable
 from issuetrail.sources.warehouse import open_warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, plain_rows, rows_of
 from tests.support.extracts import write_extract
+from tests.support.settings import NO_BROADCAST, session_settings
 from tests.support.story import AS_OF, detail, issue, january, journal, story_tables
 
 N_ISSUES = 5000
@@ -42,6 +44,23 @@ def shuffled(spark):
     return count
 
 
+@pytest.fixture
+def refresh(spark, tmp_path, target):
+    source = write_extract(tmp_path / "source", **busy_tables())
+    return loads.prepare_refresh(spark, source, target, AS_OF)
+
+
+@pytest.fixture
+def sixty_days(spark, target):
+    """500 ids and a null on each of 60 days, in a session that reads each file in its own task."""
+    ids = spark.range(501).selectExpr("nullif(id, 500) * 1009 - 7000 AS id", "'New' AS status")
+    days = spark.range(60).selectExpr("date_add(DATE '2024-01-20', int(id)) AS date")
+    table = DailyTable(spark, target, "id bigint, date date, status string")
+    table.append(ids.crossJoin(days).repartition("date"))
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.files.maxPartitionBytes": "1m"}):
+        yield table.read()
+
+
 def test_a_deletion_moves_the_rows_that_it_bears_on_and_keeps_the_others(
     spark, tmp_path, target, shuffled
 ):
@@ -72,3 +91,20 @@ def test_each_kind_of_deletion_reaches_every_row_that_it_bears_on(spark, tmp_pat
     cleaned = write_extract(tmp_path / "cleaned", **remaining)
     for stored, defined_by in zip(open_warehouse(spark, target).tables().values(), FRESH_LOAD):
         assert_matches_sql(plain_rows(stored), cleaned, definition(defined_by))
+
+
+def test_a_repair_moves_little_more_than_the_replay_that_finds_the_stale_days(refresh, shuffled):
+    refresh.run()
+    tables = refresh.warehouse.tables().values()
+    complete = [rows_of(table.read()) for table in tables]
+    for table in tables:
+        table.replace(table.read().where("id != 137"))
+    assert shuffled(lambda: repairs.absorb_late_rows(refresh)) < 10 * N_ISSUES
+    assert [rows_of(table.read()) for table in tables] == complete
+
+
+def test_totals_do_not_shuffle_an_id_for_each_of_its_days(sixty_days, shuffled):
+    totals = []
+    moved = shuffled(lambda: totals.extend(rows_of(loads.content_totals({"days": sixty_days}))))
+    assert totals == [("days", 60 * 501, 500, 499 * 1009 - 7000, 60 * 501 * len("New"))]
+    assert moved < 3 * 501
