@@ -4,14 +4,22 @@ An issue has a handful of spans but a snapshot row for every day of its life, so
 computed from where spans start and end wherever that is possible.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuetrail.functions.dates import date_spine, week_of
-from issuetrail.operators.sizing import fits_one_task, materialize_and_size, tasks_for
+from issuetrail.operators.sizing import fits_one_task, materialize_and_size, row_bytes, tasks_for
+from issuetrail.sources.scratch import cached
+
+# Longer pieces make for a smaller shuffle, and fewer days in a task for larger files.
+MAX_DAYS_PER_PIECE = 32
+DAYS_PER_TASK = 2
 
 
 def issue_days(spans: DataFrame) -> DataFrame:
@@ -51,17 +59,36 @@ def cluster_by_week(spans: DataFrame) -> DataFrame:
     enough tasks for each to sort its days in memory. Those that share a week hold consecutive
     ranges of its ids, highest first.
     """
-    spark, in_whole_weeks = spans.sparkSession, F.datediff("valid_to", "valid_from") + 6
-    spans, n_bytes = materialize_and_size(spans, copies=in_whole_weeks)
-    weeks = date_spine(week_of(F.col("valid_from")), F.date_sub("valid_to", 1), step_days=7)
-    within_week = {
-        "valid_from": F.greatest("valid_from", "week"),
-        "valid_to": F.least("valid_to", F.date_add("week", 7)),
-    }
-    pieces = spans.withColumn("week", F.explode(weeks)).withColumns(within_week)
+    return _by_week(*_stored_and_sized(spans))
+
+
+@contextmanager
+def cluster_by_day(spans: DataFrame) -> Iterator[DataFrame]:
+    """Like `cluster_by_week`, with a smaller shuffle and larger files when there are many days.
+
+    Spans are cut and shuffled only once a month or so, in ranges of ids that then stay on the
+    executors. Several tasks read each range, and each of them takes a few of its days.
+    """
+    spark = spans.sparkSession
+    spans, n_bytes = _stored_and_sized(spans)
     if fits_one_task(spark, n_bytes):
-        return pieces.repartition("week").drop("week")
-    return pieces.repartitionByRange(tasks_for(spark, n_bytes), "week", F.desc("id")).drop("week")
+        yield _by_week(spans, n_bytes)
+        return
+    first, end = spans.agg(F.min("valid_from"), F.max("valid_to")).first()
+    n_days = max((end - first).days, 1)
+    length = ceil(n_days / ceil(n_days / MAX_DAYS_PER_PIECE))
+    start = F.date_sub("valid_from", F.datediff("valid_from", F.lit(first)) % length)
+    pieces = _cut(spans, "period", start, length)
+    days_in_a_task = F.least(F.datediff("valid_to", "valid_from"), F.lit(DAYS_PER_TASK))
+    n_bytes = pieces.agg(F.sum(row_bytes(spans) * days_in_a_task)).first()[0]
+    starts = [F.date_add("period", n) for n in range(0, length, DAYS_PER_TASK)]
+    # More than one, since Spark runs a union of single partitions as a single task.
+    n_ranges = max(tasks_for(spark, n_bytes or 0, readers=len(starts)), 2)
+    with cached(pieces.repartitionByRange(n_ranges, "period", F.desc("id"))) as ranges:
+        # Filled beforehand, so that tasks are sent to their range and do not each fetch it.
+        ranges.count()
+        shares = reduce(DataFrame.union, [_within(ranges, day, DAYS_PER_TASK) for day in starts])
+        yield shares.drop("period")
 
 
 def merge_equal_spans(spans: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -104,3 +131,29 @@ def daily_totals(
         *[F.sum(name).over(by_day).alias(name) for name in amounts],
     )
     return issue_days(levels.where(F.col("n_spans") > 0))
+
+
+def _stored_and_sized(spans: DataFrame) -> tuple[DataFrame, int]:
+    in_whole_weeks = F.datediff("valid_to", "valid_from") + 6
+    return materialize_and_size(spans, copies=in_whole_weeks)
+
+
+def _by_week(spans: DataFrame, n_bytes: int) -> DataFrame:
+    spark, pieces = spans.sparkSession, _cut(spans, "week", week_of(F.col("valid_from")), 7)
+    if fits_one_task(spark, n_bytes):
+        return pieces.repartition("week").drop("week")
+    return pieces.repartitionByRange(tasks_for(spark, n_bytes), "week", F.desc("id")).drop("week")
+
+
+def _cut(spans: DataFrame, name: str, first: Column, n_days: int) -> DataFrame:
+    """Cut spans every `n_days` from the day `first`; `name` is where a piece's period starts."""
+    starts = date_spine(first, F.date_sub("valid_to", 1), step_days=n_days)
+    return _within(spans.withColumn(name, F.explode(starts)), F.col(name), n_days)
+
+
+def _within(spans: DataFrame, first: Column, n_days: int) -> DataFrame:
+    ends = {
+        "valid_from": F.greatest("valid_from", first),
+        "valid_to": F.least("valid_to", F.date_add(first, n_days)),
+    }
+    return spans.withColumns(ends).where(F.col("valid_from") < F.col("valid_to"))

@@ -241,7 +241,7 @@ def cursor_report(refresh: Refresh) -> DataFrame:
 def warehouse_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and day (of the snapshot, or of creation): rows, distinct ids and highest id."""
     summaries = [
-        daily_id_counts(rows, _row_day(rows))
+        daily_id_counts(_ids_together(rows), _row_day(rows))
         .withColumnRenamed("date", "row_day")
         .select(F.lit(name).alias("table_name"), "*")
         for name, rows in tables.items()

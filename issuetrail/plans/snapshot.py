@@ -28,7 +28,12 @@ from issuetrail.operators.replay import (
     timeline,
 )
 from issuetrail.operators.sizing import row_bytes, tasks_for
-from issuetrail.operators.spans import cluster_by_week, issue_days, merge_equal_spans
+from issuetrail.operators.spans import (
+    cluster_by_day,
+    cluster_by_week,
+    issue_days,
+    merge_equal_spans,
+)
 from issuetrail.plans.exports import exportable_issues, publish_issues
 from issuetrail.plans.history import History, Source, open_history
 from issuetrail.schemas import SNAPSHOT, conform_schema
@@ -86,12 +91,13 @@ def write_snapshot(
 
     `kept` are further rows for the days that are written.
     """
-    rows = issue_days(cluster_by_week(spans))
-    if days is not None:
-        rows = rows.where(F.col("date").isin(days))
-    if kept is not None:
-        rows = conform_schema(rows, SNAPSHOT).unionByName(kept)
-    table.replace_days(rows.sortWithinPartitions("date", F.desc("id")), days or ())
+    with cluster_by_day(spans) as pieces:
+        rows = issue_days(pieces)
+        if days is not None:
+            rows = rows.where(F.col("date").isin(days))
+        if kept is not None:
+            rows = conform_schema(rows, SNAPSHOT).unionByName(kept)
+        table.replace_days(rows.sortWithinPartitions("date", F.desc("id")), days or ())
 
 
 def rewrite_issues(spans: DataFrame, table: DailyTable, days: list[date], ids: DataFrame) -> None:

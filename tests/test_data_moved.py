@@ -1,10 +1,15 @@
 """Jobs shuffle the rows that they work on, not whole tables. All rows here are made up."""
 
+from collections import Counter
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from issuetrail.definitions import definition
-from issuetrail.plans import corrections, loads, repairs
+from issuetrail.operators import sizing
+from issuetrail.plans import corrections, loads, repairs, snapshot
 from issuetrail.sources.tables import DailyTable
 from issuetrail.sources.warehouse import open_warehouse
 from tests.support.awkward import awkward_tables
@@ -108,3 +113,26 @@ def test_totals_do_not_shuffle_an_id_for_each_of_its_days(sixty_days, shuffled):
     moved = shuffled(lambda: totals.extend(rows_of(loads.content_totals({"days": sixty_days}))))
     assert totals == [("days", 60 * 501, 500, 499 * 1009 - 7000, 60 * 501 * len("New"))]
     assert moved < 3 * 501
+
+
+def test_a_long_span_is_shuffled_once_a_month_and_written_by_small_tasks(
+    spark, target, shuffled, monkeypatch
+):
+    monkeypatch.setattr(sizing, "MAX_TASK_BYTES", 40_000)
+    ends = ("DATE '2024-01-03' AS valid_from", "DATE '2024-03-04' AS valid_to")
+    spans = spark.range(1000).selectExpr("id", *ends)
+    table = DailyTable(spark, target, "id bigint, date date")
+    assert shuffled(lambda: snapshot.write_snapshot(spans, table)) < 3 * 1000
+    assert len(table.days()) == 61
+    assert table.read().count() == table.read().distinct().count() == 61 * 1000
+    rows_by_task = Counter()
+    for file in (Path(target, file) for file in table.files()):
+        rows_by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert max(rows_by_task.values()) < 600
+
+
+def test_a_summary_does_not_shuffle_an_id_for_each_of_its_files(sixty_days, shuffled):
+    found = []
+    moved = shuffled(lambda: found.extend(rows_of(loads.warehouse_summary({"days": sixty_days}))))
+    assert [row[2:] for row in found] == [(501, 500, 499 * 1009 - 7000)] * 60
+    assert moved < 10 * 501
