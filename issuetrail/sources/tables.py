@@ -8,9 +8,11 @@ completes them if the job dies among them. A table takes one writer at a time.
 
 import json
 from collections.abc import Callable, Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,21 +197,32 @@ class LoadedTable(Table):
         return self._files_in(entry for end, entry in self.loads().items() if end <= last_id)
 
     def compact(self, target_bytes: int) -> None:
-        """Merge small files, in id order, until no two together fit into `target_bytes`."""
-        while groups := self._small_groups(target_bytes):
-            files = [file for group in groups for file in group]
-            merged = self.read_parts(files).repartitionByRange(len(groups), "id")
-            self.rewrite(files, merged.sortWithinPartitions("id"))
+        """Merge small files of neighbouring loads until no two together fit into `target_bytes`.
+
+        Each group is streamed into one file by a task of its own, without a shuffle or a sort, and
+        is committed on its own.
+        """
+
+        def merge(files: list[str]) -> tuple[str, dict[str, str]]:
+            return self._stage(self.read_parts(files).coalesce(1))
+
+        in_thread = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(self.spark.sparkContext.defaultParallelism) as pool:
+            while groups := self._small_groups(target_bytes):
+                merges = [pool.submit(in_thread(merge), files) for files in groups]
+                for files, merged in zip(groups, merges):
+                    self._commit(*merged.result(), files)
 
     def _small_groups(self, target_bytes: int) -> list[list[str]]:
-        sizes = {file: self._folder.size_of(f"{self._name}/{file}") for file in self.files()}
-        groups, room = [], 0
-        for file in sorted(sizes, key=sizes.get):
-            if sizes[file] > room:
+        groups, rooms = [], []
+        for file in self._files_in(self.loads().values()):
+            size = self._folder.size_of(f"{self._name}/{file}")
+            place = next((n for n, room in enumerate(rooms) if size <= room), len(rooms))
+            if place == len(rooms):
                 groups.append([])
-                room = target_bytes
-            groups[-1].append(file)
-            room -= sizes[file]
+                rooms.append(target_bytes)
+            groups[place].append(file)
+            rooms[place] -= size
         return [group for group in groups if len(group) > 1]
 
     def _stage(self, rows: DataFrame) -> tuple[str, dict[str, str]]:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from issuetrail.definitions import definition
 from issuetrail.operators import sizing
 from issuetrail.plans import corrections, loads, repairs, snapshot
-from issuetrail.sources.tables import DailyTable
-from issuetrail.sources.warehouse import open_warehouse
+from issuetrail.sources.tables import DailyTable, LoadedTable
+from issuetrail.sources.warehouse import high_water_mark, open_warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, plain_rows, rows_of
 from tests.support.extracts import write_extract
@@ -147,3 +147,15 @@ def test_catching_up_without_new_changes_does_not_store_the_log_again(refresh, t
     issues, changes, days = refresh.warehouse.read().values()
     in_one_go = snapshot.issues_by_day(issues, changes, None, january(5).date())
     assert rows_of(days) == rows_of(in_one_go)
+
+
+def test_compaction_merges_neighbouring_loads_without_a_shuffle(spark, target, shuffled):
+    table = LoadedTable(spark, target, "id bigint, value string")
+    for first in range(0, 6000, 1000):
+        table.append(spark.range(first, first + 1000, 1, 1).selectExpr("*", "md5(hex(id)) value"))
+    before = rows_of(table.read())
+    room_for_two = 2 * max(Path(target, file).stat().st_size for file in table.files())
+    assert shuffled(lambda: table.compact(room_for_two)) == 0
+    ids = [sorted(pq.read_table(Path(target, file))["id"].to_pylist()) for file in table.files()]
+    assert ids == [list(range(first, first + 2000)) for first in (0, 2000, 4000)]
+    assert (rows_of(plain_rows(table)), high_water_mark(table)) == (before, 5999)
